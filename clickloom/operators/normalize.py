@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom import schema
 from clickloom.functions import parsing
+from clickloom.operators.relational import computed_once
 from clickloom.schema import TEXT_LIMITS, Table
 
 # Gives a field's fault, or null, from its text and from the value read out of it.
@@ -121,8 +122,7 @@ FEEDS = (CAMPAIGN_FEED, USER_FEED, EVENT_FEED)
 def type_rows(raw: DataFrame, feed: Feed, keep: Sequence[str | Column] = ("row_id",)) -> DataFrame:
     """Every row of ``raw``: the columns in ``keep``, the typed columns and ``faults``."""
     values = F.struct(*(field.parse(F.col(field.name)).alias(field.typed_name) for field in feed.fields))
-    # Filters pass through a projection, each taking a copy of the parsing along, but stop at a generator.
-    parsed = raw.select("*", F.explode(F.array(values)).alias("typed"))
+    parsed = raw.select("*", computed_once(values).alias("typed"))
     typed = {field.typed_name: F.col("typed")[field.typed_name] for field in feed.fields}
     faults = {field.name: field.rule(F.col(field.name), typed[field.typed_name]) for field in feed.fields}
     columns = (

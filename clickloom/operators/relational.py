@@ -11,6 +11,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a one-row generator, for expressions that are costly.
+
+    Spark pushes filters through a projection, and each takes along its own copy of the expression.
+    At a generator they stop.
+    """
+    return F.explode(F.array(value))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank_name: str
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import or_zero
+from clickloom.operators.relational import computed_once
 from clickloom.sources.scratch import materialize
 
 # A slice aims at half a shuffle partition's fair share of the rows, but at no fewer than this setting.
@@ -109,7 +110,7 @@ class Sequences:
             own, carried = in_slice(value, window), F.col(f"_carried_{name}")
             results[name] = own + or_zero(carried) if additive else F.coalesce(own, carried)
         # One row per slice, and so at most eight per shuffle partition.
-        carries = F.broadcast(self._carries(values, additive, backwards))
+        carries = F.broadcast(materialize(self._carries(values, additive, backwards)))
         # Left to itself the window would accept rows that an earlier step partitioned by key alone.
         rows = self.rows if self.shuffled else self.rows.repartition(*slice_key)
         rows = rows.join(carries, slice_key, "left").withColumns(results)
@@ -154,4 +155,4 @@ def _cut_large_keys(
         further = F.col(_SLICE) + 2**power
         passed = F.get("_cuts", further - 1) <= position
         sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("_cuts")
+    return sliced.drop("_cuts").withColumn(_SLICE, computed_once(F.col(_SLICE)))

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.measures import as_doubles
 from clickloom.functions.times import DEFAULT_ANCHOR
 from clickloom.operators import reports
-from clickloom.plans.reports import recent_events
+from clickloom.schema import AD_EVENTS
+from clickloom.sources.tables import read_table
 
 
 def campaign_totals(spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
     """Give each campaign's impressions, clicks, spending, revenue, click-through rate and unit costs."""
-    return as_doubles(reports.campaign_totals(recent_events(spark, data_dir, anchor)))
+    recent = reports.trailing_months(read_table(spark, data_dir, AD_EVENTS), anchor)
+    return as_doubles(reports.campaign_totals(recent))
 
 
 def impressions_by_campaign(spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
@@ -41,4 +43,4 @@ def campaign_cpc_cpm(spark: SparkSession, data_dir: str, anchor: datetime = DEFA
 
 
 def _clicked(spark: SparkSession, data_dir: str, anchor: datetime) -> DataFrame:
-    return reports.clicked_campaigns(recent_events(spark, data_dir, anchor))
+    return campaign_totals(spark, data_dir, anchor).where("total_clicks > 0")

@@ -106,6 +106,14 @@ def scan_csv(spark: SparkSession, source: str, file_name: str, destination: str
         return store.replace(f"{stem}_text", records.where("complete").select("delivery_id", *csv_file.headers))
 
 
+def forget_loads(store: Store) -> None:
+    """Withdraw the record of all loads, so that their deliveries can be loaded again."""
+    with store.transaction():
+        store.progress.pop("loads", None)
+        store.drop(QUARANTINE)
+        store.drop(LOAD_COUNTS)
+
+
 def type_records(records: DataFrame, csv_file: CsvFile) -> DataFrame:
     """Typed records with their origin. A wrong field count is the only fault of its record."""
     keep = [*_ORIGIN, "complete", *(["interests"] if csv_file is USERS_CSV else [])]

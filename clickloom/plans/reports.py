@@ -20,21 +20,16 @@ SNAPSHOT = "ad_events_latest"
 _REPORTED_COLUMNS = ("campaign_id", "user_id", "device", "ad_cost", "ad_revenue", "was_clicked")
 
 
-def recent_events(spark: SparkSession, data_dir: str, anchor: datetime) -> DataFrame:
-    """The trailing month of a data folder's events, with exact money, for other jobs to build on."""
-    return reports.trailing_months(read_table(spark, data_dir, AD_EVENTS), anchor).select(*AD_EVENTS.columns)
-
-
 def trailing_month(spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
     """List the events from one calendar month before the anchor onwards."""
-    return as_doubles(recent_events(spark, data_dir, anchor))
+    return as_doubles(_recent_events(spark, data_dir, anchor))
 
 
 def snapshot_latest(
     spark: SparkSession, data_dir: str, destination: str | None = None, anchor: datetime = DEFAULT_ANCHOR
 ) -> DataFrame:
     """Store the trailing month as ``ad_events_latest``, in place of any earlier snapshot."""
-    return as_doubles(Store(spark, destination).replace(SNAPSHOT, recent_events(spark, data_dir, anchor)))
+    return as_doubles(Store(spark, destination).replace(SNAPSHOT, _recent_events(spark, data_dir, anchor)))
 
 
 def drop_snapshot(spark: SparkSession, destination: str) -> None:
@@ -46,7 +41,7 @@ def campaign_performance(
     spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR, k: int = 5
 ) -> DataFrame:
     """Find the campaigns with the highest click-through rate."""
-    return reports.campaign_performance(recent_events(spark, data_dir, anchor), k)
+    return reports.campaign_performance(_recent_events(spark, data_dir, anchor), k)
 
 
 def advertiser_spending(
@@ -54,25 +49,25 @@ def advertiser_spending(
 ) -> DataFrame:
     """Find the advertisers that spent most."""
     campaigns = read_table(spark, data_dir, CAMPAIGNS)
-    return as_doubles(reports.advertiser_spending(recent_events(spark, data_dir, anchor), campaigns, k))
+    return as_doubles(reports.advertiser_spending(_recent_events(spark, data_dir, anchor), campaigns, k))
 
 
 def cost_efficiency(spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
     """Compare the mean cost per click and per thousand impressions across target locations."""
-    return reports.cost_efficiency(recent_events(spark, data_dir, anchor), read_table(spark, data_dir, CAMPAIGNS))
+    return reports.cost_efficiency(_recent_events(spark, data_dir, anchor), read_table(spark, data_dir, CAMPAIGNS))
 
 
 def regional_analysis(spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
     """Rank users' locations by the revenue earned there."""
     users = read_table(spark, data_dir, USERS)
-    return as_doubles(reports.regional_analysis(recent_events(spark, data_dir, anchor), users))
+    return as_doubles(reports.regional_analysis(_recent_events(spark, data_dir, anchor), users))
 
 
 def user_engagement(
     spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR, k: int = 10
 ) -> DataFrame:
     """Find the users with the most clicks."""
-    return reports.user_engagement(recent_events(spark, data_dir, anchor), k)
+    return reports.user_engagement(_recent_events(spark, data_dir, anchor), k)
 
 
 def budget_consumption(
@@ -83,12 +78,12 @@ def budget_consumption(
 ) -> DataFrame:
     """List the campaigns that spent most of their whole budget within the month."""
     campaigns = read_table(spark, data_dir, CAMPAIGNS)
-    return as_doubles(reports.budget_consumption(recent_events(spark, data_dir, anchor), campaigns, threshold))
+    return as_doubles(reports.budget_consumption(_recent_events(spark, data_dir, anchor), campaigns, threshold))
 
 
 def device_performance(spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
     """Compare click-through rates across devices."""
-    return reports.device_performance(recent_events(spark, data_dir, anchor))
+    return reports.device_performance(_recent_events(spark, data_dir, anchor))
 
 
 def report_suite(
@@ -128,6 +123,10 @@ def reports_ignoring_case(spark: SparkSession, data_dir: str, anchor: datetime =
     )
 
 
+def _recent_events(spark: SparkSession, data_dir: str, anchor: datetime) -> DataFrame:
+    return reports.trailing_months(read_table(spark, data_dir, AD_EVENTS), anchor).select(*AD_EVENTS.columns)
+
+
 @contextmanager
 def _shared_snapshot(events: DataFrame, anchor: datetime) -> Iterator[DataFrame]:
     snapshot = reports.trailing_months(events, anchor).select(*_REPORTED_COLUMNS).persist()

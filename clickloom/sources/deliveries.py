@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from clickloom.functions.text import split_quoted, split_unquoted, unquote
 from clickloom.session import setting
 from clickloom.sources.files import Location
+from clickloom.sources.scratch import materialize
 
 _KEY_PREFIX = "(?:[^/=]+=)?"
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
+# A split's layout takes about 300 bytes. Beyond this many, the lines are shuffled to their layouts instead.
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -158,6 +161,9 @@ def _read_records(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile
         (F.sum("lines").over(so_far) - F.col("last_scan_no")).alias("line_offset"),
         *_layout(F.col("header"), csv_file),
     )
+    layouts = materialize(layouts)
+    if layouts.count() <= _MAX_BROADCAST_SPLITS:
+        layouts = F.broadcast(layouts)
     numbered = lines.join(layouts, ["path", "split"]).withColumn("line_no", F.col("scan_no") + F.col("line_offset"))
     return _bind_fields(numbered, csv_file, F.col("path"))
 

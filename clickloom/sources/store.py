@@ -14,6 +14,7 @@ writes to a store at a time.
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -139,6 +140,16 @@ class Store:
             table["folders"] = [folder for folder in table["folders"] if folder not in stale]
             self.append(name, rows)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table, or those of its partitions, that lie in more than one folder."""
+        table = self._state["tables"][name]
+        if table["partition_by"]:
+            copies = Counter(map(_partition_value, table["folders"]))
+            if scattered := [value for value, folders in copies.items() if folders > 1]:
+                self.replace_partitions(name, self.read(name, scattered), scattered)
+        elif len(table["folders"]) > 1:
+            self.replace(name, self.read(name).hint("rebalance"), file_format=table["format"])
+
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         table = self._state["tables"][name]
         declared = StructType.fromJson(table["schema"])
@@ -160,4 +171,8 @@ class Store:
 
 def _of_partitions(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {str(value) for value in partitions}
-    return [folder for folder in folders if unquote(folder.rpartition("=")[2]) in wanted]
+    return [folder for folder in folders if _partition_value(folder) in wanted]
+
+
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

@@ -17,8 +17,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), duck(data_dir).sql(statement).to_arrow_table())
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Returns the number of rows, since two empty results prove little."""
+    expected = duck(data_dir).sql(statement).to_arrow_table()
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_rows(result: DataFrame, expected: DataFrame) -> None:
