@@ -57,9 +57,9 @@ def parse_flag(text: Column) -> Column:
 
 def parse_event_id(text: Column) -> Column:
     """A UUID as 32 lower-case hex digits, whatever its case, hyphens, braces or ``urn:uuid:`` prefix."""
-    digits = r"(?:-*+[0-9a-fA-F]){32}-*+"
-    spelled = F.regexp_extract(text, rf"^(?:urn:uuid:)?({digits}|\{{{digits}\}})\z", 1)
-    return F.nullif(F.lower(F.replace(F.btrim(spelled, F.lit("{}")), F.lit("-"))), F.lit(""))
+    wrapped = text.startswith("urn:") | text.startswith("{")
+    bare = F.when(wrapped, F.regexp_replace(text, r"^(?:urn:uuid:)?(?:\{(.*)\}\z)?", "$1")).otherwise(text)
+    return F.lower(F.regexp_substr(F.replace(bare, F.lit("-")), F.lit(r"^[0-9a-fA-F]{32}\z")))
 
 
 def parse_campaign_name(text: Column) -> Column:

@@ -15,25 +15,25 @@ from clickloom.functions import parsing
 from clickloom.operators.relational import computed_once
 from clickloom.schema import TEXT_LIMITS, Table
 
-# Gives a field's fault, or null, from its text and from the value read out of it.
-Rule = Callable[[Column, Column], Column]
+# From a field's text and the value read out of it: the faults it may have, in order, with their tests.
+Rule = Callable[[Column, Column], dict[str, Column]]
 
 
-def _required(text: Column, value: Column) -> Column:
-    return F.when(text.isNull() | (text == ""), "missing").when(value.isNull(), "malformed")
+def _required(text: Column, value: Column) -> dict[str, Column]:
+    return {"missing": text.isNull() | (text == ""), "malformed": value.isNull()}
 
 
-def _optional(text: Column, value: Column) -> Column:
-    return F.when((text != "") & value.isNull(), "malformed")
+def _optional(text: Column, value: Column) -> dict[str, Column]:
+    return {"malformed": (text != "") & value.isNull()}
 
 
-def _gender(text: Column, value: Column) -> Column:
-    return F.when(text.isNull(), "missing").when(value.isNull(), "bad_gender")
+def _gender(text: Column, value: Column) -> dict[str, Column]:
+    return {"missing": text.isNull(), "bad_gender": value.isNull()}
 
 
-def _targeting(text: Column, value: Column) -> Column:
+def _targeting(text: Column, value: Column) -> dict[str, Column]:
     interest, location = (too_long(value[name], name) for name in ("target_interest", "target_location"))
-    return _required(text, value).when(interest | location, "too_long")
+    return _required(text, value) | {"too_long": interest | location}
 
 
 def too_long(value: Column, column_name: str) -> Column:
@@ -55,8 +55,8 @@ class Field:
 
 
 def _text(name: str, parse: Callable[[Column], Column] = lambda text: text) -> Field:
-    def rule(text: Column, value: Column) -> Column:
-        return F.when(text.isNull(), "missing").when(too_long(value, name), "too_long")
+    def rule(text: Column, value: Column) -> dict[str, Column]:
+        return {"missing": text.isNull(), "too_long": too_long(value, name)}
 
     return Field(name, parse, rule)
 
@@ -121,15 +121,13 @@ FEEDS = (CAMPAIGN_FEED, USER_FEED, EVENT_FEED)
 
 def type_rows(raw: DataFrame, feed: Feed, keep: Sequence[str | Column] = ("row_id",)) -> DataFrame:
     """Every row of ``raw``: the columns in ``keep``, the typed columns and ``faults``."""
-    values = F.struct(*(field.parse(F.col(field.name)).alias(field.typed_name) for field in feed.fields))
-    parsed = raw.select("*", computed_once(values).alias("typed"))
-    typed = {field.typed_name: F.col("typed")[field.typed_name] for field in feed.fields}
-    faults = {field.name: field.rule(F.col(field.name), typed[field.typed_name]) for field in feed.fields}
+    values = {f"typed_{field.typed_name}": field.parse(F.col(field.name)) for field in feed.fields}
+    tests = {field.name: field.rule(F.col(field.name), F.col(name)) for field, name in zip(feed.fields, values)}
     columns = (
-        (typed[name] if name in typed else typed["targeting_criteria"][name]).alias(name)
+        F.col(f"typed_{name}" if f"typed_{name}" in values else f"typed_targeting_criteria.{name}").alias(name)
         for name in feed.table.columns
     )
-    return parsed.select(*keep, *columns, _fault_map(faults).alias("faults"))
+    return _with_faults(raw.select("*", computed_once(**values)), [*keep, *columns], tests)
 
 
 def sound_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -150,11 +148,11 @@ def interest_items(users: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataF
     items = users.select(
         *keep, "user_id", F.posexplode(parsing.parse_interests(F.col("interests"))).alias("item_no", "interest")
     )
-    faults = {
-        "user_id": F.when(F.col("user_id").isNull(), "unreadable"),
-        "interests": F.when(too_long(F.col("interest"), "interest"), "too_long"),
+    tests = {
+        "user_id": {"unreadable": F.col("user_id").isNull()},
+        "interests": {"too_long": too_long(F.col("interest"), "interest")},
     }
-    return items.withColumn("faults", _fault_map(faults))
+    return _with_faults(items, ["*"], tests)
 
 
 def feed_interest_items(raw_users: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -162,7 +160,16 @@ def feed_interest_items(raw_users: DataFrame, keep: Sequence[str] = ("row_id",))
     return interest_items(raw_users.withColumn("user_id", USER_FEED.typed_column("user_id")), keep)
 
 
-def _fault_map(faults: dict[str, Column]) -> Column:
-    """A map of the faults that are not null. Filtering a map instead would leave generated code."""
-    listed = F.concat_ws(",", *(F.concat(F.lit(f"{name}:"), fault) for name, fault in faults.items()))
-    return F.when(F.coalesce(*faults.values()).isNotNull(), F.str_to_map(listed))
+def _with_faults(rows: DataFrame, columns: Sequence[str | Column], tests: dict[str, dict[str, Column]]) -> DataFrame:
+    """Select ``columns`` and ``faults``, which holds for each field the first fault whose test is true."""
+
+    def first_fault(name: str) -> Column:
+        (fault, test), *others = tests[name].items()
+        found = F.when(test, f"{name}:{fault}")
+        for fault, test in others:
+            found = found.when(test, f"{name}:{fault}")
+        return found
+
+    # The map is made from a text, as filtering nulls out of a map would leave generated code.
+    listed = rows.select(*columns, computed_once(faults=F.concat_ws(",", *map(first_fault, tests))))
+    return listed.withColumn("faults", F.when(F.col("faults") != "", F.str_to_map("faults")))

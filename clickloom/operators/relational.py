@@ -11,13 +11,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as a one-row generator, for expressions that are costly.
+def computed_once(**columns: Column) -> Column:
+    """Costly columns, as a generator of one row.
 
     Spark pushes filters through a projection, and each takes along its own copy of the expression.
-    At a generator they stop.
+    At a generator they stop. It also gets its own method in the generated code, which keeps methods
+    below the size at which the JVM stops compiling them.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
 def top_per_group(

@@ -155,4 +155,4 @@ def _cut_large_keys(
         further = F.col(_SLICE) + 2**power
         passed = F.get("_cuts", further - 1) <= position
         sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("_cuts").withColumn(_SLICE, computed_once(F.col(_SLICE)))
+    return sliced.select(*rows.columns, computed_once(**{_SLICE: F.col(_SLICE)}))
