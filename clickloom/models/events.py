@@ -6,6 +6,7 @@ features are hashed, so no list of values is gathered anywhere and unseen values
 
 import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -15,11 +16,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions import measures
 from clickloom.functions.measures import as_doubles, or_zero, ratio
 from clickloom.functions.times import DEFAULT_ANCHOR, months_before
-from clickloom.operators.reports import events_before, events_since, totals
+from clickloom.operators.reports import events_before, events_since
 from clickloom.operators.targeting import MATCHES, with_matches
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, USER_INTERESTS, USERS
+from clickloom.session import side_by_side
 from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
 from clickloom.sources.tables import read_tables
@@ -56,21 +59,25 @@ def train_click_model(store: Store, matched_events: DataFrame) -> None:
     """Save a logistic regression on context, targeting matches and past click rates, with those rates.
 
     An event's own outcome is left out of the rates that it is trained with, as it will be when scoring.
+    Rates are rounded so that events fall into few weighted examples, and only those are iterated over.
     """
-    events = materialize(matched_events.select(*AD_EVENTS.columns, "ad_slot_size", *MATCHES).drop("event_id"))
-    overall = totals(events).first()
-    if not overall.total_impressions:
-        raise ValueError("there are no events to learn from")
-    for key in _CLICKERS:
-        history = totals(events, key).select(key, "total_impressions", "total_clicks").dropna()
-        store.replace(f"{CLICK_MODEL}_by_{key}", history)
-    store.progress[f"{CLICK_MODEL}_base_rate"] = (overall.total_clicks + 0.5) / (overall.total_impressions + 1)
-
-    label = F.col("was_clicked").cast("int")
-    examples = materialize(_with_click_rates(store, events, label, F.lit(1)).withColumn("label", label))
-    inputs = [*_CONTEXT, *MATCHES, *(f"{key}_lift" for key in _CLICKERS)]
-    regression = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4)
-    _save(store, CLICK_MODEL, Pipeline(stages=[_hasher(inputs), regression]).fit(_with_hour(examples)))
+    events = materialize(_with_hour(matched_events).select(*_CLICKERS, *_CONTEXT, *MATCHES, "was_clicked"))
+    counts = (measures.impressions(), measures.clicks())
+    histories = {f"{CLICK_MODEL}_by_{key}": events.groupBy(key).agg(*counts).dropna() for key in _CLICKERS}
+    with store.transaction():
+        (impressions, clicks), *_ = side_by_side(
+            store.spark, events.agg(*counts).first, *(partial(store.replace, *named) for named in histories.items())
+        )
+        if not impressions:
+            raise ValueError("there are no events to learn from")
+        store.progress[f"{CLICK_MODEL}_base_rate"] = (clicks + 0.5) / (impressions + 1)
+
+        label, inputs = F.col("was_clicked").cast("int"), [*_CONTEXT, *MATCHES, *(f"{key}_lift" for key in _CLICKERS)]
+        rounded = {f"{key}_lift": F.round(f"{key}_lift", 1) for key in _CLICKERS}
+        examples = _with_click_rates(store, events, label, F.lit(1)).withColumns(rounded | {"label": label})
+        weighted = materialize(examples.groupBy(*inputs, "label").count())
+        regression = LogisticRegression(weightCol="count", maxIter=15, regParam=1e-4, tol=1e-4)
+        _save(store, CLICK_MODEL, Pipeline(stages=[_hasher(inputs), regression]).fit(weighted))
 
 
 def score_clicks(store: Store, matched_events: DataFrame) -> DataFrame:

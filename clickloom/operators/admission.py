@@ -1,18 +1,21 @@
 """Decide which typed rows may enter a table. Parquet enforces no keys, so these steps do.
 
-Each step sets ``reason`` on the rows that break its rule and have no reason yet. Rows that still
-have none at the end are admitted. Only keys are shuffled: the offending ones are written to a table
-that is usually small enough for Spark to broadcast. When it is not, both sides of the join are
-plain scans, which lets adaptive execution split a key that a large share of the rows carry.
+Each rule sets ``reason`` on the rows that break it and have no reason yet. Rows that still have none
+at the end are admitted. Only keys are shuffled: the offending ones are written to a table that is
+usually small enough for Spark to broadcast. When it is not, both sides of the join are plain scans,
+which lets adaptive execution split a key that a large share of the rows carry.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.normalize import Feed, type_rows
 from clickloom.schema import Table
+from clickloom.session import side_by_side
 from clickloom.sources.scratch import materialize
 
 REASONS = ("unsound", "duplicate", "orphan")
@@ -31,32 +34,60 @@ def flag_unsound(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reason", F.when(F.col("faults").isNotNull(), "unsound"))
 
 
-def flag_duplicates(
-    rows: DataFrame, key: Sequence[str], stored: DataFrame, keep_lowest: str | None = None
-) -> DataFrame:
-    """Refuse rows whose key is in ``stored`` or occurs more than once.
+@dataclass(frozen=True)
+class PrimaryKey:
+    """Refuses rows whose key is in ``stored`` or occurs more than once.
 
     Every copy goes, unless ``keep_lowest`` names a column: then the copy of a new key with the
     lowest value there stays.
     """
-    key = list(key)
-    precedence = F.col(keep_lowest) if keep_lowest else F.lit(None).cast("long")
-    offered = admitted(rows).groupBy(key).agg(F.count("*").alias("copies"), F.min(precedence).alias("winner"))
-    taken = stored.join(offered, key, "left_semi").select(*key, F.lit(True).alias("taken"))
-    contested = materialize(
-        offered.join(taken, key, "left")
-        .where((F.col("copies") > 1) | F.col("taken"))
-        .select(*key, "copies", F.when(F.col("taken").isNull(), F.col("winner")).alias("winner"))
-    )
-    loses = F.col("copies").isNotNull() & F.coalesce(precedence != F.col("winner"), F.lit(True))
-    return _flag(rows.join(contested, key, "left"), loses, "duplicate").select(*rows.columns)
 
+    key: Sequence[str]
+    stored: DataFrame
+    keep_lowest: str | None = None
+    reason = "duplicate"
+
+    def offending_keys(self, rows: DataFrame) -> DataFrame:
+        key = list(self.key)
+        offered = rows.groupBy(key).agg(F.count("*").alias("copies"), F.min(self._precedence()).alias("winner"))
+        # A left join alone would shuffle every stored key, however few are offered.
+        taken = self.stored.join(offered, key, "left_semi").select(*key, F.lit(True).alias("taken"))
+        return (
+            offered.join(taken, key, "left")
+            .where((F.col("copies") > 1) | F.col("taken"))
+            .select(*key, "copies", F.when(F.col("taken").isNull(), F.col("winner")).alias("winner"))
+        )
+
+    def is_broken(self) -> Column:
+        return F.col("copies").isNotNull() & F.coalesce(self._precedence() != F.col("winner"), F.lit(True))
+
+    def _precedence(self) -> Column:
+        return F.col(self.keep_lowest) if self.keep_lowest else F.lit(None).cast("long")
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """Refuses rows that refer to a key that ``parents`` lacks."""
 
-def flag_orphans(rows: DataFrame, key: Sequence[str], parents: DataFrame) -> DataFrame:
-    """Refuse rows that refer to a key that ``parents`` lacks."""
-    missing = materialize(missing_parents(admitted(rows), key, parents))
-    flagged = _flag(rows.join(missing, list(key), "left"), F.col("orphan_rows").isNotNull(), "orphan")
-    return flagged.select(*rows.columns)
+    key: Sequence[str]
+    parents: DataFrame
+    reason = "orphan"
+
+    def offending_keys(self, rows: DataFrame) -> DataFrame:
+        return missing_parents(rows, self.key, self.parents)
+
+    def is_broken(self) -> Column:
+        return F.col("orphan_rows").isNotNull()
+
+
+def enforce(rows: DataFrame, *rules: PrimaryKey | ForeignKey) -> DataFrame:
+    """Judge the rows admitted so far by all rules at once. A row gets the reason of the first that it breaks."""
+    searches = (partial(materialize, rule.offending_keys(admitted(rows))) for rule in rules)
+    for rule, offending in zip(rules, side_by_side(rows.sparkSession, *searches)):
+        reason = F.coalesce("reason", F.when(rule.is_broken(), rule.reason))
+        evidence = set(offending.columns) - set(rule.key)
+        rows = rows.join(offending, list(rule.key), "left").withColumn("reason", reason).drop(*evidence)
+    return rows
 
 
 def missing_parents(rows: DataFrame, key: Sequence[str], parents: DataFrame) -> DataFrame:
@@ -84,9 +115,5 @@ def rejects_name(table: Table) -> str:
     return f"rejected_{table.name}"
 
 
-def _flag(rows: DataFrame, broken: Column, reason: str) -> DataFrame:
-    return rows.withColumn("reason", F.coalesce("reason", F.when(broken, reason)))
-
-
 def _as_json(row: Column) -> Column:
     return F.to_json(row, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})

@@ -1,12 +1,14 @@
 """Iterative work on graphs held as tables of links."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.sequences import slice_rows
+from clickloom.session import side_by_side
 from clickloom.sources.scratch import materialize
 
 _STEPS_PER_PLAN = 5
@@ -23,10 +25,10 @@ class Bipartite:
     def __init__(self, links: DataFrame, sides: tuple[str, str]):
         links = materialize(links)
         self._other = dict(zip(sides, reversed(sides)))
-        self._per_shard = slice_rows(links, links.count())
-        self.nodes = {
-            side: materialize(links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))) for side in sides
-        }
+        degrees = (links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in sides)
+        size, *nodes = side_by_side(links.sparkSession, links.count, *(partial(materialize, rows) for rows in degrees))
+        self._per_shard = slice_rows(links, size)
+        self.nodes = dict(zip(sides, nodes))
         for side, other in self._other.items():
             shard = F.pmod(F.xxhash64(other), self._shards(side))
             links = links.join(self.nodes[side], side).withColumn(f"{side}_shard", shard)

@@ -6,6 +6,7 @@ A typed row has the columns of its stored table and ``faults``: a map from each
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,13 +122,8 @@ FEEDS = (CAMPAIGN_FEED, USER_FEED, EVENT_FEED)
 
 def type_rows(raw: DataFrame, feed: Feed, keep: Sequence[str | Column] = ("row_id",)) -> DataFrame:
     """Every row of ``raw``: the columns in ``keep``, the typed columns and ``faults``."""
-    values = {f"typed_{field.typed_name}": field.parse(F.col(field.name)) for field in feed.fields}
-    tests = {field.name: field.rule(F.col(field.name), F.col(name)) for field, name in zip(feed.fields, values)}
-    columns = (
-        F.col(f"typed_{name}" if f"typed_{name}" in values else f"typed_targeting_criteria.{name}").alias(name)
-        for name in feed.table.columns
-    )
-    return _with_faults(raw.select("*", computed_once(**values)), [*keep, *columns], tests)
+    parsed, columns, faults = _typing_expressions(feed)
+    return _with_fault_map(raw.select("*", parsed).select(*keep, *columns, faults))
 
 
 def sound_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -152,7 +148,7 @@ def interest_items(users: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataF
         "user_id": {"unreadable": F.col("user_id").isNull()},
         "interests": {"too_long": too_long(F.col("interest"), "interest")},
     }
-    return _with_faults(items, ["*"], tests)
+    return _with_fault_map(items.select("*", _fault_list(tests)))
 
 
 def feed_interest_items(raw_users: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -160,8 +156,20 @@ def feed_interest_items(raw_users: DataFrame, keep: Sequence[str] = ("row_id",))
     return interest_items(raw_users.withColumn("user_id", USER_FEED.typed_column("user_id")), keep)
 
 
-def _with_faults(rows: DataFrame, columns: Sequence[str | Column], tests: dict[str, dict[str, Column]]) -> DataFrame:
-    """Select ``columns`` and ``faults``, which holds for each field the first fault whose test is true."""
+@cache
+def _typing_expressions(feed: Feed) -> tuple[Column, list[Column], Column]:
+    """The parsed fields, the table's columns taken from them, and the fault list. They are slow to build."""
+    values = {f"typed_{field.typed_name}": field.parse(F.col(field.name)) for field in feed.fields}
+    tests = {field.name: field.rule(F.col(field.name), F.col(name)) for field, name in zip(feed.fields, values)}
+    columns = [
+        F.col(f"typed_{name}" if f"typed_{name}" in values else f"typed_targeting_criteria.{name}").alias(name)
+        for name in feed.table.columns
+    ]
+    return computed_once(**values), columns, _fault_list(tests)
+
+
+def _fault_list(tests: dict[str, dict[str, Column]]) -> Column:
+    """``faults`` as text such as ``age:missing,gender:bad_gender``: each field's first fault whose test holds."""
 
     def first_fault(name: str) -> Column:
         (fault, test), *others = tests[name].items()
@@ -170,6 +178,9 @@ def _with_faults(rows: DataFrame, columns: Sequence[str | Column], tests: dict[s
             found = found.when(test, f"{name}:{fault}")
         return found
 
-    # The map is made from a text, as filtering nulls out of a map would leave generated code.
-    listed = rows.select(*columns, computed_once(faults=F.concat_ws(",", *map(first_fault, tests))))
-    return listed.withColumn("faults", F.when(F.col("faults") != "", F.str_to_map("faults")))
+    return computed_once(faults=F.concat_ws(",", *map(first_fault, tests)))
+
+
+def _with_fault_map(rows: DataFrame) -> DataFrame:
+    """The map is made from text because filtering nulls out of a map would leave generated code."""
+    return rows.withColumn("faults", F.when(F.col("faults") != "", F.str_to_map("faults")))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.schema import Table
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -37,8 +39,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
-def row_counts(table_name: str, **counted: DataFrame) -> DataFrame:
-    """One row: ``table_name``, and the number of rows of each keyword's DataFrame."""
-    tagged = union_all(rows.select(F.lit(index).alias("tag")) for index, rows in enumerate(counted.values()))
-    counts = (F.count_if(F.col("tag") == index).alias(name) for index, name in enumerate(counted))
-    return tagged.agg(F.lit(table_name).alias("table_name"), *counts)
+def tagged(rows: DataFrame, table: Table, tag: str) -> DataFrame:
+    """``rows`` as :func:`row_counts` takes them."""
+    return rows.select(F.lit(table.name).alias("table_name"), F.lit(tag).alias("tag"))
+
+
+def row_counts(tables: Sequence[Table], tags: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """One row per table with one count per tag, from rows that have a ``table_name`` and a ``tag``."""
+    names = F.explode(F.lit([table.name for table in tables]))
+    every_table = parts[0].sparkSession.range(1).select(names, F.lit(None))
+    counts = (F.count_if(F.col("tag") == tag).alias(tag) for tag in tags)
+    return union_all(parts).union(every_table).groupBy("table_name").agg(*counts)

@@ -6,16 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickloom.functions.measures import or_zero
 from clickloom.functions.times import DEFAULT_ANCHOR
 from clickloom.operators import admission
-from clickloom.operators.admission import REASONS
+from clickloom.operators.admission import REASONS, ForeignKey, PrimaryKey
 from clickloom.operators.normalize import CAMPAIGN_FEED, EVENT_FEED, USER_FEED, interest_items, type_rows
-from clickloom.operators.relational import row_counts, union_all
+from clickloom.operators.relational import row_counts, tagged
 from clickloom.plans.reports import report_suite
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, STORED_TABLES, USER_INTERESTS, USERS, Table
+from clickloom.session import side_by_side
 from clickloom.sources import deliveries
 from clickloom.sources.deliveries import AD_EVENTS_CSV, CAMPAIGNS_CSV, CSV_FILES, USERS_CSV, CsvFile
 from clickloom.sources.files import Location
@@ -45,9 +45,9 @@ def load_dataset(
     loaded). Returns the latest load's row counts per table.
 
     The load advances in steps, each published together with the note that it is done, so running it
-    again after any stop finishes it. The steps are: campaigns, users with their interests, typing
-    the events, each of ``event_batches`` shares of the events, and the counts. ``max_steps`` ends a
-    run early, to fit a maintenance window; nothing is returned then.
+    again after any stop finishes it. The steps are: typing the records, the parents, each of
+    ``event_batches`` shares of the events (the interests go with the first), and the counts.
+    ``max_steps`` ends a run early, to fit a maintenance window; nothing is returned then.
     """
     store = Store(spark, destination)
     load = _Load(store)
@@ -77,15 +77,23 @@ def load_dataset_strict(spark: SparkSession, source: str, destination: str | Non
     """
     store = Store(spark, destination)
     folders = deliveries.delivery_folders(spark, source)
+
+    def read(csv_file: CsvFile) -> DataFrame:
+        with deliveries.open_records(spark, folders, csv_file) as records:
+            return materialize(type_records(records, csv_file).drop("source_file", "line_no", "line"))
+
+    def write(table: Table) -> None:
+        accepted = offered[table].join(verdicts.where("accepted"), "delivery_id", "left_semi")
+        store.replace(table.name, accepted.select(*table.columns, "delivery_id"), partition_by="delivery_id")
+
     with temporary_tables(spark), store.transaction():
-        campaigns, users, events = (_read_typed(spark, folders, csv_file) for csv_file in CSV_FILES)
-        offered = {CAMPAIGNS: campaigns, USERS: users, USER_INTERESTS: _interests(users), AD_EVENTS: events}
+        campaigns, users, events = side_by_side(spark, *(partial(read, csv_file) for csv_file in CSV_FILES))
+        interests = interest_items(users.where("complete"), ["delivery_id"])
+        offered = dict(zip(STORED_TABLES, (campaigns, users, interests, events)))
         listed = spark.range(1).select(F.explode(F.lit(folders).cast("array<string>")).alias("folder"))
         delivered = listed.select(deliveries.delivery_id(F.col("folder")).alias("delivery_id"))
         verdicts = store.replace(DELIVERY_VERDICTS, _verdicts(delivered, offered))
-        for table, rows in offered.items():
-            accepted = rows.join(verdicts.where("accepted"), "delivery_id", "left_semi")
-            store.replace(table.name, accepted.select(*table.columns, "delivery_id"), partition_by="delivery_id")
+        side_by_side(spark, *(partial(write, table) for table in STORED_TABLES))
     return verdicts
 
 
@@ -122,15 +130,6 @@ def type_records(records: DataFrame, csv_file: CsvFile) -> DataFrame:
     return typed.withColumn("faults", F.when(F.col("complete"), F.col("faults")).otherwise(miscounted))
 
 
-def _read_typed(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile) -> DataFrame:
-    with deliveries.open_records(spark, folders, csv_file) as records:
-        return materialize(type_records(records, csv_file))
-
-
-def _interests(typed_users: DataFrame) -> DataFrame:
-    return interest_items(typed_users.where("complete"), _ORIGIN)
-
-
 class _Load:
     """The steps of a store's latest load. All that it knows between runs is in the store's progress."""
 
@@ -161,8 +160,8 @@ class _Load:
             return False
         with store.transaction():
             create_tables(store)
-            filled = [table.name for table in STORED_TABLES if store.folders(table.name)]
-            rows_before = {name: store.read(name).count() for name in filled}
+            names = (table.name for table in STORED_TABLES)
+            rows_before = {name: store.read(name).count() if store.folders(name) else 0 for name in names}
             record = {"folders": fresh, "event_batches": event_batches, "rows_before": rows_before, "done": []}
             store.progress.setdefault("loads", []).append(record)
         return True
@@ -175,67 +174,83 @@ class _Load:
         if self._own_staging and not self.unfinished():
             Location(self._spark, self._own_staging).remove()
 
-    def _steps(self) -> dict[str, Callable[[], None]]:
+    def _steps(self) -> dict[str, Callable[[], object]]:
         batches = range(self._record["event_batches"])
         return {
-            "campaigns": self._load_campaigns,
-            "users": self._load_users,
-            "typed events": self._stage_events,
-            **{f"events {batch + 1}": partial(self._load_events, batch) for batch in batches},
+            "typed records": self._typed_records,
+            "parents": self._load_parents,
+            **{f"children {batch + 1}": partial(self._load_children, batch) for batch in batches},
             "counts": self._record_counts,
         }
 
-    def _load_campaigns(self) -> None:
-        self._admit(CAMPAIGNS, _read_typed(self._spark, self._record["folders"], CAMPAIGNS_CSV))
-
-    def _load_users(self) -> None:
-        users = _read_typed(self._spark, self._record["folders"], USERS_CSV)
-        self._admit(USERS, users)
-        self._admit(USER_INTERESTS, _interests(users))
-
-    def _stage_events(self) -> None:
-        """Parse the events once. Copies of a key share a batch, so each batch can be judged alone."""
-        self._own_staging = self._record["staging"] = new_folder(self._spark, "typed-events")
-        batch = F.pmod(F.xxhash64(F.coalesce("event_id", "line")), self._record["event_batches"])
-        with deliveries.open_records(self._spark, self._record["folders"], AD_EVENTS_CSV) as records:
-            typed = type_records(records, AD_EVENTS_CSV).withColumn("batch", batch)
-            typed.write.partitionBy("batch").parquet(self._own_staging)
-        self._record["staging_schema"] = typed.schema.jsonValue()
-
-    def _load_events(self, batch: int) -> None:
-        if not Location(self._spark, self._record["staging"]).exists():
-            self._stage_events()
-        reader = self._spark.read.schema(StructType.fromJson(self._record["staging_schema"]))
-        staged = reader.parquet(self._record["staging"])
-        self._admit(AD_EVENTS, staged.where(F.col("batch") == batch))
+    def _typed_records(self) -> Store:
+        """The parsed files, kept in the shared scratch folder. They are parsed again only if that was cleared."""
+        spark, record = self._spark, self._record
+        if "staging" in record and (staging := Store(spark, record["staging"])).names:
+            return staging
+        self._own_staging = record["staging"] = new_folder(spark, "typed-records")
+        staging = Store(spark, self._own_staging)
+
+        def stage(csv_file: CsvFile) -> None:
+            name = _FEED_OF[csv_file.name].table.name
+            with deliveries.open_records(spark, record["folders"], csv_file) as records:
+                typed = type_records(records, csv_file)
+                if csv_file is AD_EVENTS_CSV and record["event_batches"] > 1:
+                    # Copies of a key share a batch, so each batch can be judged alone.
+                    batch = F.pmod(F.xxhash64(F.coalesce("event_id", "line")), record["event_batches"])
+                    staging.append(name, typed.withColumn("batch", batch), partition_by="batch", rebalance=False)
+                else:
+                    staging.append(name, typed)
+
+        with staging.transaction():
+            side_by_side(spark, *(partial(stage, csv_file) for csv_file in CSV_FILES))
+        return staging
+
+    def _load_parents(self) -> None:
+        typed = self._typed_records()
+        self._admit_all({table: typed.read(table.name) for table in (CAMPAIGNS, USERS)})
+
+    def _load_children(self, batch: int) -> None:
+        typed = self._typed_records()
+        offered = {AD_EVENTS: typed.read(AD_EVENTS.name, [batch] if self._record["event_batches"] > 1 else None)}
+        if batch == 0:
+            offered[USER_INTERESTS] = interest_items(typed.read(USERS.name).where("complete"), _ORIGIN)
+        self._admit_all(offered)
+
+    def _admit_all(self, offered: dict[Table, DataFrame]) -> None:
+        side_by_side(self._spark, *(partial(self._admit, table, typed) for table, typed in offered.items()))
 
     def _admit(self, table: Table, typed: DataFrame) -> None:
         store = self._store
-        rows = admission.flag_duplicates(admission.flag_unsound(typed), table.key, store.read(table.name))
-        for parent in table.parents:
-            rows = admission.flag_orphans(rows, parent.key, store.read(parent.name))
-        append_rows(store, table, admission.admitted(rows))
+        rows = admission.enforce(
+            admission.flag_unsound(typed),
+            PrimaryKey(table.key, store.read(table.name)),
+            *(ForeignKey(parent.key, store.read(parent.name)) for parent in table.parents),
+        )
         quarantined = admission.refused(rows).select(
             F.lit(self.number).alias("load_no"), F.lit(table.name).alias("table_name"), "reason", "faults", *_ORIGIN
         )
-        store.append(QUARANTINE, quarantined)
+        side_by_side(
+            self._spark,
+            partial(append_rows, store, table, admission.admitted(rows)),
+            partial(store.append, QUARANTINE, quarantined),
+        )
 
     def _record_counts(self) -> None:
-        quarantine = self._store.read(QUARANTINE).where(F.col("load_no") == self.number)
-
-        def counts(table: Table) -> DataFrame:
-            own = quarantine.where(F.col("table_name") == table.name)
-            refused = {f"rows_{reason}": own.where(F.col("reason") == reason) for reason in REASONS}
-            loaded = F.col("stored") - self._record["rows_before"].get(table.name, 0)
-            return row_counts(table.name, stored=self._store.read(table.name), **refused).select(
-                F.lit(self.number).alias("load_no"),
-                "table_name",
-                sum(map(F.col, refused), loaded).alias("rows_read"),
-                loaded.alias("rows_loaded"),
-                *refused,
-            )
-
-        self._store.append(LOAD_COUNTS, union_all(counts(table) for table in STORED_TABLES))
+        store, rows_before = self._store, self._record["rows_before"]
+        refused = [f"rows_{reason}" for reason in REASONS]
+        quarantined = store.read(QUARANTINE).where(F.col("load_no") == self.number)
+        counts = row_counts(
+            STORED_TABLES,
+            ["stored", *refused],
+            quarantined.select("table_name", F.concat(F.lit("rows_"), "reason").alias("tag")),
+            *(tagged(store.read(table.name), table, "stored") for table in STORED_TABLES),
+        )
+        before = F.map_from_arrays(F.lit(list(rows_before)), F.lit(list(rows_before.values())))
+        loaded = F.col("stored") - before[F.col("table_name")]
+        read = sum(map(F.col, refused), loaded)
+        columns = ["table_name", read.alias("rows_read"), loaded.alias("rows_loaded"), *refused]
+        store.append(LOAD_COUNTS, counts.select(F.lit(self.number).alias("load_no"), *columns))
 
 
 def _verdicts(delivered: DataFrame, offered: dict[Table, DataFrame]) -> DataFrame:

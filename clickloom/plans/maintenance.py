@@ -6,6 +6,8 @@ nothing, and applying the same input again changes nothing either. Refused feed
 ``rejected_<table>``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from clickloom.functions.measures import TOTALS, as_doubles
 from clickloom.functions.text import key_text
 from clickloom.functions.times import event_date
 from clickloom.operators import admission, merge, profiles
-from clickloom.operators.admission import admitted, flag_duplicates, flag_orphans, flag_unsound
+from clickloom.operators.admission import ForeignKey, PrimaryKey, admitted, enforce, flag_unsound
 from clickloom.operators.normalize import CAMPAIGN_FEED, EVENT_FEED, USER_FEED, Feed, interest_items, sound_rows
-from clickloom.operators.relational import row_counts, union_all
+from clickloom.operators.relational import row_counts, tagged, union_all
 from clickloom.operators.reports import totals_by_campaign
 from clickloom.schema import (
     AD_EVENTS,
@@ -28,6 +30,7 @@ from clickloom.schema import (
     USERS,
     Table,
 )
+from clickloom.session import side_by_side
 from clickloom.sources.partitions import add_totals, partition_values
 from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
@@ -46,26 +49,34 @@ def table_append(spark: SparkSession, data_dir: str, destination: str | None = N
     An event also needs its user and campaign. Interests come only with a newly appended user.
     """
     store = Store(spark, destination)
-    counts = []
+    counted = []
 
-    def append(table: Table, rows: DataFrame, parents: tuple[Table, ...], order: str = "row_id") -> DataFrame:
+    def append(table: Table, rows: DataFrame, order: str = "row_id") -> DataFrame:
         before = store.read(table.name)
-        rows = flag_duplicates(rows, table.key, before, keep_lowest=order)
-        for parent in parents:
-            rows = flag_orphans(rows, parent.key, store.read(parent.name))
-        append_rows(store, table, admitted(rows))
-        rejected, after = _quarantine(store, table, rows), store.read(table.name)
-        counts.append(row_counts(table.name, rows_before=before, rows_rejected=rejected, rows_after=after))
+        parents = (ForeignKey(parent.key, store.read(parent.name)) for parent in table.parents)
+        rows = enforce(rows, PrimaryKey(table.key, before, keep_lowest=order), *parents)
+        rejected, _ = side_by_side(
+            spark, partial(_quarantine, store, table, rows), partial(append_rows, store, table, admitted(rows))
+        )
+        states = {"rows_before": before, "rows_rejected": rejected, "rows_after": store.read(table.name)}
+        counted.extend(tagged(state, table, tag) for tag, state in states.items())
         return admitted(rows)
 
     with temporary_tables(spark), store.transaction():
-        copy_missing(store, data_dir, *STORED_TABLES)
-        append(CAMPAIGNS, _screened(store, data_dir, CAMPAIGN_FEED), ())
-        new_users = append(USERS, _screened(store, data_dir, USER_FEED, "interests"), ())
-        append(USER_INTERESTS, flag_unsound(interest_items(new_users)), (), order="item_no")
-        append(AD_EVENTS, _screened(store, data_dir, EVENT_FEED), AD_EVENTS.parents)
+        campaigns, users, events, _ = side_by_side(
+            spark,
+            partial(_screened, store, data_dir, CAMPAIGN_FEED),
+            partial(_screened, store, data_dir, USER_FEED, "interests"),
+            partial(_screened, store, data_dir, EVENT_FEED),
+            partial(copy_missing, store, data_dir, *STORED_TABLES),
+        )
+        new_users, _ = side_by_side(spark, partial(append, USERS, users), partial(append, CAMPAIGNS, campaigns))
+        items = flag_unsound(interest_items(new_users))
+        side_by_side(spark, partial(append, USER_INTERESTS, items, "item_no"), partial(append, AD_EVENTS, events))
+
+        counts = row_counts(STORED_TABLES, ["rows_before", "rows_rejected", "rows_after"], *counted)
         appended = (F.col("rows_after") - F.col("rows_before")).alias("rows_appended")
-        summary = union_all(counts).select("table_name", "rows_before", appended, "rows_rejected", "rows_after")
+        summary = counts.select("table_name", "rows_before", appended, "rows_rejected", "rows_after")
         return store.replace(APPEND_COUNTS, summary)
 
 
@@ -89,10 +100,14 @@ def upsert_users(spark: SparkSession, data_dir: str, destination: str | None = N
         delivered = store.replace("delivered_users", latest.select("row_id", *USERS.columns, "interests"))
         items = flag_unsound(interest_items(delivered))
         listed = admitted(items).select(*USER_INTERESTS.columns).distinct()
-        replace_rows(store, USERS, merge.overlay(users, delivered, USERS.key))
-        replace_rows(store, USER_INTERESTS, interests.join(delivered, "user_id", "left_anti").unionByName(listed))
-        _quarantine(store, USERS, screened)
-        _quarantine(store, USER_INTERESTS, items)
+        kept = interests.join(delivered, "user_id", "left_anti")
+        side_by_side(
+            spark,
+            partial(replace_rows, store, USERS, merge.overlay(users, delivered, USERS.key)),
+            partial(replace_rows, store, USER_INTERESTS, kept.unionByName(listed)),
+            partial(_quarantine, store, USERS, screened),
+            partial(_quarantine, store, USER_INTERESTS, items),
+        )
     merged = profiles.users_with_interests(store.read(USERS.name), store.read(USER_INTERESTS.name))
     return merged.join(delivered.select("user_id", "row_id"), "user_id", "left").select(
         *merged.columns, F.col("row_id").isNotNull().alias("from_feed")
@@ -104,9 +119,8 @@ def upsert_ad_events(spark: SparkSession, data_dir: str, destination: str | None
     store = Store(spark, destination)
     stored = read_current(store, data_dir, AD_EVENTS)
     with temporary_tables(spark), store.transaction():
-        rows = _screened(store, data_dir, EVENT_FEED)
-        for parent in AD_EVENTS.parents:
-            rows = flag_orphans(rows, parent.key, read_current(store, data_dir, parent))
+        rules = (ForeignKey(parent.key, read_current(store, data_dir, parent)) for parent in AD_EVENTS.parents)
+        rows = enforce(_screened(store, data_dir, EVENT_FEED), *rules)
         changes = _record_changes(store, AD_EVENTS, stored, rows)
         if AD_EVENTS.name in store:
             # An event whose time is corrected leaves one date and enters another.
@@ -160,18 +174,20 @@ def cascade_delete(spark: SparkSession, data_dir: str, destination: str | None =
     """
     store = Store(spark, destination)
     requests = read_table(spark, data_dir, DELETE_REQUESTS)
-    counts = []
+
+    def remove(table: Table) -> DataFrame:
+        before = kept = read_current(store, data_dir, table)
+        for name, ids in doomed.items():
+            if name in table.columns:
+                kept = kept.join(ids, name, "left_anti")
+        replace_rows(store, table, kept)
+        return tagged(before, table, "rows_before").union(tagged(store.read(table.name), table, "rows_after"))
+
     with temporary_tables(spark), store.transaction():
         doomed = {name: materialize(requests.select(name).dropna().distinct()) for name in ("campaign_id", "user_id")}
-        for table in STORED_TABLES:
-            before = kept = read_current(store, data_dir, table)
-            for name, ids in doomed.items():
-                if name in table.columns:
-                    kept = kept.join(ids, name, "left_anti")
-            replace_rows(store, table, kept)
-            counts.append(row_counts(table.name, rows_before=before, rows_after=store.read(table.name)))
-        removed = F.col("rows_before") - F.col("rows_after")
-        store.replace(DELETE_COUNTS, union_all(counts).withColumn("rows_removed", removed))
+        counted = side_by_side(spark, *(partial(remove, table) for table in STORED_TABLES))
+        counts = row_counts(STORED_TABLES, ["rows_before", "rows_after"], *counted)
+        store.replace(DELETE_COUNTS, counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after")))
     return union_all(
         store.read(table.name).select(F.lit(table.name).alias("table_name"), key_text(table.key).alias("row_key"))
         for table in STORED_TABLES
@@ -188,6 +204,6 @@ def _quarantine(store: Store, table: Table, rows: DataFrame) -> DataFrame:
 
 def _record_changes(store: Store, table: Table, stored: DataFrame, screened: DataFrame) -> DataFrame:
     """Publish the refused rows, and as ``changed_<table>`` the winning rows that make a difference."""
-    _quarantine(store, table, screened)
-    winners = materialize(merge.latest_versions(admitted(screened), table).select(*table.columns))
+    latest = merge.latest_versions(admitted(screened), table).select(*table.columns)
+    winners, _ = side_by_side(store.spark, partial(materialize, latest), partial(_quarantine, store, table, screened))
     return store.replace(f"changed_{table.name}", merge.changed_rows(stored, winners, table))

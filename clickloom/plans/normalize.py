@@ -4,6 +4,8 @@ Sound rows are published as ``typed_<table>``, with their ``row_id``; the others
 ``rejected_<table>`` with their faults.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from clickloom.functions.times import event_date
 from clickloom.operators import admission
 from clickloom.operators.normalize import CAMPAIGN_FEED, EVENT_FEED, USER_FEED, Feed, feed_interest_items
 from clickloom.schema import AD_EVENTS, RAW_AD_EVENTS, RAW_CAMPAIGNS, RAW_USERS, USER_INTERESTS, Table
+from clickloom.session import side_by_side
+from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
 from clickloom.sources.tables import read_table
 
@@ -56,15 +60,18 @@ def project_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalize(store: Store, data_dir: str, feed: Feed) -> DataFrame:
-    return _publish(store, feed.table, admission.screen_feed(read_table(store.spark, data_dir, feed.raw), feed))
+    with temporary_tables(store.spark):
+        screened = admission.screen_feed(read_table(store.spark, data_dir, feed.raw), feed)
+        return _publish(store, feed.table, materialize(screened))
 
 
 def _publish(store: Store, table: Table, screened: DataFrame) -> DataFrame:
     sound = admission.admitted(screened).select("row_id", *table.columns)
+    rows, partition_by = (sound.select("*", event_date()), "event_date") if table is AD_EVENTS else (sound, None)
     with store.transaction():
-        store.replace(admission.rejects_name(table), admission.rejects(screened, table))
-        if table is AD_EVENTS:
-            typed = store.replace(f"typed_{table.name}", sound.select("*", event_date()), partition_by="event_date")
-        else:
-            typed = store.replace(f"typed_{table.name}", sound)
+        typed, _ = side_by_side(
+            store.spark,
+            partial(store.replace, f"typed_{table.name}", rows, partition_by),
+            partial(store.replace, admission.rejects_name(table), admission.rejects(screened, table)),
+        )
     return as_doubles(typed.select(*sound.columns))

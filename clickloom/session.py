@@ -1,26 +1,39 @@
-"""A Spark session with the settings that suit these jobs. Results never depend on them."""
+"""Sessions and their settings. No result depends on a setting; only the time that it takes does."""
 
-from collections.abc import Iterator
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# Also applied while tables are written in a session that was built elsewhere and does not set them.
+TUNING = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small table stored by date is many files; keep enough tasks to write them side by side.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # A few months of date folders are listed faster than a listing job starts.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+}
+_AT_START = {
+    "spark.ui.enabled": "false",
     # Recording the Python line behind every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a streaming batch runs more different plans than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_lock = threading.Lock()
+_blocks_holding: Counter = Counter()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` it runs wherever ``spark-submit`` says."""
-    builder = SparkSession.builder.appName("clickloom").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("clickloom").config(map=_AT_START | TUNING | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -36,3 +49,35 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in those of the settings that the session lacks, until the last block that wants them ends."""
+    conf, held = spark.conf, []
+    with _lock:
+        for key, value in settings.items():
+            if not _blocks_holding[id(spark), key]:
+                if conf.get(key, None) is not None:
+                    continue
+                conf.set(key, value)
+            _blocks_holding[id(spark), key] += 1
+            held.append(key)
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in held:
+                _blocks_holding[id(spark), key] -= 1
+                if not _blocks_holding[id(spark), key]:
+                    conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. A failure is raised only once all of them have ended.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

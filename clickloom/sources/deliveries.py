@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import split_quoted, split_unquoted, unquote
-from clickloom.session import setting
+from clickloom.session import defaults
 from clickloom.sources.files import Location
 from clickloom.sources.scratch import materialize
 
 _KEY_PREFIX = "(?:[^/=]+=)?"
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 # A split's layout takes about 300 bytes. Beyond this many, the lines are shuffled to their layouts instead.
 _MAX_BROADCAST_SPLITS = 1_000_000
 
@@ -118,7 +117,7 @@ def open_records(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile)
     Line numbers come from two scans that must split the files alike. Splits normally follow the
     number of live executors, so that number is held fixed while the block is open.
     """
-    with setting(spark, _MIN_SPLITS, spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism):
+    with defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
         yield _read_records(spark, folders, csv_file)
 
 

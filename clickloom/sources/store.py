@@ -20,9 +20,9 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.session import TUNING, defaults
 from clickloom.sources.files import Location
 from clickloom.sources.scratch import new_folder
 
@@ -59,14 +59,18 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all changes made in the block at its end, or none if it fails."""
+        """Publish all changes made in the block at its end, or none if it fails.
+
+        Within the block, several threads may write different tables, or append to the same one.
+        """
         if self._in_transaction:
             yield
             return
         before = copy.deepcopy(self._state)
         self._in_transaction = True
         try:
-            yield
+            with defaults(self.spark, TUNING):
+                yield
             if self._state != before:
                 self._publish()
         except BaseException:
@@ -99,9 +103,11 @@ class Store:
         schema = StructType.fromJson(table["schema"])
         folders = self.folders(name, partitions)
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            return _conformed(self.spark.range(0).selectExpr(*(f"NULL AS `{f.name}`" for f in schema)), schema).limit(0)
         reader = self.spark.read.format(table["format"]).options(**_FORMAT_OPTIONS.get(table["format"], {}))
-        return reader.schema(schema).load(folders, basePath=f"{self.root}/{name}").select(*schema.names)
+        with defaults(self.spark, TUNING):
+            rows = reader.schema(schema).load(folders, basePath=f"{self.root}/{name}")
+        return _conformed(rows, schema)
 
     def create(
         self, name: str, schema: StructType, partition_by: str | None = None, file_format: str = "parquet"
@@ -115,11 +121,15 @@ class Store:
         with self.transaction():
             self._state["tables"].pop(name, None)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows without touching the stored ones. A new table takes the rows' schema."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True) -> None:
+        """Add rows without touching the stored ones. A new table takes the rows' schema.
+
+        Rebalancing gathers a small partition in one file and spreads a large one over many tasks. It is
+        a shuffle, and can be saved where each task has plenty of rows for every partition.
+        """
         with self.transaction():
             self.create(name, rows.schema, partition_by)
-            written = self._write(name, rows)
+            written = self._write(name, rows, rebalance)
             self._state["tables"][name]["folders"].extend(written)
 
     def replace(
@@ -150,13 +160,13 @@ class Store:
         elif len(table["folders"]) > 1:
             self.replace(name, self.read(name).hint("rebalance"), file_format=table["format"])
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, rebalance: bool) -> list[str]:
         table = self._state["tables"][name]
-        declared = StructType.fromJson(table["schema"])
-        rows = rows.select(*(F.col(f.name).cast(f.dataType.simpleString()) for f in declared))
+        rows = _conformed(rows, StructType.fromJson(table["schema"]))
         column = table["partition_by"]
-        # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        if column and rebalance:
+            rows = rows.hint("rebalance", column)
+        writer = rows.write.partitionBy(column) if column else rows.write
         folder = f"write=v{self._state['version'] + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{folder}"
         writer.format(table["format"]).options(**_FORMAT_OPTIONS.get(table["format"], {})).save(path)
@@ -169,6 +179,10 @@ class Store:
         draft.move_to(self._manifests / f"{self._state['version']:010d}.json")
 
 
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
+
+
 def _of_partitions(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {str(value) for value in partitions}
     return [folder for folder in folders if _partition_value(folder) in wanted]

@@ -1,10 +1,13 @@
 """Read and write the declared tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from clickloom.functions.times import event_date
 from clickloom.schema import AD_EVENTS, STORED_TABLES, Table
+from clickloom.session import side_by_side
 from clickloom.sources.store import Store
 
 
@@ -60,7 +63,7 @@ def replace_rows(store: Store, table: Table, rows: DataFrame) -> None:
 
 def copy_missing(store: Store, data_dir: str, *tables: Table) -> None:
     """Start the store off with a copy of each table that it does not hold yet."""
+    missing = [table for table in tables if table.name not in store]
+    copies = zip(missing, read_tables(store.spark, data_dir, *missing))
     with store.transaction():
-        for table in tables:
-            if table.name not in store:
-                append_rows(store, table, read_table(store.spark, data_dir, table))
+        side_by_side(store.spark, *(partial(append_rows, store, table, rows) for table, rows in copies))

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from clickloom.operators.relational import first_per_key
 from clickloom.operators.reports import BUDGET_WARNING, trailing_months
 from clickloom.operators.sequences import Sequences
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, RAW_AD_EVENTS
+from clickloom.session import side_by_side
 from clickloom.sources.partitions import add_totals, bucket_of
 from clickloom.sources.scratch import materialize
 from clickloom.sources.store import Store
@@ -57,29 +59,37 @@ def budget_watch(
     order = ["event_ts", "event_id"]
     line = F.col("budget") * threshold
 
-    def watch(store: Store, rows: DataFrame) -> None:
-        per_campaign = rows.groupBy("campaign_id", bucket_of("campaign_id", buckets))
-        spent = per_campaign.agg(measures.spending())
-        store.create(RUNNING_SPEND, spent.schema, partition_by="bucket")
+    def raise_alerts(store: Store, rows: DataFrame, spent_before: DataFrame) -> None:
         at_risk = (
-            per_campaign.agg(F.sum(F.greatest("ad_cost", F.lit(0))).alias("charged"))
+            rows.groupBy("campaign_id")
+            .agg(F.sum(F.greatest("ad_cost", F.lit(0))).alias("charged"))
             .join(campaigns, "campaign_id")
-            .join(store.read(RUNNING_SPEND), "campaign_id", "left")
+            .join(spent_before, "campaign_id", "left")
             .where(or_zero("total_spending") + F.col("charged") > line)
             .select("campaign_id", "budget", or_zero("total_spending").alias("spent_before"))
         )
         if BUDGET_ALERTS in store:
             at_risk = at_risk.join(store.read(BUDGET_ALERTS), "campaign_id", "left_anti")
-        running = (
-            Sequences.of(rows, ["campaign_id"], order)
-            .join(materialize(at_risk))
-            .running_sum(spent_in_batch=F.col("ad_cost"))
-            .rows.withColumn("spending_at_alert", F.col("spent_before") + F.col("spent_in_batch"))
+        watched = materialize(rows.join(materialize(at_risk), "campaign_id"))
+        running = Sequences.of(watched, ["campaign_id"], order).running_sum(spent_in_batch=F.col("ad_cost")).rows
+        spending = F.col("spent_before") + F.col("spent_in_batch")
+        alerts = first_per_key(running.where(spending > line), ["campaign_id"], *order).select(
+            "campaign_id",
+            "event_id",
+            F.col("event_ts").alias("alerted_at"),
+            spending.alias("spending_at_alert"),
+            "budget",
+        )
+        store.append(BUDGET_ALERTS, alerts)
+
+    def watch(store: Store, rows: DataFrame) -> None:
+        spent = rows.groupBy("campaign_id", bucket_of("campaign_id", buckets)).agg(measures.spending())
+        store.create(RUNNING_SPEND, spent.schema, partition_by="bucket")
+        side_by_side(
+            store.spark,
+            partial(raise_alerts, store, rows, store.read(RUNNING_SPEND)),
+            partial(add_totals, store, RUNNING_SPEND, spent, ["campaign_id", "bucket"], "bucket"),
         )
-        alerts = first_per_key(running.where(F.col("spending_at_alert") > line), ["campaign_id"], *order)
-        alerted_at = F.col("event_ts").alias("alerted_at")
-        store.append(BUDGET_ALERTS, alerts.select("campaign_id", "event_id", alerted_at, "spending_at_alert", "budget"))
-        add_totals(store, RUNNING_SPEND, spent, ["campaign_id", "bucket"], "bucket")
 
     costs = events.where(F.col("campaign_id").isNotNull()).select("campaign_id", *order, "ad_cost")
     return publish_batches(costs, destination, "budget_watch", watch)

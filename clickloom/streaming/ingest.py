@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickloom.functions.measures import as_doubles
 from clickloom.functions.times import event_date
 from clickloom.operators import admission
+from clickloom.operators.admission import ForeignKey, PrimaryKey
 from clickloom.operators.normalize import CAMPAIGN_FEED, EVENT_FEED
 from clickloom.operators.relational import first_per_key
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, RAW_AD_EVENTS, RAW_CAMPAIGNS, USERS
+from clickloom.session import side_by_side
 from clickloom.sources.partitions import bucket_of, merge_partitions
 from clickloom.sources.store import Store
 from clickloom.sources.tables import read_table, read_tables
@@ -38,12 +40,15 @@ def event_loader(feed: DataFrame, destination: str, users: DataFrame, campaigns:
 
     def load(store: Store, rows: DataFrame) -> None:
         stored = store.read(AD_EVENTS.name) if AD_EVENTS.name in store else rows.limit(0)
-        rows = admission.flag_orphans(rows, USERS.key, users)
-        rows = admission.flag_orphans(rows, CAMPAIGNS.key, campaigns)
-        rows = admission.flag_duplicates(rows, AD_EVENTS.key, stored, keep_lowest="row_id")
+        # Orphans go first, so that one does not take the place of a usable later row.
+        rows = admission.enforce(rows, ForeignKey(USERS.key, users), ForeignKey(CAMPAIGNS.key, campaigns))
+        rows = admission.enforce(rows, PrimaryKey(AD_EVENTS.key, stored, keep_lowest="row_id"))
         events = admission.admitted(rows).select(*AD_EVENTS.columns, "row_id", event_date())
-        store.append(AD_EVENTS.name, events, partition_by="event_date")
-        store.append(admission.rejects_name(AD_EVENTS), admission.rejects(rows, AD_EVENTS))
+        side_by_side(
+            store.spark,
+            partial(store.append, AD_EVENTS.name, events, partition_by="event_date"),
+            partial(store.append, admission.rejects_name(AD_EVENTS), admission.rejects(rows, AD_EVENTS)),
+        )
 
     return publish_batches(admission.screen_feed(feed, EVENT_FEED), destination, "event_loader", load)
 
@@ -75,7 +80,10 @@ def campaign_upserter(
         def newest(stored: DataFrame) -> DataFrame:
             return first_per_key(stored.unionByName(changes), CAMPAIGNS.key, F.desc_nulls_last("source_row_id"))
 
-        merge_partitions(store, CAMPAIGNS.name, changes, "bucket", newest)
-        store.append(admission.rejects_name(CAMPAIGNS), admission.rejects(rows, CAMPAIGNS))
+        side_by_side(
+            store.spark,
+            partial(merge_partitions, store, CAMPAIGNS.name, changes, "bucket", newest),
+            partial(store.append, admission.rejects_name(CAMPAIGNS), admission.rejects(rows, CAMPAIGNS)),
+        )
 
     return publish_batches(admission.screen_feed(feed, CAMPAIGN_FEED), destination, "campaign_upserter", upsert)

@@ -14,6 +14,7 @@ from clickloom.operators.merge import overlay
 from clickloom.operators.normalize import EVENT_FEED, sound_rows
 from clickloom.operators.reports import totals, trailing_months
 from clickloom.schema import AD_EVENTS, RAW_AD_EVENTS, USERS
+from clickloom.session import side_by_side
 from clickloom.sources.partitions import add_totals, merge_partitions, partition_values
 from clickloom.sources.scratch import materialize
 from clickloom.sources.store import Store
@@ -45,6 +46,7 @@ def hourly_totals(feed: DataFrame, destination: str, max_delay: timedelta = time
     without waiting for a watermark to close them.
     """
     impression = ["event_id", "campaign_id", "event_ts", "event_date"]
+    key = ["campaign_id", "hour_start", "event_date"]
     timely = F.col("received_at").between(F.col("event_ts"), F.col("event_ts") + max_delay)
 
     def merged(reports: DataFrame, clicked: str, cost: str) -> DataFrame:
@@ -55,19 +57,22 @@ def hourly_totals(feed: DataFrame, destination: str, max_delay: timedelta = time
         store.create(COUNTED_IMPRESSIONS, reported.schema, partition_by="event_date")
         earlier = store.read(COUNTED_IMPRESSIONS, partition_values(reported, "event_date"))
         counted = merged(earlier.join(reported, impression, "left_semi"), "counted_click", "counted_cost")
-        hour = floor_minutes(F.col("event_ts"), 60).alias("hour_start")
         changes = (
             reported.join(counted, impression, "left")
-            .groupBy("campaign_id", hour, "event_date")
+            .withColumn("hour_start", floor_minutes(F.col("event_ts"), 60))
+            .groupBy(*key)
             .agg(
                 F.count_if(F.col("counted_cost").isNull()).alias("total_impressions"),
                 F.count_if(F.col("was_clicked") & ~F.col("counted_click").eqNullSafe(True)).alias("total_clicks"),
                 F.sum(F.greatest("ad_cost", "counted_cost") - or_zero("counted_cost")).alias("total_spending"),
             )
         )
-        add_totals(store, HOURLY_METRICS, changes, ["campaign_id", "hour_start", "event_date"], "event_date")
-        store.append(COUNTED_IMPRESSIONS, reported)
-        store.append(UNTIMELY_EVENTS, rows.where(~timely))
+        side_by_side(
+            store.spark,
+            partial(add_totals, store, HOURLY_METRICS, changes, key, "event_date"),
+            partial(store.append, COUNTED_IMPRESSIONS, reported, rebalance=False),
+            partial(store.append, UNTIMELY_EVENTS, rows.where(~timely)),
+        )
 
     return publish_batches(sound_rows(feed, EVENT_FEED, ["row_id", "received_at"]), destination, "hourly_totals", update)
 

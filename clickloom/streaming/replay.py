@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.schema import Table
+from clickloom.session import setting
 from clickloom.sources.files import Location
 from clickloom.sources.scratch import new_folder
 from clickloom.sources.store import Store
@@ -36,21 +37,32 @@ def replay(
     The job is started for each batch and stops after it, as a scheduled one would. A replay that was
     interrupted goes on where it stopped when it is run again with the same destination.
     """
-    store = Store(spark, destination)
+    store, rows = Store(spark, destination), read_table(spark, data_dir, table)
     note = f"replay of {table.name} by {order}"
     if note not in store.progress:
         with store.transaction():
             store.progress[note] = new_folder(spark, "replay")
-            _write_batches(read_table(spark, data_dir, table), order, batches, f"{store.progress[note]}/waiting")
+            _write_batches(rows, order, batches, f"{store.progress[note]}/waiting")
 
     waiting, inbox = (Location(spark, store.progress[note]) / name for name in ("waiting", "inbox"))
     for batch in sorted(waiting.names(), key=lambda name: (len(name), name)) or [None]:
         if batch:
             (waiting / batch).move_to(inbox / batch)
-        job(read_stream(spark, inbox, table), store.root).trigger(availableNow=True).start().awaitTermination()
+        _start(job(read_stream(spark, inbox, table), store.root), rows).awaitTermination()
     return Store(spark, store.root)
 
 
+def _start(writer: DataStreamWriter, rows: DataFrame) -> StreamingQuery:
+    """Start a run over the files at hand, with no more state partitions than the size of ``rows`` calls for.
+
+    Adaptive execution cannot merge those. Old state is cleared by the next run, not by an empty batch.
+    """
+    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
+    needed = min(int(spark.conf.get(partitions)), 2 * max(rows.rdd.getNumPartitions(), 1))
+    with setting(spark, partitions, needed), setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        return writer.trigger(availableNow=True).start()
+
+
 def _write_batches(rows: DataFrame, order: str, batches: int, folder: str) -> None:
     """Cut the rows at quantiles of ``order``, which needs no shuffle. An empty table is one empty file."""
     quantiles = F.percentile_approx(order, [(n + 1) / batches for n in range(batches)], 100 * batches)

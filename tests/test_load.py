@@ -144,7 +144,7 @@ def test_events_written_just_before_a_crash_are_neither_shown_nor_doubled(spark,
     publish = Store._publish
 
     def crash_once_events_are_written(store):
-        if store.folders(AD_EVENTS.name):
+        if store.root == str(destination) and store.folders(AD_EVENTS.name):
             raise OSError("stopped by the test")
         publish(store)
 

@@ -87,6 +87,6 @@ def test_row_level_joins_split_their_hot_keys(spark, awkward_dir, large_tables):
 def test_a_key_with_very_many_copies_is_split_when_duplicates_are_flagged(spark, awkward_dir, large_tables):
     feed, events = read_tables(spark, awkward_dir, RAW_AD_EVENTS, AD_EVENTS)
     rows = materialize(admission.screen_feed(feed.repartition(4), EVENT_FEED))
-    flagged = admission.flag_duplicates(rows, AD_EVENTS.key, events)
+    flagged = admission.enforce(rows, admission.PrimaryKey(AD_EVENTS.key, events))
     flagged.collect()
     assert "Join(skew=true)" in plan_of(flagged)
