@@ -81,6 +81,7 @@ def heavy_users(events: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("all_impressions"),
             F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked).alias("sketch"),
         )
+        # A constant key gives no row for no events, where a plain total would merge no sketches and fail.
         .groupBy(F.lit(True))
         .agg(*sums("all_impressions"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
     )

@@ -48,8 +48,9 @@ def click_prediction(
     events, *dimensions = read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS, USERS, USER_INTERESTS)
     store, cutoff = Store(spark, destination), months_before(anchor)
     with temporary_tables(spark), store.transaction():
-        train_click_model(store, with_matches(events_before(events, cutoff), *dimensions, how="left"))
-        scored = score_clicks(store, with_matches(events_since(events, cutoff), *dimensions, how="left"))
+        matched = with_matches(events, *dimensions, how="left")
+        train_click_model(store, events_before(matched, cutoff))
+        scored = score_clicks(store, events_since(matched, cutoff))
         scores = store.replace("click_scores", scored.select("event_id", "was_clicked", "click_probability"))
         store.replace("click_model_quality", click_quality(scores))
     return scores

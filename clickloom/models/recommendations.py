@@ -63,7 +63,7 @@ def recommend(clicks: DataFrame, campaigns: DataFrame, running_until: date, k: i
     tastes = materialize(_tastes(clicks))
     charts = materialize(_charts(clicks, tastes))
     scored = (
-        tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("clicked") + k)))
+        tastes.join(materialize(_places_to_search(clicks, k)), "user_id")
         .join(charts, ["taste", "place"])
         .groupBy("user_id", "campaign_id")
         .agg(F.max(F.col("weight") * F.col("appeal")).alias("score"))
@@ -78,11 +78,19 @@ def _clicks(events: DataFrame) -> DataFrame:
 
 
 def _tastes(clicks: DataFrame) -> DataFrame:
-    """Each user's tastes with their ``weight``, and the number of campaigns that the user ``clicked``."""
+    """Each user's tastes with their ``weight``. The shared one counts as half a click."""
     per_user = clicks.groupBy("user_id").agg(F.count("*").alias("clicked"))
     own = clicks.dropna(subset="taste").groupBy("user_id", "taste").count().join(per_user, "user_id")
     shared = per_user.withColumns({"taste": F.lit(_EVERYONE), "count": F.lit(0.5)})
-    return own.unionByName(shared).select("user_id", "taste", "clicked", ratio("count", "clicked").alias("weight"))
+    return own.unionByName(shared).select("user_id", "taste", ratio("count", "clicked").alias("weight"))
+
+
+def _places_to_search(clicks: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` places for each user and one more for each click, made by the click's own row."""
+    click_no = F.col("click_no")
+    places = F.explode(F.sequence(F.when(click_no == 1, 1).otherwise(click_no + k), click_no + k))
+    numbered = Sequences.of(clicks, ["user_id"], ["campaign_id"]).running_sum(click_no=F.lit(1))
+    return numbered.rows.select("user_id", places.alias("place"))
 
 
 def _charts(clicks: DataFrame, tastes: DataFrame) -> DataFrame:

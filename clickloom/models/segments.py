@@ -2,11 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import ratio
-from clickloom.operators.profiles import interest_lists
 from clickloom.operators.targeting import matchable_interests
 from clickloom.schema import USER_INTERESTS
 from clickloom.sources.scratch import materialize, temporary_tables
@@ -26,39 +25,43 @@ def user_segments(spark: SparkSession, data_dir: str, destination: str | None =
     """
     store = Store(spark, destination)
     with temporary_tables(spark), store.transaction():
-        users = materialize(interest_lists(matchable_interests(read_table(spark, data_dir, USER_INTERESTS))))
-        assigned = materialize(_assign_segments(users, k))
-        profiles = store.replace(SEGMENT_PROFILES, _profiles(assigned))
-        return store.replace(USER_SEGMENTS, _with_distances(assigned, profiles))
+        interests = materialize(matchable_interests(read_table(spark, data_dir, USER_INTERESTS)))
+        assigned = materialize(_assign_segments(interests, k))
+        held = interests.join(assigned, "user_id")
+        profiles = store.replace(SEGMENT_PROFILES, _profiles(held, assigned))
+        return store.replace(USER_SEGMENTS, _with_distances(held, profiles))
 
 
-def _assign_segments(users: DataFrame, k: int) -> DataFrame:
-    """The fit sees each distinct list of interests once, weighted by its number of users."""
-    hasher = HashingTF(inputCol="interests", outputCol="features", binary=True, numFeatures=_HASHED_INTERESTS)
-    distinct = materialize(users.groupBy("interests").count())
+def _assign_segments(interests: DataFrame, k: int) -> DataFrame:
+    """Interests are hashed, which bounds a user's list. The fit sees each distinct list once, with its weight."""
+    coordinates = F.sort_array(F.collect_set(F.pmod(F.xxhash64("interest"), _HASHED_INTERESTS)))
+    users = materialize(interests.groupBy("user_id").agg(coordinates.alias("coordinates")))
+    distinct = materialize(users.groupBy("coordinates").count())
     if distinct.isEmpty():
-        return users.withColumn("segment_id", F.lit(0))
-    model = KMeans(k=k, weightCol="count", predictionCol="segment_id", seed=0).fit(hasher.transform(distinct))
-    return model.transform(hasher.transform(users)).drop("features")
+        return users.select("user_id", F.lit(0).alias("segment_id"))
+    vectors = HashingTF(inputCol="coordinates", outputCol="features", binary=True, numFeatures=_HASHED_INTERESTS)
+    model = KMeans(k=k, weightCol="count", predictionCol="segment_id", seed=0).fit(vectors.transform(distinct))
+    return model.transform(vectors.transform(users)).select("user_id", "segment_id")
 
 
-def _profiles(assigned: DataFrame) -> DataFrame:
-    sizes = assigned.groupBy("segment_id").agg(F.count("*").alias("segment_users"))
-    holders = assigned.withColumn("interest", F.explode("interests")).groupBy("segment_id", "interest").count()
-    return holders.join(F.broadcast(sizes), "segment_id").select(
-        "segment_id", "segment_users", "interest", ratio("count", "segment_users").alias("share")
-    )
+def _profiles(held: DataFrame, assigned: DataFrame) -> DataFrame:
+    sizes = _per_segment(assigned, F.count("*").alias("segment_users"))
+    holders = held.groupBy("segment_id", "interest").count().join(sizes, "segment_id")
+    return holders.select("segment_id", "segment_users", "interest", ratio("count", "segment_users").alias("share"))
 
 
-def _with_distances(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
+def _with_distances(held: DataFrame, profiles: DataFrame) -> DataFrame:
     """The exact distance to the segment's mean: the mean's squared length, corrected for each interest held."""
-    lengths = profiles.groupBy("segment_id").agg(F.sum(F.col("share") ** 2).alias("squared_length"))
     distance = F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0))
     return (
-        assigned.withColumn("interest", F.explode("interests"))
-        .join(profiles, ["segment_id", "interest"])
-        .groupBy("user_id", "interest_count", "segment_id")
-        .agg(F.sum(1 - 2 * F.col("share")).alias("correction"))
-        .join(F.broadcast(lengths), "segment_id")
+        held.join(profiles, ["segment_id", "interest"])
+        .groupBy("user_id", "segment_id")
+        .agg(F.count("*").alias("interest_count"), F.sum(1 - 2 * F.col("share")).alias("correction"))
+        .join(_per_segment(profiles, F.sum(F.col("share") ** 2).alias("squared_length")), "segment_id")
         .select("user_id", "interest_count", "segment_id", distance.alias("squared_distance"))
     )
+
+
+def _per_segment(rows: DataFrame, aggregate: Column) -> DataFrame:
+    """At most ``k`` rows, so they are broadcast."""
+    return F.broadcast(rows.groupBy("segment_id").agg(aggregate))

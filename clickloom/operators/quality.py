@@ -1,5 +1,8 @@
 """Find what is wrong with feeds and stored rows, without changing anything."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from clickloom.functions.measures import or_zero
 from clickloom.functions.parsing import parse_interests
 from clickloom.functions.text import key_text
 from clickloom.operators.normalize import EVENT_FEED, USER_FEED, Feed, too_long, type_rows
-from clickloom.schema import AD_EVENTS, TEXT, Table
+from clickloom.schema import AD_EVENTS, GENDERS, OPTIONAL_COLUMNS, TEXT, TEXT_LIMITS, Table
 
 
 def field_faults(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -19,6 +22,20 @@ def field_faults(raw: DataFrame, feed: Feed) -> DataFrame:
     return faults.union(long_lists.select("row_id", F.lit("interests"), F.lit("too_long")))
 
 
+def broken_rules(rows: DataFrame, table: Table) -> DataFrame:
+    """One row per value of a typed table that is missing, too long or not a gender, in one pass."""
+    tests = {(name, "missing"): F.col(name).isNull() for name in table.columns if name not in OPTIONAL_COLUMNS}
+    tests |= {(name, "too_long"): too_long(F.col(name), name) for name in table.columns if name in TEXT_LIMITS}
+    if "gender" in table.columns:
+        tests["gender", "bad_gender"] = ~F.col("gender").isin(*GENDERS)
+    findings = (
+        F.when(test, F.struct(F.lit(name).alias("column_name"), F.lit(fault).alias("fault")))
+        for (name, fault), test in tests.items()
+    )
+    faulty = rows.where(reduce(operator.or_, tests.values()))
+    return faulty.select(key_text(table.key).alias("row_key"), F.inline(F.array(*findings))).dropna(subset="fault")
+
+
 def key_conflicts(offered: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """The keys that ``offered`` holds more than once or shares with ``stored``, with both counts."""
     key = list(table.key)

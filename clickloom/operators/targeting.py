@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import matchable
+from clickloom.sources.scratch import materialize
 
 MATCHES = ("age_match", "location_match", "interest_match")
 
@@ -20,7 +21,8 @@ def with_matches(
 
     Rows whose user or campaign is unknown are dropped, or with ``how="left"`` kept as matching nothing.
     """
-    held = matchable_interests(user_interests).withColumn("held", F.lit(True))
+    # As a table of its own, so that adaptive execution can split a busy user's rows in the join.
+    held = materialize(matchable_interests(user_interests)).withColumn("held", F.lit(True))
     joined = (
         rows.join(campaigns.withColumn("interest", matchable("target_interest")), "campaign_id", how)
         .join(users, "user_id", how)

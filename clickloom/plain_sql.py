@@ -6,19 +6,20 @@ than scale, and the tests compare every job with its statement.
 
 import re
 from importlib.resources import files
+from pathlib import Path
 
-_PACKAGES = ("plans", "analytics", "streaming")
+_FOLDERS = [files("clickloom") / package / "sql" for package in ("plans", "analytics", "streaming")]
 
 
-def plain_sql(name: str) -> str:
+def plain_sql(name: str, *more_folders: Path) -> str:
     """The statement in ``<name>.sql``, ready to run."""
-    for package in _PACKAGES:
-        path = files("clickloom") / package / "sql" / f"{name}.sql"
+    for folder in (*_FOLDERS, *more_folders):
+        path = folder / f"{name}.sql"
         if path.is_file():
-            return with_subqueries(path.read_text(encoding="utf-8"))
+            return with_subqueries(path.read_text(encoding="utf-8"), *more_folders)
     raise KeyError(f"no SQL statement is named {name!r}")
 
 
-def with_subqueries(text: str) -> str:
+def with_subqueries(text: str, *more_folders: Path) -> str:
     """Replace each ``${name}`` in ``text`` by that statement, as a subquery."""
-    return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{plain_sql(match[1])})", text)
+    return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{plain_sql(match[1], *more_folders)})", text)

@@ -1,5 +1,7 @@
 """Data-quality checks. Each returns its findings and changes nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from clickloom.operators.normalize import (
 )
 from clickloom.operators.relational import union_all
 from clickloom.plans.load import type_records
-from clickloom.schema import AD_EVENTS, CAMPAIGNS, CSV_LINES, RAW_AD_EVENTS, RAW_USERS, USER_INTERESTS
+from clickloom.schema import AD_EVENTS, CAMPAIGNS, CSV_LINES, RAW_AD_EVENTS, RAW_USERS, STORED_TABLES, USER_INTERESTS
+from clickloom.session import side_by_side
 from clickloom.sources.deliveries import CSV_FILES, CsvFile, archived_records, delivery_folders, open_records
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_table, read_tables
@@ -26,18 +29,19 @@ from clickloom.sources.tables import read_table, read_tables
 def check_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point to every line and field that cannot be read in ``csv_lines``, the archive of delivered lines."""
     lines = read_table(spark, data_dir, CSV_LINES)
-    findings = union_all(_unreadable(archived_records(lines, csv_file), csv_file) for csv_file in CSV_FILES)
-    return findings.withColumnRenamed("source_file", "file_name")
+    records = side_by_side(spark, *(partial(archived_records, lines, csv_file) for csv_file in CSV_FILES))
+    return union_all(map(_unreadable, records, CSV_FILES)).withColumnRenamed("source_file", "file_name")
 
 
-def check_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def check_deliveries(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
     """Point to every line and field that cannot be read in a folder of deliveries."""
     folders = delivery_folders(spark, source)
-    findings = []
-    for csv_file in CSV_FILES:
-        with open_records(spark, folders, csv_file) as records:
-            findings.append(materialize(_unreadable(records, csv_file)))
-    return union_all(findings)
+
+    def check(csv_file: CsvFile) -> DataFrame:
+        with open_records(spark, folders, csv_file, multiline) as records:
+            return materialize(_unreadable(records, csv_file))
+
+    return union_all(side_by_side(spark, *(partial(check, csv_file) for csv_file in CSV_FILES)))
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +69,14 @@ def check_gender_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where(F.col("gender").isNotNull() & USER_FEED.typed_column("gender").isNull())
 
 
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List stored values that break a declared rule, as rows that did not come through a load may."""
+    return union_all(
+        _labelled(quality.broken_rules(rows, table), table_name=table.name)
+        for table, rows in zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES))
+    )
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find readable feed keys that repeat or are stored already, whether or not their rows are sound."""
     offered = {

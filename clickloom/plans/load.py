@@ -37,6 +37,7 @@ def load_dataset(
     destination: str | None = None,
     event_batches: int = 1,
     max_steps: int | None = None,
+    multiline: bool = False,
 ) -> DataFrame | None:
     """Load the deliveries that the destination has not had yet, and quarantine rows that break a rule.
 
@@ -48,11 +49,12 @@ def load_dataset(
     again after any stop finishes it. The steps are: typing the records, the parents, each of
     ``event_batches`` shares of the events (the interests go with the first), and the counts.
     ``max_steps`` ends a run early, to fit a maintenance window; nothing is returned then.
+    ``multiline`` allows line breaks inside quoted fields.
     """
     store = Store(spark, destination)
     load = _Load(store)
     steps_run = 0
-    while load.unfinished() or load.begin(deliveries.delivery_folders(spark, source), event_batches):
+    while load.unfinished() or load.begin(deliveries.delivery_folders(spark, source), event_batches, multiline):
         if steps_run == max_steps:
             return None
         load.run_next_step()
@@ -69,7 +71,9 @@ def load_and_report(
     return report_suite(spark, destination, destination, anchor)
 
 
-def load_dataset_strict(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def load_dataset_strict(
+    spark: SparkSession, source: str, destination: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load each delivery whole or not at all, as a data set of its own, and return the verdicts.
 
     All deliveries are judged in the same pass, with ``delivery_id`` as part of every key. The
@@ -79,7 +83,7 @@ def load_dataset_strict(spark: SparkSession, source: str, destination: str | Non
     folders = deliveries.delivery_folders(spark, source)
 
     def read(csv_file: CsvFile) -> DataFrame:
-        with deliveries.open_records(spark, folders, csv_file) as records:
+        with deliveries.open_records(spark, folders, csv_file, multiline) as records:
             return materialize(type_records(records, csv_file).drop("source_file", "line_no", "line"))
 
     def write(table: Table) -> None:
@@ -97,7 +101,9 @@ def load_dataset_strict(spark: SparkSession, source: str, destination: str | Non
     return verdicts
 
 
-def scan_csv(spark: SparkSession, source: str, file_name: str, destination: str | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, source: str, file_name: str, destination: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Read one of the three files of every delivery into one all-text table, by header name.
 
     Nothing is typed or checked, but records with a wrong field count are set aside. For
@@ -109,7 +115,7 @@ def scan_csv(spark: SparkSession, source: str, file_name: str, destination: str
     csv_file, stem = by_name[file_name], file_name.removesuffix(".csv")
     store = Store(spark, destination)
     folders = deliveries.delivery_folders(spark, source)
-    with deliveries.open_records(spark, folders, csv_file) as records, store.transaction():
+    with deliveries.open_records(spark, folders, csv_file, multiline) as records, store.transaction():
         store.replace(f"{stem}_set_aside", records.where(~F.col("complete")).select(*_ORIGIN))
         return store.replace(f"{stem}_text", records.where("complete").select("delivery_id", *csv_file.headers))
 
@@ -149,7 +155,7 @@ class _Load:
     def unfinished(self) -> bool:
         return self.number > 0 and len(self._record["done"]) < len(self._steps())
 
-    def begin(self, folders: Sequence[str], event_batches: int) -> bool:
+    def begin(self, folders: Sequence[str], event_batches: int, multiline: bool) -> bool:
         """Start a load of the folders that no earlier load had. Tells whether there is one to run."""
         if event_batches < 1:
             raise ValueError("event_batches must be at least 1")
@@ -162,7 +168,8 @@ class _Load:
             create_tables(store)
             names = (table.name for table in STORED_TABLES)
             rows_before = {name: store.read(name).count() if store.folders(name) else 0 for name in names}
-            record = {"folders": fresh, "event_batches": event_batches, "rows_before": rows_before, "done": []}
+            options = {"event_batches": event_batches, "multiline": multiline}
+            record = {"folders": fresh, "rows_before": rows_before, "done": [], **options}
             store.progress.setdefault("loads", []).append(record)
         return True
 
@@ -193,7 +200,7 @@ class _Load:
 
         def stage(csv_file: CsvFile) -> None:
             name = _FEED_OF[csv_file.name].table.name
-            with deliveries.open_records(spark, record["folders"], csv_file) as records:
+            with deliveries.open_records(spark, record["folders"], csv_file, record["multiline"]) as records:
                 typed = type_records(records, csv_file)
                 if csv_file is AD_EVENTS_CSV and record["event_batches"] > 1:
                     # Copies of a key share a batch, so each batch can be judged alone.

@@ -117,20 +117,19 @@ def upsert_users(spark: SparkSession, data_dir: str, destination: str | None = N
 def upsert_ad_events(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Merge new events, late clicks and corrections, rewriting only the dates whose rows change."""
     store = Store(spark, destination)
+    rules = [ForeignKey(parent.key, read_current(store, data_dir, parent)) for parent in AD_EVENTS.parents]
     stored = read_current(store, data_dir, AD_EVENTS)
+
+    def find_changes() -> DataFrame:
+        return _record_changes(store, AD_EVENTS, stored, enforce(_screened(store, data_dir, EVENT_FEED), *rules))
+
     with temporary_tables(spark), store.transaction():
-        rules = (ForeignKey(parent.key, read_current(store, data_dir, parent)) for parent in AD_EVENTS.parents)
-        rows = enforce(_screened(store, data_dir, EVENT_FEED), *rules)
-        changes = _record_changes(store, AD_EVENTS, stored, rows)
-        if AD_EVENTS.name in store:
-            # An event whose time is corrected leaves one date and enters another.
-            times = changes.select(F.explode(F.array("event_ts", "previous.event_ts")).alias("event_ts"))
-            dates = partition_values(times.select(event_date()).dropna(), "event_date")
-            affected = store.read(AD_EVENTS.name, dates)
-            merged = merge.overlay(affected, changes.select("*", event_date()), AD_EVENTS.key)
-            store.replace_partitions(AD_EVENTS.name, merged, dates)
-        else:
-            append_rows(store, AD_EVENTS, merge.overlay(stored.select(*AD_EVENTS.columns), changes, AD_EVENTS.key))
+        changes, _ = side_by_side(spark, find_changes, partial(copy_missing, store, data_dir, AD_EVENTS))
+        # An event whose time is corrected leaves one date and enters another.
+        times = changes.select(F.explode(F.array("event_ts", "previous.event_ts")).alias("event_ts"))
+        dates = partition_values(times.select(event_date()).dropna(), "event_date")
+        merged = merge.overlay(store.read(AD_EVENTS.name, dates), changes.select("*", event_date()), AD_EVENTS.key)
+        store.replace_partitions(AD_EVENTS.name, merged, dates)
     return as_doubles(merge.with_outcome(store.read(AD_EVENTS.name), changes, AD_EVENTS))
 
 

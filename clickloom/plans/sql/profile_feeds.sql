@@ -1,16 +1,20 @@
+-- A row without a row_id keeps the columns of an empty feed in the result.
 WITH cells AS (
-    SELECT 'raw_campaigns' AS feed, column_name, cell
-    FROM raw_campaigns UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, received_at))))
+    SELECT 'raw_campaigns' AS feed, row_id, column_name, cell
+    FROM (FROM raw_campaigns UNION ALL BY NAME SELECT NULL AS row_id)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, received_at))))
     UNION ALL
-    SELECT 'raw_users', column_name, cell
-    FROM raw_users UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, received_at))))
+    SELECT 'raw_users', row_id, column_name, cell
+    FROM (FROM raw_users UNION ALL BY NAME SELECT NULL AS row_id)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, received_at))))
     UNION ALL
-    SELECT 'raw_ad_events', column_name, cell
-    FROM raw_ad_events UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, received_at))))
+    SELECT 'raw_ad_events', row_id, column_name, cell
+    FROM (FROM raw_ad_events UNION ALL BY NAME SELECT NULL AS row_id)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, received_at))))
 )
 SELECT feed, column_name,
-       count(*) AS total_rows,
-       count(*) FILTER (cell IS NULL) AS null_rows,
+       count(row_id) AS total_rows,
+       count(row_id) FILTER (cell IS NULL) AS null_rows,
        count(*) FILTER (cell = '') AS empty_rows,
        count(DISTINCT cell) AS distinct_values,
        max(length(cell))::INTEGER AS max_length,

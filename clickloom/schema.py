@@ -25,6 +25,9 @@ MONEY = DecimalType(18, 4)
 
 GENDERS = ("Male", "Female", "Non-Binary")
 
+# Every other column of the stored tables needs a value.
+OPTIONAL_COLUMNS = ("click_ts",)
+
 # The longest value, in characters, that each text column may hold.
 TEXT_LIMITS = {
     "advertiser_name": 50,

@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import split_quoted, split_unquoted, unquote
+from clickloom.operators.sequences import Sequences
 from clickloom.session import defaults
 from clickloom.sources.files import Location
 from clickloom.sources.scratch import materialize
 
 _KEY_PREFIX = "(?:[^/=]+=)?"
-# A split's layout takes about 300 bytes. Beyond this many, the lines are shuffled to their layouts instead.
-_MAX_BROADCAST_SPLITS = 1_000_000
+# A layout takes about 300 bytes. Beyond this many, the lines are shuffled to their layouts instead.
+_MAX_BROADCAST_LAYOUTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -108,17 +109,25 @@ def delivery_id(folder: Column) -> Column:
 
 
 @contextmanager
-def open_records(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile) -> Iterator[DataFrame]:
+def open_records(
+    spark: SparkSession, folders: Sequence[str], csv_file: CsvFile, multiline: bool = False
+) -> Iterator[DataFrame]:
     """The records of one file of every delivery in ``folders``. Write them out before the block ends.
 
     Each has ``delivery_id``, ``source_file``, ``line_no``, ``line``, ``complete`` (whether it has
     as many fields as its header) and the file's columns, null where the header lacks one.
 
+    With ``multiline`` a quoted field may hold line breaks. That costs a sort, and a stray quote then
+    spoils all lines up to the next one rather than just its own.
+
     Line numbers come from two scans that must split the files alike. Splits normally follow the
     number of live executors, so that number is held fixed while the block is open.
     """
     with defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
-        yield _read_records(spark, folders, csv_file)
+        lines = _read_lines(spark, folders, csv_file)
+        if multiline and csv_file.quoted:
+            lines = _join_continued_lines(lines)
+        yield _bind_fields(lines, csv_file, F.col("path"))
 
 
 def archived_records(lines: DataFrame, csv_file: CsvFile) -> DataFrame:
@@ -126,14 +135,15 @@ def archived_records(lines: DataFrame, csv_file: CsvFile) -> DataFrame:
     lines = lines.where(F.col("file_name") == csv_file.name)
     is_header = F.col("line_no") == 1
     layouts = lines.where(is_header).select("delivery_id", *_layout(F.col("line"), csv_file))
-    return _bind_fields(lines.join(layouts, "delivery_id"), csv_file, F.col("file_name"))
+    return _bind_fields(_with_layouts(lines, layouts, ["delivery_id"]), csv_file, F.col("file_name"))
 
 
 def _name_pattern(csv_file: CsvFile) -> str:
     return rf"{_KEY_PREFIX}{re.escape(csv_file.name)}(?:\.gz|\.bz2)?"
 
 
-def _read_records(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile) -> DataFrame:
+def _read_lines(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile) -> DataFrame:
+    """Each line with its number and its file's layout, which a first scan works out for every split."""
     depth = len(re.split("/+", folders[0])) if folders else 1
     in_delivery = rf"^((?:/*+[^/]++){{{depth}}})/{_name_pattern(csv_file)}(?:/|\z)"
     lines = (
@@ -160,11 +170,28 @@ def _read_records(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile
         (F.sum("lines").over(so_far) - F.col("last_scan_no")).alias("line_offset"),
         *_layout(F.col("header"), csv_file),
     )
+    line_no = F.col("scan_no") + F.col("line_offset")
+    return _with_layouts(lines, layouts, ["path", "split"]).withColumn("line_no", line_no)
+
+
+def _with_layouts(lines: DataFrame, layouts: DataFrame, key: list[str]) -> DataFrame:
     layouts = materialize(layouts)
-    if layouts.count() <= _MAX_BROADCAST_SPLITS:
-        layouts = F.broadcast(layouts)
-    numbered = lines.join(layouts, ["path", "split"]).withColumn("line_no", F.col("scan_no") + F.col("line_offset"))
-    return _bind_fields(numbered, csv_file, F.col("path"))
+    return lines.join(F.broadcast(layouts) if layouts.count() <= _MAX_BROADCAST_LAYOUTS else layouts, key)
+
+
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """A line continues a record if an odd number of quotes comes before it in its file."""
+    file = ["delivery_id", "path", "width", "positions"]
+    quotes = F.regexp_count("line", F.lit('"'))
+    own_start = F.when((F.col("quotes_so_far") - quotes) % 2 == 0, F.col("line_no"))
+    placed = (
+        Sequences.of(materialize(lines.select(*file, "line_no", "line")), ["path"], ["line_no"])
+        .running_sum(quotes_so_far=quotes)
+        .previous(last_start=own_start)
+        .rows.withColumn("start", F.coalesce(own_start, "last_start"))
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    return placed.groupBy(*file, "start").agg(text.alias("line")).withColumnRenamed("start", "line_no")
 
 
 def _layout(header: Column, csv_file: CsvFile) -> list[Column]:

@@ -28,6 +28,11 @@ class Location:
         """As :meth:`names`, for subfolders only. The folder must exist."""
         return self._names(entry for entry in self._system.listStatus(self._path) if entry.isDirectory())
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """The entry of a folder that sorts last among those that match a glob pattern."""
+        matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -43,8 +43,8 @@ class Store:
         self._manifests = Location(spark, f"{self.root}/_manifests")
         self._in_transaction = False
         self._state = {"version": 0, "tables": {}, "progress": {}}
-        if published := self._manifests.names():
-            self._state = json.loads((self._manifests / published[-1]).read_text())
+        if newest := self._manifests.last_match("*.json"):
+            self._state = json.loads(newest.read_text())
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]

@@ -14,6 +14,8 @@ from clickloom.sources.store import Store
 from clickloom.sources.tables import read_table
 
 DEFAULT_BATCHES = 3
+# A batch may come from few of the table's files; small row groups let all tasks share it.
+_ROW_GROUP_BYTES = 4 << 20
 # Takes the stream and the destination.
 StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -38,18 +40,26 @@ def replay(
     interrupted goes on where it stopped when it is run again with the same destination.
     """
     store, rows = Store(spark, destination), read_table(spark, data_dir, table)
-    note = f"replay of {table.name} by {order}"
+    note, own_folder = f"replay of {table.name} by {order}", new_folder(spark, "replay")
     if note not in store.progress:
         with store.transaction():
-            store.progress[note] = new_folder(spark, "replay")
-            _write_batches(rows, order, batches, f"{store.progress[note]}/waiting")
+            _write_batches(rows, order, batches, f"{own_folder}/waiting")
+            store.progress[note] = {"folder": own_folder, "finished": False}
+    if store.progress[note]["finished"]:
+        return store
 
-    waiting, inbox = (Location(spark, store.progress[note]) / name for name in ("waiting", "inbox"))
+    waiting, inbox = (Location(spark, store.progress[note]["folder"]) / name for name in ("waiting", "inbox"))
+    # With nothing left waiting, one run still has to finish the batch that was moved last.
     for batch in sorted(waiting.names(), key=lambda name: (len(name), name)) or [None]:
         if batch:
             (waiting / batch).move_to(inbox / batch)
         _start(job(read_stream(spark, inbox, table), store.root), rows).awaitTermination()
-    return Store(spark, store.root)
+
+    store = Store(spark, store.root)
+    with store.transaction():
+        store.progress[note]["finished"] = True
+    Location(spark, own_folder).remove()
+    return store
 
 
 def _start(writer: DataStreamWriter, rows: DataFrame) -> StreamingQuery:
@@ -69,6 +79,7 @@ def _write_batches(rows: DataFrame, order: str, batches: int, folder: str) -> No
     data_type = rows.schema[order].dataType
     if ends := rows.agg(quantiles.cast("array<string>")).first()[0]:
         passed = ((F.col(order) > F.lit(end).cast(data_type)).cast("int") for end in ends[:-1])
-        rows.withColumn("batch", sum(passed, F.lit(0))).write.partitionBy("batch").parquet(folder)
+        writer = rows.withColumn("batch", sum(passed, F.lit(0))).write.partitionBy("batch")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     else:
         rows.write.parquet(folder)

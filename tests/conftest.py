@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=Australia/Sydney",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=Australia/Sydney -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

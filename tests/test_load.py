@@ -1,6 +1,8 @@
 """From CSV files to reports. The deliveries, with their deliberate faults, are made up for these tests."""
 
+import csv
 import gzip
+import io
 from datetime import datetime
 from pathlib import Path
 
@@ -230,3 +232,12 @@ def test_an_empty_source_gives_empty_reports_with_their_columns(spark, tmp_path)
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load.load_dataset(spark, tmp_path / "nowhere", tmp_path / "out")
+
+
+def test_line_breaks_inside_quotes_are_kept_on_request_even_across_tasks(spark, tmp_path, tiny_slices):
+    places = [(str(number), ["Lima", 'Old\n"Town"', "\n\n,\n"][number % 3]) for number in range(300)]
+    text = io.StringIO()
+    csv.writer(text).writerows([("UserID", "Location"), *places])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 500):
+        scanned = load.scan_csv(spark, write_delivery(tmp_path, users=text.getvalue()), "users.csv", multiline=True)
+    assert rows_of(scanned, "user_id", "user_location") == sorted(places)

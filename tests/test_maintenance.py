@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from clickloom.analytics import advertisers
-from clickloom.plans import exports, maintenance, normalize, reports
+from clickloom.plans import checks, exports, maintenance, normalize, reports
 from clickloom.schema import AD_EVENTS, RAW_AD_EVENTS
 from clickloom.sources.store import Store
 from clickloom.sources.tables import copy_missing, read_table
@@ -158,3 +158,27 @@ def test_engagement_documents_are_nested_json(spark, data_dir, tmp_path):
         totals={"total_impressions": 3, "total_clicks": 0, "last_seen": "2024-12-03T12:00:00.000000"},
         latest_clicks=[],
     ) in documents
+
+
+def test_a_failed_report_suite_publishes_nothing_and_releases_its_snapshot(spark, data_dir, tmp_path, monkeypatch):
+    replace = Store.replace
+
+    def fail_on_the_third_report(store, name, rows):
+        if len(store.names) == 2:
+            raise OSError("stopped by the test")
+        return replace(store, name, rows)
+
+    monkeypatch.setattr(Store, "replace", fail_on_the_third_report)
+    with pytest.raises(OSError):
+        reports.report_suite(spark, data_dir, tmp_path)
+    assert Store(spark, tmp_path).names == []
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_stored_values_that_break_a_rule_are_listed(spark, tmp_path):
+    users = [user(1, user_location="é" * 30), user(2, user_location="é" * 31, gender="Unknown", age=None)]
+    assert rows_of(checks.check_stored_tables(spark, write_tables(tmp_path, users=users, ad_events=[event(1)]))) == [
+        ("users", "2", "age", "missing"),
+        ("users", "2", "gender", "bad_gender"),
+        ("users", "2", "user_location", "too_long"),
+    ]
