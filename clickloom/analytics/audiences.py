@@ -14,6 +14,9 @@ from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_table, read_tables
 
 _BITS_PER_USER = 64
+# The part of the overlap needed for similarity that a campaign holds back. Anything below 1 is
+# lossless: more leaves fewer pairs to list, less leaves fewer of them to check.
+_HELD_BACK = 0.8
 
 
 def reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +126,15 @@ def _candidate_pairs(members: DataFrame, min_jaccard: float) -> DataFrame:
     the larger one held back, would be enough.
     """
     size = F.col("size")
-    held_back = F.floor(size * min_jaccard * 0.8)
-    size_class = F.floor(F.log(size) / math.log(1.001 / min_jaccard))
+    held_back = F.floor(size * min_jaccard * _HELD_BACK)
+    # Classes are a little wider than sizes may differ, so rounding cannot put a pair two classes apart.
+    size_class = F.floor(F.log(size) / math.log(1.001 / min_jaccard)).alias("size_class")
     ordered = Sequences.of(members, ["campaign_id"], ["rarity", "user_id"]).running_sum(place=F.lit(1))
-    quiet = materialize(
-        ordered.rows.where(F.col("place") > held_back).select(
-            "user_id", size_class.alias("size_class"), F.struct(size, "campaign_id", held_back.alias("held")).alias("of")
-        )
-    )
+    campaign = F.struct(size, "campaign_id", held_back.alias("held")).alias("campaign")
+    quiet = materialize(ordered.rows.where(F.col("place") > held_back).select("user_id", size_class, campaign))
     own_and_next = F.explode(F.array("size_class", F.col("size_class") + 1))
-    smaller = quiet.select("user_id", own_and_next.alias("size_class"), F.col("of").alias("small"))
-    larger = quiet.withColumnRenamed("of", "large")
+    smaller = quiet.select("user_id", own_and_next.alias("size_class"), F.col("campaign").alias("small"))
+    larger = quiet.withColumnRenamed("campaign", "large")
     both_sizes = F.col("small.size") + F.col("large.size")
     at_most = F.least(F.col("count") + F.col("large.held"), "small.size")
     return (

@@ -57,7 +57,9 @@ def click_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(delay_percentiles(*read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS)))
 
 
-def delay_percentiles(events: DataFrame, campaigns: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def delay_percentiles(
+    events: DataFrame, campaigns: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
     """Nearest-rank percentiles, read off the running count of a histogram.
 
     Spark's exact percentile would gather all different delays of a group in one task's memory.

@@ -83,7 +83,10 @@ def heavy_users(events: DataFrame, share: float = 0.001) -> DataFrame:
         )
         # A constant key gives no row for no events, where a plain total would merge no sketches and fail.
         .groupBy(F.lit(True))
-        .agg(*sums("all_impressions"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
+        .agg(
+            *sums("all_impressions"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        )
     )
     top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported))
     estimates = merged.select(top.alias("user_id", "estimated_impressions"), "all_impressions")

@@ -56,7 +56,7 @@ def audience_coverage(
         .groupBy(matchable("user_location").alias("location"), "interest", "age")
         .count()
     )
-    targets = campaigns.withColumns({"location": matchable("target_location"), "interest": matchable("target_interest")})
+    targets = campaigns.withColumns({name: matchable(f"target_{name}") for name in segment})
     eligible = materialize(
         targets.select(*target)
         .distinct()

@@ -51,7 +51,7 @@ class PrimaryKey:
         key = list(self.key)
         offered = rows.groupBy(key).agg(F.count("*").alias("copies"), F.min(self._precedence()).alias("winner"))
         # A left join alone would shuffle every stored key, however few are offered.
-        taken = self.stored.join(offered, key, "left_semi").select(*key, F.lit(True).alias("taken"))
+        taken = self.stored.join(offered, key, "left_semi").select(*key, F.lit(True).alias("taken")).distinct()
         return (
             offered.join(taken, key, "left")
             .where((F.col("copies") > 1) | F.col("taken"))
@@ -81,7 +81,7 @@ class ForeignKey:
 
 
 def enforce(rows: DataFrame, *rules: PrimaryKey | ForeignKey) -> DataFrame:
-    """Judge the rows admitted so far by all rules at once. A row gets the reason of the first that it breaks."""
+    """Check the rows admitted so far against all rules at once. The first that a row breaks gives its reason."""
     searches = (partial(materialize, rule.offending_keys(admitted(rows))) for rule in rules)
     for rule, offending in zip(rules, side_by_side(rows.sparkSession, *searches)):
         reason = F.coalesce("reason", F.when(rule.is_broken(), rule.reason))

@@ -4,8 +4,8 @@ WITH winners AS (
     SELECT user_id, age, gender, user_location, true AS from_feed FROM winners
     UNION ALL SELECT *, false FROM users ANTI JOIN winners USING (user_id)
 ), merged_interests AS (
-    SELECT * FROM (SELECT user_id, unnest(items) AS interest FROM winners) WHERE length(interest) <= 20
-    UNION SELECT * FROM user_interests ANTI JOIN winners USING (user_id)
+    SELECT DISTINCT * FROM (SELECT user_id, unnest(items) AS interest FROM winners) WHERE length(interest) <= 20
+    UNION ALL SELECT * FROM user_interests ANTI JOIN winners USING (user_id)
 )
 SELECT user_id, age, gender, user_location, count(interest) AS interest_count,
        string_agg(interest, ',' ORDER BY interest) AS interests, from_feed

@@ -74,7 +74,8 @@ def hourly_totals(feed: DataFrame, destination: str, max_delay: timedelta = time
             partial(store.append, UNTIMELY_EVENTS, rows.where(~timely)),
         )
 
-    return publish_batches(sound_rows(feed, EVENT_FEED, ["row_id", "received_at"]), destination, "hourly_totals", update)
+    sound = sound_rows(feed, EVENT_FEED, ["row_id", "received_at"])
+    return publish_batches(sound, destination, "hourly_totals", update)
 
 
 def stream_device_ctr(

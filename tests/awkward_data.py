@@ -1,7 +1,7 @@
 """A small data folder that is dense in hard cases. All of it, the broken text too, is made up for the tests.
 
 One user and one campaign each hold a third of the events. Times tie, and lie exactly on or just off
-the cutoffs and gaps that jobs use. Ids are null or unknown, and texts differ only slightly.
+the cutoffs and gaps that jobs use. Ids are null or unknown, interest rows repeat, and texts differ only slightly.
 """
 
 import csv
@@ -52,7 +52,7 @@ def write(folder: Path, seed: int) -> str:
         user_interests=[
             {"user_id": number, "interest": interest}
             for number in range(70)
-            for interest in random.sample(INTERESTS, random.randrange(7))
+            for interest in random.choices(INTERESTS, k=random.randrange(8))
         ],
         delete_requests=[
             {"requested_at": MOMENTS[0], "user_id": user_id, "campaign_id": campaign_id}

@@ -7,6 +7,9 @@ from clickloom.operators.sequences import MIN_SLICE_ROWS
 from clickloom.session import build_session, setting
 from tests import awkward_data
 
+# The tests run many tiny jobs, which the optimising JIT compiler only slows down.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=Australia/Sydney -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone=Australia/Sydney {QUICK_COMPILER}",
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -41,7 +41,8 @@ def clicked_pairs(data_dir, when: str) -> set[tuple[int, int]]:
 
 
 def candidates(data_dir, clicks) -> set[int]:
-    running = {row["campaign_id"] for row in read(data_dir, "campaigns") if row["campaign_end_date"] >= date(2024, 12, 1)}
+    campaigns = read(data_dir, "campaigns")
+    running = {row["campaign_id"] for row in campaigns if row["campaign_end_date"] >= date(2024, 12, 1)}
     return running & {campaign_id for _, campaign_id in clicks}
 
 
