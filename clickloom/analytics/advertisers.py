@@ -2,14 +2,14 @@
 
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import as_doubles, ratio, sums
 from clickloom.functions.times import DEFAULT_ANCHOR, event_date
 from clickloom.operators.relational import top_per_group
 from clickloom.operators.reports import totals, totals_by_campaign, trailing_months
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.sequences import Sequences, remaining_sum, running_sum
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, USERS
 from clickloom.sources.partitions import merge_partitions
 from clickloom.sources.scratch import materialize, temporary_tables
@@ -17,7 +17,6 @@ from clickloom.sources.store import Store
 from clickloom.sources.tables import read_tables
 
 SPENDING_HISTORY = "advertiser_spending_by_date"
-_LONGEST_MONTH = 31
 
 
 def advertiser_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +35,10 @@ def monthly_returns(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     levels = monthly.groupBy("month_start", "total_spending").agg(
         F.count("*").alias("advertisers"), F.sum("total_spending").alias("spent")
     )
-    ranked = (
-        Sequences.of(levels, ["month_start"], ["total_spending"])
-        .running_sum(spent_below=F.col("spent"))
-        .remaining_sum(spent_above=F.col("spent"), advertisers_above=F.col("advertisers"))
+    ranked = Sequences.of(levels, ["month_start"], ["total_spending"]).with_columns(
+        spent_below=running_sum("spent"),
+        spent_above=remaining_sum("spent"),
+        advertisers_above=remaining_sum("advertisers"),
     )
     return monthly.join(ranked.rows, ["month_start", "total_spending"]).select(
         *monthly.columns,
@@ -94,27 +93,43 @@ def advertiser_spending_backfill(
 def daily_leaders(events: DataFrame, campaigns: DataFrame, report_time: time, k: int = 5) -> DataFrame:
     """The top spenders of the calendar month that ends on each day at ``report_time``, both ends included.
 
-    Periods begin and end only at that time of day. So a day's events are first totalled in three
-    parts (before it, at it, after it), and only those totals are copied to the reports they count in.
+    An event enters the report on one day and leaves it on another. So an advertiser's total is a
+    running sum over at most one change a day, and no month is added up twice.
     """
-    since_midnight = F.lit(datetime.combine(datetime.min, report_time) - datetime.min)
-    that_day = event_date().cast("timestamp_ntz") + since_midnight
-    tick, shown = F.lit(timedelta(microseconds=1)), F.col("event_ts")
-    part = F.greatest(that_day - tick, F.least(that_day + tick, shown)).alias("part")
-    parts = materialize(
-        totals_by_campaign(events, event_date(), part)
+    since_midnight = datetime.combine(datetime.min, report_time) - datetime.min
+
+    def next_report(after: Column) -> Column:
+        """The first day whose report time is strictly later."""
+        return (after - since_midnight).cast("date") + 1
+
+    enters = next_report(F.col("event_ts") - timedelta(microseconds=1)).alias("enters")
+    daily = materialize(
+        totals_by_campaign(events, event_date(), enters, next_report(F.col("event_ts")).alias("too_late_a_start"))
         .join(campaigns, "campaign_id")
-        .groupBy("advertiser_name", "event_date", "part")
+        .groupBy("advertiser_name", "event_date", "enters", "too_late_a_start")
         .agg(*sums("total_spending"))
     )
-    anchor = F.col("report_date").cast("timestamp_ntz") + since_midnight
+    # Where the next month lacks that day, the first period to start so late ends one day after that month.
+    month_on = F.add_months("too_late_a_start", 1)
+    leaves = month_on + (F.dayofmonth(month_on) < F.dayofmonth("too_late_a_start")).cast("int")
+    changes = (
+        daily.withColumn("sign", F.explode(F.lit([1, -1])))
+        .groupBy("advertiser_name", F.when(F.col("sign") > 0, F.col("enters")).otherwise(leaves).alias("day"))
+        .agg(F.sum("sign").alias("entered"), F.sum(F.col("sign") * F.col("total_spending")).alias("added"))
+    )
+    so_far = Window.partitionBy("advertiser_name").orderBy("day")
     spent = (
-        parts.withColumn("report_date", F.explode(F.sequence("event_date", F.date_add("event_date", _LONGEST_MONTH))))
-        .where(F.col("part").between(anchor - F.make_ym_interval(months=F.lit(1)), anchor))
-        .groupBy("report_date", "advertiser_name")
-        .agg(*sums("total_spending"))
+        changes.withColumns(
+            {
+                "present": F.sum("entered").over(so_far) > 0,
+                "total_spending": F.sum("added").over(so_far),
+                "until": F.lead("day").over(so_far) - 1,
+            }
+        )
+        .where("present")
+        .withColumn("report_date", F.explode(F.sequence("day", "until")))
     )
-    report_dates = parts.select(F.col("event_date").alias("report_date")).distinct()
+    report_dates = daily.select(F.col("event_date").alias("report_date")).distinct()
     leaders = _top_spenders(spent, "report_date", k).join(report_dates, "report_date")
     return leaders.select("report_date", "spend_rank", "advertiser_name", "total_spending")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.measures import ratio
 from clickloom.operators.graph import Bipartite
 from clickloom.operators.reports import identified
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.sequences import Sequences, row_number
 from clickloom.schema import AD_EVENTS, CAMPAIGNS
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_table, read_tables
@@ -129,7 +129,7 @@ def _candidate_pairs(members: DataFrame, min_jaccard: float) -> DataFrame:
     held_back = F.floor(size * min_jaccard * _HELD_BACK)
     # Classes are a little wider than sizes may differ, so rounding cannot put a pair two classes apart.
     size_class = F.floor(F.log(size) / math.log(1.001 / min_jaccard)).alias("size_class")
-    ordered = Sequences.of(members, ["campaign_id"], ["rarity", "user_id"]).running_sum(place=F.lit(1))
+    ordered = Sequences.of(members, ["campaign_id"], ["rarity", "user_id"]).with_columns(place=row_number())
     campaign = F.struct(size, "campaign_id", held_back.alias("held")).alias("campaign")
     quiet = materialize(ordered.rows.where(F.col("place") > held_back).select("user_id", size_class, campaign))
     own_and_next = F.explode(F.array("size_class", F.col("size_class") + 1))

@@ -9,7 +9,7 @@ from clickloom.functions import measures
 from clickloom.functions.measures import as_doubles, or_zero, percent, ratio, sums
 from clickloom.functions.times import event_date
 from clickloom.operators.reports import identified
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.sequences import Sequences, previous, remaining_sum, row_number, running_sum
 from clickloom.schema import AD_EVENTS
 from clickloom.sources.tables import read_table
 
@@ -27,8 +27,8 @@ def sessions(events: DataFrame, gap: timedelta) -> DataFrame:
     starts = F.coalesce(F.col("event_ts") > F.col("previous_ts") + gap, F.lit(True))
     numbered = (
         Sequences.of(events.where(F.col("user_id").isNotNull()), ["user_id"], _IN_TIME_ORDER)
-        .previous(previous_ts=F.col("event_ts"))
-        .running_sum(session_no=starts.cast("int"))
+        .with_columns(previous_ts=previous("event_ts"))
+        .with_columns(session_no=running_sum(starts.cast("int")))
     )
     return numbered.rows.groupBy("user_id", "session_no").agg(
         F.min("event_ts").alias("session_start"),
@@ -73,10 +73,10 @@ def totals_by_exposure(events: DataFrame) -> DataFrame:
     All that lies beyond the n-th exposure is what follows each n-th event within its own user and
     campaign, so no window over the whole result is needed.
     """
-    exposures = (
-        Sequences.of(identified(events), ["user_id", "campaign_id"], _IN_TIME_ORDER)
-        .running_sum(exposure_no=F.lit(1))
-        .remaining_sum(spending_beyond=F.col("ad_cost"), clicks_beyond=F.col("was_clicked").cast("int"))
+    exposures = Sequences.of(identified(events), ["user_id", "campaign_id"], _IN_TIME_ORDER).with_columns(
+        exposure_no=row_number(),
+        spending_beyond=remaining_sum("ad_cost"),
+        clicks_beyond=remaining_sum(F.col("was_clicked").cast("int")),
     )
     return exposures.rows.groupBy("exposure_no").agg(
         measures.impressions(),
@@ -109,15 +109,16 @@ def device_credit(events: DataFrame, lookback: timedelta) -> DataFrame:
     marks = identified(events).withColumn("kind", F.explode(kinds))
     marks = marks.withColumn("at", F.when(kind == closing, F.col("event_ts") + lookback).otherwise(F.col("event_ts")))
 
-    direction = F.when(kind == opening, -1).when(kind == closing, 1)
-    revenue = F.when(kind == click, F.col("ad_revenue"))
+    opened = F.when(kind == opening, 1).when(kind == closing, -1)
+    clicked, revenue = F.when(kind == click, 1), F.when(kind == click, F.col("ad_revenue"))
     # Shares are decimals, so that the two running sums cancel exactly where a span holds no click.
     share = F.try_divide(revenue, "touches").cast("decimal(29,15)")
     swept = (
         Sequences.of(marks, ["user_id", "campaign_id"], ["at", "kind", "event_id"])
-        .running_sum(touches=-direction, clicks=(kind == click).cast("int"), earned=revenue)
-        .running_sum(shares=share)
-        .previous(earned_at_last_closing=F.when(kind == closing, F.col("earned")))
+        .with_columns(touches=running_sum(opened), clicks=running_sum(clicked), later_clicks=remaining_sum(clicked))
+        .where(F.col("clicks") + F.col("later_clicks") > 0)
+        .with_columns(earned=running_sum(revenue), shares=running_sum(share))
+        .with_columns(earned_at_last_closing=previous(F.when(kind == closing, F.col("earned"))))
     )
 
     def within_spans(running: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.measures import TOTALS, as_doubles, percent, sums
 from clickloom.functions.times import DEFAULT_ANCHOR, seconds_between
 from clickloom.operators.reports import totals, trailing_months
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.sequences import Sequences, remaining_sum, running_sum
 from clickloom.operators.targeting import matchable_interests
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, USER_INTERESTS, USERS
 from clickloom.sources.scratch import materialize
@@ -71,8 +71,9 @@ def delay_percentiles(
         .groupBy(*group, seconds_between(F.col("event_ts"), F.col("click_ts")).alias("delay"))
         .count()
     )
-    ranked = Sequences.of(histogram, group, ["delay"]).running_sum(up_to=F.col("count"))
-    ranked = ranked.remaining_sum(beyond=F.col("count"))
+    ranked = Sequences.of(histogram, group, ["delay"]).with_columns(
+        up_to=running_sum("count"), beyond=remaining_sum("count")
+    )
     size = F.col("up_to") + F.col("beyond")
     return ranked.rows.groupBy(*group).agg(
         F.sum("count").alias("timed_clicks"),

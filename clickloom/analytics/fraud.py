@@ -10,7 +10,7 @@ from clickloom.functions.times import floor_minutes
 from clickloom.operators.graph import both_ways, connected_components
 from clickloom.operators.relational import top_per_group
 from clickloom.operators.reports import identified
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.sequences import Sequences, previous, running_sum
 from clickloom.schema import AD_EVENTS
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_table
@@ -41,7 +41,7 @@ def bursting_users(events: DataFrame, period: timedelta, min_clicks: int) -> Dat
             F.sum(F.when(entering, F.col("ad_cost"))).alias("cost"),
         )
     )
-    bursts = Sequences.of(materialize(moments), ["user_id"], ["at"]).running_sum(burst=F.col("net_change"))
+    bursts = Sequences.of(materialize(moments), ["user_id"], ["at"]).with_columns(burst=running_sum("net_change"))
     flagged = F.col("burst") >= min_clicks
     per_user = bursts.rows.where(F.col("clicks") > 0).groupBy("user_id")
     return per_user.agg(
@@ -63,8 +63,8 @@ def repeated_impressions(events: DataFrame, within: timedelta) -> DataFrame:
     repeats = F.coalesce(F.col("event_ts") <= F.col("previous_ts") + within, F.lit(False))
     runs = (
         Sequences.of(identified(events), ["user_id", "campaign_id", "device", "bid_amount"], ["event_ts", "event_id"])
-        .previous(previous_ts=F.col("event_ts"))
-        .previous(original_event_id=F.when(~repeats, F.col("event_id")))
+        .with_columns(previous_ts=previous("event_ts"))
+        .with_columns(original_event_id=previous(F.when(~repeats, F.col("event_id"))))
     )
     return runs.rows.where(repeats).select("event_id", "original_event_id", "campaign_id", "ad_cost")
 

@@ -1,35 +1,18 @@
 """Run any job from the command line. A job's parameters are its arguments, and its docstring is its help."""
 
 import argparse
+import importlib
 import inspect
 import json
+import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
-from clickloom.analytics import (
-    advertisers,
-    audiences,
-    behaviour,
-    breakdowns,
-    budgets,
-    estimates,
-    fraud,
-    rates,
-    targeting,
-    trends,
-)
-from clickloom.models import events, forecast, invalid_traffic, recommendations, segments
-from clickloom.plans import campaign_metrics, checks, exports, load, maintenance, normalize, reports, tables, views
+from clickloom import analytics, models, plans
 from clickloom.session import build_session
 from clickloom.streaming import alerts, ingest, metrics, users
 
-_JOB_MODULES = (
-    *(load, normalize, checks, maintenance, tables, reports, campaign_metrics, views, exports),
-    *(advertisers, trends, breakdowns, rates, budgets, targeting, audiences, behaviour, fraud, estimates),
-    *(ingest, metrics, alerts, users),
-    *(events, segments, recommendations, forecast, invalid_traffic),
-)
 _READERS = {
     datetime: datetime.fromisoformat,
     date: date.fromisoformat,
@@ -40,9 +23,14 @@ _READERS = {
 
 def jobs() -> dict[str, Callable]:
     """Every public function of the job modules whose first parameter is the Spark session."""
+    batch_modules = (
+        importlib.import_module(found.name)
+        for package in (plans, analytics, models)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in (*batch_modules, ingest, metrics, alerts, users)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -23,7 +23,8 @@ def key_text(names: tuple[str, ...]) -> Column:
 
 def split_unquoted(line: Column) -> Column:
     """The fields of a line that loses its outer spaces and tabs and splits at every comma."""
-    return F.split(F.btrim(line, F.lit(" \t")), ",")
+    # Trimming a set of characters is slow, and hardly any line has a tab.
+    return F.split(F.when(line.contains("\t"), F.btrim(line, F.lit(" \t"))).otherwise(F.trim(line)), ",")
 
 
 def split_quoted(line: Column) -> Column:

@@ -10,7 +10,7 @@ from clickloom.functions.text import matchable
 from clickloom.functions.times import DEFAULT_ANCHOR, months_before
 from clickloom.operators.relational import top_per_group
 from clickloom.operators.reports import events_before, events_since, identified
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.sequences import Sequences, row_number
 from clickloom.schema import AD_EVENTS, CAMPAIGNS
 from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
@@ -89,7 +89,7 @@ def _places_to_search(clicks: DataFrame, k: int) -> DataFrame:
     """The first ``k`` places for each user and one more for each click, made by the click's own row."""
     click_no = F.col("click_no")
     places = F.explode(F.sequence(F.when(click_no == 1, 1).otherwise(click_no + k), click_no + k))
-    numbered = Sequences.of(clicks, ["user_id"], ["campaign_id"]).running_sum(click_no=F.lit(1))
+    numbered = Sequences.of(clicks, ["user_id"], ["campaign_id"]).with_columns(click_no=row_number())
     return numbered.rows.select("user_id", places.alias("place"))
 
 
@@ -103,6 +103,6 @@ def _charts(clicks: DataFrame, tastes: DataFrame) -> DataFrame:
     ranked = (
         Sequences.of(counted, ["taste"], ["obscurity", "campaign_id"])
         .join(materialize(tastes.groupBy("taste").agg(F.count("*").alias("users"))))
-        .running_sum(place=F.lit(1))
+        .with_columns(place=row_number())
     )
     return ranked.rows.select("taste", "place", "campaign_id", ratio("clickers", "users").alias("appeal"))

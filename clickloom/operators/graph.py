@@ -1,8 +1,7 @@
 """Iterative work on graphs held as tables of links."""
 
 from collections.abc import Callable
-from functools import partial
-from itertools import count
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,21 +75,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself and its neighbours has the lowest hash, and links inside a group vanish. Chains of any
     length take a logarithmic number of passes, and a fully linked group takes one.
     """
-    links = materialize(links)
-    components = None
-    for seed in count():
-        candidates = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ("node", "neighbour"))
-        leaders = materialize(both_ways(links).groupBy("node").agg(F.min(F.least(*candidates))["id"].alias("leader")))
-        if components is None:
-            components = leaders.withColumnRenamed("leader", "component")
-        else:
-            components = materialize(_relabel(components, "component", leaders))
-        a, b = links.columns
+    a, b = links.columns
+    passes = []
+    while not passes or not links.isEmpty():
+        seed = F.lit(len(passes))
+        lowest = F.least(*(F.struct(F.xxhash64(end, seed), F.col(end).alias("id")) for end in ("node", "neighbour")))
+        leaders = materialize(both_ways(links).groupBy("node").agg(F.min(lowest)["id"].alias("leader")))
         links = materialize(_relabel(_relabel(links, a, leaders), b, leaders).where(F.col(a) != F.col(b)).distinct())
-        if links.isEmpty():
-            return components
+        passes.append(leaders)
+
+    # Later passes are smaller, so leaders are followed up from the last pass back to the first.
+    final = reduce(lambda later, leaders: materialize(_relabel(leaders, "leader", later)), reversed(passes))
+    return final.withColumnRenamed("leader", "component")
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = rows.join(leaders.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
+    joined = rows.join(leaders.toDF(column, "new_label"), column, "left")
+    return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.relational import first_per_key
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.sequences import Sequences, following, previous, row_number
 from clickloom.schema import Table
 
 
@@ -33,7 +33,8 @@ def changed_rows(stored: DataFrame, offered: DataFrame, table: Table) -> DataFra
 
 def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with ``changes`` in place of the rows that have their keys."""
-    return stored.join(changes, list(key), "left_anti").unionByName(changes.select(*stored.columns))
+    kept = stored.join(changes, list(key), "left_anti")
+    return kept.unionByName(changes, allowMissingColumns=True).select(*stored.columns)
 
 
 def with_outcome(merged: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
@@ -51,10 +52,9 @@ def version_history(stored: DataFrame, offered: DataFrame, table: Table) -> Data
     lined_up = stored.select(*table.columns).unionByName(offered, allowMissingColumns=True)
     versions = (
         Sequences.of(lined_up, table.key, ["row_id"])
-        .previous(before=F.struct(*attributes))
+        .with_columns(before=previous(F.struct(*attributes)))
         .where(~F.struct(*attributes).eqNullSafe(F.col("before")))
-        .running_sum(version_no=F.lit(1))
-        .following(valid_to=F.col("received_at"))
+        .with_columns(version_no=row_number(), valid_to=following("received_at"))
     )
     return versions.rows.select(
         *table.key, F.col("version_no").cast("int"), F.col("received_at").alias("valid_from"), "valid_to", *attributes

@@ -43,7 +43,7 @@ def too_long(value: Column, column_name: str) -> Column:
 
 @dataclass(frozen=True)
 class Field:
-    """A feed column, how it is read and judged, and the column it becomes."""
+    """A feed column, how it is read and checked, and the column it becomes."""
 
     name: str
     parse: Callable[[Column], Column]
@@ -128,11 +128,15 @@ def type_rows(raw: DataFrame, feed: Feed, keep: Sequence[str | Column] = ("row_i
 
 def sound_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """The typed form of the rows without a fault."""
-    return only_sound(type_rows(raw, feed, keep))
+    return type_rows(raw, feed, keep).where(F.col("faults").isNull()).drop("faults")
 
 
-def only_sound(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("faults").isNull()).drop("faults")
+def type_records(records: DataFrame, table: Table, keep: Sequence[str]) -> DataFrame:
+    """:func:`type_rows` for CSV records. One that is not ``complete`` has only the fault ``field_count``."""
+    feed = next(feed for feed in FEEDS if feed.table is table)
+    typed = type_rows(records, feed, [*keep, "complete", *(["interests"] if feed is USER_FEED else [])])
+    miscounted = F.create_map(F.lit(""), F.lit("field_count"))
+    return typed.withColumn("faults", F.when(F.col("complete"), F.col("faults")).otherwise(miscounted))
 
 
 def interest_items(users: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:

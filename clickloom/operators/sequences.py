@@ -36,12 +36,51 @@ def slice_rows(rows: DataFrame, total_rows: int) -> int:
     return max(half_share, int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), 1)
 
 
+@dataclass(frozen=True)
+class Scan:
+    """A window function that can be worked out in slices.
+
+    It is ``over_rows`` within a slice. Each slice also boils its values down to a ``summary``, and
+    ``over_slices`` turns those into what the other slices contribute, which ``combine`` brings in.
+    """
+
+    value: Column | str
+    over_rows: Callable[[Column | str, WindowSpec], Column]
+    summary: Callable[[Column | str, Column], Column]
+    over_slices: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column | str) -> Scan:
+    """The sum up to and including each row. Nulls count as 0."""
+    return Scan(value, _sum_so_far, _total, _sum_before, _plus)
+
+
+def remaining_sum(value: Column | str) -> Scan:
+    """The sum over the rows after each row, 0 for the last. Meant for whole and decimal numbers."""
+    return Scan(value, _sum_after, _total, _sum_after, _plus)
+
+
+def row_number() -> Scan:
+    """Each row's place, from 1. Unlike Spark's, it does not overflow at two billion."""
+    return running_sum(F.lit(1))
+
+
+def previous(value: Column | str) -> Scan:
+    """The nearest value that is not null among the rows before each row."""
+    return Scan(value, _last_before, _last_not_null, _last_before, F.coalesce)
+
+
+def following(value: Column | str) -> Scan:
+    """The value in the next row. Only the first row of a key may have a null value."""
+    return Scan(value, _next, F.min_by, _next, F.coalesce)
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of each key in ascending ``order``, nulls first, which must leave no ties that matter.
 
-    Each method adds one column per keyword. ``rows`` is the result so far; select from it, as it may
-    also hold a helper column.
+    ``rows`` is the result so far; select from it, as it may also hold a helper column.
     """
 
     rows: DataFrame
@@ -66,74 +105,68 @@ class Sequences:
         """Attach a table with one row per key, dropping the keys that it lacks."""
         return replace(self, rows=self.rows.join(per_key, self.keys))
 
-    def running_sum(self, **values: Column) -> Sequences:
-        """The sum up to and including each row. Nulls count as 0."""
-        return self._scan(
-            values,
-            in_slice=lambda value, window: or_zero(F.sum(value).over(window.rowsBetween(*_SO_FAR))),
-            additive=True,
-        )
-
-    def remaining_sum(self, **values: Column) -> Sequences:
-        """The sum over the rows after each row, 0 for the last. Meant for whole and decimal numbers."""
-
-        def in_slice(value: Column, window: WindowSpec) -> Column:
-            # Spark would add up a frame that runs to the end afresh for every row.
-            whole, so_far = (or_zero(F.sum(value).over(window.rowsBetween(*frame))) for frame in (_WHOLE, _SO_FAR))
-            return whole - so_far
-
-        return self._scan(values, in_slice, additive=True, backwards=True)
-
-    def previous(self, **values: Column) -> Sequences:
-        """The nearest value that is not null among the rows before each row."""
-        return self._scan(values, in_slice=_last_before)
-
-    def following(self, **values: Column) -> Sequences:
-        """The value in the next row. Only the first row of a key may have a null value."""
-        return self._scan(values, in_slice=lambda value, window: F.lead(value).over(window), backwards=True)
-
-    def _scan(
-        self,
-        values: dict[str, Column],
-        in_slice: Callable[[Column, WindowSpec], Column],
-        additive: bool = False,
-        backwards: bool = False,
-    ) -> Sequences:
+    def with_columns(self, **scans: Scan) -> Sequences:
+        """Add a column per scan. With cut keys each call reads the rows once more, so ask for several at once."""
         if _SLICE not in self.rows.columns:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return replace(self, rows=self.rows.withColumns({n: in_slice(v, window) for n, v in values.items()}))
+            whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
+            columns = {name: scan.over_rows(scan.value, whole_key) for name, scan in scans.items()}
+            return replace(self, rows=self.rows.withColumns(columns))
 
         slice_key = [*self.keys, _SLICE]
-        window = Window.partitionBy(*slice_key).orderBy(*self.order)
-        results = {}
-        for name, value in values.items():
-            own, carried = in_slice(value, window), F.col(f"_carried_{name}")
-            results[name] = own + or_zero(carried) if additive else F.coalesce(own, carried)
+        own_slice = Window.partitionBy(*slice_key).orderBy(*self.order)
+        columns = {
+            name: scan.combine(scan.over_rows(scan.value, own_slice), F.col("_carried")[name])
+            for name, scan in scans.items()
+        }
         # One row per slice, and so at most eight per shuffle partition.
-        carries = F.broadcast(materialize(self._carries(values, additive, backwards)))
+        carried = F.broadcast(materialize(self._carried(scans)))
         # Left to itself the window would accept rows that an earlier step partitioned by key alone.
         rows = self.rows if self.shuffled else self.rows.repartition(*slice_key)
-        rows = rows.join(carries, slice_key, "left").withColumns(results)
-        return replace(self, rows=rows.drop(*(f"_carried_{name}" for name in values)), shuffled=True)
+        rows = rows.join(carried, slice_key, "left").withColumns(columns).drop("_carried")
+        return replace(self, rows=rows, shuffled=True)
+
+    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
+        """For each slice, what the other slices of its key contribute to each scan."""
+        position, slices = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(_SLICE)
+        summaries = self.rows.where(F.col(_SLICE).isNotNull()).groupBy(*self.keys, _SLICE)
+        summaries = summaries.agg(*(scan.summary(scan.value, position).alias(name) for name, scan in scans.items()))
+        carried = F.struct(*(scan.over_slices(F.col(name), slices).alias(name) for name, scan in scans.items()))
+        return summaries.select(*self.keys, _SLICE, carried.alias("_carried"))
+
 
-    def _carries(self, values: dict[str, Column], additive: bool, backwards: bool) -> DataFrame:
-        """For each slice, what the slices before it (or after it) contribute."""
-        others = Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE) if backwards else _SLICE)
-        nearest = F.min_by if backwards else F.max_by
+def _sum_so_far(value: Column | str, window: WindowSpec) -> Column:
+    return or_zero(F.sum(value).over(window.rowsBetween(*_SO_FAR)))
 
-        def carried(value: Column) -> Column:
-            if additive:
-                return F.sum(F.sum(value)).over(others.rowsBetween(*_BEFORE))
-            return _last_before(nearest(value, F.when(value.isNotNull(), F.struct(*self.order))), others)
 
-        slices = self.rows.where(F.col(_SLICE).isNotNull()).groupBy(*self.keys, _SLICE)
-        return slices.agg(*(carried(value).alias(f"_carried_{name}") for name, value in values.items()))
+def _sum_before(value: Column | str, window: WindowSpec) -> Column:
+    return F.sum(value).over(window.rowsBetween(*_BEFORE))
 
 
-def _last_before(value: Column, window: WindowSpec) -> Column:
+def _sum_after(value: Column | str, window: WindowSpec) -> Column:
+    """By subtraction, since Spark would add up a frame that runs to the end afresh for every row."""
+    return or_zero(F.sum(value).over(window.rowsBetween(*_WHOLE))) - _sum_so_far(value, window)
+
+
+def _last_before(value: Column | str, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(*_BEFORE))
 
 
+def _next(value: Column | str, window: WindowSpec) -> Column:
+    return F.lead(value).over(window)
+
+
+def _total(value: Column | str, position: Column) -> Column:
+    return F.sum(value)
+
+
+def _last_not_null(value: Column | str, position: Column) -> Column:
+    return F.max_by(value, F.when(F.isnotnull(value), position))
+
+
+def _plus(own: Column, carried: Column) -> Column:
+    return own + or_zero(carried)
+
+
 def _cut_large_keys(
     rows: DataFrame, keys: list[str], order: list[str], total_rows: int, per_slice: int
 ) -> DataFrame:

@@ -16,9 +16,9 @@ from clickloom.operators.normalize import (
     Feed,
     feed_interest_items,
     sound_rows,
+    type_records,
 )
 from clickloom.operators.relational import union_all
-from clickloom.plans.load import type_records
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, CSV_LINES, RAW_AD_EVENTS, RAW_USERS, STORED_TABLES, USER_INTERESTS
 from clickloom.session import side_by_side
 from clickloom.sources.deliveries import CSV_FILES, CsvFile, archived_records, delivery_folders, open_records
@@ -153,8 +153,8 @@ def _fields_with(spark: SparkSession, data_dir: str, fault: str) -> DataFrame:
 
 def _unreadable(records: DataFrame, csv_file: CsvFile) -> DataFrame:
     """Wrong field counts, and malformed fields under the header names that the sender knows."""
-    faults = type_records(records, csv_file).select(
-        "delivery_id", "source_file", "line_no", F.explode("faults").alias("column_name", "fault")
-    )
+    origin = ["delivery_id", "source_file", "line_no"]
+    typed = type_records(records, csv_file.table, origin)
+    faults = typed.select(*origin, F.explode("faults").alias("column_name", "fault"))
     unreadable = faults.where(F.col("fault").isin("field_count", "malformed"))
     return unreadable.replace(csv_file.headers, subset=["column_name"])

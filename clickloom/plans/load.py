@@ -7,27 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.measures import or_zero
 from clickloom.functions.times import DEFAULT_ANCHOR
 from clickloom.operators import admission
 from clickloom.operators.admission import REASONS, ForeignKey, PrimaryKey
-from clickloom.operators.normalize import CAMPAIGN_FEED, EVENT_FEED, USER_FEED, interest_items, type_rows
+from clickloom.operators.normalize import interest_items, type_records
 from clickloom.operators.relational import row_counts, tagged
 from clickloom.plans.reports import report_suite
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, STORED_TABLES, USER_INTERESTS, USERS, Table
 from clickloom.session import side_by_side
 from clickloom.sources import deliveries
-from clickloom.sources.deliveries import AD_EVENTS_CSV, CAMPAIGNS_CSV, CSV_FILES, USERS_CSV, CsvFile
+from clickloom.sources.deliveries import CSV_FILES, CsvFile
 from clickloom.sources.files import Location
-from clickloom.sources.scratch import materialize, new_folder, temporary_tables
+from clickloom.sources.scratch import temporary_tables
 from clickloom.sources.store import Store
 from clickloom.sources.tables import append_rows, create_tables
 
 QUARANTINE = "quarantine"
 LOAD_COUNTS = "load_counts"
-DELIVERY_VERDICTS = "delivery_verdicts"
-
-_FEED_OF = {CAMPAIGNS_CSV.name: CAMPAIGN_FEED, USERS_CSV.name: USER_FEED, AD_EVENTS_CSV.name: EVENT_FEED}
 _ORIGIN = ("delivery_id", "source_file", "line_no", "line")
 
 
@@ -71,36 +67,6 @@ def load_and_report(
     return report_suite(spark, destination, destination, anchor)
 
 
-def load_dataset_strict(
-    spark: SparkSession, source: str, destination: str | None = None, multiline: bool = False
-) -> DataFrame:
-    """Load each delivery whole or not at all, as a data set of its own, and return the verdicts.
-
-    All deliveries are judged in the same pass, with ``delivery_id`` as part of every key. The
-    tables are stored by ``delivery_id``, and the verdicts as ``delivery_verdicts``.
-    """
-    store = Store(spark, destination)
-    folders = deliveries.delivery_folders(spark, source)
-
-    def read(csv_file: CsvFile) -> DataFrame:
-        with deliveries.open_records(spark, folders, csv_file, multiline) as records:
-            return materialize(type_records(records, csv_file).drop("source_file", "line_no", "line"))
-
-    def write(table: Table) -> None:
-        accepted = offered[table].join(verdicts.where("accepted"), "delivery_id", "left_semi")
-        store.replace(table.name, accepted.select(*table.columns, "delivery_id"), partition_by="delivery_id")
-
-    with temporary_tables(spark), store.transaction():
-        campaigns, users, events = side_by_side(spark, *(partial(read, csv_file) for csv_file in CSV_FILES))
-        interests = interest_items(users.where("complete"), ["delivery_id"])
-        offered = dict(zip(STORED_TABLES, (campaigns, users, interests, events)))
-        listed = spark.range(1).select(F.explode(F.lit(folders).cast("array<string>")).alias("folder"))
-        delivered = listed.select(deliveries.delivery_id(F.col("folder")).alias("delivery_id"))
-        verdicts = store.replace(DELIVERY_VERDICTS, _verdicts(delivered, offered))
-        side_by_side(spark, *(partial(write, table) for table in STORED_TABLES))
-    return verdicts
-
-
 def scan_csv(
     spark: SparkSession, source: str, file_name: str, destination: str | None = None, multiline: bool = False
 ) -> DataFrame:
@@ -116,8 +82,12 @@ def scan_csv(
     store = Store(spark, destination)
     folders = deliveries.delivery_folders(spark, source)
     with deliveries.open_records(spark, folders, csv_file, multiline) as records, store.transaction():
-        store.replace(f"{stem}_set_aside", records.where(~F.col("complete")).select(*_ORIGIN))
-        return store.replace(f"{stem}_text", records.where("complete").select("delivery_id", *csv_file.headers))
+        outputs = {
+            f"{stem}_text": records.where("complete").select("delivery_id", *csv_file.headers),
+            f"{stem}_set_aside": records.where(~F.col("complete")).select(*_ORIGIN),
+        }
+        side_by_side(spark, *(partial(store.replace, name, rows) for name, rows in outputs.items()))
+    return store.read(f"{stem}_text")
 
 
 def forget_loads(store: Store) -> None:
@@ -128,21 +98,13 @@ def forget_loads(store: Store) -> None:
         store.drop(LOAD_COUNTS)
 
 
-def type_records(records: DataFrame, csv_file: CsvFile) -> DataFrame:
-    """Typed records with their origin. A wrong field count is the only fault of its record."""
-    keep = [*_ORIGIN, "complete", *(["interests"] if csv_file is USERS_CSV else [])]
-    typed = type_rows(records, _FEED_OF[csv_file.name], keep)
-    miscounted = F.create_map(F.lit(""), F.lit("field_count"))
-    return typed.withColumn("faults", F.when(F.col("complete"), F.col("faults")).otherwise(miscounted))
-
-
 class _Load:
     """The steps of a store's latest load. All that it knows between runs is in the store's progress."""
 
     def __init__(self, store: Store):
         self._store = store
         self._spark = store.spark
-        self._own_staging: str | None = None
+        self._own_staging: Location | None = None
 
     @property
     def number(self) -> int:
@@ -179,7 +141,7 @@ class _Load:
             step()
             self._record["done"].append(name)
         if self._own_staging and not self.unfinished():
-            Location(self._spark, self._own_staging).remove()
+            self._own_staging.remove()
 
     def _steps(self) -> dict[str, Callable[[], object]]:
         batches = range(self._record["event_batches"])
@@ -191,27 +153,26 @@ class _Load:
         }
 
     def _typed_records(self) -> Store:
-        """The parsed files, kept in the shared scratch folder. They are parsed again only if that was cleared."""
+        """The parsed files, kept in the shared scratch folder. They are parsed again if any has expired there."""
         spark, record = self._spark, self._record
-        if "staging" in record and (staging := Store(spark, record["staging"])).names:
-            return staging
-        self._own_staging = record["staging"] = new_folder(spark, "typed-records")
-        staging = Store(spark, self._own_staging)
-
-        def stage(csv_file: CsvFile) -> None:
-            name = _FEED_OF[csv_file.name].table.name
-            with deliveries.open_records(spark, record["folders"], csv_file, record["multiline"]) as records:
-                typed = type_records(records, csv_file)
-                if csv_file is AD_EVENTS_CSV and record["event_batches"] > 1:
-                    # Copies of a key share a batch, so each batch can be judged alone.
-                    batch = F.pmod(F.xxhash64(F.coalesce("event_id", "line")), record["event_batches"])
-                    staging.append(name, typed.withColumn("batch", batch), partition_by="batch", rebalance=False)
-                else:
-                    staging.append(name, typed)
-
-        with staging.transaction():
-            side_by_side(spark, *(partial(stage, csv_file) for csv_file in CSV_FILES))
-        return staging
+        if "staging" not in record or Location(spark, record["staging"]).file_count() != record["staged_files"]:
+            staging = Store(spark)
+            with staging.transaction():
+                side_by_side(spark, *(partial(self._stage, staging, csv_file) for csv_file in CSV_FILES))
+            self._own_staging = Location(spark, staging.root)
+            record.update(staging=staging.root, staged_files=self._own_staging.file_count())
+        return Store(spark, record["staging"])
+
+    def _stage(self, staging: Store, csv_file: CsvFile) -> None:
+        record, table = self._record, csv_file.table
+        with deliveries.open_records(self._spark, record["folders"], csv_file, record["multiline"]) as records:
+            typed = type_records(records, table, _ORIGIN)
+            if table is AD_EVENTS and record["event_batches"] > 1:
+                # Copies of a key share a batch, so each batch can be checked alone.
+                batch = F.pmod(F.xxhash64(F.coalesce("event_id", "line")), record["event_batches"])
+                staging.append(table.name, typed.withColumn("batch", batch), partition_by="batch", rebalance=False)
+            else:
+                staging.append(table.name, typed)
 
     def _load_parents(self) -> None:
         typed = self._typed_records()
@@ -258,32 +219,3 @@ class _Load:
         read = sum(map(F.col, refused), loaded)
         columns = ["table_name", read.alias("rows_read"), loaded.alias("rows_loaded"), *refused]
         store.append(LOAD_COUNTS, counts.select(F.lit(self.number).alias("load_no"), *columns))
-
-
-def _verdicts(delivered: DataFrame, offered: dict[Table, DataFrame]) -> DataFrame:
-    """One row per delivery: the first rule that it breaks anywhere, or else its row counts."""
-    count_names = {
-        CAMPAIGNS: "campaigns_loaded",
-        USERS: "users_loaded",
-        USER_INTERESTS: "interests_loaded",
-        AD_EVENTS: "events_loaded",
-    }
-    findings = delivered
-    for table, rows in offered.items():
-        by_key = rows.groupBy("delivery_id", *table.key).agg(
-            F.count("*").alias(count_names[table]),
-            (F.count("faults") > 0).alias("unsound"),
-            (F.count("*") > 1).alias("duplicate"),
-        )
-        findings = findings.unionByName(by_key.drop(*table.key), allowMissingColumns=True)
-    for parent in AD_EVENTS.parents:
-        missing = admission.missing_parents(offered[AD_EVENTS], ("delivery_id", *parent.key), offered[parent])
-        orphans = missing.select("delivery_id", F.lit(True).alias("orphan"))
-        findings = findings.unionByName(orphans, allowMissingColumns=True)
-
-    reason = F.coalesce(*(F.when(F.bool_or(name), name) for name in REASONS))
-    return findings.groupBy("delivery_id").agg(
-        reason.isNull().alias("accepted"),
-        reason.alias("reason"),
-        *(or_zero(F.when(reason.isNull(), F.sum(name))).alias(name) for name in count_names.values()),
-    )

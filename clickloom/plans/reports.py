@@ -129,10 +129,13 @@ def _recent_events(spark: SparkSession, data_dir: str, anchor: datetime) -> Data
 
 @contextmanager
 def _shared_snapshot(events: DataFrame, anchor: datetime) -> Iterator[DataFrame]:
+    """Cache the month, and with it the totals per campaign, which Spark then reuses in four reports."""
     snapshot = reports.trailing_months(events, anchor).select(*_REPORTED_COLUMNS).persist()
+    by_campaign = reports.totals_by_campaign(snapshot).persist()
     try:
         yield snapshot
     finally:
+        by_campaign.unpersist()
         snapshot.unpersist()
 
 

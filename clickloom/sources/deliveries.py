@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import split_quoted, split_unquoted, unquote
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.relational import computed_once
+from clickloom.operators.sequences import Sequences, previous, running_sum
+from clickloom.schema import AD_EVENTS, CAMPAIGNS, USERS, Table
 from clickloom.session import defaults
 from clickloom.sources.files import Location
 from clickloom.sources.scratch import materialize
@@ -35,6 +37,7 @@ class CsvFile:
     """One of a delivery's files. ``headers`` gives the header name behind each column that is read."""
 
     name: str
+    table: Table
     quoted: bool
     headers: dict[str, str]
 
@@ -48,6 +51,7 @@ class CsvFile:
 # The file names and header names of the delivery format.
 CAMPAIGNS_CSV = CsvFile(
     "campaigns.csv",
+    CAMPAIGNS,
     quoted=True,
     headers={
         "campaign_id": "CampaignID",
@@ -63,6 +67,7 @@ CAMPAIGNS_CSV = CsvFile(
 )
 USERS_CSV = CsvFile(
     "users.csv",
+    USERS,
     quoted=True,
     headers={
         "user_id": "UserID",
@@ -75,6 +80,7 @@ USERS_CSV = CsvFile(
 )
 AD_EVENTS_CSV = CsvFile(
     "ad_events.csv",
+    AD_EVENTS,
     quoted=False,
     headers={
         "event_id": "EventID",
@@ -148,7 +154,7 @@ def _read_lines(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile)
     in_delivery = rf"^((?:/*+[^/]++){{{depth}}})/{_name_pattern(csv_file)}(?:/|\z)"
     lines = (
         spark.read.text(list(folders), recursiveFileLookup=True)
-        .where(F.col("_metadata.file_path").rlike(in_delivery))
+        .where(F.col("_metadata.file_path").contains(csv_file.name))
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -166,10 +172,12 @@ def _read_lines(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile)
     layouts = splits.withColumn("header", F.first("header").over(so_far)).select(
         "path",
         "split",
-        delivery_id(F.regexp_extract(plain_path, in_delivery, 1)).alias("delivery_id"),
+        computed_once(delivery_id=delivery_id(F.regexp_extract(plain_path, in_delivery, 1))),
         (F.sum("lines").over(so_far) - F.col("last_scan_no")).alias("line_offset"),
         *_layout(F.col("header"), csv_file),
     )
+    # The scan's filter is loose because it runs on every line. Look-alike files get no layout.
+    layouts = layouts.where(F.col("delivery_id") != "")
     line_no = F.col("scan_no") + F.col("line_offset")
     return _with_layouts(lines, layouts, ["path", "split"]).withColumn("line_no", line_no)
 
@@ -186,8 +194,8 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     own_start = F.when((F.col("quotes_so_far") - quotes) % 2 == 0, F.col("line_no"))
     placed = (
         Sequences.of(materialize(lines.select(*file, "line_no", "line")), ["path"], ["line_no"])
-        .running_sum(quotes_so_far=quotes)
-        .previous(last_start=own_start)
+        .with_columns(quotes_so_far=running_sum(quotes))
+        .with_columns(last_start=previous(own_start))
         .rows.withColumn("start", F.coalesce(own_start, "last_start"))
     )
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")

@@ -20,6 +20,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def file_count(self) -> int:
+        """The number of files anywhere under a folder, 0 if it does not exist."""
+        return self._system.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The sorted names in a folder, less the hidden ones that start with ``.`` or ``_``."""
         return self._names(self._system.listStatus(self._path)) if self.exists() else []

@@ -14,7 +14,7 @@ from clickloom.functions.times import DEFAULT_ANCHOR, as_instant, seconds_betwee
 from clickloom.operators.normalize import EVENT_FEED, sound_rows
 from clickloom.operators.relational import first_per_key
 from clickloom.operators.reports import BUDGET_WARNING, trailing_months
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.sequences import Sequences, running_sum
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, RAW_AD_EVENTS
 from clickloom.session import side_by_side
 from clickloom.sources.partitions import add_totals, bucket_of
@@ -71,7 +71,7 @@ def budget_watch(
         if BUDGET_ALERTS in store:
             at_risk = at_risk.join(store.read(BUDGET_ALERTS), "campaign_id", "left_anti")
         watched = materialize(rows.join(materialize(at_risk), "campaign_id"))
-        running = Sequences.of(watched, ["campaign_id"], order).running_sum(spent_in_batch=F.col("ad_cost")).rows
+        running = Sequences.of(watched, ["campaign_id"], order).with_columns(spent_in_batch=running_sum("ad_cost")).rows
         spending = F.col("spent_before") + F.col("spent_in_batch")
         alerts = first_per_key(running.where(spending > line), ["campaign_id"], *order).select(
             "campaign_id",

@@ -5,10 +5,11 @@ import gzip
 import io
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from clickloom.plans import checks, load, tables
+from clickloom.plans import checks, load, strict_load, tables
 from clickloom.schema import AD_EVENTS, STORED_TABLES
 from clickloom.session import setting
 from clickloom.sources import deliveries
@@ -162,6 +163,15 @@ def test_events_written_just_before_a_crash_are_neither_shown_nor_doubled(spark,
     assert Store(spark, destination).progress == {}
 
 
+def test_a_resumed_load_parses_again_if_part_of_its_scratch_data_has_expired(spark, tmp_path):
+    source, destination = write_delivery(tmp_path / "in", **CLEAN), tmp_path / "out"
+    load.load_dataset(spark, source, destination, max_steps=2)
+    staging = Path(urlparse(Store(spark, destination).progress["loads"][0]["staging"]).path)
+    for path in (staging / "ad_events").rglob("*.parquet"):
+        path.unlink()
+    assert rows_of(load.load_dataset(spark, source, destination)) == CLEAN_COUNTS
+
+
 def test_a_strict_load_stores_nothing_of_a_refused_delivery(spark, tmp_path):
     flaws = {
         "clean": {},
@@ -174,7 +184,7 @@ def test_a_strict_load_stores_nothing_of_a_refused_delivery(spark, tmp_path):
         write_delivery(tmp_path / "in" / name, **CLEAN | files)
     write_delivery(tmp_path / "in" / "empty")
 
-    assert rows_of(load.load_dataset_strict(spark, tmp_path / "in", tmp_path / "out")) == [
+    assert rows_of(strict_load.load_dataset_strict(spark, tmp_path / "in", tmp_path / "out")) == [
         ("bad + repeated", False, "unsound", 0, 0, 0, 0),
         ("clean", True, None, 4, 3, 4, 7),
         ("empty", True, None, 0, 0, 0, 0),

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators.sequences import Sequences
+from clickloom.operators.sequences import Sequences, following, previous, remaining_sum, row_number, running_sum
 from clickloom.session import setting
 from clickloom.sources.scratch import materialize
 from tests.compare import rows_of
@@ -42,10 +42,8 @@ def row_by_row(values):
 def scanned(table):
     return (
         Sequences.of(table, ["key"], ["time", "number"])
-        .running_sum(so_far=F.col("value"))
-        .remaining_sum(rest=F.col("value"))
-        .previous(rare=F.when(F.col("number") % 900 == 0, F.col("so_far")))
-        .following(next_number=F.col("number"))
+        .with_columns(so_far=running_sum("value"), rest=remaining_sum("value"), next_number=following("number"))
+        .with_columns(rare=previous(F.when(F.col("number") % 900 == 0, F.col("so_far"))))
         .rows.select(*table.columns, "so_far", "rest", "rare", "next_number")
     )
 
@@ -60,6 +58,6 @@ def test_sliced_keys_match_a_loop(table, values, tiny_slices):
 
 def test_no_task_gets_a_whole_hot_key_even_if_the_input_is_partitioned_by_it(spark, table, tiny_slices):
     with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.shuffle.partitions", 32):
-        numbered = Sequences.of(table.repartition("key"), ["key"], ["time", "number"]).running_sum(place=F.lit(1))
+        numbered = Sequences.of(table.repartition("key"), ["key"], ["time", "number"]).with_columns(place=row_number())
         tasks = numbered.rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") > 0)).collect()
     assert max(rows for _, rows in tasks) < 500
