@@ -1,8 +1,8 @@
 """Decide which typed rows may enter a table. Parquet enforces no keys, so these steps do.
 
 Each rule sets ``reason`` on the rows that break it and have no reason yet. Rows that still have none
-at the end are admitted. Only keys are shuffled: the offending ones are written to a table that is
-usually small enough for Spark to broadcast. When it is not, both sides of the join are plain scans,
+at the end are admitted. The rules shuffle only keys, and the offending ones are written to a table.
+Spark broadcasts that while it is small. When it is not, both sides of the join are plain scans,
 which lets adaptive execution split a key that a large share of the rows carry.
 """
 
@@ -80,14 +80,21 @@ class ForeignKey:
         return F.col("orphan_rows").isNotNull()
 
 
-def enforce(rows: DataFrame, *rules: PrimaryKey | ForeignKey) -> DataFrame:
-    """Check the rows admitted so far against all rules at once. The first that a row breaks gives its reason."""
-    searches = (partial(materialize, rule.offending_keys(admitted(rows))) for rule in rules)
+def enforce(rows: DataFrame, *rules: PrimaryKey | ForeignKey, identity: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Check the rows admitted so far against all rules at once. The first that a row breaks gives its reason.
+
+    ``identity`` tells the rows apart. The outcome of several rules is worked out on it and the keys
+    alone, so that whole rows go through one join rather than one per rule.
+    """
+    flagged = rows
+    searches = (partial(_findings, rule.offending_keys(admitted(rows))) for rule in rules)
     for rule, offending in zip(rules, side_by_side(rows.sparkSession, *searches)):
         reason = F.coalesce("reason", F.when(rule.is_broken(), rule.reason))
         evidence = set(offending.columns) - set(rule.key)
-        rows = rows.join(offending, list(rule.key), "left").withColumn("reason", reason).drop(*evidence)
-    return rows
+        flagged = flagged.join(offending, list(rule.key), "left").withColumn("reason", reason).drop(*evidence)
+    if len(rules) == 1:
+        return flagged
+    return rows.drop("reason").join(_findings(refused(flagged).select(*identity, "reason")), list(identity), "left")
 
 
 def missing_parents(rows: DataFrame, key: Sequence[str], parents: DataFrame) -> DataFrame:
@@ -108,12 +115,17 @@ def rejects(rows: DataFrame, table: Table) -> DataFrame:
     """The refused feed rows as they are quarantined: ``content`` is the original row, or else the typed one."""
     typed = _as_json(F.struct(*table.columns))
     content = F.coalesce("original", typed) if "original" in rows.columns else typed
-    return refused(rows).select("row_id", "reason", "faults", content.alias("content"))
+    return refused(rows).select("row_id", "reason", "faults", content.alias("content")).hint("rebalance")
 
 
 def rejects_name(table: Table) -> str:
     return f"rejected_{table.name}"
 
 
+def _findings(rows: DataFrame) -> DataFrame:
+    """Few rows from very many tasks. Gathered in few files, their size on disk tells Spark how small they are."""
+    return materialize(rows.hint("rebalance"))
+
+
 def _as_json(row: Column) -> Column:
     return F.to_json(row, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})

@@ -26,7 +26,7 @@ class Bipartite:
         self._other = dict(zip(sides, reversed(sides)))
         degrees = (links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in sides)
         size, *nodes = side_by_side(links.sparkSession, links.count, *(partial(materialize, rows) for rows in degrees))
-        self._per_shard = slice_rows(links, size)
+        self._per_shard = slice_rows(links.sparkSession, size)
         self.nodes = dict(zip(sides, nodes))
         for side, other in self._other.items():
             shard = F.pmod(F.xxhash64(other), self._shards(side))

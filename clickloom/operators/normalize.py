@@ -71,9 +71,9 @@ class Feed:
     fields: tuple[Field, ...]
 
     def typed_column(self, typed_name: str) -> Column:
-        """One typed column straight from the raw row, for jobs that need no other."""
+        """One typed column, to select straight from the raw rows in jobs that need no other."""
         field = next(field for field in self.fields if field.typed_name == typed_name)
-        return field.parse(F.col(field.name)).alias(typed_name)
+        return computed_once(**{typed_name: field.parse(F.col(field.name))})
 
 
 CAMPAIGN_FEED = Feed(
@@ -157,7 +157,7 @@ def interest_items(users: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataF
 
 def feed_interest_items(raw_users: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """:func:`interest_items` straight from the user feed."""
-    return interest_items(raw_users.withColumn("user_id", USER_FEED.typed_column("user_id")), keep)
+    return interest_items(raw_users.select(*keep, "interests", USER_FEED.typed_column("user_id")), keep)
 
 
 @cache

@@ -40,11 +40,12 @@ def key_conflicts(offered: DataFrame, stored: DataFrame, table: Table) -> DataFr
     """The keys that ``offered`` holds more than once or shares with ``stored``, with both counts."""
     key = list(table.key)
     in_feed = offered.dropna(subset=key).groupBy(key).agg(F.count("*").alias("feed_rows"))
-    in_store = stored.join(in_feed, key, "left_semi").groupBy(key).agg(F.count("*").alias("stored_rows"))
     return (
-        in_feed.join(in_store, key, "left")
-        .select(key_text(table.key).alias("row_key"), "feed_rows", or_zero("stored_rows").alias("stored_rows"))
+        in_feed.join(stored.withColumn("is_stored", F.lit(True)), key, "left")
+        .groupBy(*key, "feed_rows")
+        .agg(F.count("is_stored").alias("stored_rows"))
         .where(F.col("feed_rows") + F.col("stored_rows") > 1)
+        .select(key_text(table.key).alias("row_key"), "feed_rows", "stored_rows")
     )
 
 

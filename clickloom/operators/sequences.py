@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import or_zero
@@ -29,9 +29,9 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def slice_rows(rows: DataFrame, total_rows: int) -> int:
+def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one key a single task should get."""
-    conf = rows.sparkSession.conf
+    conf = spark.conf
     half_share = total_rows // (2 * int(conf.get("spark.sql.shuffle.partitions")))
     return max(half_share, int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), 1)
 
@@ -90,11 +90,11 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Counts and samples ``rows`` at once, so give it something that is cheap to scan."""
+        """Samples ``rows`` at once, so give it something that is cheap to scan."""
         keys, order = list(keys), list(order)
-        total_rows = rows.count()
-        per_slice = slice_rows(rows, total_rows)
-        if total_rows > per_slice:
+        total_rows, largest_key = _estimate_sizes(rows, keys)
+        per_slice = slice_rows(rows.sparkSession, total_rows)
+        if largest_key > per_slice:
             rows = _cut_large_keys(rows, keys, order, total_rows, per_slice)
         return cls(rows, keys, order)
 
@@ -167,6 +167,14 @@ def _plus(own: Column, carried: Column) -> Column:
     return own + or_zero(carried)
 
 
+def _estimate_sizes(rows: DataFrame, keys: list[str]) -> tuple[int, int]:
+    """Roughly how many rows there are, and how many the largest key has. Only the keys are read."""
+    fraction = min(_SAMPLES_PER_SLICE / slice_rows(rows.sparkSession, total_rows=0), 1.0)
+    sampled = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
+    total, largest = sampled.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+    return int(total / fraction), int(largest / fraction)
+
+
 def _cut_large_keys(
     rows: DataFrame, keys: list[str], order: list[str], total_rows: int, per_slice: int
 ) -> DataFrame:

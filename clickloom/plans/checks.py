@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import as_doubles
+from clickloom.functions.parsing import parse_gender
 from clickloom.operators import quality
 from clickloom.operators.merge import latest_versions
 from clickloom.operators.normalize import (
@@ -66,7 +67,7 @@ def check_gender_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the user feed's rows for each gender text that is not one of the known values."""
     spellings = read_table(spark, data_dir, RAW_USERS).groupBy("gender")
     counted = spellings.agg(F.count("*").alias("feed_rows"), F.min("row_id").alias("first_row_id"))
-    return counted.where(F.col("gender").isNotNull() & USER_FEED.typed_column("gender").isNull())
+    return counted.where(F.col("gender").isNotNull() & parse_gender(F.col("gender")).isNull())
 
 
 def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:

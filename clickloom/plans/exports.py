@@ -44,18 +44,25 @@ def user_engagement_documents(spark: SparkSession, data_dir: str, destination: s
 
 
 def export_to_database(
-    spark: SparkSession, data_dir: str, url: str, foreign_keys: bool = True, connections: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    properties: dict | None = None,
+    connections: int = 8,
+    foreign_keys: bool = True,
 ) -> None:
     """Copy the four tables into a SQL database, parents first. Rows that it already holds are skipped."""
-    database = Database(spark, url, connections=connections)
+    database = Database(spark, url, properties, connections)
     database.create_tables(foreign_keys)
     for table, rows in zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES)):
         database.insert_missing(table, rows)
 
 
-def import_from_database(spark: SparkSession, url: str, destination: str, connections: int = 8) -> None:
+def import_from_database(
+    spark: SparkSession, url: str, destination: str, properties: dict | None = None, connections: int = 8
+) -> None:
     """Publish the four tables of a SQL database as a data folder that every job can read."""
-    database, store = Database(spark, url, connections=connections), Store(spark, destination)
+    database, store = Database(spark, url, properties, connections), Store(spark, destination)
     with store.transaction():
         for table in STORED_TABLES:
             replace_rows(store, table, database.read(table))

@@ -194,6 +194,7 @@ class _Load:
             admission.flag_unsound(typed),
             PrimaryKey(table.key, store.read(table.name)),
             *(ForeignKey(parent.key, store.read(parent.name)) for parent in table.parents),
+            identity=["source_file", "line_no", *(["item_no"] if table is USER_INTERESTS else [])],
         )
         quarantined = admission.refused(rows).select(
             F.lit(self.number).alias("load_no"), F.lit(table.name).alias("table_name"), "reason", "faults", *_ORIGIN
@@ -201,7 +202,7 @@ class _Load:
         side_by_side(
             self._spark,
             partial(append_rows, store, table, admission.admitted(rows)),
-            partial(store.append, QUARANTINE, quarantined),
+            partial(store.append, QUARANTINE, quarantined.hint("rebalance")),
         )
 
     def _record_counts(self) -> None:

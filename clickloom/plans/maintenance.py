@@ -51,10 +51,9 @@ def table_append(spark: SparkSession, data_dir: str, destination: str | None = N
     store = Store(spark, destination)
     counted = []
 
-    def append(table: Table, rows: DataFrame, order: str = "row_id") -> DataFrame:
+    def append(table: Table, rows: DataFrame, *foreign_keys: ForeignKey, order: str = "row_id") -> DataFrame:
         before = store.read(table.name)
-        parents = (ForeignKey(parent.key, store.read(parent.name)) for parent in table.parents)
-        rows = enforce(rows, PrimaryKey(table.key, before, keep_lowest=order), *parents)
+        rows = enforce(rows, PrimaryKey(table.key, before, keep_lowest=order), *foreign_keys)
         rejected, _ = side_by_side(
             spark, partial(_quarantine, store, table, rows), partial(append_rows, store, table, admitted(rows))
         )
@@ -72,7 +71,10 @@ def table_append(spark: SparkSession, data_dir: str, destination: str | None = N
         )
         new_users, _ = side_by_side(spark, partial(append, USERS, users), partial(append, CAMPAIGNS, campaigns))
         items = flag_unsound(interest_items(new_users))
-        side_by_side(spark, partial(append, USER_INTERESTS, items, "item_no"), partial(append, AD_EVENTS, events))
+        parents = (ForeignKey(parent.key, store.read(parent.name)) for parent in AD_EVENTS.parents)
+        side_by_side(
+            spark, partial(append, USER_INTERESTS, items, order="item_no"), partial(append, AD_EVENTS, events, *parents)
+        )
 
         counts = row_counts(STORED_TABLES, ["rows_before", "rows_rejected", "rows_after"], *counted)
         appended = (F.col("rows_after") - F.col("rows_before")).alias("rows_appended")

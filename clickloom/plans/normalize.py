@@ -44,7 +44,7 @@ def explode_user_interests(spark: SparkSession, data_dir: str, destination: str
 
 def campaign_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each readable targeting text of the campaign feed splits, whatever else its row holds."""
-    targeting = F.array(CAMPAIGN_FEED.typed_column("targeting_criteria"))
+    targeting = F.array(parsing.parse_targeting(F.col("targeting_criteria")))
     split = read_table(spark, data_dir, RAW_CAMPAIGNS).select("row_id", F.inline(targeting))
     return split.where(F.col("target_age_min").isNotNull())
 

@@ -14,8 +14,6 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small table stored by date is many files; keep enough tasks to write them side by side.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # A few months of date folders are listed faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }

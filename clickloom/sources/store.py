@@ -28,6 +28,8 @@ from clickloom.sources.scratch import new_folder
 
 # JSON would otherwise keep only milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+# Even a small table stored by date is many files; this keeps enough tasks to write them side by side.
+_MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class Store:
@@ -81,7 +83,7 @@ class Store:
 
     def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
         """Where a table's files lie, or those of some of its partitions."""
-        folders = self._state["tables"][name]["folders"]
+        folders = self._table(name)["folders"]
         chosen = folders if partitions is None else _of_partitions(folders, partitions)
         return [f"{self.root}/{name}/{folder}" for folder in chosen]
 
@@ -99,7 +101,7 @@ class Store:
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or only the partitions with the given values."""
-        table = self._state["tables"][name]
+        table = self._table(name)
         schema = StructType.fromJson(table["schema"])
         folders = self.folders(name, partitions)
         if not folders:
@@ -130,7 +132,7 @@ class Store:
         with self.transaction():
             self.create(name, rows.schema, partition_by)
             written = self._write(name, rows, rebalance)
-            self._state["tables"][name]["folders"].extend(written)
+            self._table(name)["folders"].extend(written)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
@@ -145,14 +147,14 @@ class Store:
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable) -> None:
         """Make ``rows`` the whole content of these partitions. Those that get no row become empty."""
         with self.transaction():
-            table = self._state["tables"][name]
+            table = self._table(name)
             stale = set(_of_partitions(table["folders"], partitions))
             table["folders"] = [folder for folder in table["folders"] if folder not in stale]
             self.append(name, rows)
 
     def compact(self, name: str) -> None:
         """Rewrite a table, or those of its partitions, that lie in more than one folder."""
-        table = self._state["tables"][name]
+        table = self._table(name)
         if table["partition_by"]:
             copies = Counter(map(_partition_value, table["folders"]))
             if scattered := [value for value, folders in copies.items() if folders > 1]:
@@ -160,8 +162,13 @@ class Store:
         elif len(table["folders"]) > 1:
             self.replace(name, self.read(name).hint("rebalance"), file_format=table["format"])
 
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise KeyError(f"{self.root} has no table {name}; its tables are {self.names}")
+        return self._state["tables"][name]
+
     def _write(self, name: str, rows: DataFrame, rebalance: bool) -> list[str]:
-        table = self._state["tables"][name]
+        table = self._table(name)
         rows = _conformed(rows, StructType.fromJson(table["schema"]))
         column = table["partition_by"]
         if column and rebalance:
@@ -169,7 +176,8 @@ class Store:
         writer = rows.write.partitionBy(column) if column else rows.write
         folder = f"write=v{self._state['version'] + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{folder}"
-        writer.format(table["format"]).options(**_FORMAT_OPTIONS.get(table["format"], {})).save(path)
+        with defaults(self.spark, _MANY_FILES if column else {}):
+            writer.format(table["format"]).options(**_FORMAT_OPTIONS.get(table["format"], {})).save(path)
         return [f"{folder}/{part}" for part in Location(self.spark, path).names()] if column else [folder]
 
     def _publish(self) -> None:

@@ -12,7 +12,7 @@ from clickloom.functions.measures import as_doubles, or_zero, sums
 from clickloom.functions.times import DEFAULT_ANCHOR, event_date, floor_minutes
 from clickloom.operators.merge import overlay
 from clickloom.operators.normalize import EVENT_FEED, sound_rows
-from clickloom.operators.reports import totals, trailing_months
+from clickloom.operators.reports import trailing_months
 from clickloom.schema import AD_EVENTS, RAW_AD_EVENTS, USERS
 from clickloom.session import side_by_side
 from clickloom.sources.partitions import add_totals, merge_partitions, partition_values
@@ -132,9 +132,8 @@ def daily_revenue(events: DataFrame, destination: str, users: DataFrame) -> Data
     key = ["event_date", "user_location"]
 
     def add(store: Store, rows: DataFrame) -> None:
-        located = totals(rows, event_date(), "user_id").join(users, "user_id")
-        changes = located.groupBy(*key).agg(*sums("total_impressions", "total_revenue"))
+        per_user = rows.groupBy(event_date(), "user_id").agg(measures.impressions(), measures.revenue())
+        changes = per_user.join(users, "user_id").groupBy(*key).agg(*sums("total_impressions", "total_revenue"))
         add_totals(store, REGIONAL_REVENUE, changes, key, "event_date")
 
-    needed = events.select("user_id", "event_ts", "was_clicked", "ad_cost", "ad_revenue")
-    return publish_batches(needed, destination, "daily_revenue", add)
+    return publish_batches(events.select("user_id", "event_ts", "ad_revenue"), destination, "daily_revenue", add)
