@@ -18,7 +18,9 @@ from clickloom.functions.measures import or_zero
 from clickloom.operators.relational import computed_once
 from clickloom.sources.scratch import materialize
 
-# A slice aims at half a shuffle partition's fair share of the rows, but at no fewer than this setting.
+# Slices are hashed to partitions, so several should fit into a partition's fair share of the rows.
+_SLICES_PER_PARTITION = 8
+# The setting for the fewest rows that are worth a slice.
 MIN_SLICE_ROWS = "spark.clickloom.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 _SAMPLES_PER_SLICE = 20
@@ -32,8 +34,8 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one key a single task should get."""
     conf = spark.conf
-    half_share = total_rows // (2 * int(conf.get("spark.sql.shuffle.partitions")))
-    return max(half_share, int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), 1)
+    slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    return max(total_rows // slices, int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), 1)
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ class Sequences:
             name: scan.combine(scan.over_rows(scan.value, own_slice), F.col("_carried")[name])
             for name, scan in scans.items()
         }
-        # One row per slice, and so at most eight per shuffle partition.
+        # One row per slice, and so at most two per cut.
         carried = F.broadcast(materialize(self._carried(scans)))
         # Left to itself the window would accept rows that an earlier step partitioned by key alone.
         rows = self.rows if self.shuffled else self.rows.repartition(*slice_key)
@@ -183,7 +185,7 @@ def _cut_large_keys(
     per_cut = min(_SAMPLES_PER_SLICE, per_slice)
     sample = rows.select(*keys, position.alias("_cut")).sample(fraction=per_cut / per_slice, seed=0)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
-    # Twice the expected number, which comes to four per shuffle partition and bounds the broadcasts.
+    # Twice the expected number. That is a fixed number per shuffle partition, which bounds the broadcasts.
     most_cuts = 2 * total_rows // per_slice
     points = sample.withColumn("_place", place).where(F.col("_place") % per_cut == 0).limit(most_cuts)
     cuts = materialize(points.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
