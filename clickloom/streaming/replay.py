@@ -1,5 +1,6 @@
 """Run a streaming job over a table that is already stored, to backfill it or to try it out."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ _ROW_GROUP_BYTES = 4 << 20
 # Takes the stream and the destination.
 StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
+_one_start_at_a_time = threading.Lock()
+
 
 def read_stream(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream with the table's schema."""
@@ -68,8 +71,12 @@ def _start(writer: DataStreamWriter, rows: DataFrame) -> StreamingQuery:
     Adaptive execution cannot merge those. Old state is cleared by the next run, not by an empty batch.
     """
     spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
-    needed = min(int(spark.conf.get(partitions)), 2 * max(rows.rdd.getNumPartitions(), 1))
-    with setting(spark, partitions, needed), setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+    needed = 2 * max(rows.rdd.getNumPartitions(), 1)
+    with (
+        _one_start_at_a_time,
+        setting(spark, partitions, min(needed, int(spark.conf.get(partitions)))),
+        setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
+    ):
         return writer.trigger(availableNow=True).start()
 
 
