@@ -89,15 +89,17 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, for a retention policy to clear once no job is running."""
-        root = Location(self.spark, self.root)
-        tables = self._state["tables"]
-        used = {(name, folder.split("/")[0]) for name in tables for folder in tables[name]["folders"]}
-        return [
-            f"{self.root}/{name}/{write}"
-            for name in root.folder_names()
-            for write in (root / name).names()
-            if write.startswith("write=") and (name, write) not in used
-        ]
+        root, written = Location(self.spark, self.root), []
+        used = {folder for name in self.names for folder in self.folders(name)}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        for name in root.folder_names():
+            for write in (root / name).folder_names():
+                path = f"{self.root}/{name}/{write}"
+                if path in partly_used:
+                    written += (f"{path}/{partition}" for partition in (root / name / write).folder_names())
+                elif write.startswith("write="):
+                    written.append(path)
+        return [folder for folder in written if folder not in used]
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or only the partitions with the given values."""

@@ -46,9 +46,10 @@ def test_the_second_of_two_writers_fails_instead_of_undoing_the_first(spark, tmp
 def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.append("numbers", numbers(spark, 0, 4), partition_by="parity")
-    even = store.folders("numbers", [0])
+    even, odd = store.folders("numbers", [0]), store.folders("numbers", [1])
     store.replace_partitions("numbers", numbers(spark, 7, 8), [1])
     assert rows_of(store.read("numbers"), "id") == [(0,), (2,), (7,)]
+    assert store.unused_folders() == odd
     store.replace_partitions("numbers", numbers(spark, 0, 0), [1])
     assert store.folders("numbers") == even
 
