@@ -5,12 +5,14 @@ import importlib
 import inspect
 import json
 import pkgutil
+import tempfile
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
 from clickloom import analytics, models, plans
 from clickloom.session import build_session
+from clickloom.sources.scratch import use_in_local_mode
 from clickloom.streaming import alerts, ingest, metrics, users
 
 _READERS = {
@@ -61,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     name, master, show, output = (arguments.pop(key) for key in ("job", "master", "show", "output"))
+    use_in_local_mode(tempfile.gettempdir())
     result = jobs()[name](build_session(master), **arguments)
     if result is None:
         return

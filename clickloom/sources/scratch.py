@@ -4,17 +4,24 @@ A written table cuts the lineage and outlives any executor. Unlike a checkpoint
 size, so Spark broadcasts it only while it is small, and later steps read only the columns they use.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources.files import Location
 
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
+_local_folder: str | None = None
+
+
+def use_in_local_mode(folder: str) -> None:
+    """Name the folder for single-machine sessions that have no checkpoint folder. A cluster never uses it."""
+    global _local_folder
+    _local_folder = folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -24,31 +31,36 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a table of ``spark``, by default their own session."""
-    spark = spark or rows.sparkSession
-    scope = _open_scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(_open_scope.get(), spark or rows.sparkSession, rows)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Give the tables materialised in the block a new folder of their own, and remove it afterwards."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give the tables materialised in the block a new folder of their own, and remove it afterwards.
+
+    Yields a function that materialises a result which is to outlast the block.
+    """
+    keep = partial(_write, _open_scope.get(), spark)
     folder = new_folder(spark, "temporary")
     token = _open_scope.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _open_scope.reset(token)
         Location(spark, folder).remove()
 
 
+def _write(scope: str | None, spark: SparkSession, rows: DataFrame) -> DataFrame:
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not root and context.master.split("[")[0] == "local":
+        root = _local_folder
+    if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
-    return context.getCheckpointDir()
+    return root.rstrip("/")
