@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The filter has at most this many 64-bit words. It stays selective up to some eight keys a word.
@@ -23,7 +23,8 @@ def possibly_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     hashed = F.xxhash64(*keys)
     word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words
     places = (F.shiftright(hashed, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
-    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
     return rows.join(F.broadcast(bloom), matches, "left_semi")
