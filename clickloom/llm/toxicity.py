@@ -25,7 +25,7 @@ CATEGORIES = ("threat", "contempt", "insult", "toxic")
 
 # Words that put a toxic example into a category for which the labels have no column.
 SEED_WORDS = {
-    "threat": ("die", "hurt", "kill", "murder", "shoot", "stab"),
+    "threat": ("hurt", "kill", "murder", "shoot", "stab"),
     "contempt": ("disgusting", "filth", "garbage", "scum", "subhuman", "trash", "vermin", "worthless"),
     "insult": ("dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
 }
