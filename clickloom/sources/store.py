@@ -9,19 +9,23 @@ that make up each table::
 So a job may read a table while it writes the next version, several tables change together, and a
 job that dies leaves only folders that nobody reads. Nothing is overwritten or removed. One job
 writes to a store at a time.
+
+An *export* is for tools that know no manifest: ``<root>/<name>`` holds its current rows and nothing
+else. Its earlier versions, like the working files of resumable jobs, lie under ``_work``.
 """
 
 import copy
 import json
 import uuid
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.operators.relational import first_per_key
 from clickloom.session import TUNING, defaults
 from clickloom.sources.files import Location
 from clickloom.sources.scratch import new_folder
@@ -30,6 +34,7 @@ from clickloom.sources.scratch import new_folder
 _FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 # Even a small table stored by date is many files; this keeps enough tasks to write them side by side.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_WORK = "_work"
 
 
 class Store:
@@ -44,9 +49,9 @@ class Store:
         self.root = str(root).rstrip("/") if root else new_folder(spark, "store")
         self._manifests = Location(spark, f"{self.root}/_manifests")
         self._in_transaction = False
-        self._state = {"version": 0, "tables": {}, "progress": {}}
+        self._state = {"version": 0, "tables": {}, "progress": {}, "work": []}
         if newest := self._manifests.last_match("*.json"):
-            self._state = json.loads(newest.read_text())
+            self._state |= json.loads(newest.read_text())
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -80,18 +85,37 @@ class Store:
             raise
         finally:
             self._in_transaction = False
+        self._put_exports_in_place([name for name, table in before["tables"].items() if "draft" in table])
+
+    def partition_column(self, name: str) -> str | None:
+        return self._table(name)["partition_by"]
 
     def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
-        """Where a table's files lie, or those of some of its partitions."""
-        folders = self._table(name)["folders"]
-        chosen = folders if partitions is None else _of_partitions(folders, partitions)
+        """Where a table's files lie, oldest first, or those of some of its partitions."""
+        table = self._table(name)
+        if "draft" in table:
+            return [self._waiting_export(name) or f"{self.root}/{name}"]
+        wanted = None if partitions is None else {str(value) for value in partitions}
+        chosen = (folder for folder in table["folders"] if wanted is None or partition_value(folder) in wanted)
         return [f"{self.root}/{name}/{folder}" for folder in chosen]
 
+    def reserve_folder(self, label: str) -> str:
+        """A new folder, relative to the root, for files that a job needs until it calls :meth:`release_folder`."""
+        with self.transaction():
+            self._state["work"].append(folder := _work_folder(label))
+        return folder
+
+    def release_folder(self, folder: str) -> None:
+        with self.transaction():
+            self._state["work"] = [reserved for reserved in self._state["work"] if reserved != folder]
+
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, for a retention policy to clear once no job is running."""
-        root, written = Location(self.spark, self.root), []
+        root = Location(self.spark, self.root)
         used = {folder for name in self.names for folder in self.folders(name)}
         partly_used = {folder.rpartition("/")[0] for folder in used}
+        work = (f"{_WORK}/{name}" for name in (root / _WORK).names())
+        written = [f"{self.root}/{folder}" for folder in work if folder not in self._state["work"]]
         for name in root.folder_names():
             for write in (root / name).folder_names():
                 path = f"{self.root}/{name}/{write}"
@@ -103,21 +127,24 @@ class Store:
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or only the partitions with the given values."""
+        return self.read_folders(name, self.folders(name, partitions))
+
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
         table = self._table(name)
         schema = StructType.fromJson(table["schema"])
-        folders = self.folders(name, partitions)
         if not folders:
             return _conformed(self.spark.range(0).selectExpr(*(f"NULL AS `{f.name}`" for f in schema)), schema).limit(0)
         reader = self.spark.read.format(table["format"]).options(**_FORMAT_OPTIONS.get(table["format"], {}))
+        base = folders[0] if "draft" in table else f"{self.root}/{name}"
         with defaults(self.spark, TUNING):
-            rows = reader.schema(schema).load(folders, basePath=f"{self.root}/{name}")
-        return _conformed(rows, schema)
+            rows = _conformed(reader.schema(schema).load(folders, basePath=base), schema)
+        if "key" in table and len(folders) > 1:
+            return first_per_key(rows, table["key"], F.desc_nulls_last(table["latest_by"]))
+        return rows
 
-    def create(
-        self, name: str, schema: StructType, partition_by: str | None = None, file_format: str = "parquet"
-    ) -> None:
+    def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Declare an empty table, unless one of that name exists."""
-        table = {"schema": schema.jsonValue(), "partition_by": partition_by, "format": file_format, "folders": []}
+        table = {"schema": schema.jsonValue(), "partition_by": partition_by, "format": "parquet", "folders": []}
         with self.transaction():
             self._state["tables"].setdefault(name, table)
 
@@ -136,33 +163,37 @@ class Store:
             written = self._write(name, rows, rebalance)
             self._table(name)["folders"].extend(written)
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
-    ) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], latest_by: str) -> None:
+        """Add at most one row per key. Readers see, of all rows with a key, the one with the highest ``latest_by``."""
+        with self.transaction():
+            self.append(name, rows)
+            self._table(name).update(key=list(key), latest_by=latest_by)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as written."""
         with self.transaction():
             self.drop(name)
-            self.create(name, rows.schema, partition_by, file_format)
-            self.append(name, rows)
+            self.append(name, rows, partition_by)
         return self.read(name)
 
+    def export(self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet") -> None:
+        """Make ``rows`` the whole content of ``<root>/<name>``. Read them only after the transaction."""
+        draft = _work_folder(name)
+        with self.transaction():
+            self._save(rows, f"{self.root}/{draft}", partition_by, file_format)
+            self.drop(name)
+            self.create(name, rows.schema)
+            self._table(name).update(format=file_format, draft=draft)
+
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable) -> None:
         """Make ``rows`` the whole content of these partitions. Those that get no row become empty."""
-        with self.transaction():
-            table = self._table(name)
-            stale = set(_of_partitions(table["folders"], partitions))
-            table["folders"] = [folder for folder in table["folders"] if folder not in stale]
-            self.append(name, rows)
+        self.replace_folders(name, rows, self.folders(name, partitions))
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table, or those of its partitions, that lie in more than one folder."""
-        table = self._table(name)
-        if table["partition_by"]:
-            copies = Counter(map(_partition_value, table["folders"]))
-            if scattered := [value for value, folders in copies.items() if folders > 1]:
-                self.replace_partitions(name, self.read(name, scattered), scattered)
-        elif len(table["folders"]) > 1:
-            self.replace(name, self.read(name).hint("rebalance"), file_format=table["format"])
+    def replace_folders(self, name: str, rows: DataFrame, folders: Iterable[str], rebalance: bool = True) -> None:
+        with self.transaction():
+            table, stale = self._table(name), set(folders)
+            table["folders"] = [folder for folder in table["folders"] if f"{self.root}/{name}/{folder}" not in stale]
+            self.append(name, rows, rebalance=rebalance)
 
     def _table(self, name: str) -> dict:
         if name not in self:
@@ -171,16 +202,32 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, rebalance: bool) -> list[str]:
         table = self._table(name)
-        rows = _conformed(rows, StructType.fromJson(table["schema"]))
-        column = table["partition_by"]
+        folder = f"write=v{self._state['version'] + 1}-{uuid.uuid4().hex[:8]}"
+        path, column = f"{self.root}/{name}/{folder}", table["partition_by"]
+        self._save(_conformed(rows, StructType.fromJson(table["schema"])), path, column, table["format"], rebalance)
+        return [f"{folder}/{part}" for part in Location(self.spark, path).names()] if column else [folder]
+
+    def _save(self, rows: DataFrame, path: str, column: str | None, file_format: str, rebalance: bool = True) -> None:
         if column and rebalance:
             rows = rows.hint("rebalance", column)
         writer = rows.write.partitionBy(column) if column else rows.write
-        folder = f"write=v{self._state['version'] + 1}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{name}/{folder}"
         with defaults(self.spark, _MANY_FILES if column else {}):
-            writer.format(table["format"]).options(**_FORMAT_OPTIONS.get(table["format"], {})).save(path)
-        return [f"{folder}/{part}" for part in Location(self.spark, path).names()] if column else [folder]
+            writer.format(file_format).options(**_FORMAT_OPTIONS.get(file_format, {})).save(path)
+
+    def _waiting_export(self, name: str) -> str | None:
+        """Where an export lies from its publication until it has been moved into place."""
+        draft = self._table(name).get("draft")
+        return f"{self.root}/{draft}" if draft and Location(self.spark, f"{self.root}/{draft}").exists() else None
+
+    def _put_exports_in_place(self, earlier_exports: list[str]) -> None:
+        """Move replaced and dropped exports aside, and new ones to their paths."""
+        drafts = {name: draft for name in self.names if (draft := self._waiting_export(name))}
+        for name in [*drafts, *(name for name in earlier_exports if name not in self)]:
+            place = Location(self.spark, f"{self.root}/{name}")
+            if place.exists():
+                place.move_to(Location(self.spark, f"{self.root}/{_work_folder('earlier-' + name)}"))
+            if name in drafts:
+                Location(self.spark, drafts[name]).move_to(place)
 
     def _publish(self) -> None:
         self._state["version"] += 1
@@ -193,10 +240,10 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
-def _of_partitions(folders: list[str], partitions: Iterable) -> list[str]:
-    wanted = {str(value) for value in partitions}
-    return [folder for folder in folders if _partition_value(folder) in wanted]
+def _work_folder(label: str) -> str:
+    return f"{_WORK}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _partition_value(folder: str) -> str:
+def partition_value(folder: str) -> str:
+    """The value, as text, of the partition that a folder holds."""
     return unquote(folder.rpartition("=")[2])

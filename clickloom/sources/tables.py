@@ -10,16 +10,33 @@ from clickloom.schema import AD_EVENTS, STORED_TABLES, Table
 from clickloom.session import side_by_side
 from clickloom.sources.store import Store
 
+DELIVERY_VERDICTS = "delivery_verdicts"
+
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Tables of a data folder: as a job published them there, or else from ``<name>.parquet``."""
-    store = Store(spark, data_dir)
-    return [
-        store.read(table.name)
-        if table.name in store
-        else spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
-        for table in tables
-    ]
+    """Tables of a data folder: as a job published them there, or else from ``<name>.parquet``.
+
+    A strict load keeps each delivery as a data set with keys of its own. If a folder holds several,
+    name one of them, as in ``warehouse#monday``.
+    """
+    store, delivery = Store(spark, data_dir), None
+    folder, _, chosen = str(data_dir).rpartition("#")
+    if folder and not store.names and DELIVERY_VERDICTS in (strict := Store(spark, folder)):
+        store, delivery = strict, chosen
+    if DELIVERY_VERDICTS in store:
+        accepted = store.read(DELIVERY_VERDICTS).where("accepted")
+        matching = accepted if delivery is None else accepted.where(accepted["delivery_id"] == delivery)
+        if matching.count() != 1:
+            raise ValueError(f"name one accepted delivery, as in {store.root}#<delivery_id>")
+
+    def read(table: Table) -> DataFrame:
+        if table.name not in store:
+            return spark.read.schema(table.schema).parquet(f"{store.root}/{table.name}.parquet")
+        if store.partition_column(table.name) == "delivery_id":
+            return store.read(table.name, None if delivery is None else [delivery]).drop("delivery_id")
+        return store.read(table.name)
+
+    return [read(table) for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 import pytest
 
 from clickloom.plans import tables
+from clickloom.sources import compaction
 from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
 from tests.compare import rows_of
@@ -81,3 +82,27 @@ def test_only_the_tables_made_in_a_block_are_removed_after_it(spark):
         assert temporary.exists()
     assert not temporary.exists()
     assert lasting.count() == 2
+
+
+def test_compaction_aims_at_the_file_size_and_then_rests(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    rows = spark.range(0, 40_000, numPartitions=12).selectExpr("int(id % 400 = 0) AS rare", "xxhash64(id) AS id")
+    store.append("numbers", rows, partition_by="rare", rebalance=False)
+    compaction.compact(store, "numbers", file_bytes=100_000)
+    sizes, folders = compaction.file_sizes(store, "numbers"), store.folders("numbers")
+    assert sizes["1"][0] == 1 and 1 < sizes["0"][0] <= 4
+    assert rows_of(store.read("numbers")) == rows_of(rows)
+    compaction.compact(store, "numbers", file_bytes=100_000)
+    assert store.folders("numbers") == folders
+
+
+def test_an_export_published_just_before_a_crash_is_put_in_place_by_the_next_job(spark, tmp_path, monkeypatch):
+    Store(spark, tmp_path).export("numbers", numbers(spark, 0, 1))
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "_put_exports_in_place", lambda *_: None)
+        Store(spark, tmp_path).export("numbers", numbers(spark, 0, 3))
+    store = Store(spark, tmp_path)
+    assert store.read("numbers").count() == 3
+    store.drop("other")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+    assert len(store.unused_folders()) == 1
