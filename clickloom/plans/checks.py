@@ -22,7 +22,7 @@ from clickloom.operators.normalize import (
 from clickloom.operators.relational import union_all
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, CSV_LINES, RAW_AD_EVENTS, RAW_USERS, STORED_TABLES, USER_INTERESTS
 from clickloom.session import side_by_side
-from clickloom.sources.deliveries import CSV_FILES, CsvFile, archived_records, delivery_folders, open_records
+from clickloom.sources.deliveries import CSV_FILES, CsvFile, archived_records, find_files, open_records
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_table, read_tables
 
@@ -36,10 +36,10 @@ def check_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_deliveries(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
     """Point to every line and field that cannot be read in a folder of deliveries."""
-    folders = delivery_folders(spark, source)
+    files = find_files(spark, source)
 
     def check(csv_file: CsvFile) -> DataFrame:
-        with open_records(spark, folders, csv_file, multiline) as records:
+        with open_records(spark, files, csv_file, multiline) as records:
             return materialize(_unreadable(records, csv_file))
 
     return union_all(side_by_side(spark, *(partial(check, csv_file) for csv_file in CSV_FILES)))

@@ -11,12 +11,12 @@ from clickloom.functions.times import DEFAULT_ANCHOR
 from clickloom.operators import admission
 from clickloom.operators.admission import REASONS, ForeignKey, PrimaryKey
 from clickloom.operators.normalize import interest_items, type_records
-from clickloom.operators.relational import row_counts, tagged
+from clickloom.operators.relational import local_table, row_counts, tagged
 from clickloom.plans.reports import report_suite
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, STORED_TABLES, USER_INTERESTS, USERS, Table
 from clickloom.session import side_by_side
 from clickloom.sources import deliveries
-from clickloom.sources.deliveries import CSV_FILES, CsvFile
+from clickloom.sources.deliveries import CSV_FILES, CsvFile, DeliveredFile
 from clickloom.sources.files import Location
 from clickloom.sources.scratch import temporary_tables
 from clickloom.sources.store import Store
@@ -24,7 +24,8 @@ from clickloom.sources.tables import append_rows, create_tables
 
 QUARANTINE = "quarantine"
 LOAD_COUNTS = "load_counts"
-_ORIGIN = ("delivery_id", "source_file", "line_no", "line")
+LOADED_FILES = "loaded_files"
+ORIGIN = ("delivery_id", "source_file", "line_no", "line")
 
 
 def load_dataset(
@@ -35,7 +36,7 @@ def load_dataset(
     max_steps: int | None = None,
     multiline: bool = False,
 ) -> DataFrame | None:
-    """Load the deliveries that the destination has not had yet, and quarantine rows that break a rule.
+    """Load the files that the destination has not had yet, all together, and quarantine rows that break a rule.
 
     A row is refused for the first of: ``unsound`` (a faulty field or field count), ``duplicate``
     (its key occurs twice or is stored; every copy goes), ``orphan`` (its user or campaign is not
@@ -49,12 +50,16 @@ def load_dataset(
     """
     store = Store(spark, destination)
     load = _Load(store)
-    steps_run = 0
-    while load.unfinished() or load.begin(deliveries.delivery_folders(spark, source), event_batches, multiline):
-        if steps_run == max_steps:
+    steps_run, begun = 0, False
+    while load.unfinished() or not begun:
+        if not load.unfinished():
+            load.begin(deliveries.find_files(spark, source), event_batches, multiline)
+            begun = True
+        elif steps_run == max_steps:
             return None
-        load.run_next_step()
-        steps_run += 1
+        else:
+            load.run_next_step()
+            steps_run += 1
     return store.read(LOAD_COUNTS).where(F.col("load_no") == load.number).drop("load_no")
 
 
@@ -80,66 +85,88 @@ def scan_csv(
         raise ValueError(f"file_name must be one of {', '.join(by_name)}")
     csv_file, stem = by_name[file_name], file_name.removesuffix(".csv")
     store = Store(spark, destination)
-    folders = deliveries.delivery_folders(spark, source)
-    with deliveries.open_records(spark, folders, csv_file, multiline) as records, store.transaction():
+    files = deliveries.find_files(spark, source)
+    with deliveries.open_records(spark, files, csv_file, multiline) as records, store.transaction():
         outputs = {
             f"{stem}_text": records.where("complete").select("delivery_id", *csv_file.headers),
-            f"{stem}_set_aside": records.where(~F.col("complete")).select(*_ORIGIN),
+            f"{stem}_set_aside": records.where(~F.col("complete")).select(*ORIGIN),
         }
         side_by_side(spark, *(partial(store.replace, name, rows) for name, rows in outputs.items()))
     return store.read(f"{stem}_text")
 
 
+def new_files(store: Store, files: Sequence[DeliveredFile]) -> list[DeliveredFile]:
+    """Those of ``files`` that no load into the store has had."""
+    if LOADED_FILES not in store:
+        return list(files)
+    listed = local_table(store.spark, ([file.key] for file in files), "key string")
+    fresh = {key for (key,) in listed.join(store.read(LOADED_FILES), "key", "left_anti").collect()}
+    return [file for file in files if file.key in fresh]
+
+
+def record_files(store: Store, files: Sequence[DeliveredFile]) -> int:
+    """Note that the store has had ``files``, so that no later load reads them. Returns the number of that load."""
+    with store.transaction():
+        number = store.progress["loads_begun"] = store.progress.get("loads_begun", 0) + 1
+        listed = local_table(store.spark, files, ", ".join(f"{name} string" for name in DeliveredFile._fields))
+        store.append(LOADED_FILES, listed.withColumn("load_no", F.lit(number)))
+    return number
+
+
+def quarantined(rows: DataFrame, table: Table, load_no: int) -> DataFrame:
+    """The refused ones among judged records, as the quarantine holds them."""
+    labels = F.lit(load_no).alias("load_no"), F.lit(table.name).alias("table_name")
+    return admission.refused(rows).select(*labels, "reason", "faults", *ORIGIN).hint("rebalance")
+
+
 def forget_loads(store: Store) -> None:
     """Withdraw the record of all loads, so that their deliveries can be loaded again."""
     with store.transaction():
-        store.progress.pop("loads", None)
-        store.drop(QUARANTINE)
-        store.drop(LOAD_COUNTS)
+        store.release_folder(store.progress.pop("load", {}).get("staging"))
+        store.progress.pop("loads_begun", None)
+        for name in (QUARANTINE, LOAD_COUNTS, LOADED_FILES):
+            store.drop(name)
 
 
 class _Load:
-    """The steps of a store's latest load. All that it knows between runs is in the store's progress."""
+    """The steps of a store's latest load. All that it knows between runs is in the store."""
 
     def __init__(self, store: Store):
         self._store = store
         self._spark = store.spark
+        self._files: list[DeliveredFile] | None = None
         self._own_staging: Location | None = None
 
     @property
     def number(self) -> int:
-        return len(self._store.progress.get("loads", []))
+        return self._record["number"]
 
     @property
-    def _record(self) -> dict:
-        return self._store.progress["loads"][-1]
+    def _record(self) -> dict | None:
+        return self._store.progress.get("load")
 
     def unfinished(self) -> bool:
-        return self.number > 0 and len(self._record["done"]) < len(self._steps())
+        return bool(self._record) and len(self._record["done"]) < len(self._steps())
 
-    def begin(self, folders: Sequence[str], event_batches: int, multiline: bool) -> bool:
-        """Start a load of the folders that no earlier load had. Tells whether there is one to run."""
+    def begin(self, files: Sequence[DeliveredFile], event_batches: int, multiline: bool) -> None:
+        """Start a load of the files that no earlier load had, if there are any or it is the first."""
         if event_batches < 1:
             raise ValueError("event_batches must be at least 1")
         store = self._store
-        seen = {folder for load in store.progress.get("loads", []) for folder in load["folders"]}
-        fresh = [folder for folder in folders if folder not in seen]
-        if self.number > 0 and not fresh:
-            return False
-        with store.transaction():
-            create_tables(store)
-            names = (table.name for table in STORED_TABLES)
-            rows_before = {name: store.read(name).count() if store.folders(name) else 0 for name in names}
-            options = {"event_batches": event_batches, "multiline": multiline}
-            record = {"folders": fresh, "rows_before": rows_before, "done": [], **options}
-            store.progress.setdefault("loads", []).append(record)
-        return True
+        self._files = new_files(store, files)
+        if self._files or not self._record:
+            with store.transaction():
+                create_tables(store)
+                options = {"event_batches": event_batches, "multiline": multiline}
+                store.progress["load"] = {"number": record_files(store, self._files), "done": [], **options}
 
     def run_next_step(self) -> None:
         name, step = next((name, step) for name, step in self._steps().items() if name not in self._record["done"])
         with temporary_tables(self._spark), self._store.transaction():
             step()
             self._record["done"].append(name)
+            if not self.unfinished():
+                self._store.release_folder(self._record["staging"])
         if self._own_staging and not self.unfinished():
             self._own_staging.remove()
 
@@ -153,20 +180,26 @@ class _Load:
         }
 
     def _typed_records(self) -> Store:
-        """The parsed files, kept in the shared scratch folder. They are parsed again if any has expired there."""
-        spark, record = self._spark, self._record
-        if "staging" not in record or Location(spark, record["staging"]).file_count() != record["staged_files"]:
-            staging = Store(spark)
+        """The parsed files, kept in the destination until the load ends. They are parsed again if any is gone."""
+        spark, store, record = self._spark, self._store, self._record
+        root = Location(spark, store.root)
+        if "staging" not in record or (root / record["staging"]).file_count() != record["staged_files"]:
+            if self._files is None:
+                listed = store.read(LOADED_FILES).where(F.col("load_no") == self.number).drop("load_no")
+                self._files = [DeliveredFile(*row) for row in listed.collect()]
+            store.release_folder(record.get("staging"))
+            record["staging"] = store.reserve_folder("staging")
+            self._own_staging = root / record["staging"]
+            staging = Store(spark, str(self._own_staging))
             with staging.transaction():
                 side_by_side(spark, *(partial(self._stage, staging, csv_file) for csv_file in CSV_FILES))
-            self._own_staging = Location(spark, staging.root)
-            record.update(staging=staging.root, staged_files=self._own_staging.file_count())
-        return Store(spark, record["staging"])
+            record["staged_files"] = self._own_staging.file_count()
+        return Store(spark, str(root / record["staging"]))
 
     def _stage(self, staging: Store, csv_file: CsvFile) -> None:
         record, table = self._record, csv_file.table
-        with deliveries.open_records(self._spark, record["folders"], csv_file, record["multiline"]) as records:
-            typed = type_records(records, table, _ORIGIN)
+        with deliveries.open_records(self._spark, self._files, csv_file, record["multiline"]) as records:
+            typed = type_records(records, table, ORIGIN)
             if table is AD_EVENTS and record["event_batches"] > 1:
                 # Copies of a key share a batch, so each batch can be checked alone.
                 batch = F.pmod(F.xxhash64(F.coalesce("event_id", "line")), record["event_batches"])
@@ -182,7 +215,7 @@ class _Load:
         typed = self._typed_records()
         offered = {AD_EVENTS: typed.read(AD_EVENTS.name, [batch] if self._record["event_batches"] > 1 else None)}
         if batch == 0:
-            offered[USER_INTERESTS] = interest_items(typed.read(USERS.name).where("complete"), _ORIGIN)
+            offered[USER_INTERESTS] = interest_items(typed.read(USERS.name).where("complete"), ORIGIN)
         self._admit_all(offered)
 
     def _admit_all(self, offered: dict[Table, DataFrame]) -> None:
@@ -196,27 +229,25 @@ class _Load:
             *(ForeignKey(parent.key, store.read(parent.name)) for parent in table.parents),
             identity=["source_file", "line_no", *(["item_no"] if table is USER_INTERESTS else [])],
         )
-        quarantined = admission.refused(rows).select(
-            F.lit(self.number).alias("load_no"), F.lit(table.name).alias("table_name"), "reason", "faults", *_ORIGIN
-        )
         side_by_side(
             self._spark,
             partial(append_rows, store, table, admission.admitted(rows)),
-            partial(store.append, QUARANTINE, quarantined.hint("rebalance")),
+            partial(store.append, QUARANTINE, quarantined(rows, table, self.number)),
         )
 
     def _record_counts(self) -> None:
-        store, rows_before = self._store, self._record["rows_before"]
+        """What was read and not quarantined was loaded, so the stored tables need not be counted."""
+        store, typed = self._store, self._typed_records()
+        offered = {csv_file.table: typed.read(csv_file.table.name) for csv_file in CSV_FILES}
+        offered[USER_INTERESTS] = interest_items(offered[USERS].where("complete"), [])
         refused = [f"rows_{reason}" for reason in REASONS]
-        quarantined = store.read(QUARANTINE).where(F.col("load_no") == self.number)
+        set_aside = store.read(QUARANTINE).where(F.col("load_no") == self.number)
         counts = row_counts(
             STORED_TABLES,
-            ["stored", *refused],
-            quarantined.select("table_name", F.concat(F.lit("rows_"), "reason").alias("tag")),
-            *(tagged(store.read(table.name), table, "stored") for table in STORED_TABLES),
+            ["rows_read", *refused],
+            set_aside.select("table_name", F.concat(F.lit("rows_"), "reason").alias("tag")),
+            *(tagged(rows, table, "rows_read") for table, rows in offered.items()),
         )
-        before = F.map_from_arrays(F.lit(list(rows_before)), F.lit(list(rows_before.values())))
-        loaded = F.col("stored") - before[F.col("table_name")]
-        read = sum(map(F.col, refused), loaded)
-        columns = ["table_name", read.alias("rows_read"), loaded.alias("rows_loaded"), *refused]
+        loaded = F.col("rows_read") - sum(map(F.col, refused), F.lit(0))
+        columns = ["table_name", "rows_read", loaded.alias("rows_loaded"), *refused]
         store.append(LOAD_COUNTS, counts.select(F.lit(self.number).alias("load_no"), *columns))

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.measures import or_zero
 from clickloom.operators.admission import REASONS, missing_parents
+from clickloom.operators.merge import overlay
 from clickloom.operators.normalize import interest_items, type_records
+from clickloom.operators.relational import local_table
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, STORED_TABLES, USER_INTERESTS, USERS, Table
 from clickloom.session import side_by_side
-from clickloom.sources.deliveries import CSV_FILES, CsvFile, delivery_folders, delivery_id, open_records
+from clickloom.sources.deliveries import CSV_FILES, CsvFile, delivery_ids, find_files, open_records
 from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
+from clickloom.sources.tables import DELIVERY_VERDICTS
 
-DELIVERY_VERDICTS = "delivery_verdicts"
 _COUNT_NAMES = {
     CAMPAIGNS: "campaigns_loaded",
     USERS: "users_loaded",
@@ -29,28 +31,39 @@ def load_dataset_strict(
     """Load each delivery that breaks no rule as a data set of its own, and return the verdicts.
 
     All deliveries are checked in the same pass, with ``delivery_id`` as part of every key. The
-    tables are stored by ``delivery_id``, and the verdicts as ``delivery_verdicts``.
+    tables are stored by ``delivery_id``, and the verdicts as ``delivery_verdicts``. Deliveries of earlier
+    runs stay, unless the source has one of the same name. Other jobs read one as ``<destination>#<delivery_id>``.
     """
     store = Store(spark, destination)
-    folders = delivery_folders(spark, source)
+    if DELIVERY_VERDICTS not in store and any(table.name in store for table in STORED_TABLES):
+        raise ValueError(f"{store.root} holds tables that are not kept by delivery")
+    files = find_files(spark, source)
+    ids = delivery_ids(spark, source, files)
 
     def read(csv_file: CsvFile) -> DataFrame:
-        with open_records(spark, folders, csv_file, multiline) as records:
+        with open_records(spark, files, csv_file, multiline) as records:
             return materialize(type_records(records, csv_file.table, ["delivery_id"]))
 
     def write(table: Table, rows: DataFrame) -> None:
-        accepted = rows.join(store.read(DELIVERY_VERDICTS).where("accepted"), "delivery_id", "left_semi")
-        store.replace(table.name, accepted.select(*table.columns, "delivery_id"), partition_by="delivery_id")
+        accepted = rows.join(verdicts.where("accepted"), "delivery_id", "left_semi")
+        accepted = accepted.select(*table.columns, "delivery_id")
+        store.create(table.name, accepted.schema, partition_by="delivery_id")
+        store.replace_partitions(table.name, accepted, ids)
 
     with temporary_tables(spark), store.transaction():
         campaigns, users, events = side_by_side(spark, *(partial(read, csv_file) for csv_file in CSV_FILES))
         interests = interest_items(users.where("complete"), ["delivery_id"])
         offered = dict(zip(STORED_TABLES, (campaigns, users, interests, events)))
-        listed = spark.range(1).select(F.explode(F.lit(folders).cast("array<string>")).alias("folder"))
-        delivered = listed.select(delivery_id(F.col("folder")).alias("delivery_id"))
-        verdicts = store.replace(DELIVERY_VERDICTS, _verdicts(delivered, offered))
-        side_by_side(spark, *(partial(write, table, rows) for table, rows in offered.items()))
-    return verdicts
+        delivered = local_table(spark, zip(ids), "delivery_id string")
+        verdicts = materialize(_verdicts(delivered, offered))
+        store.create(DELIVERY_VERDICTS, verdicts.schema)
+        all_verdicts = overlay(store.read(DELIVERY_VERDICTS), verdicts, ["delivery_id"])
+        side_by_side(
+            spark,
+            partial(store.replace, DELIVERY_VERDICTS, all_verdicts),
+            *(partial(write, table, rows) for table, rows in offered.items()),
+        )
+    return store.read(DELIVERY_VERDICTS).join(delivered, "delivery_id", "left_semi")
 
 
 def _verdicts(delivered: DataFrame, offered: dict[Table, DataFrame]) -> DataFrame:

@@ -2,10 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans import load
-from clickloom.sources import tables
+from clickloom.functions.measures import as_doubles
+from clickloom.operators.relational import local_table
+from clickloom.operators.reports import totals
+from clickloom.plans import inbox, load
+from clickloom.schema import AD_EVENTS
+from clickloom.sources import compaction, tables
+from clickloom.sources.compaction import DEFAULT_FILE_BYTES
 from clickloom.sources.store import Store
 
+COMPACTION_COUNTS = "compaction_counts"
+
 
 def create_tables(spark: SparkSession, destination: str) -> None:
     """Create those of the four tables that do not exist, empty and with their declared types."""
@@ -18,6 +25,8 @@ def drop_tables(spark: SparkSession, destination: str) -> None:
     with store.transaction():
         tables.drop_tables(store)
         load.forget_loads(store)
+        store.drop(inbox.DELIVERY_COUNTS)
+        store.drop(tables.DELIVERY_VERDICTS)
 
 
 def show_table(spark: SparkSession, destination: str, name: str) -> DataFrame:
@@ -30,9 +39,27 @@ def list_folders(spark: SparkSession, destination: str) -> DataFrame:
     store = Store(spark, destination)
     used = [(name, folder) for name in store.names for folder in store.folders(name)]
     unused = [(None, folder) for folder in store.unused_folders()]
-    return spark.createDataFrame(used + unused, "table_name string, folder string")
+    return local_table(spark, used + unused, "table_name string, folder string")
+
+
+def compact_table(spark: SparkSession, destination: str, name: str, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+    """Rewrite those partitions of a table that lie in more files than their size calls for."""
+    compaction.compact(Store(spark, destination), name, file_bytes)
 
 
-def compact_table(spark: SparkSession, destination: str, name: str) -> None:
-    """Rewrite the partitions of a table that many appends have left in several folders."""
-    Store(spark, destination).compact(name)
+def compact_ad_events(spark: SparkSession, destination: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Merge the small files of the event table, and return each date's totals with its files before and after.
+
+    The old files stay readable until the new ones are published. The counts are kept as ``compaction_counts``.
+    """
+    store = Store(spark, destination)
+    if store.partition_column(AD_EVENTS.name) != "event_date":
+        raise ValueError(f"the events of {destination} are not stored by date; use compact_table")
+    with store.transaction():
+        before = compaction.file_sizes(store, AD_EVENTS.name)
+        compaction.compact(store, AD_EVENTS.name, file_bytes)
+        after = compaction.file_sizes(store, AD_EVENTS.name)
+        files = ((day, before[day][0], count) for day, (count, _) in after.items())
+        listed = local_table(spark, files, "event_date date, files_before long, files_after long")
+        counts = store.replace(COMPACTION_COUNTS, listed)
+    return as_doubles(totals(store.read(AD_EVENTS.name), "event_date").join(counts, "event_date"))

@@ -2,8 +2,8 @@
 
 A delivery is a folder with ``campaigns.csv``, ``users.csv`` and ``ad_events.csv``; other files are
 ignored. Each of the three may be compressed, or be a folder of part files that each start with a
-header. A source folder is either one delivery or holds one subfolder per delivery. Folder names may
-carry a Hive-style ``key=`` prefix.
+header. A source folder is either one delivery or holds deliveries at any depth. Folder names may
+carry a Hive-style ``key=`` prefix, and those that start with ``_`` or ``.`` are hidden.
 
 Line 1 of a file is its header and every other non-empty line is a *record*. Spark's CSV reader
 binds one column order to all files, reads an empty field as null and does not reliably notice a
@@ -15,19 +15,24 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote as url_decoded
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import split_quoted, split_unquoted, unquote
-from clickloom.operators.relational import computed_once
+from clickloom.operators.relational import local_table
 from clickloom.operators.sequences import Sequences, previous, running_sum
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, USERS, Table
 from clickloom.session import defaults
 from clickloom.sources.files import Location
 from clickloom.sources.scratch import materialize
 
-_KEY_PREFIX = "(?:[^/=]+=)?"
+# The endings of the compressed files that Spark reads, and of packed ones that it would take for text.
+_CODECS = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_UNREADABLE = (".7z", ".br", ".lzma", ".lzo", ".rar", ".tar", ".tgz", ".xz", ".z", ".zip")
+_SCHEME = "^[^/]*/+"
 # A layout takes about 300 bytes. Beyond this many, the lines are shuffled to their layouts instead.
 _MAX_BROADCAST_LAYOUTS = 1_000_000
 
@@ -98,30 +103,65 @@ AD_EVENTS_CSV = CsvFile(
 CSV_FILES = (CAMPAIGNS_CSV, USERS_CSV, AD_EVENTS_CSV)
 
 
-def delivery_folders(spark: SparkSession, source: str) -> list[str]:
-    """The deliveries in a source folder, as full URLs."""
+class DeliveredFile(NamedTuple):
+    """A file, or one part of it. Its ``key`` is its ``path`` without the ending that compression adds."""
+
+    delivery_id: str
+    file_name: str
+    path: str
+    key: str
+
+
+def find_files(spark: SparkSession, source: str) -> list[DeliveredFile]:
+    """The files of all deliveries under ``source``. A layout that could be read in two ways is an error.
+
+    A delivery is known by its path from the source, without ``key=`` prefixes, or by the source's name.
+    """
     root = Location(spark, source)
     if not root.exists():
         raise FileNotFoundError(f"there is no source folder {source}")
-    url = str(root)
-    if any(re.fullmatch(_name_pattern(csv_file), name) for name in root.names() for csv_file in CSV_FILES):
-        return [url]
-    return [f"{url}/{name}" for name in root.folder_names()]
-
-
-def delivery_id(folder: Column) -> Column:
-    """A delivery is known by its folder's name."""
-    return F.regexp_extract(folder, rf"/{_KEY_PREFIX}([^/]*)\z", 1)
+    url, found, folders = str(root), {}, {}
+    depth = len(re.split("/+", url))
+    for listed in sorted(spark.read.text(_literal(url), recursiveFileLookup=True).inputFiles()):
+        steps = re.split("/+", url_decoded(listed))[depth:]
+        place = next((place for place, step in enumerate(steps) if _file_name(step)), None)
+        if place is None:
+            continue
+        path, folder = "/".join((url, *steps)), tuple(steps[:place])
+        delivery, key = "/".join(map(_bare, folder or url.split("/")[-1:])), _uncompressed(path)
+        if key.lower().endswith(_UNREADABLE):
+            raise ValueError(f"cannot read {path}; unpack it, or compress it as one of {' '.join(_CODECS)}")
+        if key in found:
+            raise ValueError(f"{path} and {found[key].path} are the same file twice")
+        if folders.setdefault(delivery, folder) != folder:
+            raise ValueError(f"two folders of {url} are both the delivery {delivery}")
+        found[key] = DeliveredFile(delivery, _file_name(steps[place]), path, key)
+
+    outer = {folder[:length] for folder in folders.values() for length in range(len(folder))}
+    if nested := outer & set(folders.values()):
+        raise ValueError(f"{'/'.join((url, *min(nested)))} holds both delivery files and further deliveries")
+    return list(found.values())
+
+
+def delivery_ids(spark: SparkSession, source: str, files: Sequence[DeliveredFile]) -> list[str]:
+    """The deliveries of ``files``. A folder beside them that has none of the three files is an empty delivery."""
+    root, ids = Location(spark, source), {file.delivery_id for file in files}
+    prefix = f"{root}/"
+    occupied = {file.path.removeprefix(prefix).split("/")[0] for file in files}
+    if not any(map(_file_name, occupied)):
+        ids.update(_bare(name) for name in root.folder_names() if name not in occupied)
+    return sorted(ids, key=_natural_order)
 
 
 @contextmanager
 def open_records(
-    spark: SparkSession, folders: Sequence[str], csv_file: CsvFile, multiline: bool = False
+    spark: SparkSession, files: Sequence[DeliveredFile], csv_file: CsvFile, multiline: bool = False
 ) -> Iterator[DataFrame]:
-    """The records of one file of every delivery in ``folders``. Write them out before the block ends.
+    """The records of those ``files`` that are a ``csv_file``. Write them out before the block ends.
 
-    Each has ``delivery_id``, ``source_file``, ``line_no``, ``line``, ``complete`` (whether it has
-    as many fields as its header) and the file's columns, null where the header lacks one.
+    Each has ``delivery_id``, ``delivery_no`` (its delivery's place among all ``files``), ``source_file``,
+    ``line_no``, ``line``, ``complete`` (whether it has as many fields as its header) and the file's
+    columns, null where the header lacks one.
 
     With ``multiline`` a quoted field may hold line breaks. That costs a sort, and a stray quote then
     spoils all lines up to the next one rather than just its own.
@@ -130,10 +170,10 @@ def open_records(
     number of live executors, so that number is held fixed while the block is open.
     """
     with defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
-        lines = _read_lines(spark, folders, csv_file)
+        lines = _read_lines(spark, files, csv_file)
         if multiline and csv_file.quoted:
             lines = _join_continued_lines(lines)
-        yield _bind_fields(lines, csv_file, F.col("path"))
+        yield _bind_fields(lines, csv_file, F.col("path"), "delivery_no")
 
 
 def archived_records(lines: DataFrame, csv_file: CsvFile) -> DataFrame:
@@ -144,23 +184,42 @@ def archived_records(lines: DataFrame, csv_file: CsvFile) -> DataFrame:
     return _bind_fields(_with_layouts(lines, layouts, ["delivery_id"]), csv_file, F.col("file_name"))
 
 
-def _name_pattern(csv_file: CsvFile) -> str:
-    return rf"{_KEY_PREFIX}{re.escape(csv_file.name)}(?:\.gz|\.bz2)?"
+def _bare(name: str) -> str:
+    return name.split("=", 1)[-1]
+
+
+def _uncompressed(name: str) -> str:
+    return name.rpartition(".")[0] if name.endswith(_CODECS) else name
+
+
+def _file_name(name: str) -> str | None:
+    """Which of a delivery's files the file or folder of this name is, however it is packed."""
+    name = _uncompressed(_bare(name))
+    name = name.rpartition(".")[0] if name.lower().endswith(_UNREADABLE) else name
+    return name if any(name == csv_file.name for csv_file in CSV_FILES) else None
+
+
+def _natural_order(delivery: str) -> list:
+    """Numbers in a name compare by their value, so that 9 comes before 10."""
+    parts = re.split(r"(^-[0-9]+|[0-9]+)", delivery)
+    return [[int(part) if place % 2 else part for place, part in enumerate(parts)], delivery]
+
+
+def _literal(path: str) -> str:
+    """Spark's readers take paths as glob patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _read_lines(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile) -> DataFrame:
+def _read_lines(spark: SparkSession, files: Sequence[DeliveredFile], csv_file: CsvFile) -> DataFrame:
     """Each line with its number and its file's layout, which a first scan works out for every split."""
-    depth = len(re.split("/+", folders[0])) if folders else 1
-    in_delivery = rf"^((?:/*+[^/]++){{{depth}}})/{_name_pattern(csv_file)}(?:/|\z)"
-    lines = (
-        spark.read.text(list(folders), recursiveFileLookup=True)
-        .where(F.col("_metadata.file_path").contains(csv_file.name))
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("scan_no"),
-            F.col("value").alias("line"),
-        )
+    numbers = {name: no for no, name in enumerate(sorted({file.delivery_id for file in files}, key=_natural_order))}
+    own = [file for file in files if file.file_name == csv_file.name]
+    origins = [(re.sub(_SCHEME, "", file.path), file.delivery_id, numbers[file.delivery_id]) for file in own]
+    lines = spark.read.text([_literal(file.path) for file in own], recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("scan_no"),
+        F.col("value").alias("line"),
     )
     splits = lines.groupBy("path", "split").agg(
         F.count("*").alias("lines"),
@@ -172,12 +231,12 @@ def _read_lines(spark: SparkSession, folders: Sequence[str], csv_file: CsvFile)
     layouts = splits.withColumn("header", F.first("header").over(so_far)).select(
         "path",
         "split",
-        computed_once(delivery_id=delivery_id(F.regexp_extract(plain_path, in_delivery, 1))),
+        F.regexp_replace(plain_path, _SCHEME, "").alias("file"),
         (F.sum("lines").over(so_far) - F.col("last_scan_no")).alias("line_offset"),
         *_layout(F.col("header"), csv_file),
     )
-    # The scan's filter is loose because it runs on every line. Look-alike files get no layout.
-    layouts = layouts.where(F.col("delivery_id") != "")
+    listing = local_table(spark, origins, "file string, delivery_id string, delivery_no int")
+    layouts = layouts.join(listing, "file", "left")
     line_no = F.col("scan_no") + F.col("line_offset")
     return _with_layouts(lines, layouts, ["path", "split"]).withColumn("line_no", line_no)
 
@@ -189,7 +248,7 @@ def _with_layouts(lines: DataFrame, layouts: DataFrame, key: list[str]) -> DataF
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """A line continues a record if an odd number of quotes comes before it in its file."""
-    file = ["delivery_id", "path", "width", "positions"]
+    file = ["delivery_id", "delivery_no", "path", "width", "positions"]
     quotes = F.regexp_count("line", F.lit('"'))
     own_start = F.when((F.col("quotes_so_far") - quotes) % 2 == 0, F.col("line_no"))
     placed = (
@@ -210,11 +269,12 @@ def _layout(header: Column, csv_file: CsvFile) -> list[Column]:
     return [F.size(names).alias("width"), positions.alias("positions")]
 
 
-def _bind_fields(lines: DataFrame, csv_file: CsvFile, source_file: Column) -> DataFrame:
+def _bind_fields(lines: DataFrame, csv_file: CsvFile, source_file: Column, *more: str) -> DataFrame:
     records = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
     fields = F.col("fields")
     return records.withColumn("fields", csv_file.split(F.col("line"))).select(
         "delivery_id",
+        *more,
         source_file.alias("source_file"),
         "line_no",
         "line",

@@ -3,13 +3,13 @@
 import csv
 import gzip
 import io
+import zlib
 from datetime import datetime
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
-from clickloom.plans import checks, load, strict_load, tables
+from clickloom.plans import checks, inbox, load, reports, strict_load, tables
 from clickloom.schema import AD_EVENTS, STORED_TABLES
 from clickloom.session import setting
 from clickloom.sources import deliveries
@@ -163,13 +163,14 @@ def test_events_written_just_before_a_crash_are_neither_shown_nor_doubled(spark,
     assert Store(spark, destination).progress == {}
 
 
-def test_a_resumed_load_parses_again_if_part_of_its_scratch_data_has_expired(spark, tmp_path):
+def test_a_resumed_load_parses_again_if_part_of_its_staged_data_is_gone(spark, tmp_path):
     source, destination = write_delivery(tmp_path / "in", **CLEAN), tmp_path / "out"
     load.load_dataset(spark, source, destination, max_steps=2)
-    staging = Path(urlparse(Store(spark, destination).progress["loads"][0]["staging"]).path)
+    staging = destination / Store(spark, destination).progress["load"]["staging"]
     for path in (staging / "ad_events").rglob("*.parquet"):
         path.unlink()
     assert rows_of(load.load_dataset(spark, source, destination)) == CLEAN_COUNTS
+    assert Store(spark, destination).unused_folders() == [str(staging)]
 
 
 def test_a_strict_load_stores_nothing_of_a_refused_delivery(spark, tmp_path):
@@ -200,7 +201,7 @@ def test_a_strict_load_stores_nothing_of_a_refused_delivery(spark, tmp_path):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     source = tmp_path / "in"
     write_delivery(source / "a", users='﻿"Age",UserID,Other,Location\r\n30,1,x," Lima, ""Old"""\r\n\r\n1,2\r\n')
-    write_delivery(source / "a" / "backup", users=USERS)
+    write_delivery(source / "a" / "_backup", users=USERS)
     write_delivery(source / "day=b" / "users.csv", one="UserID,Age\n2,\nUserID,Age", two="Age,UserID\n40,3\n")
     write_delivery(source / "c", old_users=USERS)
     (source / "c" / "users.csv.gz").write_bytes(gzip.compress(b"UserID\n4\n"))
@@ -219,9 +220,9 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 def test_a_file_split_over_many_tasks_keeps_its_header_and_line_numbers(spark, tmp_path):
     numbers = range(2, 3000)
     source = write_delivery(tmp_path, users="Age,UserID\n" + "".join(f"0,{number}\n" for number in numbers))
-    folders = deliveries.delivery_folders(spark, source)
+    files = deliveries.find_files(spark, source)
     with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):
-        with deliveries.open_records(spark, folders, deliveries.USERS_CSV) as records:
+        with deliveries.open_records(spark, files, deliveries.USERS_CSV) as records:
             assert records.rdd.getNumPartitions() > 1
             assert rows_of(records, "line_no", "user_id") == [(number, str(number)) for number in numbers]
 
@@ -251,3 +252,69 @@ def test_line_breaks_inside_quotes_are_kept_on_request_even_across_tasks(spark,
     with setting(spark, "spark.sql.files.maxPartitionBytes", 500):
         scanned = load.scan_csv(spark, write_delivery(tmp_path, users=text.getvalue()), "users.csv", multiline=True)
     assert rows_of(scanned, "user_id", "user_location") == sorted(places)
+
+
+def test_deliveries_are_found_at_any_depth_and_in_any_of_sparks_codecs(spark, tmp_path):
+    source = tmp_path / "in [1]"
+    write_delivery(source / "month=12" / "day=01", users="UserID\n1\n")
+    folder = Path(write_delivery(source / "month=12" / "50% + {more}"))
+    (folder / "users.csv.deflate").write_bytes(zlib.compress(b"UserID\n2\n"))
+    scanned = load.scan_csv(spark, source, "users.csv")
+    assert rows_of(scanned, "delivery_id", "user_id") == [("12/01", "1"), ("12/50% + {more}", "2")]
+
+
+@pytest.mark.parametrize(
+    ("stray", "problem"),
+    [
+        ("users.csv", "further deliveries"),
+        ("a/users.csv.gz", "same file twice"),
+        ("b/users.csv.zip", "cannot read"),
+        ("day=a/users.csv", "both the delivery"),
+    ],
+)
+def test_a_source_that_could_be_misread_is_refused(spark, tmp_path, stray, problem):
+    write_delivery(tmp_path / "in" / "a", **CLEAN)
+    (tmp_path / "in" / stray).parent.mkdir(exist_ok=True)
+    (tmp_path / "in" / stray).write_text(USERS)
+    with pytest.raises(ValueError, match=problem):
+        load.load_dataset(spark, tmp_path / "in", tmp_path / "out")
+    assert Store(spark, tmp_path / "out").names == []
+
+
+def test_a_file_that_comes_late_is_loaded_by_the_next_run(spark, tmp_path):
+    source = write_delivery(tmp_path / "in", campaigns=CAMPAIGNS, users=USERS)
+    load.load_dataset(spark, source, tmp_path / "out")
+    write_delivery(tmp_path / "in", ad_events=EVENTS)
+    counts = rows_of(load.load_dataset(spark, source, tmp_path / "out"))
+    assert [row for row in counts if row[1]] == [("ad_events", 7, 7, 0, 0, 0)]
+
+
+def test_strict_loads_add_up_and_readers_must_choose_a_delivery(spark, tmp_path):
+    for name in ("monday", "tuesday"):
+        strict_load.load_dataset_strict(spark, write_delivery(tmp_path / name, **CLEAN), tmp_path / "out")
+    assert Store(spark, tmp_path / "out").read(AD_EVENTS.name).count() == 14
+    assert rows_of(reports.advertiser_spending(spark, f"{tmp_path}/out#monday")) == [("Alder", 13.0), ("Birch", 2.0)]
+    for unclear in ("out", "out#sunday"):
+        with pytest.raises(ValueError, match="name one accepted delivery"):
+            reports.advertiser_spending(spark, f"{tmp_path}/{unclear}")
+
+
+def test_new_deliveries_are_judged_as_if_loaded_one_after_another(spark, tmp_path):
+    source, destination = tmp_path / "in", tmp_path / "out"
+    write_delivery(source / "8", campaigns=CAMPAIGNS, users=USERS + USERS.splitlines()[1], ad_events=EVENTS)
+    write_delivery(source / "9", users=USERS.replace("Music", "Chess"))
+    write_delivery(source / "10", ad_events=EVENTS)
+    expected = [
+        ("10", "ad_events", 7, 3, 0, 4, 0, 0),
+        ("8", "ad_events", 7, 4, 0, 0, 0, 3),
+        ("8", "campaigns", 4, 4, 0, 0, 0, 0),
+        ("8", "user_interests", 6, 2, 0, 0, 4, 0),
+        ("8", "users", 4, 2, 0, 0, 2, 0),
+        ("9", "user_interests", 4, 3, 0, 1, 0, 0),
+        ("9", "users", 3, 1, 0, 2, 0, 0),
+    ]
+    assert rows_of(inbox.load_new_deliveries(spark, source, destination)) == expected
+    store, finished = Store(spark, destination), files_in(destination)
+    assert [store.read(name).count() for name in (AD_EVENTS.name, load.QUARANTINE)] == [7, 16]
+    assert rows_of(inbox.load_new_deliveries(spark, source, destination)) == expected
+    assert files_in(destination) == finished
