@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.bloom import possibly_in
 from clickloom.operators.normalize import Feed, type_rows
 from clickloom.schema import Table
 from clickloom.session import side_by_side
@@ -50,8 +51,8 @@ class PrimaryKey:
     def offending_keys(self, rows: DataFrame) -> DataFrame:
         key = list(self.key)
         offered = rows.groupBy(key).agg(F.count("*").alias("copies"), F.min(self._precedence()).alias("winner"))
-        # A left join alone would shuffle every stored key, however few are offered.
-        taken = self.stored.join(offered, key, "left_semi").select(*key, F.lit(True).alias("taken")).distinct()
+        # The join alone would shuffle every stored key, however few are offered.
+        taken = possibly_in(self.stored, rows, key).select(*key).distinct().withColumn("taken", F.lit(True))
         return (
             offered.join(taken, key, "left")
             .where((F.col("copies") > 1) | F.col("taken"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.bloom import possibly_in
 from clickloom.operators.relational import first_per_key
 from clickloom.operators.sequences import Sequences, following, previous, row_number
 from clickloom.schema import Table
@@ -24,8 +25,8 @@ def changed_rows(stored: DataFrame, offered: DataFrame, table: Table) -> DataFra
     ``outcome`` is ``inserted`` or ``updated``, and ``previous`` is the row that an update replaces.
     """
     key, row = list(table.key), F.struct(*table.columns)
-    # A left join alone would shuffle every stored row, however few are offered.
-    affected = stored.join(offered, key, "left_semi").select(*key, row.alias("previous"))
+    # The join alone would shuffle every stored row, however few are offered.
+    affected = possibly_in(stored, offered, key).select(*key, row.alias("previous"))
     outcome = F.when(F.col("previous").isNull(), "inserted").otherwise("updated")
     compared = offered.join(affected, key, "left").where(~row.eqNullSafe(F.col("previous")))
     return compared.select(*table.columns, outcome.alias("outcome"), "previous")
@@ -59,3 +60,18 @@ def version_history(stored: DataFrame, offered: DataFrame, table: Table) -> Data
     return versions.rows.select(
         *table.key, F.col("version_no").cast("int"), F.col("received_at").alias("valid_from"), "valid_to", *attributes
     )
+
+
+def continued_history(history: DataFrame, stored: DataFrame, offered: DataFrame, table: Table) -> DataFrame:
+    """``history`` with the versions that later rows add. Only keys that it lacks start from their stored row."""
+    key, is_open = list(table.key), F.col("valid_to").isNull()
+    latest = history.where(is_open)
+    starts = overlay(stored.select(*table.columns), latest, key)
+    known = latest.select(*key, F.col("version_no").alias("open_no"), F.col("valid_from").alias("open_from"))
+    added = version_history(starts, offered, table).join(known, key, "left").withColumns(
+        {
+            "version_no": F.col("version_no") + F.coalesce(F.col("open_no") - 1, F.lit(0)),
+            "valid_from": F.coalesce("valid_from", "open_from"),
+        }
+    )
+    return history.where(~is_open).union(added.select(*history.columns))

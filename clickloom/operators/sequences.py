@@ -58,6 +58,17 @@ def running_sum(value: Column | str) -> Scan:
     return Scan(value, _sum_so_far, _total, _sum_before, _plus)
 
 
+def running_max(value: Column | str) -> Scan:
+    """The greatest value up to and including each row, null while there is none."""
+    return Scan(
+        value,
+        lambda own, window: F.max(own).over(window.rowsBetween(*_SO_FAR)),
+        lambda own, _: F.max(own),
+        lambda summary, window: F.max(summary).over(window.rowsBetween(*_BEFORE)),
+        F.greatest,
+    )
+
+
 def remaining_sum(value: Column | str) -> Scan:
     """The sum over the rows after each row, 0 for the last. Meant for whole and decimal numbers."""
     return Scan(value, _sum_after, _total, _sum_after, _plus)

@@ -2,8 +2,8 @@
 
 A job starts from the tables in its destination or, the first time, from those of the data folder,
 which it leaves as they are. It publishes all its tables at once, so a run that stops changes
-nothing, and applying the same input again changes nothing either. Refused feed rows go to
-``rejected_<table>``.
+nothing, and applying the same input again changes nothing either. Refused feed rows gather in
+``rejected_<table>``, each once.
 """
 
 from functools import partial
@@ -11,74 +11,62 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.measures import TOTALS, as_doubles
+from clickloom.functions.measures import as_doubles
 from clickloom.functions.text import key_text
 from clickloom.functions.times import event_date
 from clickloom.operators import admission, merge, profiles
 from clickloom.operators.admission import ForeignKey, PrimaryKey, admitted, enforce, flag_unsound
-from clickloom.operators.normalize import CAMPAIGN_FEED, EVENT_FEED, USER_FEED, Feed, interest_items, sound_rows
+from clickloom.operators.bloom import possibly_in
+from clickloom.operators.normalize import CAMPAIGN_FEED, EVENT_FEED, USER_FEED, Feed, interest_items
 from clickloom.operators.relational import row_counts, tagged, union_all
-from clickloom.operators.reports import totals_by_campaign
-from clickloom.schema import (
-    AD_EVENTS,
-    CAMPAIGNS,
-    DELETE_REQUESTS,
-    RAW_AD_EVENTS,
-    RAW_CAMPAIGNS,
-    STORED_TABLES,
-    USER_INTERESTS,
-    USERS,
-    Table,
-)
+from clickloom.schema import AD_EVENTS, CAMPAIGNS, DELETE_REQUESTS, STORED_TABLES, USER_INTERESTS, USERS, Table
 from clickloom.session import side_by_side
-from clickloom.sources.partitions import add_totals, partition_values
+from clickloom.sources.partitions import partition_values
 from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
 from clickloom.sources.tables import append_rows, copy_missing, read_current, read_table, replace_rows
 
 APPEND_COUNTS = "append_counts"
 DELETE_COUNTS = "delete_counts"
-CAMPAIGN_HISTORY = "campaign_history"
-DAILY_METRICS = "daily_metrics"
-DAILY_METRICS_ADDED = "daily_metrics_added_events"
 
 
-def table_append(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def table_append(
+    spark: SparkSession, data_dir: str, destination: str | None = None, parents: bool = True, events: bool = True
+) -> DataFrame:
     """Append the first sound feed row of each new key, leave stored rows alone, and return the counts.
 
     An event also needs its user and campaign. Interests come only with a newly appended user.
+    ``parents`` and ``events`` choose the feeds: those of the campaigns and users, and that of the events.
     """
     store = Store(spark, destination)
-    counted = []
-
-    def append(table: Table, rows: DataFrame, *foreign_keys: ForeignKey, order: str = "row_id") -> DataFrame:
-        before = store.read(table.name)
-        rows = enforce(rows, PrimaryKey(table.key, before, keep_lowest=order), *foreign_keys)
-        rejected, _ = side_by_side(
-            spark, partial(_quarantine, store, table, rows), partial(append_rows, store, table, admitted(rows))
-        )
-        states = {"rows_before": before, "rows_rejected": rejected, "rows_after": store.read(table.name)}
-        counted.extend(tagged(state, table, tag) for tag, state in states.items())
+    feeds = [CAMPAIGN_FEED, USER_FEED] * parents + [EVENT_FEED] * events
+
+    def append(table: Table) -> DataFrame:
+        is_item = table is USER_INTERESTS
+        rules = [ForeignKey(parent.key, store.read(parent.name)) for parent in table.parents if not is_item]
+        first = PrimaryKey(table.key, before[table], keep_lowest="item_no" if is_item else "row_id")
+        rows = enforce(offered[table], first, *rules)
+        writes = partial(_quarantine, store, table, rows), partial(append_rows, store, table, admitted(rows))
+        side_by_side(spark, *writes)
         return admitted(rows)
 
     with temporary_tables(spark), store.transaction():
-        campaigns, users, events, _ = side_by_side(
-            spark,
-            partial(_screened, store, data_dir, CAMPAIGN_FEED),
-            partial(_screened, store, data_dir, USER_FEED, "interests"),
-            partial(_screened, store, data_dir, EVENT_FEED),
-            partial(copy_missing, store, data_dir, *STORED_TABLES),
-        )
-        new_users, _ = side_by_side(spark, partial(append, USERS, users), partial(append, CAMPAIGNS, campaigns))
-        items = flag_unsound(interest_items(new_users))
-        parents = (ForeignKey(parent.key, store.read(parent.name)) for parent in AD_EVENTS.parents)
-        side_by_side(
-            spark, partial(append, USER_INTERESTS, items, order="item_no"), partial(append, AD_EVENTS, events, *parents)
-        )
-
-        counts = row_counts(STORED_TABLES, ["rows_before", "rows_rejected", "rows_after"], *counted)
-        appended = (F.col("rows_after") - F.col("rows_before")).alias("rows_appended")
-        summary = counts.select("table_name", "rows_before", appended, "rows_rejected", "rows_after")
+        screens = (partial(_screened, store, data_dir, feed) for feed in feeds)
+        screened = side_by_side(spark, *screens, partial(copy_missing, store, data_dir, *STORED_TABLES))
+        offered = {feed.table: rows for feed, rows in zip(feeds, screened)}
+        before = {table: store.read(table.name) for table in STORED_TABLES}
+        if parents:
+            new_users, _ = side_by_side(spark, partial(append, USERS), partial(append, CAMPAIGNS))
+            offered[USER_INTERESTS] = flag_unsound(interest_items(new_users))
+        side_by_side(spark, *(partial(append, table) for table in offered if table.parents))
+
+        after = {table: store.read(table.name) for table in STORED_TABLES}
+        states = {"rows_before": before, "rows_offered": offered, "rows_after": after}
+        counted = (tagged(rows, table, tag) for tag, state in states.items() for table, rows in state.items())
+        appended = F.col("rows_after") - F.col("rows_before")
+        outcomes = appended.alias("rows_appended"), (F.col("rows_offered") - appended).alias("rows_rejected")
+        counts = row_counts(STORED_TABLES, list(states), *counted)
+        summary = counts.select("table_name", "rows_before", *outcomes, "rows_after")
         return store.replace(APPEND_COUNTS, summary)
 
 
@@ -97,7 +85,7 @@ def upsert_users(spark: SparkSession, data_dir: str, destination: str | None = N
     store = Store(spark, destination)
     users, interests = (read_current(store, data_dir, table) for table in (USERS, USER_INTERESTS))
     with temporary_tables(spark), store.transaction():
-        screened = _screened(store, data_dir, USER_FEED, "interests")
+        screened = _screened(store, data_dir, USER_FEED)
         latest = merge.latest_versions(admitted(screened), USERS)
         delivered = store.replace("delivered_users", latest.select("row_id", *USERS.columns, "interests"))
         items = flag_unsound(interest_items(delivered))
@@ -135,53 +123,27 @@ def upsert_ad_events(spark: SparkSession, data_dir: str, destination: str | None
     return as_doubles(merge.with_outcome(store.read(AD_EVENTS.name), changes, AD_EVENTS))
 
 
-def campaign_history(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Publish every version of each campaign with its period of validity."""
-    stored = read_table(spark, data_dir, CAMPAIGNS)
-    offered = sound_rows(read_table(spark, data_dir, RAW_CAMPAIGNS), CAMPAIGN_FEED, ["row_id", "received_at"])
-    with temporary_tables(spark):
-        history = merge.version_history(stored, materialize(offered), CAMPAIGNS)
-        return as_doubles(Store(spark, destination).replace(CAMPAIGN_HISTORY, history))
-
-
-def refresh_daily_metrics(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Fold the feed's new events into the daily totals per campaign, touching only their dates.
-
-    The first run also summarises the stored events. The ids that have been folded in are kept, so
-    that an event delivered again is not counted again.
-    """
-    store = Store(spark, destination)
-    events = read_table(spark, data_dir, AD_EVENTS)
-    sound = sound_rows(read_table(spark, data_dir, RAW_AD_EVENTS), EVENT_FEED)
-    key = ["event_date", "campaign_id"]
-    with temporary_tables(spark), store.transaction():
-        if DAILY_METRICS not in store:
-            summary = totals_by_campaign(events, event_date()).select(*key, *TOTALS)
-            store.append(DAILY_METRICS, summary.withColumn("added_impressions", F.lit(0).cast("long")), "event_date")
-            store.create(DAILY_METRICS_ADDED, events.select("event_id").schema)
-        counted = events.select("event_id").union(store.read(DAILY_METRICS_ADDED))
-        offered = materialize(merge.earliest_versions(sound, AD_EVENTS))
-        new = materialize(offered.join(counted.join(offered, "event_id", "left_semi"), "event_id", "left_anti"))
-        added = totals_by_campaign(new, event_date()).withColumn("added_impressions", F.col("total_impressions"))
-        add_totals(store, DAILY_METRICS, added, key, "event_date")
-        store.append(DAILY_METRICS_ADDED, new)
-    return as_doubles(store.read(DAILY_METRICS))
-
-
 def cascade_delete(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Remove the requested users and campaigns with all rows that refer to them; return the keys left.
 
-    The number of rows removed per table is published as ``delete_counts``.
+    Once the destination holds a table, only the dates with a match are rewritten, and a table without one
+    is left alone. The number of rows removed per table is published as ``delete_counts``.
     """
     store = Store(spark, destination)
     requests = read_table(spark, data_dir, DELETE_REQUESTS)
 
     def remove(table: Table) -> DataFrame:
-        before = kept = read_current(store, data_dir, table)
-        for name, ids in doomed.items():
-            if name in table.columns:
-                kept = kept.join(ids, name, "left_anti")
-        replace_rows(store, table, kept)
+        before = read_current(store, data_dir, table)
+        own = {name: ids for name, ids in doomed.items() if name in table.columns}
+        hits = union_all(
+            possibly_in(before, ids, [name]).join(ids, name, "left_semi") for name, ids in own.items()
+        )
+        column = store.partition_column(table.name) if table.name in store else None
+        if column:
+            if touched := partition_values(hits, column):
+                store.replace_partitions(table.name, _without(store.read(table.name, touched), own), touched)
+        elif table.name not in store or not hits.isEmpty():
+            replace_rows(store, table, _without(before, own))
         return tagged(before, table, "rows_before").union(tagged(store.read(table.name), table, "rows_after"))
 
     with temporary_tables(spark), store.transaction():
@@ -195,12 +157,24 @@ def cascade_delete(spark: SparkSession, data_dir: str, destination: str | None =
     )
 
 
-def _screened(store: Store, data_dir: str, feed: Feed, *keep: str) -> DataFrame:
+def _without(rows: DataFrame, doomed: dict[str, DataFrame]) -> DataFrame:
+    for name, ids in doomed.items():
+        rows = rows.join(ids, name, "left_anti")
+    return rows
+
+
+def _screened(store: Store, data_dir: str, feed: Feed) -> DataFrame:
+    keep = ["interests"] if feed is USER_FEED else []
     return materialize(admission.screen_feed(read_table(store.spark, data_dir, feed.raw), feed, keep))
 
 
-def _quarantine(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    return store.replace(admission.rejects_name(table), admission.rejects(rows, table))
+def _quarantine(store: Store, table: Table, rows: DataFrame) -> None:
+    """Add the refused rows that the quarantine does not hold yet."""
+    name, refused = admission.rejects_name(table), admission.rejects(rows, table)
+    if name in store:
+        earlier = possibly_in(store.read(name), refused, ["row_id"])
+        refused = refused.join(earlier, ["row_id", "content"], "left_anti")
+    store.append(name, refused)
 
 
 def _record_changes(store: Store, table: Table, stored: DataFrame, screened: DataFrame) -> DataFrame:

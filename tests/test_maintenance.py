@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from clickloom.analytics import advertisers
-from clickloom.plans import checks, exports, maintenance, normalize, reports
+from clickloom.plans import checks, daily_metrics, exports, maintenance, normalize, reports
 from clickloom.schema import AD_EVENTS, RAW_AD_EVENTS
 from clickloom.sources.store import Store
 from clickloom.sources.tables import copy_missing, read_table
@@ -101,9 +101,9 @@ def test_daily_metrics_count_an_event_once_however_often_it_is_delivered(spark,
 
     def refresh(feed):
         data_dir = write_tables(tmp_path / f"feed-{len(feed)}", ad_events=stored, raw_ad_events=feed)
-        metrics = maintenance.refresh_daily_metrics(spark, data_dir, tmp_path / "out")
+        metrics = daily_metrics.refresh_daily_metrics(spark, data_dir, tmp_path / "out")
         counts = [row[1:] for row in rows_of(metrics, "event_date", "total_impressions", "added_impressions")]
-        return counts, Store(spark, tmp_path / "out").folders(maintenance.DAILY_METRICS, [on(2).date()])
+        return counts, Store(spark, tmp_path / "out").folders(daily_metrics.DAILY_METRICS, [on(2).date()])
 
     counts, second_day = refresh(first_feed)
     assert counts == [(1, 0), (2, 1)]
@@ -161,14 +161,14 @@ def test_engagement_documents_are_nested_json(spark, data_dir, tmp_path):
 
 
 def test_a_failed_report_suite_publishes_nothing_and_releases_its_snapshot(spark, data_dir, tmp_path, monkeypatch):
-    replace = Store.replace
+    export = Store.export
 
     def fail_on_the_third_report(store, name, rows):
         if len(store.names) == 2:
             raise OSError("stopped by the test")
-        return replace(store, name, rows)
+        return export(store, name, rows)
 
-    monkeypatch.setattr(Store, "replace", fail_on_the_third_report)
+    monkeypatch.setattr(Store, "export", fail_on_the_third_report)
     with pytest.raises(OSError):
         reports.report_suite(spark, data_dir, tmp_path)
     assert Store(spark, tmp_path).names == []
