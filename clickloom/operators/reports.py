@@ -3,7 +3,8 @@
 Each takes the events to report on, usually :func:`trailing_months`. Events are totalled by id
 before any join, so a join meets one row per campaign or user however busy that one is. Ties at a
 cut go to the lower key. With ``ignore_case``, names that differ only in case or accents are one
-group, shown in the spelling that sorts first.
+group, shown in the spelling that sorts first. Reports that run together can share one pass over the
+events: each also accepts its part of :func:`totals_by_each` in their place.
 """
 
 from datetime import datetime
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import measures
-from clickloom.functions.measures import sums
+from clickloom.functions.measures import TOTALS, sums
 from clickloom.functions.text import ignoring_case
 from clickloom.functions.times import moment, months_before
+from clickloom.sources.scratch import materialize
 
 # The share of its budget past which a campaign is reported.
 BUDGET_WARNING = Decimal("0.8")
@@ -47,9 +49,15 @@ def identified(events: DataFrame) -> DataFrame:
 
 def totals(events: DataFrame, *by: str | Column) -> DataFrame:
     """Impressions, clicks, spending and revenue per group. Spark skips those that go unused."""
-    return events.groupBy(*by).agg(
-        measures.impressions(), measures.clicks(), measures.spending(), measures.revenue()
-    )
+    return events.select(*by, *TOTALS) if _is_totalled(events) else events.groupBy(*by).agg(*_measures())
+
+
+def totals_by_each(events: DataFrame, *keys: str) -> list[DataFrame]:
+    """The :func:`totals` by each one of ``keys``, from a single pass whose result is written down."""
+    sets = events.groupingSets([[key] for key in keys], *keys)
+    grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("grouped_by")
+    written = materialize(sets.agg(*_measures(), grouped_by))
+    return [written.where(F.col("grouped_by") == key).select(key, *TOTALS) for key in keys]
 
 
 def totals_by_campaign(events: DataFrame, *by: str | Column) -> DataFrame:
@@ -110,7 +118,8 @@ def regional_analysis(events: DataFrame, users: DataFrame, ignore_case: bool = F
 
 def user_engagement(events: DataFrame, k: int = 10) -> DataFrame:
     """The users with the most clicks. Clicks without a user compete as one group."""
-    clicks = totals(events.where("was_clicked"), "user_id").select("user_id", "total_clicks")
+    clicked = events.where("total_clicks > 0" if _is_totalled(events) else "was_clicked")
+    clicks = totals(clicked, "user_id").select("user_id", "total_clicks")
     return clicks.orderBy(F.desc("total_clicks"), F.asc_nulls_last("user_id")).limit(k)
 
 
@@ -132,6 +141,14 @@ def device_performance(events: DataFrame, ignore_case: bool = False) -> DataFram
     )
 
 
+def _measures() -> list[Column]:
+    return [measures.impressions(), measures.clicks(), measures.spending(), measures.revenue()]
+
+
+def _is_totalled(rows: DataFrame) -> bool:
+    return "total_impressions" in rows.columns
+
+
 def _sum_by_name(rows: DataFrame, name: str, columns: list[str], ignore_case: bool) -> DataFrame:
     """Exact spellings are added up first, so the slow collation only meets one row per spelling."""
     by_spelling = rows.groupBy(name).agg(*sums(*columns))

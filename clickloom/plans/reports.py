@@ -1,7 +1,9 @@
-"""The standard reports on the month that leads up to an anchor time."""
+"""The standard reports on the month that leads up to an anchor time.
+
+If the data folder holds a snapshot for that anchor, they read it instead of the events, so that their
+figures hold still until it is renewed or dropped.
+"""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,24 +14,30 @@ from clickloom.functions.measures import as_doubles
 from clickloom.functions.times import DEFAULT_ANCHOR
 from clickloom.operators import reports
 from clickloom.operators.relational import union_all
+from clickloom.plans.maintenance import upsert_ad_events
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, USERS
+from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
-from clickloom.sources.tables import read_table, read_tables
+from clickloom.sources.tables import copy_missing, read_table, read_tables
 
 SNAPSHOT = "ad_events_latest"
-_REPORTED_COLUMNS = ("campaign_id", "user_id", "device", "ad_cost", "ad_revenue", "was_clicked")
+_SNAPSHOT_ANCHOR = "snapshot_anchor"
 
 
 def trailing_month(spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
     """List the events from one calendar month before the anchor onwards."""
-    return as_doubles(_recent_events(spark, data_dir, anchor))
+    return as_doubles(_trailing_month(spark, data_dir, anchor))
 
 
 def snapshot_latest(
     spark: SparkSession, data_dir: str, destination: str | None = None, anchor: datetime = DEFAULT_ANCHOR
 ) -> DataFrame:
     """Store the trailing month as ``ad_events_latest``, in place of any earlier snapshot."""
-    return as_doubles(Store(spark, destination).replace(SNAPSHOT, _recent_events(spark, data_dir, anchor)))
+    store = Store(spark, destination)
+    with store.transaction():
+        store.export(SNAPSHOT, _trailing_month(spark, data_dir, anchor))
+        store.progress[_SNAPSHOT_ANCHOR] = anchor.isoformat()
+    return as_doubles(store.read(SNAPSHOT))
 
 
 def drop_snapshot(spark: SparkSession, destination: str) -> None:
@@ -93,50 +101,74 @@ def report_suite(
 
     Returns the published rows of all reports in one table.
     """
-    events, campaigns, users = read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS, USERS)
-    store = Store(spark, destination)
-    with _shared_snapshot(events, anchor) as recent, store.transaction():
+    campaigns, users = read_tables(spark, data_dir, CAMPAIGNS, USERS)
+    store, recent = Store(spark, destination), _recent_events(spark, data_dir, anchor)
+    with temporary_tables(spark), store.transaction():
+        by_campaign, by_user, by_device = reports.totals_by_each(recent, "campaign_id", "user_id", "device")
         suite = {
-            "campaign_performance": reports.campaign_performance(recent),
-            "cost_efficiency": reports.cost_efficiency(recent, campaigns),
-            "advertiser_spending": reports.advertiser_spending(recent, campaigns),
-            "regional_analysis": reports.regional_analysis(recent, users),
-            "user_engagement": reports.user_engagement(recent),
-            "budget_consumption": reports.budget_consumption(recent, campaigns),
-            "device_performance": reports.device_performance(recent),
+            "campaign_performance": reports.campaign_performance(by_campaign),
+            "cost_efficiency": reports.cost_efficiency(by_campaign, campaigns),
+            "advertiser_spending": reports.advertiser_spending(by_campaign, campaigns),
+            "regional_analysis": reports.regional_analysis(by_user, users),
+            "user_engagement": reports.user_engagement(by_user),
+            "budget_consumption": reports.budget_consumption(by_campaign, campaigns),
+            "device_performance": reports.device_performance(by_device),
         }
-        published = {name: store.replace(name, as_doubles(report)) for name, report in suite.items()}
-    return _in_one_table(published)
+        for name, report in suite.items():
+            store.export(name, as_doubles(report))
+    return _in_one_table({name: store.read(name) for name in suite})
+
+
+def report_from_snapshot(
+    spark: SparkSession, data_dir: str, destination: str | None = None, anchor: datetime = DEFAULT_ANCHOR
+) -> DataFrame:
+    """Merge the event feed behind a snapshot, and show the reports with that snapshot ``kept`` and ``renewed``.
+
+    Works on copies of the tables in the destination, and drops the snapshot at the end.
+    """
+    store = Store(spark, destination)
+    copy_missing(store, data_dir, CAMPAIGNS, USERS, AD_EVENTS)
+
+    def reported(stage: str) -> DataFrame:
+        return materialize(report_suite(spark, store.root, store.root, anchor).select(F.lit(stage).alias("stage"), "*"))
+
+    try:
+        snapshot_latest(spark, store.root, store.root, anchor)
+        upsert_ad_events(spark, data_dir, store.root)
+        kept = reported("kept")
+        snapshot_latest(spark, store.root, store.root, anchor)
+        return kept.union(reported("renewed"))
+    finally:
+        drop_snapshot(spark, store.root)
 
 
 def reports_ignoring_case(spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
     """Run the four reports that group by text, merging spellings that differ in case or accents."""
-    events, campaigns, users = read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS, USERS)
-    recent = reports.trailing_months(events, anchor)
+    campaigns, users = read_tables(spark, data_dir, CAMPAIGNS, USERS)
+    recent = _recent_events(spark, data_dir, anchor)
+    by_campaign, by_user, by_device = reports.totals_by_each(recent, "campaign_id", "user_id", "device")
     return _in_one_table(
         {
-            "advertiser_spending": reports.advertiser_spending(recent, campaigns, ignore_case=True),
-            "cost_efficiency": reports.cost_efficiency(recent, campaigns, ignore_case=True),
-            "regional_analysis": reports.regional_analysis(recent, users, ignore_case=True),
-            "device_performance": reports.device_performance(recent, ignore_case=True),
+            "advertiser_spending": reports.advertiser_spending(by_campaign, campaigns, ignore_case=True),
+            "cost_efficiency": reports.cost_efficiency(by_campaign, campaigns, ignore_case=True),
+            "regional_analysis": reports.regional_analysis(by_user, users, ignore_case=True),
+            "device_performance": reports.device_performance(by_device, ignore_case=True),
         }
     )
 
 
+def stored_snapshot(store: Store, anchor: datetime) -> DataFrame | None:
+    """The store's snapshot, if it has one for this anchor."""
+    is_current = SNAPSHOT in store and store.progress.get(_SNAPSHOT_ANCHOR) == anchor.isoformat()
+    return store.read(SNAPSHOT) if is_current else None
+
+
 def _recent_events(spark: SparkSession, data_dir: str, anchor: datetime) -> DataFrame:
-    return reports.trailing_months(read_table(spark, data_dir, AD_EVENTS), anchor).select(*AD_EVENTS.columns)
+    return stored_snapshot(Store(spark, data_dir), anchor) or _trailing_month(spark, data_dir, anchor)
 
 
-@contextmanager
-def _shared_snapshot(events: DataFrame, anchor: datetime) -> Iterator[DataFrame]:
-    """Cache the month, and with it the totals per campaign, which Spark then reuses in four reports."""
-    snapshot = reports.trailing_months(events, anchor).select(*_REPORTED_COLUMNS).persist()
-    by_campaign = reports.totals_by_campaign(snapshot).persist()
-    try:
-        yield snapshot
-    finally:
-        by_campaign.unpersist()
-        snapshot.unpersist()
+def _trailing_month(spark: SparkSession, data_dir: str, anchor: datetime) -> DataFrame:
+    return reports.trailing_months(read_table(spark, data_dir, AD_EVENTS), anchor).select(*AD_EVENTS.columns)
 
 
 def _in_one_table(named_reports: dict[str, DataFrame]) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.times import DEFAULT_ANCHOR
 from clickloom.operators.reports import trailing_months
-from clickloom.plans.reports import SNAPSHOT
+from clickloom.plans.reports import SNAPSHOT, stored_snapshot
 from clickloom.schema import AD_EVENTS, STORED_TABLES
+from clickloom.sources.store import Store
 from clickloom.sources.tables import read_tables
 
 # Clicks are totalled per user and campaign first, so a busy user is not repeated for every interest.
@@ -33,11 +34,12 @@ CLICKS_BY_ADVERTISER_AND_INTEREST = """
 
 
 def register_views(spark: SparkSession, data_dir: str, anchor: datetime = DEFAULT_ANCHOR) -> None:
-    """Expose the four tables and ``ad_events_latest``, the trailing month, as temporary views."""
+    """Expose the four tables and ``ad_events_latest``, the stored snapshot or else the trailing month, as views."""
     for table, rows in zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES)):
         rows.createOrReplaceTempView(table.name)
         if table is AD_EVENTS:
-            trailing_months(rows, anchor).createOrReplaceTempView(SNAPSHOT)
+            latest = stored_snapshot(Store(spark, data_dir), anchor) or trailing_months(rows, anchor)
+            latest.select(*table.columns).createOrReplaceTempView(SNAPSHOT)
 
 
 def run_sql(

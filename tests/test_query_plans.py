@@ -5,7 +5,7 @@ import re
 import pytest
 
 from clickloom.analytics import advertisers, behaviour, fraud
-from clickloom.operators import admission, profiles
+from clickloom.operators import admission, merge, profiles
 from clickloom.operators.normalize import EVENT_FEED, sound_rows
 from clickloom.plans import reports
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, RAW_AD_EVENTS, USERS
@@ -90,3 +90,28 @@ def test_a_key_with_very_many_copies_is_split_when_duplicates_are_flagged(spark,
     flagged = admission.enforce(rows, admission.PrimaryKey(AD_EVENTS.key, events))
     flagged.collect()
     assert "Join(skew=true)" in plan_of(flagged)
+
+
+def test_stored_events_are_filtered_before_they_are_shuffled(spark, awkward_dir, large_tables):
+    feed, events = read_tables(spark, awkward_dir, RAW_AD_EVENTS, AD_EVENTS)
+    stored, offered = materialize(events), materialize(sound_rows(feed, EVENT_FEED))
+    folder = stored.inputFiles()[0].split("/")[-2]
+    key_check = admission.PrimaryKey(AD_EVENTS.key, stored).offending_keys(offered)
+    for result in (key_check, merge.changed_rows(stored, offered, AD_EVENTS)):
+        with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+            above_scan, _ = plan_of(result).split(folder)
+        assert "BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]
+
+
+def test_reports_that_run_together_share_one_pass_over_the_events(spark, sample_dir, monkeypatch):
+    written = []
+
+    def recorded(rows):
+        written.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("clickloom.operators.reports.materialize", recorded)
+    result = reports.reports_ignoring_case(spark, sample_dir)
+    assert not any("ad_events" in path for path in result.inputFiles())
+    reports.report_suite(spark, sample_dir)
+    assert [plan_of(rows).count("FileScan") for rows in written] == [1, 1]
