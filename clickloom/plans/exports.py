@@ -1,13 +1,14 @@
 """Hand the tables to other tools: as one wide table, as JSON documents, or in a SQL database."""
 
 import uuid
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import as_doubles, or_zero
 from clickloom.operators import profiles
+from clickloom.operators.relational import row_counts, tagged
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, STORED_TABLES, USER_INTERESTS, USERS
 from clickloom.sources.jdbc import Database, embedded_database
 from clickloom.sources.scratch import materialize
@@ -16,6 +17,7 @@ from clickloom.sources.tables import read_tables, replace_rows
 
 WIDE_EVENTS = "wide_events"
 ENGAGEMENT_DOCUMENTS = "user_engagement_documents"
+IMPORT_COUNTS = "import_counts"
 # Names the database for the round trip where the caller does not.
 JDBC_URL = "spark.clickloom.jdbc.url"
 
@@ -26,16 +28,22 @@ def users_with_interests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_wide_events(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Publish the events with their campaigns' and users' attributes, by date, in place of the last export."""
+    """Publish the events with their campaigns' and users' attributes, by date, in place of the last export.
+
+    Any Parquet reader finds the current rows, and no others, in ``<destination>/wide_events``.
+    """
     wide = profiles.wide_events(*read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS, USERS))
-    return as_doubles(Store(spark, destination).replace(WIDE_EVENTS, wide, partition_by="event_date"))
+    store = Store(spark, destination)
+    store.export(WIDE_EVENTS, wide, partition_by="event_date")
+    return as_doubles(store.read(WIDE_EVENTS))
 
 
 def user_engagement_documents(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish one nested JSON document per user, and return a flat view of the documents as read back."""
     documents = profiles.engagement_documents(*read_tables(spark, data_dir, USERS, USER_INTERESTS, AD_EVENTS))
-    written = Store(spark, destination).replace(ENGAGEMENT_DOCUMENTS, documents, file_format="json")
-    return written.select(
+    store = Store(spark, destination)
+    store.export(ENGAGEMENT_DOCUMENTS, documents, file_format="json")
+    return store.read(ENGAGEMENT_DOCUMENTS).select(
         *USERS.columns,
         F.size("interests").cast("long").alias("interest_count"),
         "totals.*",
@@ -50,37 +58,64 @@ def export_to_database(
     properties: dict | None = None,
     connections: int = 8,
     foreign_keys: bool = True,
+    names: dict | None = None,
 ) -> None:
-    """Copy the four tables into a SQL database, parents first. Rows that it already holds are skipped."""
-    database = Database(spark, url, properties, connections)
+    """Copy the four tables into a SQL database, parents first. Rows that it already holds are skipped.
+
+    ``names`` is as for ``import_from_database``.
+    """
+    database = Database(spark, url, properties, connections, names)
     database.create_tables(foreign_keys)
     for table, rows in zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES)):
         database.insert_missing(table, rows)
 
 
 def import_from_database(
-    spark: SparkSession, url: str, destination: str, properties: dict | None = None, connections: int = 8
-) -> None:
-    """Publish the four tables of a SQL database as a data folder that every job can read."""
-    database, store = Database(spark, url, properties, connections), Store(spark, destination)
+    spark: SparkSession,
+    url: str,
+    destination: str,
+    properties: dict | None = None,
+    connections: int = 8,
+    names: dict | None = None,
+) -> DataFrame:
+    """Publish the four tables of a SQL database as a data folder, in place of an earlier import; return the counts.
+
+    ``names`` says what the database calls a table, a column of one table, or a column of any table::
+
+        {"ad_events": "Impressions", "ad_events.event_ts": "ShownAt", "user_id": "UserID"}
+
+    If the database lacks a table or column, nothing is written.
+    """
+    database, store = Database(spark, url, properties, connections, names), Store(spark, destination)
+    found = {table: database.read(table) for table in STORED_TABLES}
+    found[USERS] = found[USERS].replace("Non_Binary", "Non-Binary", "gender")
     with store.transaction():
-        for table in STORED_TABLES:
-            replace_rows(store, table, database.read(table))
+        for table, rows in found.items():
+            replace_rows(store, table, rows)
+        written = (tagged(store.read(table.name), table, "rows_imported") for table in STORED_TABLES)
+        return store.replace(IMPORT_COUNTS, row_counts(STORED_TABLES, ["rows_imported"], *written))
 
 
-def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def trial_database(url: str | None, spark: SparkSession) -> AbstractContextManager[str]:
+    """``url``, or else ``spark.clickloom.jdbc.url``, or else a new database inside the process."""
+    url = url or spark.conf.get(JDBC_URL, None)
+    return nullcontext(url) if url else embedded_database(spark, f"trial_{uuid.uuid4().hex}")
+
+
+def jdbc_roundtrip(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None, connections: int = 8
+) -> DataFrame:
     """Prove that a database holds the tables without loss: write them, read them back, and drop them.
 
     Returns the events as read back, each with a value from the other three tables. Only tables that
     this run created are dropped. Without ``url`` or ``spark.clickloom.jdbc.url``, a database inside
     the process stands in. Foreign keys are not declared, as stored events may name unknown ids.
     """
-    url = url or spark.conf.get(JDBC_URL, None)
-    with nullcontext(url) if url else embedded_database(spark, f"roundtrip_{uuid.uuid4().hex}") as url:
-        database = Database(spark, url)
+    with trial_database(url, spark) as url:
+        database = Database(spark, url, properties, connections)
         created = database.create_tables(foreign_keys=False)
         try:
-            export_to_database(spark, data_dir, url)
+            export_to_database(spark, data_dir, url, properties, connections)
             campaigns, users, interests, events = (materialize(database.read(table)) for table in STORED_TABLES)
         finally:
             database.drop_tables(created)
