@@ -21,12 +21,14 @@ from clickloom.sources.partitions import add_totals, bucket_of
 from clickloom.sources.scratch import materialize
 from clickloom.sources.store import Store
 from clickloom.sources.tables import read_table
-from clickloom.streaming.batches import DEFAULT_BUCKETS, publish_batches
+from clickloom.streaming.batches import publish_batches
 from clickloom.streaming.replay import DEFAULT_BATCHES, replay
 
 BUDGET_ALERTS = "budget_alerts"
 RUNNING_SPEND = "running_spend"
 CLICK_CORRECTIONS = "click_corrections"
+# Running spend is stored in so many buckets, of which a batch rewrites those that it changes.
+_DEFAULT_BUCKETS = 8
 
 
 def stream_budget_alerts(
@@ -42,7 +44,8 @@ def stream_budget_alerts(
     def job(events: DataFrame, destination: str) -> DataStreamWriter:
         return budget_watch(trailing_months(events, anchor), destination, campaigns)
 
-    return as_doubles(replay(spark, data_dir, AD_EVENTS, "event_ts", job, destination, batches).read(BUDGET_ALERTS))
+    store = replay(spark, "budget_alerts", data_dir, AD_EVENTS, "event_ts", job, destination, batches)
+    return as_doubles(store.read(BUDGET_ALERTS))
 
 
 def budget_watch(
@@ -50,7 +53,7 @@ def budget_watch(
     destination: str,
     campaigns: DataFrame,
     threshold: Decimal = BUDGET_WARNING,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = _DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
     """Name the event that first takes each campaign past a share of its budget. Batches must be in time order.
 
@@ -99,7 +102,8 @@ def stream_late_clicks(
     spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Replay the event feed, matching clicks reported late with the earlier unclicked report of their event."""
-    store = replay(spark, data_dir, RAW_AD_EVENTS, "received_at", click_corrections, destination, batches)
+    job = click_corrections
+    store = replay(spark, "late_clicks", data_dir, RAW_AD_EVENTS, "received_at", job, destination, batches)
     return as_doubles(store.read(CLICK_CORRECTIONS))
 
 

@@ -5,12 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickloom.sources.compaction import bound_folders
 from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
 
-# Tables without a date are stored in so many buckets, of which a batch rewrites those that it changes.
-DEFAULT_BUCKETS = 8
-
 
 def publish_batches(
     stream: DataFrame,
@@ -23,7 +21,8 @@ def publish_batches(
 
     The batch's number is published together with the tables that ``apply`` changes. Spark repeats a
     batch after a stop, and the number tells whether that batch got through. The stream's checkpoint
-    lies in the destination as well, so that the two always belong together.
+    lies in the destination as well, so that the two always belong together. Now and then a batch also
+    merges the small folders that its predecessors left.
     """
     spark = stream.sparkSession
 
@@ -34,7 +33,11 @@ def publish_batches(
             # It is read back in the caller's session, as a stream's own may lack adaptive execution.
             rows = materialize(batch, spark)
             if batch_no > store.progress.get(job_name, -1):
+                before = {name: store.folders(name) for name in store.names}
                 apply(store, rows)
+                for name in store.names:
+                    if store.folders(name) != before.get(name):
+                        bound_folders(store, name)
                 store.progress[job_name] = batch_no
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)

@@ -10,14 +10,13 @@ from clickloom.functions.measures import as_doubles
 from clickloom.functions.times import event_date
 from clickloom.operators import admission
 from clickloom.operators.admission import ForeignKey, PrimaryKey
+from clickloom.operators.merge import latest_versions
 from clickloom.operators.normalize import CAMPAIGN_FEED, EVENT_FEED
-from clickloom.operators.relational import first_per_key
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, RAW_AD_EVENTS, RAW_CAMPAIGNS, USERS
 from clickloom.session import side_by_side
-from clickloom.sources.partitions import bucket_of, merge_partitions
 from clickloom.sources.store import Store
 from clickloom.sources.tables import read_table, read_tables
-from clickloom.streaming.batches import DEFAULT_BUCKETS, publish_batches
+from clickloom.streaming.batches import publish_batches
 from clickloom.streaming.replay import DEFAULT_BATCHES, replay
 
 
@@ -27,7 +26,7 @@ def stream_load_ad_events(
     """Replay the event feed through the continuous load, and return the stored events."""
     users, campaigns = read_tables(spark, data_dir, USERS, CAMPAIGNS)
     job = partial(event_loader, users=users, campaigns=campaigns)
-    store = replay(spark, data_dir, RAW_AD_EVENTS, "row_id", job, destination, batches)
+    store = replay(spark, "event_load", data_dir, RAW_AD_EVENTS, "row_id", job, destination, batches)
     return as_doubles(store.read(AD_EVENTS.name).drop("event_date"))
 
 
@@ -58,31 +57,25 @@ def stream_upsert_campaigns(
 ) -> DataFrame:
     """Replay the campaign feed onto a copy of the stored campaigns, and return the table."""
     job = partial(campaign_upserter, campaigns=read_table(spark, data_dir, CAMPAIGNS))
-    store = replay(spark, data_dir, RAW_CAMPAIGNS, "received_at", job, destination, batches)
-    return as_doubles(store.read(CAMPAIGNS.name).drop("bucket"))
+    store = replay(spark, "campaign_upsert", data_dir, RAW_CAMPAIGNS, "received_at", job, destination, batches)
+    return as_doubles(store.read(CAMPAIGNS.name))
 
 
-def campaign_upserter(
-    feed: DataFrame, destination: str, campaigns: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> DataStreamWriter:
+def campaign_upserter(feed: DataFrame, destination: str, campaigns: DataFrame) -> DataStreamWriter:
     """Keep each campaign at its sound feed row with the highest ``row_id``, starting from ``campaigns``.
 
-    The table remembers that number as ``source_row_id``, so a row that arrives late cannot undo a newer one.
+    A batch writes only its own rows. They carry that number as ``source_row_id`` and readers see the
+    highest, so a row that arrives late cannot undo a newer one.
     """
-    columns = [*CAMPAIGNS.columns, F.col("row_id").alias("source_row_id"), bucket_of("campaign_id", buckets)]
+    columns = [*CAMPAIGNS.columns, F.col("row_id").alias("source_row_id")]
 
     def upsert(store: Store, rows: DataFrame) -> None:
         if "campaign_upserter" not in store.progress:
-            start = campaigns.withColumn("row_id", F.lit(None).cast("long")).select(*columns)
-            store.replace(CAMPAIGNS.name, start, partition_by="bucket")
-        changes = admission.admitted(rows).select(*columns)
-
-        def newest(stored: DataFrame) -> DataFrame:
-            return first_per_key(stored.unionByName(changes), CAMPAIGNS.key, F.desc_nulls_last("source_row_id"))
-
+            store.replace(CAMPAIGNS.name, campaigns.withColumn("row_id", F.lit(None).cast("long")).select(*columns))
+        changes = latest_versions(admission.admitted(rows), CAMPAIGNS).select(*columns)
         side_by_side(
             store.spark,
-            partial(merge_partitions, store, CAMPAIGNS.name, changes, "bucket", newest),
+            partial(store.upsert, CAMPAIGNS.name, changes, CAMPAIGNS.key, latest_by="source_row_id"),
             partial(store.append, admission.rejects_name(CAMPAIGNS), admission.rejects(rows, CAMPAIGNS)),
         )
 

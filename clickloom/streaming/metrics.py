@@ -33,7 +33,7 @@ def stream_hourly_campaign_metrics(
     spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Replay the event feed into hourly campaign totals that count resent events once."""
-    store = replay(spark, data_dir, RAW_AD_EVENTS, "received_at", hourly_totals, destination, batches)
+    store = replay(spark, "hourly_totals", data_dir, RAW_AD_EVENTS, "received_at", hourly_totals, destination, batches)
     return as_doubles(store.read(HOURLY_METRICS).drop("event_date"))
 
 
@@ -82,7 +82,7 @@ def stream_device_ctr(
     spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Replay the stored events into each device's click-through rate over sliding 24-hour periods."""
-    store = replay(spark, data_dir, AD_EVENTS, "event_ts", sliding_device_rates, destination, batches)
+    store = replay(spark, "device_rates", data_dir, AD_EVENTS, "event_ts", sliding_device_rates, destination, batches)
     return store.read(DEVICE_CTR).drop("month_start")
 
 
@@ -124,7 +124,8 @@ def stream_regional_revenue(
     def job(events: DataFrame, destination: str) -> DataStreamWriter:
         return daily_revenue(trailing_months(events, anchor), destination, users)
 
-    return as_doubles(replay(spark, data_dir, AD_EVENTS, "event_ts", job, destination, batches).read(REGIONAL_REVENUE))
+    store = replay(spark, "regional_revenue", data_dir, AD_EVENTS, "event_ts", job, destination, batches)
+    return as_doubles(store.read(REGIONAL_REVENUE))
 
 
 def daily_revenue(events: DataFrame, destination: str, users: DataFrame) -> DataStreamWriter:

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clickloom.schema import Table
 from clickloom.session import setting
 from clickloom.sources.files import Location
-from clickloom.sources.scratch import new_folder
 from clickloom.sources.store import Store
 from clickloom.sources.tables import read_table
 
@@ -30,6 +29,7 @@ def read_stream(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
 
 def replay(
     spark: SparkSession,
+    name: str,
     data_dir: str,
     table: Table,
     order: str,
@@ -40,20 +40,26 @@ def replay(
     """Feed ``table`` to ``job`` in batches of ascending ``order``, and return the store that it fills.
 
     The job is started for each batch and stops after it, as a scheduled one would. A replay that was
-    interrupted goes on where it stopped when it is run again with the same destination.
+    interrupted goes on where it stopped when it is run again with the same ``name`` and destination.
+    Its batches wait in the destination; if any has been removed meanwhile, it fails rather than skip rows.
     """
     store, rows = Store(spark, destination), read_table(spark, data_dir, table)
-    note, own_folder = f"replay of {table.name} by {order}", new_folder(spark, "replay")
+    root, note, own_folder = Location(spark, store.root), f"replay of {name}", None
     if note not in store.progress:
         with store.transaction():
-            _write_batches(rows, order, batches, f"{own_folder}/waiting")
-            store.progress[note] = {"folder": own_folder, "finished": False}
-    if store.progress[note]["finished"]:
+            own_folder = root / (reserved := store.reserve_folder("replay"))
+            _write_batches(rows, order, batches, str(own_folder / "waiting"))
+            store.progress[note] = {"folder": reserved, "files": own_folder.file_count(), "finished": False}
+    record = store.progress[note]
+    if record["finished"]:
         return store
+    folder = root / record["folder"]
+    if folder.file_count() != record["files"]:
+        raise FileNotFoundError(f"batches are missing from {folder}; replay into a new destination")
 
-    waiting, inbox = (Location(spark, store.progress[note]["folder"]) / name for name in ("waiting", "inbox"))
+    waiting, inbox = folder / "waiting", folder / "inbox"
     # With nothing left waiting, one run still has to finish the batch that was moved last.
-    for batch in sorted(waiting.names(), key=lambda name: (len(name), name)) or [None]:
+    for batch in sorted(waiting.names(), key=lambda entry: (len(entry), entry)) or [None]:
         if batch:
             (waiting / batch).move_to(inbox / batch)
         _start(job(read_stream(spark, inbox, table), store.root), rows).awaitTermination()
@@ -61,7 +67,9 @@ def replay(
     store = Store(spark, store.root)
     with store.transaction():
         store.progress[note]["finished"] = True
-    Location(spark, own_folder).remove()
+        store.release_folder(record["folder"])
+    if own_folder:
+        own_folder.remove()
     return store
 
 

@@ -1,7 +1,6 @@
 """Keep each user's engagement record and sessions current, in whatever order events arrive."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,12 +10,11 @@ from clickloom.analytics.behaviour import SESSION_GAP_MINUTES
 from clickloom.functions import measures
 from clickloom.functions.measures import sums
 from clickloom.functions.times import floor_minutes
-from clickloom.operators.merge import overlay
 from clickloom.schema import AD_EVENTS
-from clickloom.sources.partitions import bucket_of, merge_partitions
+from clickloom.sources.partitions import merge_partitions
 from clickloom.sources.scratch import materialize
 from clickloom.sources.store import Store
-from clickloom.streaming.batches import DEFAULT_BUCKETS, publish_batches
+from clickloom.streaming.batches import publish_batches
 from clickloom.streaming.replay import DEFAULT_BATCHES, replay
 
 ENGAGEMENT = "live_user_engagement"
@@ -27,12 +25,12 @@ def stream_user_engagement(
     spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Replay the stored events into a live engagement record per user."""
-    store = replay(spark, data_dir, AD_EVENTS, "event_ts", engagement_records, destination, batches)
-    return store.read(ENGAGEMENT).drop("bucket")
+    store = replay(spark, "user_engagement", data_dir, AD_EVENTS, "event_ts", engagement_records, destination, batches)
+    return store.read(ENGAGEMENT)
 
 
-def engagement_records(events: DataFrame, destination: str, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
-    """Hold one small record per user in streaming state, and upsert those that a batch changes."""
+def engagement_records(events: DataFrame, destination: str) -> DataStreamWriter:
+    """Hold one small record per user in streaming state, and write only those that a batch changes."""
     click = F.when(F.col("was_clicked"), F.struct("event_ts", "event_id", "campaign_id"))
     records = (
         events.where(F.col("user_id").isNotNull())
@@ -44,11 +42,10 @@ def engagement_records(events: DataFrame, destination: str, buckets: int = DEFAU
             F.max("event_ts").alias("last_seen"),
             F.max(click)["campaign_id"].alias("last_clicked_campaign_id"),
         )
-        .select("*", bucket_of("user_id", buckets))
     )
 
     def upsert(store: Store, changed: DataFrame) -> None:
-        merge_partitions(store, ENGAGEMENT, changed, "bucket", partial(overlay, changes=changed, key=["user_id"]))
+        store.upsert(ENGAGEMENT, changed, ["user_id"], latest_by="total_impressions")
 
     return publish_batches(records, destination, "engagement_records", upsert, output_mode="update")
 
@@ -57,7 +54,7 @@ def stream_user_sessions(
     spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Replay the stored events into user sessions."""
-    store = replay(spark, data_dir, AD_EVENTS, "event_ts", live_sessions, destination, batches)
+    store = replay(spark, "user_sessions", data_dir, AD_EVENTS, "event_ts", live_sessions, destination, batches)
     return store.read(SESSIONS).drop("end_date")
 
 

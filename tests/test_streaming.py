@@ -14,6 +14,8 @@ from clickloom.functions.times import DEFAULT_ANCHOR
 from clickloom.operators.reports import trailing_months
 from clickloom.plain_sql import plain_sql
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, RAW_AD_EVENTS, RAW_CAMPAIGNS, USERS
+from clickloom.session import setting
+from clickloom.sources.compaction import MAX_FOLDERS
 from clickloom.sources.store import Store
 from clickloom.sources.tables import read_table, read_tables
 from clickloom.streaming import alerts, ingest, metrics, users
@@ -70,7 +72,7 @@ def check(spark, awkward_dir, tmp_path):
         cut = len(rows) * 3 // 5
         feeder.feed(rows[:cut], crash_first=True)
         store = feeder.feed(rows[cut:])
-        layout = ["bucket", "end_date", "month_start"] + ["event_date"] * (result_name != metrics.REGIONAL_REVENUE)
+        layout = ["end_date", "month_start"] + ["event_date"] * (result_name != metrics.REGIONAL_REVENUE)
         assert assert_matches_sql(as_doubles(store.read(result_name).drop(*layout)), plain_sql(sql_name), awkward_dir)
         return store
 
@@ -151,3 +153,29 @@ def test_an_interrupted_replay_goes_on_and_a_finished_one_adds_nothing(spark, aw
     for _ in range(2):
         result = metrics.stream_regional_revenue(spark, awkward_dir, tmp_path)
         assert_matches_sql(result, plain_sql("stream_regional_revenue"), awkward_dir)
+
+
+def test_two_jobs_share_a_destination(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", ad_events=[event(1)])
+    for job in (users.stream_user_engagement, users.stream_user_sessions):
+        assert job(spark, data_dir, tmp_path / "out", batches=1).count() == 1
+
+
+def test_a_replay_whose_batches_are_gone_fails_instead_of_skipping_them(spark, awkward_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="by the test"):
+        patch.setattr(Store, "_publish", crashing_after(Store._publish))
+        metrics.stream_device_ctr(spark, awkward_dir, tmp_path)
+    next(tmp_path.rglob("*.parquet")).unlink()
+    with pytest.raises(FileNotFoundError, match="batches are missing"):
+        metrics.stream_device_ctr(spark, awkward_dir, tmp_path)
+
+
+def test_a_batch_writes_only_its_changes_and_small_folders_are_merged(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, AD_EVENTS, users.engagement_records)
+    with setting(spark, MAX_FOLDERS, 2), setting(spark, "spark.sql.shuffle.partitions", 2):
+        [large] = feeder.feed([event(n, user_id=n) for n in range(5000)]).folders(users.ENGAGEMENT)
+        for number in (5001, 5002):
+            store = feeder.feed([event(number)])
+            first, latest = store.folders(users.ENGAGEMENT)
+            assert first == large and spark.read.parquet(latest).count() == 1
+    assert rows_of(store.read(users.ENGAGEMENT).groupBy("total_impressions").count()) == [(1, 4999), (3, 1)]
