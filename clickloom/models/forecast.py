@@ -1,7 +1,6 @@
 """Forecast advertisers' daily spending."""
 
 from datetime import date, timedelta
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from clickloom.sources.tables import read_tables
 FORECAST = "spend_forecast"
 FORECAST_QUALITY = "forecast_quality"
 _WEEK = 7
-_HISTORY_DAYS = 6 * _WEEK
+# Every day counts, but half as much as the one two weeks later.
+_DAILY_DECAY = 0.5 ** (1 / 14)
 # The typical campaign's level weighs as much as this many days of a campaign's own history.
 _PRIOR_DAYS = 0.5
 
@@ -56,22 +56,28 @@ def spend_forecast(
 def next_week(daily: DataFrame, campaigns: DataFrame, last_day: date) -> DataFrame:
     """On each day that it runs, a campaign spends its level times the market's factor for that weekday.
 
-    The level is its recent spending over the summed factors of the days that it ran. A campaign that
-    has hardly run yet gets the median level. Advertisers that are not in ``daily`` get no forecast.
+    The level is its spending over the summed factors of all days that it ran, older days weighing less.
+    A campaign that has hardly run yet gets the median level. Advertisers that are not in ``daily`` get
+    no forecast.
     """
-    first_day = last_day - timedelta(days=_HISTORY_DAYS - 1)
-    recent = as_doubles(daily.where(F.col("event_date") >= first_day))
-    factors = _weekday_factors(recent)
-    history = (factors[(first_day + timedelta(days=n)).weekday()] for n in range(_HISTORY_DAYS))
-    cumulative = F.lit(list(accumulate(history, initial=0.0)))
+    daily = as_doubles(daily)
+    first_day = daily.agg(F.min("event_date")).first()[0] or last_day
+    factors = _weekday_factors(daily)
+    by_age = [factors[(last_day.weekday() - age) % _WEEK] for age in range(2 * _WEEK)]
+    weeks = [sum(by_age[age + n] * _DAILY_DECAY**n for n in range(_WEEK)) for age in range(_WEEK)]
 
-    def factors_before(day: Column) -> Column:
-        return F.get(cumulative, F.least(F.greatest(F.datediff(day, F.lit(first_day)), F.lit(0)), F.lit(_HISTORY_DAYS)))
+    def age_of(day: Column) -> Column:
+        return F.datediff(F.lit(last_day), F.least(F.greatest(day, F.lit(first_day) - 1), F.lit(last_day)))
+
+    def factors_through(day: Column) -> Column:
+        """The weighted factors of a day and all before it, which form a geometric series of weeks."""
+        return F.pow(_DAILY_DECAY, age_of(day)) * F.get(F.lit(weeks), age_of(day) % _WEEK) / (1 - _DAILY_DECAY**_WEEK)
 
     dates = ("campaign_start_date", "campaign_end_date")
     start, end = F.least(*dates), F.greatest(*dates)
-    observed = campaigns.join(recent.groupBy("campaign_id").agg(*sums("total_spending")), "campaign_id", "left")
-    spent, exposure = F.greatest("total_spending", F.lit(0.0)), factors_before(end + 1) - factors_before(start)
+    weighted = F.sum(F.col("total_spending") * F.pow(_DAILY_DECAY, age_of(F.col("event_date")))).alias("weighted")
+    observed = campaigns.join(daily.groupBy("campaign_id").agg(weighted), "campaign_id", "left")
+    spent, exposure = F.greatest("weighted", F.lit(0.0)), factors_through(end) - factors_through(start - 1)
     typical = observed.agg(or_zero(F.percentile_approx(F.try_divide(spent, exposure), 0.5))).first()[0]
     level = (spent + typical * _PRIOR_DAYS) / (exposure + _PRIOR_DAYS)
 

@@ -1,7 +1,7 @@
 """Group users by their interests."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +14,6 @@ from clickloom.sources.tables import read_table
 
 USER_SEGMENTS = "user_segments"
 SEGMENT_PROFILES = "segment_profiles"
-_HASHED_INTERESTS = 2**13
 
 
 def user_segments(spark: SparkSession, data_dir: str, destination: str | None = None, k: int = 6) -> DataFrame:
@@ -32,16 +31,23 @@ def user_segments(spark: SparkSession, data_dir: str, destination: str | None =
         return store.replace(USER_SEGMENTS, _with_distances(held, profiles))
 
 
+def interest_vectors(interests: DataFrame) -> DataFrame:
+    """Each user's sorted ``interests``, and sparse ``features`` with one coordinate for every interest there is."""
+    users = materialize(interests.groupBy("user_id").agg(F.sort_array(F.collect_set("interest")).alias("interests")))
+    coordinates = interests.select("interest").distinct().count()
+    numbering = CountVectorizer(inputCol="interests", outputCol="features", binary=True, vocabSize=coordinates)
+    return numbering.fit(users).transform(users)
+
+
 def _assign_segments(interests: DataFrame, k: int) -> DataFrame:
-    """Interests are hashed, which bounds a user's list. The fit sees each distinct list once, with its weight."""
-    coordinates = F.sort_array(F.collect_set(F.pmod(F.xxhash64("interest"), _HASHED_INTERESTS)))
-    users = materialize(interests.groupBy("user_id").agg(coordinates.alias("coordinates")))
-    distinct = materialize(users.groupBy("coordinates").count())
-    if distinct.isEmpty():
-        return users.select("user_id", F.lit(0).alias("segment_id"))
-    vectors = HashingTF(inputCol="coordinates", outputCol="features", binary=True, numFeatures=_HASHED_INTERESTS)
-    model = KMeans(k=k, weightCol="count", predictionCol="segment_id", seed=0).fit(vectors.transform(distinct))
-    return model.transform(vectors.transform(users)).select("user_id", "segment_id")
+    """The fit sees each distinct list of interests once, with its weight."""
+    if interests.isEmpty():
+        return interests.select("user_id", F.lit(0).alias("segment_id"))
+    users = interest_vectors(interests)
+    weighted = F.first("features").alias("features"), F.count("*").alias("count")
+    distinct = materialize(users.groupBy("interests").agg(*weighted))
+    model = KMeans(k=k, weightCol="count", predictionCol="segment_id", seed=0).fit(distinct)
+    return model.transform(users).select("user_id", "segment_id")
 
 
 def _profiles(held: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from clickloom.models import events, forecast, invalid_traffic, recommendations, segments
 from clickloom.plain_sql import plain_sql
 from clickloom.sources.store import Store
-from tests.builders import DECEMBER, event, user, write_tables
+from tests.builders import DECEMBER, campaign, event, user, write_tables
 from tests.compare import duck, rows_of
 
 CUTOFF = datetime(2024, 11, 30, 23, 47, 12)
@@ -178,3 +178,18 @@ def test_planted_robots_get_the_highest_traffic_scores(spark, tmp_path):
     assert set(scores) == {999, *range(300)}
     assert set(sorted(scores, key=lambda user_id: scores[user_id].anomaly_score)[-2:]) == {1, 999}
     assert (scores[0].anomaly_score, scores[0].main_signal) == (0.0, None)
+
+
+def test_spending_in_october_changes_the_forecast(spark, tmp_path):
+    def predicted(cost):
+        spent = [event(1, event_ts=datetime(2024, 10, 6), ad_cost=Decimal(cost)), event(2)]
+        data_dir = write_tables(tmp_path / str(cost), ad_events=spent, campaigns=[campaign(1)])
+        return sum(row.forecast_spending for row in forecast.spend_forecast(spark, data_dir).collect())
+
+    assert predicted(100) > 2 * predicted(1)
+
+
+def test_every_interest_has_a_coordinate_of_its_own(spark):
+    interests = spark.range(5000).selectExpr("id % 1000 AS user_id", "concat('interest ', id) AS interest")
+    vectors = [row.features for row in segments.interest_vectors(interests).collect()]
+    assert sorted(place for vector in vectors for place in vector.indices) == list(range(5000))
