@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import ratio
 from clickloom.operators.graph import Bipartite
+from clickloom.operators.pairs import grid_join
 from clickloom.operators.reports import identified
 from clickloom.operators.sequences import Sequences, row_number
 from clickloom.schema import AD_EVENTS, CAMPAIGNS
@@ -14,8 +15,9 @@ from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_table, read_tables
 
 _BITS_PER_USER = 64
-# The part of the overlap needed for similarity that a campaign holds back. Anything below 1 is
-# lossless: more leaves fewer pairs to list, less leaves fewer of them to check.
+# A campaign may hold back all but one of the users that a similar pair must share. It goes that far
+# only for users in more than so many campaigns, as meeting on a few more leaves fewer pairs to check.
+_BUSY_CAMPAIGNS = 64
 _HELD_BACK = 0.8
 
 
@@ -118,30 +120,36 @@ def similar_audiences(events: DataFrame, min_jaccard: float = 0.5, min_users: in
 
 
 def _candidate_pairs(members: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs of campaigns that may be similar, by prefix, length and count filtering (Wang, Li and Feng, 2012).
+    """Pairs of campaigns that may be similar, by prefix, length and positional filtering (Xiao and others, 2008).
 
     Busy users would pair up all their campaigns, so each campaign holds back its busiest ones. It
     holds back fewer than a similar pair must share, so such a pair still meets on a quieter user.
-    Only campaigns of like size meet at all. A pair stays if the users that it met on, plus all that
-    the larger one held back, would be enough.
+    The smaller of two must share more of its users, and holds back more: robots pair up campaigns
+    only where they alone make the smaller ones similar to each other. Only campaigns of like size meet
+    at all. A pair stays if the users that it met on, plus all busier ones, would be enough.
     """
-    size = F.col("size")
-    held_back = F.floor(size * min_jaccard * _HELD_BACK)
+    size, place = F.col("size"), F.col("place")
     # Classes are a little wider than sizes may differ, so rounding cannot put a pair two classes apart.
     size_class = F.floor(F.log(size) / math.log(1.001 / min_jaccard)).alias("size_class")
+
+    def is_offered(needed_share: float) -> Column:
+        needed = size * needed_share * (1 - 1e-9)
+        return (place >= needed) | (place > needed * _HELD_BACK) & (F.col("rarity") >= -_BUSY_CAMPAIGNS)
+
     ordered = Sequences.of(members, ["campaign_id"], ["rarity", "user_id"]).with_columns(place=row_number())
-    campaign = F.struct(size, "campaign_id", held_back.alias("held")).alias("campaign")
-    quiet = materialize(ordered.rows.where(F.col("place") > held_back).select("user_id", size_class, campaign))
-    own_and_next = F.explode(F.array("size_class", F.col("size_class") + 1))
-    smaller = quiet.select("user_id", own_and_next.alias("size_class"), F.col("campaign").alias("small"))
-    larger = quiet.withColumnRenamed("campaign", "large")
+    quiet = materialize(ordered.rows.where(is_offered(min_jaccard)).select(*members.columns, place, size_class))
+    campaign, own_and_next = F.struct(size, "campaign_id"), F.explode(F.array("size_class", F.col("size_class") + 1))
+    smaller = quiet.where(is_offered(2 * min_jaccard / (1 + min_jaccard))).select(
+        "user_id", own_and_next.alias("size_class"), campaign.alias("small"), place.alias("small_place")
+    )
+    larger = quiet.select("user_id", "size_class", campaign.alias("large"), place)
     both_sizes = F.col("small.size") + F.col("large.size")
-    at_most = F.least(F.col("count") + F.col("large.held"), "small.size")
+    at_most = F.least("at_most", "small.size")
     return (
-        smaller.join(larger, ["user_id", "size_class"])
+        grid_join(smaller, larger, ["user_id", "size_class"])
         .where(F.col("small") < F.col("large"))
         .groupBy("small", "large")
-        .count()
+        .agg((F.count("*") + F.min(F.least("small_place", place)) - 1).alias("at_most"))
         .where(ratio(at_most, both_sizes - at_most) >= min_jaccard)
         .select(
             F.col("small.campaign_id").alias("smaller"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.measures import as_doubles, or_zero
 from clickloom.functions.times import floor_minutes
 from clickloom.operators.graph import both_ways, connected_components
+from clickloom.operators.pairs import grid_join
 from clickloom.operators.relational import top_per_group
 from clickloom.operators.reports import identified
 from clickloom.operators.sequences import Sequences, previous, running_sum
@@ -16,6 +17,8 @@ from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_table
 
 _OCCASION = ["campaign_id", "minute"]
+# The most users on an occasion whose pairs are listed.
+_SMALL_CROWD = 16
 
 
 def click_bursts(spark: SparkSession, data_dir: str, minutes: int = 10, min_clicks: int = 5) -> DataFrame:
@@ -77,29 +80,55 @@ def click_rings(spark: SparkSession, data_dir: str, min_campaigns: int = 3) -> D
 def rings(events: DataFrame, min_campaigns: int = 3) -> DataFrame:
     """Users are linked if they share a minute on ``min_campaigns`` campaigns; a ring is all that links connect.
 
-    An *occasion* is a campaign and a minute. Users with the very same shared occasions, such as
-    robots run by one script, form a *squad*. Its members are all linked with each other and with the
-    same outsiders, so one of them stands for the rest and their pairs are never listed.
+    An *occasion* is a campaign and a minute. Users with the very same crowded occasions, such as robots
+    run by one script, form a *squad*. Its members are all linked with each other and with the same other
+    squads, so those links are counted by multiplication. Pairs of users are listed on small occasions only.
     """
     visits = _shared_occasions(events)
-    members, squads = _squads(visits, min_campaigns)
-    leading = visits.withColumnRenamed("user_id", "squad").join(squads, "squad")
-    links = materialize(_linked_squads(materialize(leading), min_campaigns))
-
-    self_linked = squads.where(F.col("members") > 1).select("squad", F.col("squad").alias("same"))
-    components = connected_components(links.union(self_linked)).withColumnRenamed("node", "squad").join(squads, "squad")
-    ring_totals = materialize(
-        components.groupBy("component").agg(F.min("squad").alias("ring_id"), F.sum("members").alias("ring_size"))
+    crowded, small = visits.where(F.col("crowd") > _SMALL_CROWD), visits.where(F.col("crowd") <= _SMALL_CROWD)
+    members, squads = _squads(crowded, min_campaigns)
+    leading = materialize(crowded.withColumnRenamed("user_id", "squad").join(squads, "squad"))
+    squad_links = materialize(_linked_squads(leading, min_campaigns))
+    user_links = materialize(_linked_users(small, crowded, min_campaigns))
+
+    sizes = squads.select(F.col("squad").alias("neighbour"), "members")
+    met = both_ways(squad_links).join(sizes, "neighbour").select(F.col("node").alias("squad"), "members")
+    own = squads.select("squad", F.col("members") - 1)
+    per_squad = met.union(own).groupBy("squad").agg(F.sum("members").alias("linked_users"))
+    counted = members.join(materialize(per_squad), "squad").select("user_id", "linked_users")
+    listed = both_ways(user_links).select("node", F.lit(1))
+    degrees = counted.union(listed).groupBy("user_id").agg(F.sum("linked_users").alias("linked_users"))
+
+    links = squad_links.union(user_links).union(members.where(F.col("user_id") != F.col("squad")))
+    components = connected_components(links).withColumnRenamed("node", "user_id")
+    ring = F.min("user_id").alias("ring_id"), F.count("*").alias("ring_size")
+    ring_totals = components.groupBy("component").agg(*ring)
+    described = materialize(components.join(degrees, "user_id")).join(materialize(ring_totals), "component")
+    return described.select("user_id", "ring_id", "ring_size", "linked_users")
+
+
+def _linked_users(small: DataFrame, crowded: DataFrame, min_campaigns: int) -> DataFrame:
+    """The pairs of users that are linked, but would not be without their small occasions."""
+    weights = materialize(crowded.groupBy("user_id").count())
+    light = F.struct(or_zero("count").alias("crowded"), "user_id").alias("light")
+    present = materialize(small.join(weights, "user_id", "left").select(*_OCCASION, light))
+    met = materialize(
+        present.join(present.withColumnRenamed("light", "heavy"), _OCCASION)
+        .where(F.col("light") < F.col("heavy"))
+        .select("light.*", F.col("heavy.user_id").alias("other"), "campaign_id")
     )
-    outside = (
-        both_ways(links)
-        .join(squads.withColumnRenamed("squad", "neighbour"), "neighbour")
-        .groupBy(F.col("node").alias("squad"))
-        .agg(F.sum("members").alias("outsiders"))
+    pair = ["user_id", "other"]
+    in_crowds = (
+        met.where("crowded > 0")
+        .select(*pair)
+        .distinct()
+        .join(crowded, "user_id")
+        .join(crowded.select(F.col("user_id").alias("other"), *_OCCASION), ["other", *_OCCASION])
+        .select(*pair, "campaign_id", F.col("campaign_id").alias("crowded_campaign"))
     )
-    linked_users = (F.col("members") - 1 + or_zero("outsiders")).alias("linked_users")
-    described = components.join(outside, "squad", "left").join(ring_totals, "component")
-    return members.join(described, "digest").select("user_id", "ring_id", "ring_size", linked_users)
+    is_new = (F.count_distinct("campaign_id") >= min_campaigns) & (F.count_distinct("crowded_campaign") < min_campaigns)
+    both = met.select(*pair, "campaign_id").unionByName(in_crowds, allowMissingColumns=True)
+    return both.groupBy(*pair).agg(is_new.alias("is_new")).where("is_new").select(*pair)
 
 
 def _shared_occasions(events: DataFrame) -> DataFrame:
@@ -111,7 +140,10 @@ def _shared_occasions(events: DataFrame) -> DataFrame:
 
 
 def _squads(visits: DataFrame, min_campaigns: int) -> tuple[DataFrame, DataFrame]:
-    """Each user who could be linked with a 128-bit ``digest`` of their occasions, and one row per digest."""
+    """The ``squad`` of each user whose occasions could make a link, and one row per squad.
+
+    Equal sets of occasions are found by a 128-bit digest, and a squad is named after its first user.
+    """
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *_OCCASION)) for seed in (1, 2)))
     members = materialize(
         visits.groupBy("user_id")
@@ -122,10 +154,12 @@ def _squads(visits: DataFrame, min_campaigns: int) -> tuple[DataFrame, DataFrame
         )
         .where(F.col("campaigns") >= min_campaigns)
     )
-    squads = members.groupBy("digest").agg(
-        F.min("user_id").alias("squad"), F.count("*").alias("members"), F.max("occasions").alias("occasions")
+    squads = materialize(
+        members.groupBy("digest").agg(
+            F.min("user_id").alias("squad"), F.count("*").alias("members"), F.max("occasions").alias("occasions")
+        )
     )
-    return members.select("user_id", "digest"), materialize(squads)
+    return materialize(members.join(squads, "digest").select("user_id", "squad")), squads
 
 
 def _linked_squads(visits: DataFrame, min_campaigns: int) -> DataFrame:
@@ -144,7 +178,7 @@ def _linked_squads(visits: DataFrame, min_campaigns: int) -> DataFrame:
         )
     )
     candidates = (
-        present.join(present.withColumnRenamed("light", "heavy"), _OCCASION)
+        grid_join(present, present.withColumnRenamed("light", "heavy"), _OCCASION)
         .where(F.col("light") < F.col("heavy"))
         .select("light.squad", F.col("heavy.squad").alias("other"))
         .distinct()

@@ -11,6 +11,7 @@ from clickloom.session import side_by_side
 from clickloom.sources.scratch import materialize
 
 _STEPS_PER_PLAN = 5
+_PASSES_BY_ID = 2
 
 
 class Bipartite:
@@ -73,13 +74,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins whichever of
     itself and its neighbours has the lowest hash, and links inside a group vanish. Chains of any
-    length take a logarithmic number of passes, and a fully linked group takes one.
+    length take a logarithmic number of passes. The first passes go by the ids themselves instead, which
+    finishes at once the usual groups: those in which every node is linked to the first.
     """
     a, b = links.columns
     passes = []
     while not passes or not links.isEmpty():
-        seed = F.lit(len(passes))
-        lowest = F.least(*(F.struct(F.xxhash64(end, seed), F.col(end).alias("id")) for end in ("node", "neighbour")))
+        lowest = F.least(*(_precedence(end, len(passes)) for end in ("node", "neighbour")))
         leaders = materialize(both_ways(links).groupBy("node").agg(F.min(lowest)["id"].alias("leader")))
         links = materialize(_relabel(_relabel(links, a, leaders), b, leaders).where(F.col(a) != F.col(b)).distinct())
         passes.append(leaders)
@@ -89,6 +90,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return final.withColumnRenamed("leader", "component")
 
 
+def _precedence(node: str, pass_no: int) -> Column:
+    chance = F.xxhash64(node, F.lit(pass_no)) if pass_no >= _PASSES_BY_ID else F.lit(0)
+    return F.struct(chance.alias("chance"), F.col(node).alias("id"))
+
+
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     joined = rows.join(leaders.toDF(column, "new_label"), column, "left")
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)

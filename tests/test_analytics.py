@@ -101,3 +101,23 @@ def test_an_audience_is_widened_from_the_campaign_that_the_caller_names(spark, t
         (4, True, 0.7875),
         (5, False, 0.2125),
     ]
+
+
+def test_robots_in_every_campaign_do_not_pair_them_all(spark):
+    robots, own = F.sequence(F.lit(-6), F.lit(-1)), F.sequence(F.col("owner") * 4, F.col("owner") * 4 + 3)
+    campaigns = spark.range(30_000).select(F.col("id").alias("campaign_id"), F.greatest("id", F.lit(1)).alias("owner"))
+    events = campaigns.select("campaign_id", F.explode(F.concat(robots, own)).alias("user_id"))
+    assert rows_of(audiences.similar_audiences(events)) == [(0, 1, 10, 1.0)]
+
+
+def test_a_crowd_whose_members_all_differ_is_not_paired(spark):
+    robots, number = 30_000, F.col("id")
+    campaigns = F.array(F.lit(-1), F.lit(-2), F.lit(-3), number, (number + 1) % robots)
+    clicks = spark.range(robots).select(
+        number.alias("user_id"),
+        F.explode(campaigns).alias("campaign_id"),
+        moment(DECEMBER).alias("event_ts"),
+        F.lit(True).alias("was_clicked"),
+    )
+    described = fraud.rings(clicks).groupBy("ring_id", "ring_size", "linked_users").count()
+    assert rows_of(described) == [(0, robots, robots - 1, robots)]
