@@ -57,7 +57,8 @@ def scan_licenses(
         places = _phrase_places(F.col("words"), phrases).alias("places")
         scanned = keep(tokenised.select("doc_id", n_words, places, blocks.alias("blocks")))
 
-    found = _similarity_join(scanned.select("doc_id", F.inline("blocks")), spark.createDataFrame(pa.Table.from_pylist(index)))
+    prefixes = spark.createDataFrame(pa.Table.from_pylist(index))
+    found = _similarity_join(scanned.select("doc_id", F.inline("blocks")), prefixes)
     matches = F.sort_array(F.collect_set(F.struct("word", "label", "containment"))).alias("matches")
     both = scanned.drop("blocks").join(found.groupBy("doc_id").agg(matches), "doc_id", "left")
     best = F.coalesce(F.when(F.size("places") > 0, 1.0), F.array_max("matches.containment"), F.lit(0.0))
@@ -90,8 +91,8 @@ def _phrase_places(words: Column, phrases: Labelled) -> Column:
             return reduce(and_, (words[place + step] == word for step, word in enumerate(phrase)))
 
         tries = F.when(F.array_contains(words, phrase[-1]), F.size(words) - len(phrase) + 1).otherwise(0)
-        starts = F.filter(indices(tries), stands_at)
-        return F.transform(starts, lambda start: F.struct(start.cast("long").alias("word"), F.lit(label).alias("label")))
+        starts = F.filter(indices(tries), stands_at).cast("array<long>")
+        return F.transform(starts, lambda start: F.struct(start.alias("word"), F.lit(label).alias("label")))
 
     none = F.array().cast("array<struct<word: long, label: string>>")
     return F.concat(none, *(places(label, _words_of(text)) for label, text in phrases))

@@ -41,7 +41,8 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 20, rare_limit:
     texts = texts_of(docs)
     with workspace(docs.sparkSession) as keep:
         shared = materialize(_shared(materialize(_hashed_lines(texts))))
-        outlines = materialize(shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*_FIELDS))).alias("lines")))
+        in_order = F.sort_array(F.collect_list(F.struct(*_FIELDS)))
+        outlines = materialize(shared.groupBy("doc_id").agg(in_order.alias("lines")))
         pairs = with_both_sides(materialize(_overlapping(shared, rare_limit)), outlines, "lines")
         doomed = pairs.mapInArrow(partial(_aligned_lines, min_block_chars), "doc_id long, line_no int")
         removed = keep(doomed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
@@ -64,7 +65,11 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
     filled = F.filter(numbered, lambda line: line["content"] != "")
     return texts.select("doc_id", F.posexplode(filled).alias("rank", "line")).select(
-        "doc_id", "rank", "line.line_no", F.xxhash64("line.content").alias("hash"), F.length("line.content").alias("chars")
+        "doc_id",
+        "rank",
+        "line.line_no",
+        F.xxhash64("line.content").alias("hash"),
+        F.length("line.content").alias("chars"),
     )
 
 
@@ -86,7 +91,8 @@ def _overlapping(shared: DataFrame, rare_limit: int) -> DataFrame:
 def _aligned_lines(min_block_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc_ids, doomed = [], []
-        for doc_id, later, earlier in zip(batch["doc_id"].to_pylist(), *map(_outlines, batch.select(["lines", "other_lines"]))):
+        pairs = zip(batch["doc_id"].to_pylist(), _outlines(batch["lines"]), _outlines(batch["other_lines"]))
+        for doc_id, later, earlier in pairs:
             for block in _common_blocks(earlier, later):
                 if sum(later["chars"][place] for place in block) >= min_block_chars:
                     doc_ids += [doc_id] * len(block)

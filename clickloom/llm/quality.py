@@ -52,7 +52,8 @@ def judge_quality(docs: DataFrame, max_distance: float = 7.0, min_cohort: int =
         passed = counts.where(~F.col("base_failed"))
         sizes = materialize(passed.groupBy("cohort").agg((F.count("*") >= min_cohort).alias("stands_alone")))
         cohort = F.when(F.col("stands_alone"), F.col("cohort")).otherwise(language)
-        points = robust.with_estimates(passed, sizes).select(*_BASE, cohort.alias("cohort"), language.alias("all"), *coordinates)
+        cohorts = cohort.alias("cohort"), language.alias("all")
+        points = robust.with_estimates(passed, sizes).select(*_BASE, *cohorts, *coordinates)
         points = materialize(points.hint("rebalance"))
 
         in_both = points.withColumn("cohort", F.explode(F.array_distinct(F.array("cohort", "all"))))
@@ -113,6 +114,9 @@ def _repeats(entries: Column, value: Callable[[Column], Column]) -> Column:
     """The entries whose ``value``, by which they sort, another entry has too."""
 
     def like_a_neighbour(ordered: Column) -> Column:
-        return F.filter(ordered, lambda entry, i: value(entry).isin(value(F.get(ordered, i - 1)), value(F.get(ordered, i + 1))))
+        def at(place: Column) -> Column:
+            return value(F.get(ordered, place))
+
+        return F.filter(ordered, lambda entry, place: value(entry).isin(at(place - 1), at(place + 1)))
 
     return let(F.sort_array(entries), like_a_neighbour)

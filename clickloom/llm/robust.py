@@ -44,7 +44,8 @@ def fit(points: DataFrame, floors: Sequence[float], support: float = 0.75) -> Da
 
 def with_estimates(points: DataFrame, estimates: DataFrame) -> DataFrame:
     """Join on ``cohort``. Too many estimates to broadcast are shuffled, and Spark splits the large cohorts."""
-    return points.join(F.broadcast(estimates) if estimates.count() <= _MOST_BROADCAST_ESTIMATES else estimates, "cohort")
+    are_few = estimates.count() <= _MOST_BROADCAST_ESTIMATES
+    return points.join(F.broadcast(estimates) if are_few else estimates, "cohort")
 
 
 def squared_distance(size: int) -> Column:
@@ -65,8 +66,10 @@ def _starts(points: DataFrame, size: int) -> DataFrame:
         *(F.expr(f"avg(x{i} * x{j}) - avg(x{i}) * avg(x{j}) AS c{i}_{j}") for i, j in _pairs(size)),
     )
     # Rounding bounds the number of different values that an exact percentile has to count.
-    quartiles = by_cohort.agg(*(F.expr(f"percentile(rint(100 * x{i}) / 100, array(.25, .5, .75)) AS q{i}") for i in range(size)))
-    spreads = (f"pow((q{i}[2] - q{i}[0]) / {_QUARTILE_SPREAD}D, 2) * {int(i == j)} AS c{i}_{j}" for i, j in _pairs(size))
+    rounded = (F.rint(100 * F.col(f"x{i}")) / 100 for i in range(size))
+    quartiles = by_cohort.agg(*(F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, x in enumerate(rounded)))
+    variances = [f"pow((q{i}[2] - q{i}[0]) / {_QUARTILE_SPREAD}D, 2)" for i in range(size)]
+    spreads = (f"{variances[i] if i == j else '0D'} AS c{i}_{j}" for i, j in _pairs(size))
     central = quartiles.selectExpr("cohort", *(f"q{i}[1] AS m{i}" for i in range(size)), *spreads)
     both = plain.withColumn("start", F.lit("moments")).unionByName(central.withColumn("start", F.lit("medians")))
     return both.withColumn("earlier_log_det", F.lit(None).cast("double"))
@@ -75,7 +78,8 @@ def _starts(points: DataFrame, size: int) -> DataFrame:
 def _concentrate(points: DataFrame, estimates: DataFrame, size: int, support: float) -> DataFrame:
     """The moments of each cohort's nearest points. The bin in which the share ends counts in part."""
     keys = ["cohort", "start", "earlier_log_det"]
-    terms = {"n": "1"} | {f"s{i}": f"x{i}" for i in range(size)} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(size)}
+    terms = {"n": "1"} | {f"s{i}": f"x{i}" for i in range(size)}
+    terms |= {f"s{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(size)}
     distance_bin = F.floor(_BINS_PER_DOUBLING * F.log2(squared_distance(size) + 1e-6)).alias("bin")
     bins = (
         with_estimates(points, estimates.withColumnRenamed("log_det", "earlier_log_det"))

@@ -93,7 +93,8 @@ def remove_repeated_passages(
         lambda own, anchors: _suffixes(shape, buckets, splitters, own, anchors), PARCELS
     )
     with workspace(spark) as keep:
-        matches = keep(buckets.grouped(suffixes).applyInArrow(lambda own: _match_bucket(shape, splitters, own), _MATCHES))
+        by_range = buckets.grouped(suffixes)
+        matches = keep(by_range.applyInArrow(lambda own: _match_bucket(shape, splitters, own), _MATCHES))
 
     spans = buckets.deal(_across_boundaries(matches), lambda batches: map(buckets.by_document, map(pa.table, batches)))
     return dealt_texts.cogroup(spans).applyInArrow(lambda own, found: _cut_out(whole_characters, own, found), _RESULT)

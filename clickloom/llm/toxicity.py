@@ -65,7 +65,8 @@ def train(
         present = marks.where(F.col(verdict).isNotNull()).join(texts.select("doc_id"), "doc_id")
         drawn = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
         examples = _within_bytes(materialize(texts.join(F.broadcast(drawn), "doc_id")), max_example_bytes)
-        targets = (F.col(name) if name in given else F.col(verdict) & _mentions(seed_words[name]) for name in categories)
+        seeded = {name: F.col(verdict) & _mentions(seed_words[name]) for name in categories if name not in given}
+        targets = (seeded.get(name, F.col(name)) for name in categories)
         columns = (target.cast("double").alias(name) for name, target in zip(categories, targets))
         known = examples.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"), *columns)
         known = known.toArrow().sort_by("doc_id")
@@ -84,7 +85,8 @@ def score(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
     names = [f"p_{category}" for category in chain.links]
     schema = ", ".join(["doc_id long", *(f"`{name}` double" for name in names)])
     toxic = F.col(names[-1]) >= threshold
-    return texts_of(docs).mapInArrow(partial(_scores, chain, names), schema).withColumns({"toxic": toxic, "kept": ~toxic})
+    scored = texts_of(docs).mapInArrow(partial(_scores, chain, names), schema)
+    return scored.withColumns({"toxic": toxic, "kept": ~toxic})
 
 
 def _mentions(words: Sequence[str]) -> Column:

@@ -48,7 +48,7 @@ def frame(spark: SparkSession, texts: Mapping[int, str | None] | list[tuple]) ->
 
 def untidy(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:
     """The same documents, with repeated rows, rows without an id, null columns and columns of clashing names."""
-    rows = [(doc_id, text, None if doc_id % 2 else "en", None if doc_id % 3 else "web") for doc_id, text in texts.items()]
+    rows = [(n, text, None if n % 2 else "en", None if n % 3 else "web") for n, text in texts.items()]
     extra = [*rows[:3], (rows[0][0], None, None, None), (None, rows[0][1], "en", "web"), (None, None, None, None)]
     return frame(spark, rows + extra).withColumns({name: F.lit(7) for name in CLASHING})
 

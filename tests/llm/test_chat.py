@@ -11,7 +11,10 @@ from clickloom.llm.chat import DEFAULT_TEMPLATE, Template, format_conversations,
 from tests.llm.samples import ODD_TEXTS
 
 SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
-SHARED_END = Template((("user", "<|user|>", "<|end|>"), ("assistant", "<|assistant|>", "<|end|>")), ("<|as|>", "<|says|>", "<|end|>"))
+SHARED_END = Template(
+    roles=(("user", "<|user|>", "<|end|>"), ("assistant", "<|assistant|>", "<|end|>")),
+    other_role=("<|as|>", "<|says|>", "<|end|>"),
+)
 
 
 def turns(spark, rows):
@@ -21,7 +24,9 @@ def turns(spark, rows):
 def test_only_conflicting_content_is_escaped(spark):
     rows = [(1, 2, "assistant", "é </s>"), (1, 1, "user", r"a\b [x]"), (1, 0, "system", r"<\s>"), (1, 3, "tool", "4")]
     row = format_conversations(turns(spark, rows)).first()
-    assert row.formatted == r"<<SYS>> <\\s> <</SYS>>[INST] a\b [x] [/INST][REPLY] é <\/s> </s>[ROLE] tool [TEXT] 4 [/ROLE]"
+    assert row.formatted == (
+        r"<<SYS>> <\\s> <</SYS>>[INST] a\b [x] [/INST][REPLY] é <\/s> </s>[ROLE] tool [TEXT] 4 [/ROLE]"
+    )
     assert [row.formatted[span.start : span.start + span.length] for span in row.loss_spans] == [r"é <\/s>"]
 
 
@@ -49,7 +54,7 @@ def test_round_trip(spark, template):
 
 
 def test_ties_repeats_and_nulls(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 0, "user", "c")]
+    rows = [(1, None, "user", "last"), *((1, 0, "user", text) for text in "baa"), (None, 0, "user", "c")]
     [row] = read_back(format_conversations(turns(spark, rows))).collect()
     assert ([turn.text for turn in row.turns], row.loss_text) == (["a", "a", "b", "last"], "")
 

@@ -15,7 +15,8 @@ def expected_groups(texts):
 
 
 def test_report_matches_sql(spark, sample_dir):
-    assert assert_matches_sql(jobs.exact_duplicate_report(spark, sample_dir), corpus_sql("exact_duplicates"), sample_dir)
+    report = jobs.exact_duplicate_report(spark, sample_dir)
+    assert assert_matches_sql(report, corpus_sql("exact_duplicates"), sample_dir)
 
 
 def test_odd_rows_and_a_large_group(spark):
@@ -26,7 +27,8 @@ def test_odd_rows_and_a_large_group(spark):
 
 def test_chunk_hashes_add_up_to_the_hash_of_the_whole(spark):
     text = prose(4, 300)
-    whole = [sum(byte * pow(base, i, prime) for i, byte in enumerate(text.encode())) % prime for base, prime in POLYNOMIALS]
+    terms = list(enumerate(text.encode()))
+    whole = [sum(byte * pow(base, place, prime) for place, byte in terms) % prime for base, prime in POLYNOMIALS]
     for size in (7, 1 << 16):
         found = fingerprints(frame(spark, {1: text}), size, POLYNOMIALS).first().fingerprint
         assert list(found) == [len(text.encode()), *whole]

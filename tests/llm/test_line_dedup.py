@@ -53,7 +53,8 @@ def test_odd_rows_and_a_line_that_is_everywhere(spark):
 
 
 def test_report_removes_repeated_lines_only_and_nearly_all_long_ones(spark, sample_dir):
-    result, seen, outcomes = by_id(jobs.common_block_report(spark, sample_dir), "removed_lines", "text"), set(), Counter()
+    result = by_id(jobs.common_block_report(spark, sample_dir), "removed_lines", "text")
+    seen, outcomes = set(), Counter()
     for doc_id, text in sorted(stored_texts(sample_dir).items()):
         lines, (removed, rest) = text.split("\n"), result[doc_id]
         assert rest == "\n".join(line for place, line in enumerate(lines) if place not in removed)

@@ -101,7 +101,8 @@ def test_plan_stays_small_for_billions_of_items():
 def test_report(spark, sample_dir):
     rows = jobs.packing_report(spark, sample_dir).collect()
     expected = expected_pieces(stored_texts(sample_dir), 2048)
-    assert sorted(row[:5] for row in rows) == [(*key, *own[:2], zlib.crc32(own[2])) for key, own in sorted(expected.items())]
+    digested = [(*key, start, length, zlib.crc32(ids)) for key, (start, length, ids) in expected.items()]
+    assert sorted(row[:5] for row in rows) == sorted(digested)
     lengths = sequence_lengths(rows, 2048)
     assert len(lengths) <= 1.005 * math.ceil(sum(lengths) / 2048)
 

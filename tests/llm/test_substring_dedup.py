@@ -50,7 +50,8 @@ def test_report_matches_brute_force(spark, sample_dir):
 def test_odd_rows_and_a_passage_that_spans_buckets(spark):
     passage, chance = prose(5, 14), random.Random(0)
     texts = ODD_TEXTS | {9: prose(2, 8000), 10: prose(2, 500), 20: "z" * 49, 21: "z" * 49, 22: "y" * 50, 23: "y" * 50}
-    texts |= {n: prose(n, 2) + passage[chance.randrange(30) : -chance.randrange(1, 30)] + prose(-n, 2) for n in range(100, 1100)}
+    for n in range(100, 1100):
+        texts[n] = prose(n, 2) + passage[chance.randrange(30) : -chance.randrange(1, 30)] + prose(-n, 2)
     result = remove_repeated_passages(untidy(spark, texts), bucket_bytes=10_000)
     assert by_id(result, "n_bytes", "spans", "kept") == brute_force(texts, 50)
 

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from clickloom.llm import jobs, toxicity
 from clickloom.llm.classifier_chain import Features, fit_chain
@@ -13,7 +12,7 @@ def chain(spark, large_dir):
 
 
 def test_held_out_accuracy(spark, large_dir, chain):
-    held_out = jobs.read(spark, large_dir, "labels").where("doc_id % 4 = 0").select("doc_id", F.expr("toxic = 1 AS truth"))
+    held_out = jobs.read(spark, large_dir, "labels").where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     judged = toxicity.score(jobs.read(spark, large_dir), chain).join(held_out, "doc_id")
     counts = {(truth, found): count for truth, found, count in judged.groupBy("truth", "toxic").count().collect()}
     assert counts[True, True] > 9 * counts.get((False, True), 0)
@@ -23,7 +22,8 @@ def test_held_out_accuracy(spark, large_dir, chain):
 def test_odd_rows_and_categories(spark, chain):
     # The abuse is made up for the test.
     abusive = {20: f"{prose(1, 60)} You IDIOT, you stupid moron.", 21: f"{prose(1, 60)} Worthless scum and trash!"}
-    result = by_id(toxicity.score(untidy(spark, ODD_TEXTS | abusive), chain), "kept", "p_insult", "p_contempt", "p_threat")
+    scored = toxicity.score(untidy(spark, ODD_TEXTS | abusive), chain)
+    result = by_id(scored, "kept", "p_insult", "p_contempt", "p_threat")
     assert {doc_id: row[0] for doc_id, row in result.items()} == dict.fromkeys(ODD_TEXTS, True) | {20: False, 21: False}
     assert result[20][1] > 0.5 > result[20][2] and result[21][2] > 0.5 > result[21][1]
     assert result[20][3] == 0
@@ -45,7 +45,7 @@ def test_later_links_use_earlier_ones_and_noise_does_not_leak():
 
 def test_categories_from_label_columns_within_the_bounds(spark):
     texts = {n: f"{prose(n, 30)} {'zork' if n % 4 == 0 else ''}" for n in range(200)}
-    labels = spark.range(200).selectExpr("id AS doc_id", "id % 4 = 0 AS rude", "if(id = 1, NULL, int(id % 4 = 0)) AS bad")
+    labels = spark.sql("SELECT id AS doc_id, id % 4 = 0 AS rude, if(id = 1, NULL, int(rude)) AS bad FROM range(200)")
     docs = frame(spark, texts)
     chain = toxicity.train(docs, labels.union(labels), ("rude", "bad"), max_examples=150, max_example_bytes=20_000)
     assert by_id(toxicity.score(docs, chain), "toxic") == {n: (n % 4 == 0,) for n in texts}
