@@ -1,7 +1,8 @@
 """Score documents for kinds of toxicity with a classifier chain learned from labelled examples.
 
 The chain is fitted on a bounded sample and is a few thousand numbers. Scoring is one pass over whole
-texts, without a shuffle. Features are words and their stems, weighted by their share of the text.
+texts, without a shuffle. Features are words and their stems, weighted by their share of the text. A
+long document is scored passage by passage, so that pages of harmless text cannot dilute an abusive one.
 """
 
 import re
@@ -33,6 +34,7 @@ SEED_WORDS = {
 _TERM_BITS = 22
 _STEM_BYTES = (4, 6)
 _TYPICAL_WORDS = 100
+_PASSAGE_WORDS = 500
 
 
 def train(
@@ -77,9 +79,9 @@ def train(
 def score(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
     """One row per document: ``doc_id``, a ``p_<category>`` for each link, and whether it is ``toxic`` or ``kept``.
 
-    A document is toxic if the last probability reaches ``threshold``. A null or empty text has no
-    words and is always kept. Null and repeated ids are read as in :func:`~clickloom.llm.corpus.documents`,
-    other columns are ignored, and no documents give no rows.
+    Each probability is that of the document's worst passage, and it is toxic if the last one reaches
+    ``threshold``. A null or empty text has no words and is always kept. Null and repeated ids are read as in
+    :func:`~clickloom.llm.corpus.documents`, other columns are ignored, and no documents give no rows.
     """
     ship_package(docs.sparkSession)
     names = [f"p_{category}" for category in chain.links]
@@ -104,15 +106,18 @@ def _within_bytes(examples: DataFrame, budget: int) -> DataFrame:
     return examples.join(F.broadcast(ids), "doc_id")
 
 
-def _featured(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Features]]:
+def _lower_case(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
     lowered = (pa.record_batch({"doc_id": batch["doc_id"], "text": pc.utf8_lower(batch["text"])}) for batch in batches)
-    return ((texts.doc_ids, _features(texts)) for texts in arrays.in_blocks(lowered))
+    return arrays.in_blocks(lowered)
 
 
-def _features(texts: Texts) -> Features:
-    """For each document and hashed term, the square root of its occurrences per hundred words, at most 1."""
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return texts.words((texts.data - ord("a") < 26) | (texts.data - ord("0") < 10) | (texts.data >= 0x80))
+
+
+def _features(texts: Texts, starts: np.ndarray, lengths: np.ndarray, n_words: np.ndarray) -> Features:
+    """For each run of ``n_words`` and hashed term, the square root of its occurrences per hundred words, at most 1."""
     data = texts.data
-    starts, lengths, n_words = texts.words((data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80))
     owner, leading = arrays.owners(n_words), arrays.eight_bytes(data)[starts]
     found = [(owner, arrays.hash_spans(data, starts, lengths))]
     for size in _STEM_BYTES:
@@ -122,16 +127,17 @@ def _features(texts: Texts) -> Features:
     keys, counts = np.unique(keys, return_counts=True)
     rows, terms = (keys >> _TERM_BITS).astype(np.int32), (keys & (1 << _TERM_BITS) - 1).astype(np.int32)
     share = counts * (_TYPICAL_WORDS / np.maximum(n_words, 1))[rows]
-    return Features(len(texts), rows, terms, np.sqrt(np.minimum(share, 1), dtype=np.float32))
+    return Features(len(n_words), rows, terms, np.sqrt(np.minimum(share, 1), dtype=np.float32))
 
 
 def _collected(examples: DataFrame) -> Features:
     """The features of the bounded sample, computed by Spark, in the order of the ids."""
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, (count, rows, terms, values) in _featured(batches):
+        for texts in _lower_case(batches):
+            count, rows, terms, values = _features(texts, *_words(texts))
             sizes = np.bincount(rows, minlength=count)
-            yield pa.record_batch([doc_ids, arrays.blobs(terms, sizes), arrays.blobs(values, sizes)], names)
+            yield pa.record_batch([texts.doc_ids, arrays.blobs(terms, sizes), arrays.blobs(values, sizes)], names)
 
     names = ["doc_id", "terms", "values"]
     table = examples.mapInArrow(packed, "doc_id long, terms binary, values binary").toArrow().sort_by("doc_id")
@@ -141,6 +147,11 @@ def _collected(examples: DataFrame) -> Features:
 
 
 def _scores(chain: Chain, names: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for doc_ids, features in _featured(batches):
-        has_words = np.bincount(features.rows, minlength=features.count) > 0
-        yield pa.record_batch([doc_ids, *(chain.predict(features).T * has_words)], ["doc_id", *names])
+    for texts in _lower_case(batches):
+        starts, lengths, n_words = _words(texts)
+        passages = n_words // _PASSAGE_WORDS + 1
+        owner = arrays.owners(passages)
+        even_shares = (n_words[owner] + arrays.ranges(0, passages)) // passages[owner]
+        probabilities = chain.predict(_features(texts, starts, lengths, even_shares))
+        worst = np.maximum.reduceat(probabilities, arrays.offsets_of(passages)[:-1])
+        yield pa.record_batch([texts.doc_ids, *(worst.T * (n_words > 0))], ["doc_id", *names])

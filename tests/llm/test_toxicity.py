@@ -29,6 +29,12 @@ def test_odd_rows_and_categories(spark, chain):
     assert result[20][3] == 0
 
 
+def test_an_abusive_end_is_not_diluted_by_a_long_text(spark, chain):
+    # The abuse is made up for the test.
+    texts = {1: prose(1, 30_000), 2: f"{prose(1, 30_000)} Stupid idiot, pathetic loser, worthless scum."}
+    assert by_id(toxicity.score(frame(spark, texts), chain), "toxic") == {1: (False,), 2: (True,)}
+
+
 def test_later_links_use_earlier_ones_and_noise_does_not_leak():
     chance = np.random.default_rng(0)
     holds = chance.random((600, 400)) < 0.03
