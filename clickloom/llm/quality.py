@@ -33,7 +33,7 @@ _COORDINATES = {
 _BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
-def judge_quality(docs: DataFrame, max_distance: float = 7.0, min_cohort: int = 30, support: float = 0.75) -> DataFrame:
+def judge_quality(docs: DataFrame, max_distance: float = 9.0, min_cohort: int = 30, support: float = 0.75) -> DataFrame:
     """One row per document: its counts, ``base_failed``, its robust ``distance`` and whether it is ``kept``.
 
     A document fails the base rules with fewer than 50 words, or with over half of them in repeated
