@@ -21,7 +21,7 @@ from clickloom.sources.scratch import materialize
 
 _BINS_PER_DOUBLING = 16
 _MOST_STEPS = 12
-_SETTLED_GAIN = 0.02
+_SETTLED_GAIN = 0.03
 _MOST_BROADCAST_ESTIMATES = 100_000
 _QUARTILE_SPREAD = 1.349
 
@@ -32,9 +32,11 @@ def fit(points: DataFrame, floors: Sequence[float], support: float = 0.75) -> Da
     ``floors`` holds the least standard deviation of each coordinate, and ``support`` is the share of a
     cohort that the estimate rests on. Use it with :func:`with_estimates` and :func:`squared_distance`.
     """
-    estimates = materialize(_factored(_starts(points, len(floors)), floors))
+    # A start is not the covariance of any subset, so its determinant says nothing.
+    unknown = dict.fromkeys(("log_det", "gain"), F.lit(math.inf))
+    estimates = materialize(_factored(_starts(points, len(floors)), floors).withColumns(unknown))
+    moving = F.col("gain") > _SETTLED_GAIN
     for _ in range(_MOST_STEPS):
-        moving = F.col("gain").isNull() | (F.abs("gain") > _SETTLED_GAIN)
         if estimates.where(moving).isEmpty():
             break
         stepped = _factored(_concentrate(points, estimates.where(moving), len(floors), support), floors)
