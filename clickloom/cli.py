@@ -9,6 +9,7 @@ import tempfile
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
+from types import ModuleType
 
 from clickloom import analytics, models, plans
 from clickloom.session import build_session
@@ -23,8 +24,8 @@ _READERS = {
 }
 
 
-def jobs() -> dict[str, Callable]:
-    """Every public function of the job modules whose first parameter is the Spark session."""
+def jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable]:
+    """Every public function of ``modules``, by default all job modules, whose first parameter is the session."""
     batch_modules = (
         importlib.import_module(found.name)
         for package in (plans, analytics, models)
@@ -32,7 +33,7 @@ def jobs() -> dict[str, Callable]:
     )
     return {
         name: function
-        for module in (*batch_modules, ingest, metrics, alerts, users)
+        for module in modules or (*batch_modules, ingest, metrics, alerts, users)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -41,13 +42,13 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickloom", description=__doc__)
     parser.add_argument("--master", help="a Spark master URL, unless spark-submit gives one")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder instead")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -60,11 +61,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, master, show, output = (arguments.pop(key) for key in ("job", "master", "show", "output"))
     use_in_local_mode(tempfile.gettempdir())
-    result = jobs()[name](build_session(master), **arguments)
+    result = jobs(modules)[name](build_session(master), **arguments)
     if result is None:
         return
     if output:
