@@ -4,7 +4,7 @@ Candidate pairs are never listed, since a group of near copies has quadratically
 
 1. Documents with equal shingle sets are represented by the first of them.
 2. Documents that agree in a band of their signatures share a bucket. All buckets with the same first
-   document make one *cell*, so a document's set travels to a few cells rather than to every band.
+   document make one *cell*, so a document's text travels to a few cells rather than to every band.
 3. A task verifies a bounded block of a cell on the full sets, and its union-find returns one link a
    document at most. The links of all blocks are then merged into components.
 4. What remains is to compare the blocks of a crowded cell with each other. Its largest component
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm import arrays, superminhash
+from clickloom.llm.arrays import Texts
 from clickloom.llm.corpus import texts_of, workspace
 from clickloom.llm.expressions import indices
 from clickloom.llm.workers import ship_package
@@ -31,6 +32,8 @@ from clickloom.operators.bloom import possibly_in
 from clickloom.operators.graph import connected_components
 from clickloom.sources.scratch import materialize
 
+_SKETCHES = "doc_id long, n_shingles long, digest binary, keys array<long>"
+_SETS = "doc_id long, shingles array<long>"
 _SIGNATURE_SLOTS = 256
 _MISS_CHANCE = 2e-7
 _SHINGLES_PER_SEAT = 1024
@@ -54,22 +57,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     ship_package(docs.sparkSession)
     texts = texts_of(docs)
     sketch = partial(_sketches, shingle_words, *banding(percent / 100))
+    verified = partial(_verified, texts, shingle_words, percent)
     with workspace(docs.sparkSession) as keep:
-        sketches = materialize(texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, keys array<long>"))
+        sketches = materialize(texts.mapInArrow(sketch, _SKETCHES))
         twins = materialize(_with_first(sketches.where("n_shingles > 0"), "digest").select("doc_id", "first"))
         members = materialize(_cells(sketches, twins))
-        shingled = possibly_in(texts, members, ["doc_id"])
-        sets = materialize(shingled.mapInArrow(partial(_sets, shingle_words), "doc_id long, shingles array<long>"))
-
         blocks = materialize(members.groupBy("cell").agg(_blocks(F.lit(True), block_size).alias("blocks")))
         members = materialize(members.join(blocks, "cell"))
-        links = _verified(_within_blocks(members), sets, percent).union(twins.where("doc_id != first"))
+        links = verified(_within_blocks(members)).union(twins.where("doc_id != first"))
         labels = connected_components(materialize(links)).toDF("doc_id", "label")
 
         crowded = members.where("blocks > 1")
         if not crowded.isEmpty():
-            tiles = _across_blocks(_unsettled(_labelled(crowded, labels), sets, percent), block_size)
-            labels = _merged(labels, materialize(_verified(tiles, sets, percent)))
+            crowded = _unsettled(_labelled(crowded, labels), texts, shingle_words, percent)
+        if not crowded.isEmpty():
+            labels = _merged(labels, materialize(verified(_across_blocks(crowded, block_size))))
 
         firsts = materialize(labels.groupBy("label").agg(F.min("doc_id").alias("first")))
         grouped = sketches.select("doc_id", "n_shingles").join(labels.join(firsts, "label"), "doc_id", "left")
@@ -133,9 +135,10 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(rows.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
 
 
-def _unsettled(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _unsettled(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The members of which other components hold ``percent`` of the shingles. No others can have a new link."""
-    involved = sets.join(members.select("doc_id", "label").distinct(), "doc_id")
+    sets = possibly_in(texts, members, ["doc_id"]).mapInArrow(partial(_sets, width), _SETS)
+    involved = materialize(sets.join(members.select("doc_id", "label").distinct(), "doc_id"))
     held = involved.select("doc_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
     counts = held.join(materialize(spread.where("is_shared")), "shingle").groupBy("doc_id", "size").count()
@@ -159,16 +162,16 @@ def _across_blocks(members: DataFrame, block_size: int) -> DataFrame:
     return members.join(materialize(counts), "cell").select("cell", "doc_id", "label", F.explode(tiles).alias("tile"))
 
 
-def _verified(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the labels of similar documents that share a tile."""
-    grouped = tiles.join(sets, "doc_id").groupBy("cell", "tile")
-    return grouped.applyInArrow(lambda tile: _verify_tile(percent, tile), "label long, root long").distinct()
+def _verified(texts: DataFrame, width: int, percent: int, tiles: DataFrame) -> DataFrame:
+    """Links between the labels of similar documents that share a tile. Texts are smaller to shuffle than sets."""
+    grouped = tiles.join(possibly_in(texts, tiles, ["doc_id"]), "doc_id").groupBy("cell", "tile")
+    return grouped.applyInArrow(lambda tile: _verify_tile(width, percent, tile), "label long, root long")
 
 
-def _verify_tile(percent: int, tile: pa.Table) -> pa.Table:
-    sets = tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    common = _intersection_sizes(sets.flatten().to_numpy(), sizes)
+def _verify_tile(width: int, percent: int, tile: pa.Table) -> pa.Table:
+    sets = superminhash.shingle_sets(Texts.of(tile), width)
+    sizes = np.array([len(hashes) for hashes in sets])
+    common = _intersection_sizes(np.concatenate(sets), sizes)
     left, right = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes - common))
     labels, node = np.unique(tile["label"].to_numpy(), return_inverse=True)
     roots = labels[union_find(len(labels), node[left], node[right])]
@@ -204,6 +207,8 @@ def union_find(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels of documents once ``links`` between labels are added. A document without one was its own."""
+    if links.isEmpty():
+        return labels
     merges = connected_components(links).toDF("label", "merged")
     newcomers = merges.select(F.col("label").alias("doc_id"), "label").join(labels, "doc_id", "left_anti")
     relabelled = labels.unionByName(newcomers).join(merges, "label", "left")
