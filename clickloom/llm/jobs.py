@@ -35,8 +35,7 @@ def packing_report(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
 
 def sentence_piece_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    decoded = sentence_pieces.decode(sentence_pieces.encode(read(spark, data_dir), model_path), model_path)
-    return decoded.select(
+    return sentence_pieces.encode(read(spark, data_dir), model_path, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),

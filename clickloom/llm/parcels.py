@@ -23,6 +23,7 @@ TEXTS = pa.schema([("doc_id", pa.int64()), ("text", pa.large_binary())])
 _PARCELS = pa.schema([("bucket", pa.int32()), ("parcel", pa.binary())])
 _SMALLEST_BUCKET_BYTES = 1 << 18
 _BUFFER_BYTES = 1 << 24
+_ZSTD_LEVEL = 5
 
 
 @dataclass(frozen=True)
@@ -108,10 +109,10 @@ def _buffered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
 
 def _seal(records: pa.Table) -> bytes:
     encodings = {field.name: "DELTA_BINARY_PACKED" for field in records.schema if pa.types.is_integer(field.type)}
-    encodings |= {field.name: "DELTA_LENGTH_BYTE_ARRAY" for field in records.schema if field.type == pa.large_binary()}
+    encodings |= {field.name: "DELTA_BYTE_ARRAY" for field in records.schema if field.type == pa.large_binary()}
     sink = pa.BufferOutputStream()
     bare = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
-    pq.write_table(records, sink, compression="zstd", column_encoding=encodings, **bare)
+    pq.write_table(records, sink, compression="zstd", compression_level=_ZSTD_LEVEL, column_encoding=encodings, **bare)
     return sink.getvalue().to_pybytes()
 
 

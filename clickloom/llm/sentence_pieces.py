@@ -15,6 +15,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +37,12 @@ _CHUNKS_AT_ONCE = 1 << 14
 _ROWS_PER_BATCH = 512
 
 
-def encode(docs: DataFrame, model_path: str | None = None, bucket_bytes: int = 1 << 24) -> DataFrame:
+def encode(
+    docs: DataFrame, model_path: str | None = None, round_trip: bool = False, bucket_bytes: int = 1 << 24
+) -> DataFrame:
     """Each document's ``doc_id`` and token ``ids``, as the library gives them without begin and end ids.
 
+    ``round_trip`` adds the ``text`` that they decode to, which spares :func:`decode` a worker of its own.
     Null and empty texts have no ids. Null and repeated document ids are read as in
     :func:`~clickloom.llm.corpus.documents`, other columns are ignored, and no documents give no rows.
     A task handles about ``bucket_bytes`` of text, or one document if that is longer. A model whose
@@ -53,7 +57,13 @@ def encode(docs: DataFrame, model_path: str | None = None, bucket_bytes: int = 1
     marked = buckets.deal(texts, partial(_marked_texts, model, buckets))
     requests = buckets.grouped(marked.applyInArrow(lambda own: _list_chunks(buckets, own), PARCELS))
     answers = buckets.grouped(requests.applyInArrow(lambda own: _segment_chunks(model, buckets, own), PARCELS))
-    return marked.cogroup(answers).applyInArrow(_put_in_place, "doc_id long, ids array<int>")
+
+    def finish(own: pa.Table, answered: pa.Table) -> pa.Table:
+        rows = _put_in_place(own, answered)
+        rows = rows.append_column("text", _decoded(model, rows["ids"])) if round_trip else rows
+        return pa.Table.from_batches(rows.to_batches(_ROWS_PER_BATCH))
+
+    return marked.cogroup(answers).applyInArrow(finish, "doc_id long, ids array<int>" + ", text string" * round_trip)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -63,9 +73,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        processor = _processor(model.value)
-        rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in ids)
-        return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
+        return _decoded(model, ids)
 
     return encoded.withColumn("text", decoded("ids"))
 
@@ -75,6 +83,12 @@ def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
+def _decoded(model: Broadcast, ids: pa.Array | pa.ChunkedArray) -> pa.Array:
+    processor = _processor(model.value)
+    rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in ids)
+    return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
+
+
 def _require_separate_words(processor: SentencePieceProcessor) -> None:
     if processor.normalize("a b") != f"{MARKER}a{MARKER}b":
         raise ValueError("the model must put a marker in front of every word")
@@ -93,14 +107,14 @@ def _marked_texts(model: Broadcast, buckets: Buckets, batches: Iterable[pa.Recor
 
 
 def _chunked(parcels: pa.Table) -> tuple[np.ndarray, Chunks]:
-    """The documents of a bucket, sorted so that their chunks get the same numbers every time."""
-    texts = Texts.of(unpack(parcels, TEXTS).sort_by("doc_id"))
+    texts = Texts.of(unpack(parcels, TEXTS))
     is_marker = texts.data == ord(" ")
     return texts.doc_ids, texts.cut(is_marker & arrays.changes(is_marker))
 
 
 def _list_chunks(buckets: Buckets, parcels: pa.Table) -> pa.Table:
-    distinct = _chunked(parcels)[1].distinct
+    """Number a bucket's chunks in sorted order, which is the same in every attempt and compresses well."""
+    distinct = _chunked(parcels)[1].distinct.sort()
     numbers = np.arange(len(distinct), dtype=np.int32)
     data, offsets = arrays.flat_bytes(distinct)
     bucket = buckets.of(arrays.hash_spans(data, offsets[:-1], np.diff(offsets)))
@@ -123,5 +137,6 @@ def _segment_chunks(model: Broadcast, buckets: Buckets, parcels: pa.Table) -> pa
 
 def _put_in_place(texts: pa.Table, answers: pa.Table) -> pa.Table:
     doc_ids, chunks = _chunked(texts)
-    ids = chunks.spell(unpack(answers, _ANSWERS).sort_by("number")["ids"].combine_chunks())
-    return pa.Table.from_batches(pa.table({"doc_id": doc_ids, "ids": ids}).to_batches(_ROWS_PER_BATCH))
+    in_sorted_order = unpack(answers, _ANSWERS).sort_by("number")["ids"].combine_chunks()
+    ids = chunks.spell(in_sorted_order.take(pc.rank(chunks.distinct).to_numpy() - 1))
+    return pa.table({"doc_id": doc_ids, "ids": ids})
