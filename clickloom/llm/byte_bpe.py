@@ -12,8 +12,8 @@ from clickloom.llm.arrays import Texts
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMORY_BYTES = 1 << 27
-_ENTRY_OVERHEAD_BYTES = 110
+_REMEMBERED_CHUNKS = 600_000
+_LONGEST_REMEMBERED = 32
 _CHUNKS_AT_ONCE = 1 << 12
 
 
@@ -30,7 +30,6 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: Texts) -> pa.ListArray:
         chunks = texts.cut(_word_ends(texts.data) if self._by_word else np.zeros(len(texts.data), bool))
@@ -48,10 +47,11 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast([chunk.decode() for chunk in chunks], add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
         packed = arrays.blobs(ids.values.to_numpy(), np.diff(ids.offsets)).to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._known.update(zip(chunks, packed))
-        self._known_bytes += sum(map(len, chunks)) + ids.nbytes + _ENTRY_OVERHEAD_BYTES * len(chunks)
+        if len(self._known) > _REMEMBERED_CHUNKS:
+            # Frequent words are met early, so it is the latest ones that make room.
+            for _ in range(_REMEMBERED_CHUNKS // 4):
+                self._known.popitem()
+        self._known.update(entry for entry in zip(chunks, packed) if len(entry[0]) <= _LONGEST_REMEMBERED)
         return packed
 
 
