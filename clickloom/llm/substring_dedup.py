@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm import arrays
@@ -30,11 +30,13 @@ from clickloom.llm.corpus import texts_of, total_bytes, workspace
 from clickloom.llm.parcels import PARCELS, TEXTS, Buckets, unpack
 from clickloom.llm.suffix_sort import longest_shared_prefix, multikey_quicksort
 from clickloom.llm.workers import ship_package
+from clickloom.sources.scratch import materialize
 
 # The windows that start at ``start`` and the next ``windows`` - 1 bytes have their anchor at ``start + lead``.
 _ANCHORS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("lead", pa.int16()), ("windows", pa.int16())])
 _SEEDED = _ANCHORS.append(pa.field("seed", pa.int32()))
 _MATCHES = "doc_id long, start int, end int, boundary_window binary"
+_SPAN = ("doc_id", "start", "end")
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 _LONGEST_SEED = 24
@@ -95,8 +97,9 @@ def remove_repeated_passages(
     with workspace(spark) as keep:
         by_range = buckets.grouped(suffixes)
         matches = keep(by_range.applyInArrow(lambda own: _match_bucket(shape, splitters, own), _MATCHES))
+        removed = matches.where("boundary_window IS NULL").select(*_SPAN).union(keep(_across_boundaries(matches)))
 
-    spans = buckets.deal(_across_boundaries(matches), lambda batches: map(buckets.by_document, map(pa.table, batches)))
+    spans = buckets.deal(removed, lambda batches: map(buckets.by_document, map(pa.table, batches)))
     return dealt_texts.cogroup(spans).applyInArrow(lambda own, found: _cut_out(whole_characters, own, found), _RESULT)
 
 
@@ -254,11 +257,10 @@ def _matches(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray, windows: np
 
 
 def _across_boundaries(matches: DataFrame) -> DataFrame:
-    """All spans to remove. Each bucket has put forward at most one document for a boundary window."""
-    window = F.col("boundary_window")
-    unsure = matches.where(window.isNotNull()).withColumn("first", F.min("doc_id").over(Window.partitionBy(window)))
-    later = unsure.where(F.col("doc_id") > F.col("first")).drop("first")
-    return matches.where(window.isNull()).unionByName(later).drop("boundary_window")
+    """The spans of the windows that came first in their own bucket, but not among all buckets."""
+    unsure = matches.where("boundary_window IS NOT NULL")
+    firsts = materialize(unsure.groupBy("boundary_window").agg(F.min("doc_id").alias("first")))
+    return unsure.join(firsts, "boundary_window").where("doc_id > first").select(*_SPAN)
 
 
 def _cut_out(whole_characters: bool, texts: pa.Table, spans: pa.Table) -> pa.Table:
