@@ -26,9 +26,15 @@ class Features(NamedTuple):
     values: np.ndarray
 
     def only(self, terms: np.ndarray) -> "Features":
-        found = np.flatnonzero(np.isin(self.terms, terms, kind="table"))
+        wanted = np.zeros(max(self.terms.max(initial=0), terms.max(initial=0)) + 1, bool)
+        wanted[terms] = True
+        found = wanted[self.terms]
         return Features(self.count, self.rows[found], self.terms[found], self.values[found])
 
+    def holders(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted terms of the chosen rows, and how many of those rows hold each."""
+        return np.unique(self.terms[chosen[self.rows]], return_counts=True)
+
 
 @dataclass(frozen=True)
 class Link:
@@ -66,8 +72,8 @@ def fit_chain(features: Features, labels: dict[str, np.ndarray], folds: np.ndarr
     links, held_out = {}, np.zeros((features.count, len(labels)))
     for place, (category, label) in enumerate(labels.items()):
         earlier = held_out[:, :place]
-        in_positives = np.bincount(features.terms[label[features.rows] == 1])
-        useful = features.only(np.flatnonzero(in_positives > 1))
+        terms, hits = features.holders(label == 1)
+        useful = features.only(terms[hits > 1])
         for fold in np.unique(folds):
             link = _fit_link(useful, earlier, np.where(folds == fold, np.nan, label))
             held_out[folds == fold, place] = link.predict(useful, earlier)[folds == fold]
@@ -110,9 +116,9 @@ def _fit_link(features: Features, earlier: np.ndarray, label: np.ndarray) -> Lin
 
 def _telling_terms(features: Features, known: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The terms most over-represented in positive examples, and the likelihood-ratio statistic of each."""
-    positives = np.bincount(features.terms[target[features.rows]])
-    terms = np.flatnonzero(positives > 1)
-    hits, seen = positives[terms], np.bincount(features.terms[known[features.rows]])[terms]
+    (terms, hits), (all_terms, all_holders) = features.holders(target), features.holders(known)
+    terms, hits = terms[hits > 1], hits[hits > 1]
+    seen = all_holders[np.searchsorted(all_terms, terms)]
     rate, misses = (target.sum() + 0.5) / (known.sum() + 1), seen - hits
     evidence = 2 * (hits * np.log(hits / (seen * rate)) + misses * np.log(np.maximum(misses, 1) / (seen * (1 - rate))))
     evidence[hits < seen * rate] = 0

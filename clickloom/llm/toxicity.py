@@ -43,7 +43,7 @@ def train(
     categories: Sequence[str] = CATEGORIES,
     seed_words: Mapping[str, Sequence[str]] = SEED_WORDS,
     max_examples: int = 10_000,
-    max_example_bytes: int = 1 << 25,
+    max_example_bytes: int = 1 << 24,
     folds: int = 3,
 ) -> Chain:
     """Fit a chain that predicts the ``categories`` in order; the last is the overall verdict.
@@ -142,7 +142,7 @@ def _collected(examples: DataFrame) -> Features:
     names = ["doc_id", "terms", "values"]
     table = examples.mapInArrow(packed, "doc_id long, terms binary, values binary").toArrow().sort_by("doc_id")
     (terms, offsets), (values, _) = arrays.flat_bytes(table["terms"]), arrays.flat_bytes(table["values"])
-    rows = arrays.owners(np.diff(offsets) // 4).astype(np.int32)
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), np.diff(offsets) // 4)
     return Features(len(table), rows, terms.view(np.int32), values.view(np.float32))
 
 
