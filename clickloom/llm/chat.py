@@ -48,10 +48,10 @@ class Template:
     def render(self, role: Column, name: Column, body: Column) -> Column:
         """A turn as an array of its head, ``body`` and tail. ``name`` is written for a role without markers."""
         opening, between, closing = self.other_role
-        parts = F.array(F.concat(F.lit(f"{opening} "), name, F.lit(f" {between} ")), body, F.lit(f" {closing}"))
+        pieces = F.array(F.concat(F.lit(f"{opening} "), name, F.lit(f" {between} ")), body, F.lit(f" {closing}"))
         for known, opening, closing in self.roles:
-            parts = F.when(role == known, F.array(F.lit(f"{opening} "), body, F.lit(f" {closing}"))).otherwise(parts)
-        return parts
+            pieces = F.when(role == known, F.array(F.lit(f"{opening} "), body, F.lit(f" {closing}"))).otherwise(pieces)
+        return pieces
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a text as an array of ``role`` and ``text``. A turn that breaks the grammar is null."""
@@ -77,31 +77,36 @@ DEFAULT_TEMPLATE = Template()
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = DEFAULT_TEMPLATE, trained_roles: tuple[str, ...] = ("assistant",)
+    turns: DataFrame,
+    template: Template = DEFAULT_TEMPLATE,
+    trained_roles: tuple[str, ...] = ("assistant",),
+    turns_per_part: int = 1024,
 ) -> DataFrame:
-    """One row per ``conv_id`` with its ``formatted`` text and the ``loss_spans`` that cover the trained texts.
+    """Each conversation's ``formatted`` text, and the ``loss_spans`` in it that cover the trained texts.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A span has a
+    ``turns`` has ``conv_id``, ``turn`` (0, 1, ...), ``role`` and ``text``; other columns are ignored. A span has a
     ``start`` (from 0) and ``length`` in code points, and a ``byte_start`` and ``byte_length`` in UTF-8.
+    There is one row per ``conv_id`` and ``part``: a conversation goes on in a further part after every
+    ``turns_per_part`` turn numbers, so that no task has to hold an endless one.
 
-    Null roles and texts are empty. Rows are ordered by ``turn``, nulls last, then by role and text, and
-    a repeated row is a further turn. Rows without a ``conv_id`` belong to no conversation and are left
-    out; no rows give no rows. Turns are checked where they lie, but a conversation becomes one string
-    and must fit into one. A template that cannot give a turn back is an error.
+    Null roles and texts are empty. Rows are ordered by ``turn``, then by role and text; those without a
+    turn end part 0, and a repeated row is a further turn. Rows without a ``conv_id`` belong to no
+    conversation and are left out; no rows give no rows. A template that cannot give a turn back is an error.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", role, text)
-    rendered = rows.select("conv_id", "turn", "role", computed_once(parts=_round_trip(template)))
+    part = F.coalesce(F.call_function("div", F.col("turn"), F.lit(turns_per_part)), F.lit(0)).alias("part")
+    rendered = rows.select("conv_id", part, "turn", "role", computed_once(pieces=_round_trip(template)))
 
-    head, body, whole = F.col("parts")[0], F.col("parts")[1], F.array_join("parts", "")
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "parts")
+    head, body, whole = F.col("pieces")[0], F.col("pieces")[1], F.array_join("pieces", "")
+    order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "pieces")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     span = []
     for prefix, measure in (("", F.length), ("byte_", F.octet_length)):
         start = F.coalesce(F.sum(measure(whole)).over(before), F.lit(0)) + measure(head)
         span += [start.cast("int").alias(f"{prefix}start"), measure(body).alias(f"{prefix}length")]
-    placed = rendered.select("conv_id", "role", F.struct(*span).alias("span"), whole.alias("whole"))
-    return placed.groupBy("conv_id").agg(
+    placed = rendered.select("conv_id", "part", "role", F.struct(*span).alias("span"), whole.alias("whole"))
+    return placed.groupBy("conv_id", "part").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("span.start", "whole")))["whole"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), F.col("span")))).alias("loss_spans"),
     )
@@ -124,8 +129,8 @@ def _round_trip(template: Template) -> Column:
     role, text = F.col("role"), F.col("text")
     source = F.array(F.struct(role, text))
     attempts = (
-        let(parts, lambda own: F.when(template.parse(F.array_join(own, "")) == source, own))
-        for parts in (template.render(role, role, text), template.render(role, *map(template.escape, (role, text))))
+        let(pieces, lambda own: F.when(template.parse(F.array_join(own, "")) == source, own))
+        for pieces in (template.render(role, role, text), template.render(role, *map(template.escape, (role, text))))
     )
     problem = F.format_string("the template cannot give back a turn of conversation %s", "conv_id")
     return F.coalesce(*attempts, F.raise_error(problem))

@@ -55,20 +55,31 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_report(turns: DataFrame) -> DataFrame:
-    """Format conversations and describe what a reader of the output finds in it."""
-    found = chat.read_back(chat.format_conversations(turns))
+    """Format conversations and describe what a reader of the output finds in each.
+
+    A digest covers a whole conversation, so this report, unlike the formatting, joins its parts.
+    """
     listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return found.select(
+    part = F.struct("part", F.array_join(listing, "").alias("listing"), "loss_text", "formatted")
+    found = chat.read_back(chat.format_conversations(turns)).groupBy("conv_id")
+    whole = found.agg(F.sum(F.size("turns")).alias("n_turns"), F.sort_array(F.collect_list(part)).alias("parts"))
+    listed, trained, formatted = (F.array_join(f"parts.{name}", "") for name in ("listing", "loss_text", "formatted"))
+    return whole.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _digest(F.array_join(listing, "")).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        _digest(F.col("loss_text")).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "formatted",
+        "n_turns",
+        _digest(listed).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        _digest(trained).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        formatted.alias("formatted"),
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of its loss mask."""
+    return chat.format_conversations(read(spark, data_dir, "conversations"))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether they are usual for its language and source."""
     return judge_quality(read(spark, data_dir))

@@ -1,5 +1,6 @@
 """All turns here are made up for the tests."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.llm.chat import DEFAULT_TEMPLATE, Template, format_conversations, read_back
+from clickloom.llm.jobs import chat_report
 from tests.llm.samples import ODD_TEXTS
 
 SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
@@ -46,11 +48,12 @@ def test_round_trip(spark, template):
     expected = defaultdict(list)
     for conv_id, _, speaker, text in rows:
         expected[conv_id].append((speaker or "", text or ""))
-    source = turns(spark, rows[::-1]).withColumns({name: F.lit(1) for name in ("parts", "span", "formatted")})
-    found = read_back(format_conversations(source, template), template).collect()
-    assert {row.conv_id: row.turns for row in found} == expected
-    for row in found:
-        assert row.loss_text == "".join(text for speaker, text in expected[row.conv_id] if speaker == "assistant")
+    source = turns(spark, rows[::-1]).withColumns({name: F.lit(1) for name in ("part", "pieces", "span", "formatted")})
+    found = defaultdict(list)
+    for row in read_back(format_conversations(source, template), template).orderBy("part").collect():
+        found[row.conv_id] += row.turns
+        assert row.loss_text == "".join(text for speaker, text in row.turns if speaker == "assistant")
+    assert found == expected
 
 
 def test_ties_repeats_and_nulls(spark):
@@ -59,6 +62,14 @@ def test_ties_repeats_and_nulls(spark):
     assert ([turn.text for turn in row.turns], row.loss_text) == (["a", "a", "b", "last"], "")
 
 
+def test_an_endless_conversation_is_formatted_in_parts_and_reported_whole(spark):
+    source = turns(spark, [(1, n, "assistant", f"<s>{n}") for n in range(5000)])
+    assert format_conversations(source).count() == 5
+    [row] = chat_report(source).collect()
+    trained = "".join(f"<s>{n}" for n in range(5000))
+    assert (row.n_turns, row.loss_sha256) == (5000, hashlib.sha256(trained.encode()).hexdigest())
+
+
 def test_an_ambiguous_template_is_an_error(spark):
     template = Template((("user", "<a>", "<b>"), ("assistant", "<a>", "<b>")))
     with pytest.raises(Exception, match="cannot give back"):
