@@ -1,6 +1,7 @@
 """Tokenise blocks of text with a ``tokenizers`` file, asking the library about each word only once."""
 
 import json
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +26,8 @@ class Encoder:
     """
 
     def __init__(self, definition: bytes):
+        # Spark runs a task on each core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

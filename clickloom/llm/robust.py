@@ -7,7 +7,7 @@ moments and from medians, and the better outcome wins. A floor under each varian
 covariance invertible where most points agree in a coordinate.
 
 A step is one pass. Points are summed into narrow bins of distance before any shuffle, so the size of a
-cohort does not matter, and no estimate passes through the driver.
+cohort does not matter, and the estimates stay in a table however many cohorts there are.
 """
 
 import math
