@@ -124,6 +124,8 @@ def find_files(spark: SparkSession, source: str) -> list[DeliveredFile]:
     depth = len(re.split("/+", url))
     for listed in sorted(spark.read.text(_literal(url), recursiveFileLookup=True).inputFiles()):
         steps = re.split("/+", url_decoded(listed))[depth:]
+        if not steps:
+            raise NotADirectoryError(f"{source} is a file; give the folder of its delivery")
         place = next((place for place, step in enumerate(steps) if _file_name(step)), None)
         if place is None:
             continue
