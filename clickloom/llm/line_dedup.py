@@ -49,7 +49,8 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 20, rare_limit:
 
     lines, gone = F.split("text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
     left = let(lines, lambda own: F.transform(F.array_except(indices(F.size(own)), gone), lambda place: own[place]))
-    return texts.join(removed, "doc_id", "left").select(
+    # The lists grow with the corpus and take far more room in memory than on disk, so they are never broadcast.
+    return texts.join(removed.hint("merge"), "doc_id", "left").select(
         "doc_id",
         F.size(lines).cast("long").alias("n_lines"),
         gone.alias("removed_lines"),
