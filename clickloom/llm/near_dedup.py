@@ -164,7 +164,7 @@ def _across_blocks(members: DataFrame, block_size: int) -> DataFrame:
 
 def _verified(texts: DataFrame, width: int, percent: int, tiles: DataFrame) -> DataFrame:
     """Links between the labels of similar documents that share a tile. Texts are smaller to shuffle than sets."""
-    grouped = tiles.join(possibly_in(texts, tiles, ["doc_id"]), "doc_id").groupBy("cell", "tile")
+    grouped = tiles.hint("merge").join(possibly_in(texts, tiles, ["doc_id"]), "doc_id").groupBy("cell", "tile")
     return grouped.applyInArrow(lambda tile: _verify_tile(width, percent, tile), "label long, root long")
 
 
