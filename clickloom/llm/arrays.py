@@ -69,6 +69,12 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int = 1 << 20, most_rows:
         firsts = np.flatnonzero(changes(block))
         for first, count in zip(firsts, np.diff(firsts, append=batch.num_rows)):
             yield Texts.of(batch.slice(first, count))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Arrow keeps freed memory for itself, where NumPy cannot reuse it. A worker lives long enough for that to tell."""
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

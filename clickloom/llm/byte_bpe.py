@@ -2,19 +2,18 @@
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickloom.llm import arrays
 from clickloom.llm.arrays import Texts
 
-ID_TYPE = np.dtype("<u4")
-
-_REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 32
+_IDS = pa.list_(pa.uint32())
+_MEMORY_BYTES = 20 << 20
 _CHUNKS_AT_ONCE = 1 << 12
 
 
@@ -32,30 +31,28 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch({"chunk": pa.array([], pa.large_binary()), "ids": pa.array([], _IDS)})
 
     def encode(self, texts: Texts) -> pa.ListArray:
         chunks = texts.cut(_word_ends(texts.data) if self._by_word else np.zeros(len(texts.data), bool))
-        distinct = chunks.distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _CHUNKS_AT_ONCE):
-            places = missing[first : first + _CHUNKS_AT_ONCE]
-            for place, ids in zip(places, self._learn([distinct[place] for place in places])):
-                found[place] = ids
-        data, offsets = arrays.flat_bytes(pa.array(found, pa.large_binary()))
-        return chunks.spell(arrays.lists(data.view(ID_TYPE), np.diff(offsets) // ID_TYPE.itemsize))
-
-    def _learn(self, chunks: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([chunk.decode() for chunk in chunks], add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        packed = arrays.blobs(ids.values.to_numpy(), np.diff(ids.offsets)).to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            # Frequent words are met early, so it is the latest ones that make room.
-            for _ in range(_REMEMBERED_CHUNKS // 4):
-                self._known.popitem()
-        self._known.update(entry for entry in zip(chunks, packed) if len(entry[0]) <= _LONGEST_REMEMBERED)
-        return packed
+        # Looking this way round hashes the block's few chunks rather than the many known ones.
+        numbers = pc.index_in(self._known["chunk"], chunks.distinct).fill_null(-1).to_numpy()
+        places = np.full(len(chunks.distinct), -1)
+        places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._known) + np.arange(len(missing))
+        known = pa.concat_batches([self._known, *self._encoded(chunks.distinct.take(missing))])
+        # Frequent words are met early, so it is the latest ones that make room.
+        fitting = len(known) * _MEMORY_BYTES // max(known.nbytes, 1)
+        self._known = known if fitting >= len(known) else known.slice(0, fitting * 3 // 4)
+        return chunks.spell(known["ids"].take(places))
+
+    def _encoded(self, chunks: pa.Array) -> Iterator[pa.RecordBatch]:
+        for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
+            some = chunks.slice(first, _CHUNKS_AT_ONCE)
+            words = some.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            yield pa.record_batch({"chunk": some, "ids": pa.array([encoding.ids for encoding in encodings], _IDS)})
 
 
 @lru_cache(maxsize=1)

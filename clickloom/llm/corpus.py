@@ -14,6 +14,8 @@ _WHILE_WORKING = TUNING | {
     # Once a step's table is written, nothing reads that step's shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch is held both outside the JVM's heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 _PAIRS_PER_SHARD = 256
 

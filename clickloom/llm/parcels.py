@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from clickloom.llm.arrays import changes, mix
+from clickloom.llm.arrays import changes, mix, release_memory
 
 PARCELS = "bucket int, parcel binary"
 TEXTS = pa.schema([("doc_id", pa.int64()), ("text", pa.large_binary())])
@@ -77,6 +77,7 @@ class Buckets:
     def _pack_all(self, records: Callable, stride: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _buffered(records(batches)):
             yield from self._pack(table, stride).to_batches()
+            release_memory()
 
     def _pack(self, records: pa.Table, stride: int) -> pa.Table:
         # The next stop depends on the bucket and the sending partition only, so a repeated task sends alike.
@@ -91,8 +92,12 @@ class Buckets:
 
 def unpack(parcels: pa.Table, schema: pa.Schema) -> pa.Table:
     """Inside a task: the records of one bucket, in no particular order."""
-    parts = [_open(parcel, schema.names) for parcel in parcels["parcel"]]
-    return pa.concat_tables(parts).cast(schema).combine_chunks() if parts else schema.empty_table()
+    if not len(parcels):
+        return schema.empty_table()
+    records = pa.concat_tables(_open(parcel, schema.names) for parcel in parcels["parcel"])
+    records = records.cast(schema).combine_chunks()
+    release_memory()
+    return records
 
 
 def _buffered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
