@@ -11,20 +11,32 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.corpus import texts_of, workspace
 from clickloom.llm.expressions import ascii_lower, indices, let
 from clickloom.llm.license_texts import PHRASES, TEMPLATES
-from clickloom.operators.relational import computed_once
+from clickloom.operators.relational import computed_once, local_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 Labelled = Sequence[tuple[str, str]]
 
+_INDEX = "token long, label string, template array<long>, needed long, skipped long"
+
+
+class _Entry(NamedTuple):
+    """A ``token`` (a word's rank) that follows ``skipped`` rarer ones in a template. A match holds ``needed``."""
+
+    token: int
+    label: str
+    template: list[int]
+    needed: int
+    skipped: int
+
 
 def scan_licenses(
     docs: DataFrame, templates: Labelled = TEMPLATES, phrases: Labelled = PHRASES, percent: int = 90
@@ -51,14 +63,13 @@ def scan_licenses(
     order = _rarest_first(tokenised, {word for _, words in spelled for word in words})
     index = _prefix_index(spelled, order, percent)
     stride = max(len(words) for _, words in spelled)
-    blocks = _blocks(F.col("words"), stride, order, sorted({order[entry["token"]] for entry in index}))
+    blocks = _blocks(F.col("words"), stride, order, sorted({order[entry.token] for entry in index}))
     with workspace(spark) as keep:
         n_words = F.size("words").cast("long").alias("n_words")
         places = _phrase_places(F.col("words"), phrases).alias("places")
         scanned = keep(tokenised.select("doc_id", n_words, places, blocks.alias("blocks")))
 
-    prefixes = spark.createDataFrame(pa.Table.from_pylist(index))
-    found = _similarity_join(scanned.select("doc_id", F.inline("blocks")), prefixes)
+    found = _similarity_join(scanned.select("doc_id", F.inline("blocks")), local_table(spark, index, _INDEX))
     matches = F.sort_array(F.collect_set(F.struct("word", "label", "containment"))).alias("matches")
     both = scanned.drop("blocks").join(found.groupBy("doc_id").agg(matches), "doc_id", "left")
     best = F.coalesce(F.when(F.size("places") > 0, 1.0), F.array_max("matches.containment"), F.lit(0.0))
@@ -105,14 +116,14 @@ def _rarest_first(tokenised: DataFrame, vocabulary: set[str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
 
-def _prefix_index(templates: Sequence[tuple[str, list[str]]], order: list[str], percent: int) -> list[dict]:
-    """An entry for each ``token`` (a word's rank) of which a match can lack all but one."""
+def _prefix_index(templates: Sequence[tuple[str, list[str]]], order: list[str], percent: int) -> list[_Entry]:
+    """An entry for each of a template's rarest tokens, of which a match can lack all but one."""
     rank, entries = {word: place for place, word in enumerate(order)}, []
     for label, words in templates:
         tokens = sorted({rank[word] for word in words})
         needed = -(-percent * len(tokens) // 100)
         for place, token in enumerate(tokens[: len(tokens) - needed + 1]):
-            entries.append({"token": token, "label": label, "template": tokens, "needed": needed, "skipped": place})
+            entries.append(_Entry(token, label, tokens, needed, place))
     return entries
 
 
