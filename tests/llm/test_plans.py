@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from clickloom.llm import jobs, sentence_pieces
 from tests.llm.samples import frame, prose
@@ -23,6 +23,8 @@ def test_no_step_runs_python_on_the_executors(spark, tmp_path, monkeypatch, job)
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    # Rows from Python would reach Spark through Arrow or an RDD.
+    monkeypatch.delattr(SparkSession, "createDataFrame")
     plans.append(plan_of(job(spark, str(tmp_path))))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
