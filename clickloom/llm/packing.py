@@ -111,12 +111,11 @@ def _slots(plan: list[Bins]) -> Iterator[tuple[int, ...]]:
 def _ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Each piece as a ``row``, with its ``length`` and its ``rank`` from 0 among the pieces of that length.
 
-    A frequent length is ranked in shards. There are at most as many shards as lengths, plus a few for
-    each partition, so their starting ranks can be broadcast.
+    A length with many of the pieces, or of the tokens, is ranked in shards. There are at most as many
+    shards as lengths, plus a few for each partition, so their starting ranks can be broadcast.
     """
     spark = pieces.sparkSession
-    per_shard = sum(counts.values()) / (_SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shards = ((length, math.ceil(count / per_shard)) for length, count in counts.items())
+    shards = _shard_counts(counts, _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
     sharded = (
         pieces.select("length", F.struct("*").alias("row"))
         .join(_small_table(spark, shards, "length shard"), "length")
@@ -128,6 +127,13 @@ def _ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     return sharded.join(F.broadcast(starts), ["length", "shard"]).withColumn("rank", F.col("before") + within - 1)
 
 
+def _shard_counts(counts: dict[int, int], shares: int) -> Iterator[tuple[int, int]]:
+    """Each length with enough shards that none holds more than one of ``shares`` of the pieces or of their ids."""
+    pieces, tokens = sum(counts.values()), sum(length * count for length, count in counts.items())
+    for length, count in counts.items():
+        yield length, math.ceil(shares * max(count / pieces, length * count / tokens))
+
+
 def _small_table(spark: SparkSession, rows: Iterable[tuple[int, ...]], names: str) -> DataFrame:
     columns = np.array(list(rows), np.int64).reshape(-1, len(names.split())).T
     return F.broadcast(spark.createDataFrame(pa.table(list(columns), names.split())))

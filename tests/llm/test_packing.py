@@ -10,11 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickloom.llm import byte_bpe, jobs, packing
 from clickloom.llm.arrays import Texts
 from clickloom.llm.bin_packing import best_fit_decreasing, plan_bins, reduce_by_dominance
+from clickloom.session import setting
 from tests.llm.samples import ODD_TEXTS, frame, stored_texts, untidy
 
 CAPACITY = 30
@@ -117,6 +119,13 @@ def test_odd_rows_and_one_very_common_length(spark):
     assert all(built[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
 
 
+def test_few_long_pieces_that_hold_most_tokens_are_spread_over_the_tasks(spark):
+    pieces = spark.sql("SELECT id AS doc_id, 0 AS piece, if(id < 300, 2048L, 1 + id % 4) AS length FROM range(20000)")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tokens = [total for _, total in packing.pack(pieces).groupBy(F.spark_partition_id()).sum("length").collect()]
+    assert max(tokens) < sum(tokens) / 3
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="between 1 and 8"):
         packing.pack(spark.sql("SELECT 1L AS doc_id, 0 AS piece, 9L AS length"), 8)
