@@ -109,6 +109,13 @@ def changes(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Marks the ``values`` that the sorted array ``ordered`` holds."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 def over_runs(reduction: np.ufunc, values: np.ndarray, run_begins: np.ndarray) -> np.ndarray:
     """For each value, the ``reduction`` of all values of its run."""
     firsts = np.flatnonzero(run_begins)

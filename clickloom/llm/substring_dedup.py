@@ -5,7 +5,8 @@ that length with the lowest hash begins. That depends on the window alone, so eq
 anchors in the same place, and sorting only the suffixes at anchors loses no match. Neighbouring
 windows mostly share an anchor: at 50 bytes there is one to 14 bytes of text.
 
-1. Anchors whose seed occurs in a single document are set aside; they can match nothing.
+1. Anchors whose seed occurs in a single document are set aside; they can match nothing. A seed that a
+   sample shows to be *common* needs no such test, so its anchors never meet in one task.
 2. The other suffixes are range-partitioned by their leading bytes, between sampled splitters. A splitter
    ends in a document id, so a passage found all over the corpus is spread over many buckets.
 3. Each bucket is sorted by multikey quicksort, which puts equal windows side by side.
@@ -86,11 +87,13 @@ def remove_repeated_passages(
     ship_package(spark)
     size = total_bytes(texts)
     buckets = Buckets.for_bytes(spark, size, bucket_bytes)
-    splitters = spark.sparkContext.broadcast(_sample_splitters(texts, shape, size, buckets.count))
+    sample = _sample_suffixes(texts, shape, size, buckets.count)
+    splitters = spark.sparkContext.broadcast(_splitters(sample, shape, buckets.count))
+    common = spark.sparkContext.broadcast(_common_seeds(sample))
     dealt_texts = buckets.deal_texts(texts)
 
-    by_seed = buckets.deal(texts, partial(_seeded_anchors, shape, buckets))
-    shared = buckets.grouped(by_seed.applyInArrow(lambda own: _shared_anchors(buckets, own), PARCELS))
+    by_seed = buckets.deal(texts, partial(_seeded_anchors, shape, buckets, common))
+    shared = buckets.grouped(by_seed.applyInArrow(lambda own: _shared_anchors(buckets, common, own), PARCELS))
     suffixes = dealt_texts.cogroup(shared).applyInArrow(
         lambda own, anchors: _suffixes(shape, buckets, splitters, own, anchors), PARCELS
     )
@@ -138,23 +141,33 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _seeded_anchors(shape: _Shape, buckets: Buckets, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> 32).astype(np.int32)
+
+
+def _seeded_anchors(
+    shape: _Shape, buckets: Buckets, common: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.Table]:
+    """Address each anchor to the bucket of its seed or, if the seed is common, to that of its document."""
     for texts in arrays.in_blocks(batches):
         for anchors, hashes in _anchors(shape, texts):
-            seeds = (hashes ^ hashes >> 32).astype(np.int32)
-            yield anchors.append_column("seed", [seeds]).append_column("bucket", [buckets.of(hashes)])
+            seeds, doc_ids = _shortened(hashes), anchors["doc_id"].to_numpy().view(np.uint64)
+            bucket = buckets.of(np.where(arrays.among(seeds, common.value), doc_ids, hashes))
+            yield anchors.append_column("seed", [seeds]).append_column("bucket", [bucket])
 
 
-def _shared_anchors(buckets: Buckets, parcels: pa.Table) -> pa.Table:
-    """Send back to their documents the anchors whose seed hash several documents have."""
+def _shared_anchors(buckets: Buckets, common: Broadcast, parcels: pa.Table) -> pa.Table:
+    """Send back to their documents the anchors whose seed hash is common, or which several documents have."""
     anchors = unpack(parcels, _SEEDED)
-    keyed = np.sort(anchors["seed"].to_numpy().astype(np.int64) << 32 | np.arange(len(anchors)))
+    seeds = anchors["seed"].to_numpy()
+    keyed = np.sort(seeds.astype(np.int64) << 32 | np.arange(len(anchors)))
     order, begins = keyed & 0xFFFFFFFF, arrays.changes(keyed >> 32)
     repeated = ~(begins & np.append(begins[1:], True))
     order, begins = order[repeated], begins[repeated]
     doc_ids = anchors["doc_id"].to_numpy()[order]
-    shared = arrays.over_runs(np.minimum, doc_ids, begins) < arrays.over_runs(np.maximum, doc_ids, begins)
-    return buckets.pack(buckets.by_document(anchors.drop_columns("seed").take(np.sort(order[shared]))))
+    shared = arrays.among(seeds, common.value)
+    shared[order] |= arrays.over_runs(np.minimum, doc_ids, begins) < arrays.over_runs(np.maximum, doc_ids, begins)
+    return buckets.pack(buckets.by_document(anchors.drop_columns("seed").filter(shared)))
 
 
 def _contexts(shape: _Shape, texts: Texts, anchors: pa.Table) -> np.ndarray:
@@ -178,8 +191,8 @@ def _as_strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()
 
 
-def _sample_splitters(texts: DataFrame, shape: _Shape, size: int, count: int) -> np.ndarray:
-    """Up to ``count`` - 1 range keys that part the suffixes evenly. They never change a result."""
+def _sample_suffixes(texts: DataFrame, shape: _Shape, size: int, count: int) -> pa.Table:
+    """The range ``key`` and ``seed`` hash of a bounded sample. It spreads the work, and never changes a result."""
     wanted = min(_SAMPLES_PER_BUCKET * (count - 1), _MOST_SAMPLES)
     expected = max(1.0, 2 * size / (shape.slack + 2))
     share = min(1.0, max(_SAMPLED_SHARE, _SAMPLES_PER_BUCKET * wanted / expected))
@@ -187,16 +200,29 @@ def _sample_splitters(texts: DataFrame, shape: _Shape, size: int, count: int) ->
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.in_blocks(batches):
             random = np.random.default_rng(arrays.mix(block.doc_ids[:1]))
-            anchors = pa.concat_tables([_ANCHORS.empty_table(), *(found for found, _ in _anchors(shape, block))])
-            drawn = anchors.filter(random.random(len(anchors)) < wanted / (share * expected))
-            keys = _range_keys(shape, _contexts(shape, block, drawn), drawn["doc_id"].to_numpy())
-            yield pa.record_batch({"key": pa.array(keys.tolist(), pa.binary())})
+            drawn = [_SEEDED.empty_table()]
+            for anchors, hashes in _anchors(shape, block):
+                chosen = random.random(len(anchors)) < wanted / (share * expected)
+                drawn.append(anchors.append_column("seed", [_shortened(hashes)]).filter(chosen))
+            anchors = pa.concat_tables(drawn)
+            keys = _range_keys(shape, _contexts(shape, block, anchors), anchors["doc_id"].to_numpy())
+            yield pa.record_batch({"key": pa.array(keys.tolist(), pa.binary()), "seed": anchors["seed"].to_numpy()})
+
+    return texts.sample(fraction=share, seed=0).mapInArrow(draw, "key binary, seed int").limit(4 * wanted).toArrow()
 
-    sample = texts.sample(fraction=share, seed=0).mapInArrow(draw, "key binary").limit(4 * wanted).toArrow()
+
+def _splitters(sample: pa.Table, shape: _Shape, count: int) -> np.ndarray:
+    """Up to ``count`` - 1 range keys that part the suffixes evenly."""
     keys = np.sort(np.array(sample["key"].to_pylist(), f"S{shape.seed + 8}"))
     return keys[np.arange(1, count) * len(keys) // count] if len(keys) else keys
 
 
+def _common_seeds(sample: pa.Table) -> np.ndarray:
+    """The seed hashes that were drawn more than once, sorted. One that could fill a bucket is all but sure to be."""
+    seeds, counts = np.unique(sample["seed"].to_numpy(), return_counts=True)
+    return seeds[counts > 1]
+
+
 def _suffixes(shape: _Shape, buckets: Buckets, splitters: Broadcast, texts: pa.Table, anchors: pa.Table) -> pa.Table:
     """Cut out the suffixes at the shared anchors of some documents, and address them to their ranges."""
     anchors = unpack(anchors, _ANCHORS)

@@ -1,13 +1,17 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm import jobs
+from clickloom.llm.parcels import Buckets
 from clickloom.llm.substring_dedup import remove_repeated_passages
 from clickloom.llm.suffix_sort import multikey_quicksort
 from tests.llm.samples import ODD_TEXTS, by_id, frame, prose, stored_texts, untidy
@@ -56,6 +60,25 @@ def test_odd_rows_and_a_passage_that_spans_buckets(spark):
     assert by_id(result, "n_bytes", "spans", "kept") == brute_force(texts, 50)
 
 
+def test_a_passage_that_is_everywhere_crowds_no_bucket(spark, monkeypatch):
+    """There are 2,000 copies of the passage, and a bucket's fair share of all anchors is about 280."""
+    exchanges, grouped = [], Buckets.grouped
+
+    def recorded(buckets, parcels):
+        exchanges.append(parcels)
+        return grouped(buckets, parcels)
+
+    monkeypatch.setattr(Buckets, "grouped", recorded)
+    texts = {n: prose(n, 9) if n % 3 else "Subscribe to our newsletter and never miss a story" for n in range(6000)}
+    result = remove_repeated_passages(frame(spark, texts), bucket_bytes=12_000)
+    assert by_id(result, "n_bytes", "spans", "kept") == brute_force(texts, 50)
+    for parcels in exchanges:
+        records = Counter()
+        for bucket, parcel in parcels.collect():
+            records[bucket] += pq.read_metadata(pa.BufferReader(parcel)).num_rows
+        assert max(records.values()) < 500
+
+
 @pytest.mark.parametrize("length", [3, 13])
 def test_texts_of_two_letters(spark, length):
     chance = random.Random(length)
