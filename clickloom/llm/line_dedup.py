@@ -1,17 +1,22 @@
 """Delete the blocks of lines that a document has in common with earlier ones, by pairwise alignment.
 
-Shared line hashes say which documents overlap. A rare line points each of its holders to the one
-just before, which follows chains of revisions, and to the first. A line that is everywhere points
-to its first holder only. So every repeated line leads to an alignment, yet there are at most two
-pairs a line. Only the hashes of shared lines are aligned, since no other line can match.
+The result is that of aligning every document with every earlier one, but few pairs are needed for it.
+Each line of a block lies in a run within that block which is just long enough to be deleted, counted
+from its first line or from its last. So only the holders of such a run can delete the line.
+
+A document first meets the first holder of each of its runs, and for the nth copy of a run the first
+that holds n of them. This settles nearly everything. A run with lines left then meets its other holders,
+in growing waves, until the lines are gone or no holder is left. Only the hashes of shared lines are
+aligned, since no other line can match.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.corpus import texts_of, with_both_sides, workspace
@@ -23,6 +28,8 @@ from clickloom.sources.scratch import materialize
 
 _BLANKS = " \t\r\x0b\x0c"
 _FIELDS = ("rank", "line_no", "hash", "chars")
+_RUNS = pa.schema({"doc_id": pa.int64(), "run": pa.int64(), "nth": pa.int32(), "line_nos": pa.list_(pa.int32())})
+_WAVE_GROWTH = 16
 
 
 def remove_common_blocks(docs: DataFrame, min_block_chars: int = 20, rare_limit: int = 16) -> DataFrame:
@@ -31,8 +38,8 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 20, rare_limit:
     Lines end at line feeds and are compared without outer white space. A block is a run of aligned
     lines that are consecutive in both documents, blank lines aside. It is deleted from the document
     with the larger id if it has ``min_block_chars`` characters, so a lone ``}`` or ``Thanks`` stays.
-    Blank lines and the first occurrence of any line always stay. A line is rare if it occurs at most
-    ``rare_limit`` times in the corpus.
+    Blank lines and the first occurrence of any line always stay. A run with at most ``rare_limit``
+    holders meets them all in one wave; that limit orders the work and changes no result.
 
     A null text is empty, which is one blank line. Null and repeated ids are read as in
     :func:`~clickloom.llm.corpus.documents`, other columns are ignored, and no documents give no rows.
@@ -40,11 +47,10 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 20, rare_limit:
     ship_package(docs.sparkSession)
     texts = texts_of(docs)
     with workspace(docs.sparkSession) as keep:
-        shared = materialize(_shared(materialize(_hashed_lines(texts))))
+        shared = _shared(materialize(_hashed_lines(texts)))
         in_order = F.sort_array(F.collect_list(F.struct(*_FIELDS)))
         outlines = materialize(shared.groupBy("doc_id").agg(in_order.alias("lines")))
-        pairs = with_both_sides(materialize(_overlapping(shared, rare_limit)), outlines, "lines")
-        doomed = pairs.mapInArrow(partial(_aligned_lines, min_block_chars), "doc_id long, line_no int")
+        doomed = _doomed_lines(outlines, min_block_chars, rare_limit)
         removed = keep(doomed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
 
     lines, gone = F.split("text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
@@ -75,18 +81,70 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
 
 def _shared(lines: DataFrame) -> DataFrame:
-    """The lines that several documents have, with their ``frequency`` and their ``first`` holder."""
-    holders = lines.groupBy("hash").agg(
-        F.count("*").alias("frequency"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    )
-    shared = materialize(holders.where("first < last").drop("last"))
+    """The lines that several documents have."""
+    holders = lines.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = materialize(holders.where("first < last").select("hash"))
     return possibly_in(lines, shared, ["hash"]).join(shared, "hash")
 
 
-def _overlapping(shared: DataFrame, rare_limit: int) -> DataFrame:
-    previous = F.lag("doc_id").over(Window.partitionBy("hash").orderBy("doc_id"))
-    rare = shared.where(F.col("frequency") <= rare_limit).select("doc_id", previous.alias("other_id"))
-    return rare.union(shared.select("doc_id", "first")).where("other_id < doc_id").distinct()
+def _doomed_lines(outlines: DataFrame, min_block_chars: int, rare_limit: int) -> DataFrame:
+    """The ``doc_id`` and ``line_no`` of each line that the alignment with some earlier document deletes."""
+
+    def deleted_by(partners: DataFrame) -> DataFrame:
+        pairs = materialize(partners.where("other_id < doc_id").select("doc_id", "other_id").distinct())
+        sides = with_both_sides(pairs, outlines, "lines")
+        lines = sides.mapInArrow(partial(_aligned_lines, min_block_chars), "doc_id long, line_no int")
+        return materialize(lines.distinct())
+
+    columns = "doc_id long, run long, nth int, line_nos array<int>"
+    runs = materialize(outlines.mapInArrow(partial(_runs, min_block_chars), columns))
+    firsts = runs.groupBy("run", "nth").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("holders"))
+    firsts = materialize(firsts.where("holders > 1")).hint("merge")
+    doomed = latest = deleted_by(runs.join(firsts, ["run", "nth"]))
+
+    repeated = runs.join(firsts.where("nth = 1").drop("nth"), "run").where("other_id < doc_id")
+    pending = repeated.select("doc_id", "run", "holders", F.explode("line_nos").alias("line_no"))
+    holders = runs.where("nth = 1").select("run", F.col("doc_id").alias("other_id"))
+    # Turns come from a hash, because ranking the holders of a common run would gather them in one task.
+    turn = F.pmod(F.xxhash64("other_id"), F.col("holders"))
+    start, end = 0, max(rare_limit, 1)
+    while True:
+        pending = pending.where(F.col("holders") > start)
+        pending = materialize(pending.join(latest.hint("merge"), ["doc_id", "line_no"], "left_anti"))
+        if pending.isEmpty():
+            return doomed
+        wave = holders.join(pending.select("run", "holders").distinct(), "run").where(turn.between(start, end - 1))
+        latest = deleted_by(pending.select("doc_id", "run").distinct().join(wave, "run"))
+        doomed = doomed.union(latest)
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _runs(min_block_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shortest run's hash and line numbers, and which copy in its document it is, from 1."""
+    for batch in batches:
+        rows = []
+        for doc_id, outline in zip(batch["doc_id"].to_pylist(), _outlines(batch["lines"])):
+            copies = Counter()
+            for first, end in _shortest_runs(outline, min_block_chars):
+                run = hash(tuple(outline["hash"][first:end]))
+                copies[run] += 1
+                rows.append((doc_id, run, copies[run], outline["line_no"][first:end]))
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=_RUNS)
+
+
+def _shortest_runs(outline: dict[str, list[int]], min_block_chars: int) -> list[tuple[int, int]]:
+    """The slices of consecutive lines that just reach ``min_block_chars``, from each line forwards and backwards."""
+    ranks, slices = outline["rank"], set()
+    for origin, step in product(range(len(ranks)), (1, -1)):
+        place, chars = origin, 0
+        while 0 <= place < len(ranks) and ranks[place] - ranks[origin] == place - origin:
+            chars += outline["chars"][place]
+            if chars >= min_block_chars:
+                slices.add((min(origin, place), max(origin, place) + 1))
+                break
+            place += step
+    return sorted(slices)
 
 
 def _aligned_lines(min_block_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
+import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, groupby, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,6 +12,22 @@ from clickloom.llm.patience import align
 from tests.llm.samples import ODD_TEXTS, by_id, frame, prose, stored_texts, untidy
 
 
+def removed_by_all_pairs(texts):
+    """What aligning every document with every earlier one deletes, for texts without blanks to ignore."""
+    lines = {n: text.split("\n") for n, text in texts.items()}
+    holders = Counter(line for own in lines.values() for line in set(own))
+    shared = {n: [place for place, line in enumerate(own) if holders[line] > 1] for n, own in lines.items()}
+    removed = {n: set() for n in texts}
+    for a, b in combinations(sorted(texts), 2):
+        matches = align(*([lines[n][place] for place in shared[n]] for n in (a, b)))
+        steps = [(shared[a][i] - step, shared[b][j] - step, shared[b][j]) for step, (i, j) in enumerate(matches)]
+        for _, run in groupby(steps, key=lambda step: step[:2]):
+            block = [step[2] for step in run]
+            if sum(len(lines[b][place]) for place in block) >= 20:
+                removed[b].update(block)
+    return {n: (sorted(places),) for n, places in removed.items()}
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 9)), st.lists(st.integers(0, 9)))
 def test_alignment_is_ordered_and_cannot_be_extended(earlier, later):
@@ -45,6 +63,34 @@ def test_blocks(spark):
     }
 
 
+def test_a_common_block_goes_although_the_first_holders_of_its_lines_lack_it(spark):
+    menu, notice = ["Home", "About us", "Contact", "Privacy policy"], "Subscribe to our newsletter today"
+    texts = dict(enumerate([*menu, notice]))
+    texts |= {n: "\n".join([prose(n, 10), *menu]) for n in range(100, 140)}
+    texts |= {n: f"{notice}\n{prose(n, 10)}\n{notice}" for n in range(200, 240)}
+    texts |= {n: f"{prose(n, 10)}\n{notice}\nHome" for n in range(300, 340)}
+    removed = by_id(remove_common_blocks(frame(spark, texts)), "removed_lines")
+    assert [removed[n][0] for n in (100, 139, 239, 339)] == [[], [1, 2, 3, 4], [0, 2], [1, 2]]
+    assert removed == removed_by_all_pairs(texts)
+
+
+def test_a_moved_line_goes_if_only_one_of_many_holders_aligns_it(spark):
+    first, second = prose(1, 24).split("\n")
+    texts = {n: f"{first}\n{second}" for n in range(300)} | {n: f"{second}\n{first}" for n in (300, 301)}
+    removed = by_id(remove_common_blocks(frame(spark, texts)), "removed_lines")
+    assert removed[301] == ([0, 1],)
+    assert removed == removed_by_all_pairs(texts)
+
+
+@pytest.mark.parametrize("rare_limit", [1, 16])
+def test_result_is_that_of_aligning_all_pairs(spark, rare_limit):
+    chance = random.Random(0)
+    pool = [letter * chance.choice([3, 7, 12, 25]) for letter in "abcdefghijkl"]
+    texts = {n: "\n".join(chance.choices([*pool, f"own {n}"], k=chance.randint(1, 14))) for n in range(150)}
+    result = remove_common_blocks(frame(spark, texts), rare_limit=rare_limit)
+    assert by_id(result, "removed_lines") == removed_by_all_pairs(texts)
+
+
 def test_odd_rows_and_a_line_that_is_everywhere(spark):
     own = {n: prose(n, 10) for n in range(100, 800)}
     texts = ODD_TEXTS | {n: f"{text}\nSubscribe to our newsletter today" for n, text in own.items()}
