@@ -21,15 +21,21 @@ SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+_DUP_LINES = "sqrt(n_dup_lines / n_lines)"
+_REPEAT_WORDS = "sqrt(n_repeat_words / n_words)"
 # Each transformed statistic with the least standard deviation assumed for it. Logarithms and square
 # roots make lengths and shares roughly normal.
 _COORDINATES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / word_chars)": 0.02,
     "sqrt(n_non_letters / word_chars)": 0.04,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
-    "sqrt(n_repeat_words / n_words)": 0.10,
+    _DUP_LINES: 0.12,
+    _REPEAT_WORDS: 0.10,
 }
+# The floors for repetition let a short text repeat a line. Chance matters less in a text that is this many
+# times as long, so they shrink by the root of that. Some floor remains, since long texts repeat phrases anyway.
+_TIMES_A_SHORT_TEXT = {_DUP_LINES: "n_lines / 10", _REPEAT_WORDS: "n_words / 200"}
+_MOST_SHRINKING = 3
 _BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
@@ -39,7 +45,8 @@ def judge_quality(docs: DataFrame, max_distance: float = 9.0, min_cohort: int =
     A document fails the base rules with fewer than 50 words, or with over half of them in repeated
     three-word windows. It then has no distance and shapes no estimate. Any other is kept within
     ``max_distance`` standard deviations of its ``lang`` and ``source``. A source with fewer than
-    ``min_cohort`` such documents in a language is compared with that whole language.
+    ``min_cohort`` such documents in a language is compared with that whole language. The longer a
+    document is, the smaller the share of repeated lines or words that is put down to chance.
 
     A null text has no words, and a null language or source is one like any other. Null and repeated
     ids are read as in :func:`~clickloom.llm.corpus.documents`, other columns are ignored, and no
@@ -53,13 +60,13 @@ def judge_quality(docs: DataFrame, max_distance: float = 9.0, min_cohort: int =
         sizes = materialize(passed.groupBy("cohort").agg((F.count("*") >= min_cohort).alias("stands_alone")))
         cohort = F.when(F.col("stands_alone"), F.col("cohort")).otherwise(language)
         cohorts = cohort.alias("cohort"), language.alias("all")
-        points = robust.with_estimates(passed, sizes).select(*_BASE, *cohorts, *coordinates)
+        points = robust.with_estimates(passed, sizes).select(*_BASE, "n_lines", *cohorts, *coordinates)
         points = materialize(points.hint("rebalance"))
 
         in_both = points.withColumn("cohort", F.explode(F.array_distinct(F.array("cohort", "all"))))
         estimates = robust.fit(in_both, list(_COORDINATES.values()), support)
         distance = F.round(F.sqrt(robust.squared_distance(len(coordinates))), 6).alias("distance")
-        judged = robust.with_estimates(points, estimates).select(*_BASE, distance)
+        judged = robust.with_floors(robust.with_estimates(points, estimates), _own_floors()).select(*_BASE, distance)
         result = keep(judged.unionByName(counts.where("base_failed").select(*_BASE), allowMissingColumns=True))
     return result.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance))
 
@@ -87,6 +94,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return rows.withColumn("base_failed", F.expr(failed))
 
 
+def _own_floors() -> list[str]:
+    """The least standard deviation of each coordinate for the document in a row, in SQL."""
+    return [
+        f"{floor}D / least(greatest(sqrt({_TIMES_A_SHORT_TEXT.get(formula, 1)}), 1), {_MOST_SHRINKING})"
+        for formula, floor in _COORDINATES.items()
+    ]
+
+
 def _repeated_words(words: Column) -> Column:
     """The number of words that lie in a three-word window which the text has more than once.
 

@@ -50,6 +50,22 @@ def with_estimates(points: DataFrame, estimates: DataFrame) -> DataFrame:
     return points.join(F.broadcast(estimates) if are_few else estimates, "cohort")
 
 
+def with_floors(rows: DataFrame, floors: Sequence[str]) -> DataFrame:
+    """Set the Cholesky factor ``l`` of each row's covariance, and its inverse ``w``, for floors given in SQL."""
+    size = len(floors)
+
+    def remainder(i: int, j: int) -> str:
+        return " - ".join([f"c{i}_{j}", *(f"l{i}_{k} * l{j}_{k}" for k in range(j))])
+
+    rows = rows.drop(*(f"w{i}_{j}" for i, j in _pairs(size)))
+    for j, floor in enumerate(floors):
+        rows = rows.selectExpr("*", f"sqrt(greatest({remainder(j, j)}, 0) + pow({floor}, 2)) AS l{j}_{j}")
+        column = (f"({remainder(i, j)}) / l{j}_{j} AS l{i}_{j}" for i in range(j + 1, size))
+        row = (f"-({' + '.join(f'l{j}_{k} * w{k}_{i}' for k in range(i, j))}) / l{j}_{j} AS w{j}_{i}" for i in range(j))
+        rows = rows.selectExpr("*", *column, *row, f"1 / l{j}_{j} AS w{j}_{j}")
+    return rows
+
+
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of a point with ``size`` coordinates from the estimate in its row."""
     whitened = (" + ".join(f"w{i}_{j} * (x{j} - m{j})" for j in range(i + 1)) for i in range(size))
@@ -105,19 +121,12 @@ def _concentrate(points: DataFrame, estimates: DataFrame, size: int, support: fl
 
 
 def _factored(moments: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Replace covariances by their ``log_det`` and the inverse ``w`` of their Cholesky factor ``l``."""
+    """Give covariances their ``log_det`` and the inverse ``w`` of their Cholesky factor."""
     size = len(floors)
-
-    def remainder(i: int, j: int) -> str:
-        return " - ".join([f"c{i}_{j}", *(f"l{i}_{k} * l{j}_{k}" for k in range(j))])
-
-    for j, floor in enumerate(floors):
-        moments = moments.selectExpr("*", f"sqrt(greatest({remainder(j, j)}, 0) + {floor * floor}D) AS l{j}_{j}")
-        column = (f"({remainder(i, j)}) / l{j}_{j} AS l{i}_{j}" for i in range(j + 1, size))
-        row = (f"-({' + '.join(f'l{j}_{k} * w{k}_{i}' for k in range(i, j))}) / l{j}_{j} AS w{j}_{i}" for i in range(j))
-        moments = moments.selectExpr("*", *column, *row, f"1 / l{j}_{j} AS w{j}_{j}")
+    moments = with_floors(moments, [f"{floor}D" for floor in floors])
     log_det = " + ".join(f"2 * ln(l{i}_{i})" for i in range(size))
-    kept = ["cohort", "start", *(f"m{i}" for i in range(size)), *(f"w{i}_{j}" for i, j in _pairs(size))]
+    matrices = (f"{name}{i}_{j}" for name in "cw" for i, j in _pairs(size))
+    kept = ["cohort", "start", *(f"m{i}" for i in range(size)), *matrices]
     return moments.selectExpr(*kept, f"{log_det} AS log_det", f"earlier_log_det - ({log_det}) AS gain")
 
 

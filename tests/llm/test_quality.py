@@ -37,6 +37,19 @@ def test_what_is_usual_depends_on_the_source(spark):
     assert {doc_id for doc_id, (stays,) in kept.items() if not stays} == {*range(12), 140, 240}
 
 
+def test_either_kind_of_repetition_rejects_a_long_text_but_a_little_rejects_none(spark):
+    # The repetitive texts are made up for the test.
+    texts = {n: prose(n, 300) for n in range(60)} | {
+        100: prose(100, 2400, 60) + "".join(f"\n{prose(n, 1)}" for n in [*range(20), *range(19, -1, -1)]),
+        101: f"{prose(101, 1000)}\n{prose(101, 250, 13)}",
+        102: f"{prose(102, 60)}\n{prose(102, 12)}",
+        103: f"{prose(103, 24_000)}\n{prose(103, 360)}",
+    }
+    result = by_id(judge_quality(frame(spark, texts)), "base_failed", "kept")
+    assert not any(failed for failed, _ in result.values())
+    assert {doc_id for doc_id, (_, stays) in result.items() if not stays} == {100, 101}
+
+
 def test_estimate_agrees_with_concentration_steps_on_single_points(spark):
     chance = np.random.default_rng(0)
     points = chance.multivariate_normal([1, 2, 3], [[1, 0.9, 0], [0.9, 1, 0.2], [0, 0.2, 2]], 2000)
