@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import ratio
+from clickloom.operators.bloom import possibly_in
 from clickloom.operators.graph import Bipartite
 from clickloom.operators.pairs import grid_join
 from clickloom.operators.reports import identified
-from clickloom.operators.sequences import Sequences, row_number
+from clickloom.operators.sequences import Sequences, row_number, running_sum
 from clickloom.schema import AD_EVENTS, CAMPAIGNS
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_table, read_tables
@@ -103,11 +104,11 @@ def similar_audiences(events: DataFrame, min_jaccard: float = 0.5, min_users: in
         reached.groupBy("user_id").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") < -1)
     )
     members = materialize(reached.join(sizes, "campaign_id").join(shared_users, "user_id"))
+    candidates = materialize(_candidate_pairs(members, min_jaccard))
 
     def audience(side: str) -> DataFrame:
-        return members.select(F.col("campaign_id").alias(side), "user_id")
+        return possibly_in(members.select(F.col("campaign_id").alias(side), "user_id"), candidates, [side])
 
-    candidates = _candidate_pairs(members, min_jaccard)
     shared = F.count("*")
     jaccard = ratio(shared, F.first("both_sizes") - shared)
     return (
@@ -126,36 +127,44 @@ def _candidate_pairs(members: DataFrame, min_jaccard: float) -> DataFrame:
     holds back fewer than a similar pair must share, so such a pair still meets on a quieter user.
     The smaller of two must share more of its users, and holds back more: robots pair up campaigns
     only where they alone make the smaller ones similar to each other. Only campaigns of like size meet
-    at all. A pair stays if the users that it met on, plus all busier ones, would be enough.
+    at all.
+
+    A pair stays if the users that it met on, plus those that it may share unseen, would be enough. All
+    campaigns rank users alike, so whichever holds back the quietest unseen one holds back all of them.
+    A few chance meetings thus cannot keep a pair, whose count would cost a row per user.
     """
     size, place = F.col("size"), F.col("place")
     # Classes are a little wider than sizes may differ, so rounding cannot put a pair two classes apart.
     size_class = F.floor(F.log(size) / math.log(1.001 / min_jaccard)).alias("size_class")
 
-    def is_offered(needed_share: float) -> Column:
+    def held_back(needed_share: float) -> Column:
+        """Busy users come first, so this is the same number on all rows that lie beyond it."""
         needed = size * needed_share * (1 - 1e-9)
-        return (place >= needed) | (place > needed * _HELD_BACK) & (F.col("rarity") >= -_BUSY_CAMPAIGNS)
-
-    ordered = Sequences.of(members, ["campaign_id"], ["rarity", "user_id"]).with_columns(place=row_number())
-    quiet = materialize(ordered.rows.where(is_offered(min_jaccard)).select(*members.columns, place, size_class))
-    campaign, own_and_next = F.struct(size, "campaign_id"), F.explode(F.array("size_class", F.col("size_class") + 1))
-    smaller = quiet.where(is_offered(2 * min_jaccard / (1 + min_jaccard))).select(
-        "user_id", own_and_next.alias("size_class"), campaign.alias("small"), place.alias("small_place")
-    )
-    larger = quiet.select("user_id", "size_class", campaign.alias("large"), place)
-    both_sizes = F.col("small.size") + F.col("large.size")
-    at_most = F.least("at_most", "small.size")
+        return F.least(F.ceil(needed) - 1, F.greatest(F.floor(needed * _HELD_BACK), "busy_so_far"))
+
+    def offered(side: str, needed_share: float, classes: Column) -> DataFrame:
+        held = held_back(needed_share)
+        own = F.col("campaign_id").alias(side), size.alias(f"{side}_size"), held.alias(f"{side}_held")
+        return quiet.where(place > held).select("user_id", classes, *own, place.alias(f"{side}_place"))
+
+    is_busy = (F.col("rarity") < -_BUSY_CAMPAIGNS).cast("int")
+    ordered = Sequences.of(members, ["campaign_id"], ["rarity", "user_id"])
+    ranked = ordered.with_columns(place=row_number(), busy_so_far=running_sum(is_busy)).rows
+    kept = "campaign_id", "user_id", size, size_class, place, "busy_so_far"
+    quiet = materialize(ranked.where(place > held_back(min_jaccard)).select(*kept))
+    own_and_next = F.explode(F.array("size_class", F.col("size_class") + 1)).alias("size_class")
+    smaller = offered("smaller", 2 * min_jaccard / (1 + min_jaccard), own_and_next)
+    larger = offered("larger", min_jaccard, F.col("size_class"))
+    both_sizes = F.col("smaller_size") + F.col("larger_size")
+    unseen = F.least(F.greatest("smaller_held", "larger_held"), F.least("smaller_place", "larger_place") - 1)
     return (
         grid_join(smaller, larger, ["user_id", "size_class"])
-        .where(F.col("small") < F.col("large"))
-        .groupBy("small", "large")
-        .agg((F.count("*") + F.min(F.least("small_place", place)) - 1).alias("at_most"))
-        .where(ratio(at_most, both_sizes - at_most) >= min_jaccard)
-        .select(
-            F.col("small.campaign_id").alias("smaller"),
-            F.col("large.campaign_id").alias("larger"),
-            both_sizes.alias("both_sizes"),
-        )
+        .where(F.struct("smaller_size", "smaller") < F.struct("larger_size", "larger"))
+        .where(ratio("smaller_size", "larger_size") >= min_jaccard)
+        .groupBy("smaller", "larger", both_sizes.alias("both_sizes"))
+        .agg((F.count("*") + F.min(unseen)).alias("at_most"))
+        .where(ratio("at_most", F.col("both_sizes") - F.col("at_most")) >= min_jaccard)
+        .drop("at_most")
     )
 
 

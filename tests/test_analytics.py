@@ -47,6 +47,40 @@ def test_no_similar_pair_is_missed_among_many_near_the_threshold(spark, tmp_path
     assert assert_matches_sql(result, plain_sql("similar_campaign_audiences"), data_dir) > 100
 
 
+def test_audiences_that_meet_only_by_chance_are_not_counted_user_by_user(spark, monkeypatch):
+    random = Random(0)
+    members = [random.sample(range(6000), 200) for _ in range(150)]
+    members.append(members[0][:150])
+    reached = [(campaign_id, user_id) for campaign_id, audience in enumerate(members) for user_id in audience]
+    found, find = [], audiences._candidate_pairs
+
+    def recorded(*arguments):
+        found.append(find(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(audiences, "_candidate_pairs", recorded)
+    result = audiences.similar_audiences(spark.createDataFrame(reached, "campaign_id long, user_id long"))
+    assert rows_of(result) == [(0, 150, 150, 0.75)]
+    assert [candidates.count() for candidates in found] == [1]
+
+
+def test_no_similar_pair_is_missed_when_busy_and_quiet_users_mix(spark, tmp_path):
+    random = Random(1)
+    members = [
+        random.sample(range(16), random.randrange(17)) + random.sample(range(pool, pool + 16), random.randrange(17))
+        for pool in range(100, 1100, 100)
+        for _ in range(25)
+    ]
+    events = numbered(
+        {"campaign_id": campaign_id, "user_id": user_id}
+        for campaign_id, audience in enumerate(members)
+        for user_id in audience
+    )
+    data_dir = write_tables(tmp_path, ad_events=events)
+    result = audiences.similar_campaign_audiences(spark, data_dir)
+    assert assert_matches_sql(result, plain_sql("similar_campaign_audiences"), data_dir) > 100
+
+
 def test_no_link_is_missed_when_users_often_coincide_by_chance(spark, tmp_path):
     random = Random(0)
     events = numbered(
