@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.bloom import possibly_in
+from clickloom.operators.bloom import possibly_in, split_by_keys
 from clickloom.operators.relational import first_per_key
 from clickloom.operators.sequences import Sequences, following, previous, row_number
 from clickloom.schema import Table
@@ -32,15 +32,23 @@ def changed_rows(stored: DataFrame, offered: DataFrame, table: Table) -> DataFra
     return compared.select(*table.columns, outcome.alias("outcome"), "previous")
 
 
-def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` with ``changes`` in place of the rows that have their keys."""
-    kept = stored.join(changes, list(key), "left_anti")
-    return kept.unionByName(changes, allowMissingColumns=True).select(*stored.columns)
+def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str], gather_by: str | None = None) -> DataFrame:
+    """``stored`` with ``changes`` in place of the rows that have their keys.
+
+    Stored rows that no change can concern stay in the task that reads them. ``gather_by`` rebalances
+    the others, with the changes, for a write that is partitioned by that column.
+    """
+    affected, untouched = split_by_keys(stored, changes, key)
+    kept = affected.join(changes, list(key), "left_anti")
+    moved = kept.unionByName(changes, allowMissingColumns=True).select(*stored.columns)
+    return untouched.unionByName(moved.hint("rebalance", gather_by) if gather_by else moved)
 
 
 def with_outcome(merged: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    """A merged table with what the merge did to each row."""
-    labelled = merged.join(changes.select(*table.key, "outcome"), list(table.key), "left")
+    """A merged table with what the merge did to each row. Rows that no change can concern are not shuffled."""
+    affected, untouched = split_by_keys(merged, changes, table.key)
+    matched = affected.join(changes.select(*table.key, "outcome"), list(table.key), "left")
+    labelled = matched.unionByName(untouched, allowMissingColumns=True)
     return labelled.select(*table.columns, F.coalesce("outcome", F.lit("unchanged")).alias("outcome"))
 
 

@@ -21,7 +21,7 @@ from clickloom.operators.normalize import CAMPAIGN_FEED, EVENT_FEED, USER_FEED,
 from clickloom.operators.relational import row_counts, tagged, union_all
 from clickloom.schema import AD_EVENTS, CAMPAIGNS, DELETE_REQUESTS, STORED_TABLES, USER_INTERESTS, USERS, Table
 from clickloom.session import side_by_side
-from clickloom.sources.partitions import partition_values
+from clickloom.sources.partitions import is_gathered, partition_values
 from clickloom.sources.scratch import materialize, temporary_tables
 from clickloom.sources.store import Store
 from clickloom.sources.tables import append_rows, copy_missing, read_current, read_table, replace_rows
@@ -118,8 +118,11 @@ def upsert_ad_events(spark: SparkSession, data_dir: str, destination: str | None
         # An event whose time is corrected leaves one date and enters another.
         times = changes.select(F.explode(F.array("event_ts", "previous.event_ts")).alias("event_ts"))
         dates = partition_values(times.select(event_date()).dropna(), "event_date")
-        merged = merge.overlay(store.read(AD_EVENTS.name, dates), changes.select("*", event_date()), AD_EVENTS.key)
-        store.replace_partitions(AD_EVENTS.name, merged, dates)
+        current = store.read(AD_EVENTS.name, dates)
+        # Stored events lie by date already. Only small or scattered files are worth a shuffle of them all.
+        gather_by = "event_date" if is_gathered(current, "event_date") else None
+        merged = merge.overlay(current, changes.select("*", event_date()), AD_EVENTS.key, gather_by)
+        store.replace_partitions(AD_EVENTS.name, merged, dates, rebalance=not gather_by)
     return as_doubles(merge.with_outcome(store.read(AD_EVENTS.name), changes, AD_EVENTS))
 
 

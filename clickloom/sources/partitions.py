@@ -9,6 +9,10 @@ from clickloom.functions.measures import sums
 from clickloom.sources.scratch import materialize
 from clickloom.sources.store import Store
 
+# A write needs no shuffle if its files would average so many rows, and be few for its tasks and partitions.
+_MIN_FILE_ROWS = 10_000
+_MAX_FILES_EACH = 8
+
 
 def bucket_of(name: str, buckets: int) -> Column:
     """A partition column for tables without a date. The number must not change during a table's life."""
@@ -20,6 +24,16 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def is_gathered(rows: DataFrame, column: Column | str) -> bool:
+    """Whether each partition's rows lie so close together that writing them as read gives few, large files.
+
+    Reads the one column at once. The answer decides how rows are spread over files, never a result.
+    """
+    files = rows.select(F.spark_partition_id(), column).toDF("task", "value").groupBy("task", "value").count()
+    allowed = _MAX_FILES_EACH * (F.count_distinct("task") + F.count_distinct("value"))
+    return bool(files.agg((F.avg("count") >= _MIN_FILE_ROWS) & (F.count("*") <= allowed)).first()[0])
+
+
 def merge_partitions(
     store: Store, name: str, changes: DataFrame, partition_by: str, merged: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -8,12 +8,16 @@ from pathlib import Path
 import pytest
 
 from clickloom.analytics import advertisers
+from clickloom.operators.bloom import FILTER_WORDS
+from clickloom.plain_sql import plain_sql
 from clickloom.plans import checks, daily_metrics, exports, maintenance, normalize, reports
 from clickloom.schema import AD_EVENTS, RAW_AD_EVENTS
+from clickloom.session import setting
+from clickloom.sources import partitions
 from clickloom.sources.store import Store
 from clickloom.sources.tables import copy_missing, read_table
 from tests.builders import as_feed_row, campaign, event, user, write_tables
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 def on(day: int) -> datetime:
@@ -64,6 +68,34 @@ def test_an_event_merge_rewrites_only_the_dates_that_change(spark, data_dir, tmp
     assert Store(spark, tmp_path).folders("ad_events") == after.folders("ad_events")
 
 
+@pytest.mark.parametrize("filter_words", [1, 1024])
+def test_events_that_lie_by_date_are_merged_without_rebalancing_them_all(spark, tmp_path, monkeypatch, filter_words):
+    stored = [event(number, event_ts=on(1 + number // 10_000)) for number in range(30_000)]
+    offered = [stored[0], *(event(number, event_ts=on(4)) for number in range(10_000, 32_000, 500))]
+    feed = [as_feed_row(row_id, row) for row_id, row in enumerate(offered)]
+    data_dir = write_tables(tmp_path, campaigns=[campaign(1)], users=[user(1)], ad_events=stored, raw_ad_events=feed)
+    writes, write = [], Store._write
+
+    def recorded(store, name, rows, rebalance):
+        writes.append((name, rebalance))
+        return write(store, name, rows, rebalance)
+
+    monkeypatch.setattr(Store, "_write", recorded)
+    with setting(spark, FILTER_WORDS, filter_words):
+        merged = maintenance.upsert_ad_events(spark, data_dir, tmp_path / "out")
+    assert assert_matches_sql(merged, plain_sql("upsert_ad_events"), data_dir) == 30_004
+    assert [rebalance for name, rebalance in writes if name == AD_EVENTS.name] == [False, False]
+
+
+@pytest.mark.parametrize(
+    ("size", "day", "gathered"),
+    [(4_000_000, "id DIV 200000", True), (4_000_000, "id % 20", False), (4000, "id DIV 200", False), (0, "id", False)],
+)
+def test_rows_count_as_gathered_only_if_they_give_few_large_files(spark, size, day, gathered):
+    rows = spark.range(size, numPartitions=20).selectExpr(f"{day} AS day")
+    assert partitions.is_gathered(rows, "day") is gathered
+
+
 def test_a_second_append_adds_nothing_and_stored_files_stay(spark, data_dir, tmp_path):
     before = Store(spark, tmp_path)
     copy_missing(before, data_dir, AD_EVENTS)

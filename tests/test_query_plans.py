@@ -103,6 +103,16 @@ def test_stored_events_are_filtered_before_they_are_shuffled(spark, awkward_dir,
         assert "BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]
 
 
+def test_a_merge_shuffles_only_the_stored_rows_that_a_change_may_concern(spark, awkward_dir, large_tables):
+    events = read_table(spark, awkward_dir, AD_EVENTS)
+    stored, changes = materialize(events), materialize(events.limit(5).selectExpr("*", "'updated' AS outcome"))
+    folder = stored.inputFiles()[0].split("/")[-2]
+    for result in (merge.overlay(stored, changes, AD_EVENTS.key), merge.with_outcome(stored, changes, AD_EVENTS)):
+        with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+            *above_scans, _ = plan_of(result).split(folder)
+        assert above_scans and all("BroadcastHashJoin" in above.rpartition("Exchange")[2] for above in above_scans)
+
+
 def test_reports_that_run_together_share_one_pass_over_the_events(spark, sample_dir, monkeypatch):
     written = []
 
